@@ -1,0 +1,56 @@
+"""Reading input tables as streams, and running a stream until it has caught up."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from troycast.sources.outputs import JobOutput, is_complete, write_folder
+from troycast.sources.tables import SCHEMAS, read_table
+
+ARRIVAL_ORDER = {
+    "price_quotes": ("received_at", "quote_id"),
+    "indicator_obs": ("received_at", "obs_id"),
+    "stored_panels": ("received_at", "row_id"),
+    "forecast_requests": ("requested_at", "request_id"),
+}
+REPLAY_BATCHES = 3
+
+
+def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
+    """Follow a folder into which Parquet files with the rows of an input table are delivered."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
+
+def replay(output: JobOutput, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of several batches, cut by arrival time.
+
+    The rows are delivered to the job's ``inbox`` once. A restarted job finds them there, along with
+    any files that were added since.
+    """
+    spark, inbox = output.spark, output.path("inbox")
+    files_per_batch = spark.sparkContext.defaultParallelism
+    if not is_complete(spark, inbox):
+        rows = read_table(spark, data_dir, table)
+        write_folder(rows.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER[table]), inbox)
+    return read_stream(spark, inbox, table, files_per_batch)
+
+
+def on_each_batch(
+    stream: DataFrame, output: JobOutput, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A checkpointed writer that hands the new and changed rows of each batch to ``handle``."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return writer.option("checkpointLocation", output.path("checkpoint"))
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Process everything that has arrived so far, then stop."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
