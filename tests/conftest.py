@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tests.odd_tables import write_odd_tables
 from troycast.session import open_session
 
 # Every example runs Spark jobs, so each one covers many series and there are only a few of them.
@@ -26,7 +27,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
@@ -51,6 +54,11 @@ def small_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), tiny_dir)
+
+
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")

@@ -1,0 +1,126 @@
+"""Aggregates from which trees of depth two can be boosted without going back to the rows.
+
+A leaf of such a tree depends on two predictors only. So two kinds of table say all that boosting
+needs to know, for given candidate thresholds:
+
+* the residual sum per cell of every pair of binned predictors, from which a tree is grown, and
+* the row count per cell of every four predictors, which tells how a leaf on one pair changes the
+  residual sums of any other pair.
+
+Both are kept per *fold* of the train rows, so that each tree can draw its sample from the folds,
+and for the validation rows as a last fold. Their size depends on the number of predictors and bins,
+never on the number of rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
+from itertools import combinations, combinations_with_replacement, product
+
+import numpy as np
+
+from troycast.models.boosting import Path
+
+# Upper limits on some predictors, as pairs of predictor number and edge number.
+Corner = tuple[tuple[int, int], ...]
+
+
+def quads_of(predictor_count: int) -> list[tuple[int, ...]]:
+    """The predictors of each table of row counts."""
+    return list(combinations(range(predictor_count), min(4, predictor_count)))
+
+
+def pairs_of(predictor_count: int) -> list[tuple[int, ...]]:
+    """The predictors of each table of residual sums."""
+    return list(combinations_with_replacement(range(predictor_count), 2))
+
+
+class TableResiduals:
+    """``Residuals`` that are kept exact by updating the tables, given by table, fold and bins.
+
+    Inside, all tables are cumulative: an entry covers a *corner*, the rows that are at most at one
+    edge of each of its predictors. Any node of a tree is a signed sum of corners.
+    """
+
+    def __init__(self, edges: np.ndarray, quad_counts: np.ndarray, pair_sums: np.ndarray) -> None:
+        self.edges = edges
+        predictor_count, bins = edges.shape
+        self._quads = np.array(quads_of(predictor_count))
+        self._quad_counts = _accumulate(quad_counts)
+        # Entry [p, e, q, f] of the next three is about the corner "p at most e and q at most f".
+        single = np.where(np.eye(predictor_count)[:, None], np.arange(bins)[:, None], bins - 1)
+        self._limits = np.minimum(single[:, :, None, None], single)
+        self._counts = self._overlap(())
+        self._sums = np.zeros(self._counts.shape)
+        for (first, second), sums in zip(pairs_of(predictor_count), _accumulate(pair_sums)):
+            self._sums[first, :, second], self._sums[second, :, first] = sums, sums.swapaxes(0, 1)
+        self._sampled = np.zeros(self._counts.shape[-1])
+
+    def draw_sample(self, random: np.random.Generator, share: float) -> None:
+        folds = len(self._sampled) - 1
+        self._sampled[:folds] = random.permutation(folds) < round(share * folds)
+
+    def histogram(self, path: Path) -> np.ndarray:
+        return self._by_fold(path) @ self._sampled
+
+    def subtract(self, leaves: dict[Path, float]) -> float:
+        change, steps = 0.0, defaultdict(float)
+        for path, value in leaves.items():
+            val_count, val_total = self._by_fold(path)[:, 0, -1, -1]
+            change += value * (value * val_count - 2 * val_total)
+            for corner, sign in _corners(path):
+                steps[corner] += sign * value
+        for corner, step in steps.items():
+            self._sums -= step * self._overlap(corner)
+        return change
+
+    def _by_fold(self, path: Path) -> np.ndarray:
+        """A node's counts and residual sums by predictor, edge and fold.
+
+        Two branches down only the node's totals are known, and they stand at every edge.
+        """
+        tables = np.zeros((2, *self._sums.shape[2:]))
+        for corner, sign in _corners(path):
+            index = sum(corner, ()) or (0, -1)
+            tables[0] += sign * self._counts[index]
+            tables[1] += sign * self._sums[index]
+        return tables
+
+    def _overlap(self, corner: Corner) -> np.ndarray:
+        """How many rows of each fold lie both in ``corner`` and in each two-predictor corner."""
+        limits = self._limits.copy()
+        for predictor_no, edge_no in corner:
+            limits[..., predictor_no] = limits[..., predictor_no].clip(max=edge_no)
+        first, second, *_ = [predictor_no for predictor_no, _ in corner] + [0, 0]
+        table_no = _quad_holding(len(self.edges))[first, second][:, None, :, None]
+        cell = np.take_along_axis(limits, self._quads[table_no], axis=-1)
+        return self._quad_counts[(table_no, *np.moveaxis(cell, -1, 0))]
+
+
+@cache
+def _quad_holding(predictor_count: int) -> np.ndarray:
+    """For any four predictors, equal or not, the number of a count table that has them all."""
+    table_no = np.zeros([predictor_count] * 4, int)
+    for number, quad in enumerate(quads_of(predictor_count)):
+        table_no[np.ix_(quad, quad, quad, quad)] = number
+    return table_no
+
+
+def _corners(path: Path) -> Iterator[tuple[Corner, int]]:
+    """A node as a signed sum of corners: "above an edge" is "anywhere" minus "at most at it"."""
+    terms = []
+    for predictor_no, edge_no, at_most in path:
+        limit = ((predictor_no, edge_no),)
+        terms.append([(limit, 1)] if at_most else [((), 1), (limit, -1)])
+    for choice in product(*terms):
+        yield sum((limit for limit, _ in choice), ()), math.prod(sign for _, sign in choice)
+
+
+def _accumulate(tables: np.ndarray) -> np.ndarray:
+    """Turn tables by fold and bins, in place, into cumulative tables by bins and fold."""
+    for axis in range(2, tables.ndim):
+        np.cumsum(tables, axis=axis, out=tables)
+    return np.moveaxis(tables, 1, -1)

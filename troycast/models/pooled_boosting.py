@@ -1,56 +1,42 @@
 """Boosting over the rows of all series, with one Spark pass for many trees.
 
-The usual histogram method scans the data once per tree level: a thousand scans for 500 trees. But a
-leaf of a tree of depth two depends on two predictors only. So two aggregates say all that boosting
-needs to know about the rows:
-
-* the residual sum per cell of every pair of binned predictors, from which a tree is grown, and
-* the row count per cell of every four predictors, which tells how a leaf on one pair changes the
-  residual sums of any other pair.
-
-Both are kept per *fold* of the train rows, so that each tree can draw its sample from the folds, and
-for the validation rows. With them, tree after tree is grown on exact, current residuals. Their size
-depends on the number of predictors and bins, never on the number of rows.
-
-Every pass deals new folds and proposes new thresholds, so the few bins of one pass add up to a fine
-grid. A pass depends only on the input and the trees so far: nothing is cached and no lineage grows,
-and a lost executor costs one retried task.
+The usual histogram method scans the data once per tree level: a thousand scans for 500 trees. Here
+a pass aggregates the tables of ``count_tables``, from which fifty trees are grown one after another
+on exact, current residuals.
+
+Those tables allow only a few thresholds per predictor. So every pass also takes a fine histogram of
+the residuals, and the next one puts its thresholds where that shows the most to gain. It deals new
+folds too. A pass depends only on the input and the trees so far: nothing is cached, no lineage
+grows, and a lost executor costs a retried task.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
-from itertools import combinations, combinations_with_replacement, product
+from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from troycast.domain import INSTRUMENT_MONTH, LABEL, PREDICTORS
-from troycast.models.batches import larger_batches, numpy_columns
-from troycast.models.boosting import Booster, BoostSettings, Path
+from troycast.models.batches import Columns, sum_over_rows
+from troycast.models.boosting import Booster, BoostSettings
+from troycast.models.count_tables import TableResiduals, pairs_of, quads_of
 from troycast.models.trees import TreeModel, TreeScorer
-from troycast.operators.frames import project, summarize, task_count
+from troycast.operators.frames import project, summarize
 from troycast.operators.profile import bin_edges
 
-MAX_TABLE_CELLS = 50_000_000
-_ROWS_PER_STEP = 100_000
-_TABLES_SCHEMA = "table_no bigint, cell_type string, cells binary"
+MAX_TABLE_CELLS = 20_000_000
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
-# Upper limits on some predictors, as pairs of predictor number and edge number.
-Corner = tuple[tuple[int, int], ...]
-
 
 @dataclass(frozen=True)
 class PassSettings:
-    """What one pass measures, and how many trees it serves."""
+    """The bins per predictor and the train folds of one pass, and how many trees it serves."""
 
-    bins: int = 6
+    bins: int = 5
     folds: int = 5
     trees: int = 50
 
@@ -71,121 +57,86 @@ def fit_booster(
     ``row_key``, whatever the partitioning.
     """
     _check_limits(settings, passes, len(predictors))
-    rows = splits.where("split_name IN ('train', 'val')").coalesce(task_count(splits.sparkSession))
+    rows = splits.where("split_name IN ('train', 'val')")
     booster = _start(rows, settings)
     grid = _quantile_grid(rows.where("split_name = 'train'"), predictors)
+    fine_histograms = np.zeros((len(predictors), 2, grid.shape[1] + 1))
     while not booster.finished:
         pass_no, grown = divmod(len(booster.val_losses), passes.trees)
         if grown == 0:
-            fold = f"pmod(xxhash64({', '.join(row_key)}, {settings.seed}, {pass_no}), {passes.folds})"
-            dealt = project(
-                rows, *predictors, LABEL, fold=f"if(split_name = 'val', {passes.folds}, {fold})"
+            draw = f"xxhash64({', '.join(row_key)}, {settings.seed}, {pass_no})"
+            fold = f"if(split_name = 'val', {passes.folds}, pmod({draw}, {passes.folds}))"
+            residuals, fine_histograms = measure_tables(
+                project(rows, *predictors, LABEL, fold=fold),
+                booster.model("booster", predictors, len(booster.val_losses)),
+                grid,
+                np.array([propose_cuts(own, passes.bins, pass_no) for own in fine_histograms]),
+                passes.folds,
             )
-            so_far = booster.model("booster", predictors, len(booster.val_losses))
-            residuals = measure_cells(dealt, so_far, propose_edges(grid, passes.bins, pass_no), passes.folds)
         booster.add_tree(residuals)
     return booster
 
 
-def propose_edges(grid: np.ndarray, bins: int, pass_no: int) -> np.ndarray:
-    """Evenly spaced quantiles out of a fine grid, shifted to fall between those of earlier passes."""
-    shift = (0.5 + pass_no * _GOLDEN_RATIO) % 1
-    chosen = ((np.arange(bins - 1) + shift) / (bins - 1) * grid.shape[1]).astype(int)
-    return np.column_stack([grid[:, chosen], np.full(len(grid), np.inf)])
-
-
-def measure_cells(rows: DataFrame, model: TreeModel, edges: np.ndarray, folds: int) -> CellResiduals:
-    """One pass over rows with a ``fold`` below ``folds``, or equal to it for validation rows."""
-    predictor_count, bins = edges.shape
-    quads, pairs = _subsets(predictor_count)
-
-    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer, tables = TreeScorer(model), defaultdict(int)
-        for batch in larger_batches(batches, _ROWS_PER_STEP):
-            columns = numpy_columns(batch, batch.column_names)
-            residuals = columns[LABEL] - scorer.predict(columns)
-            binned = [own.searchsorted(columns[name]) for own, name in zip(edges, model.predictors)]
-            for table_no, subset in enumerate(quads + pairs):
-                cell = columns["fold"]
-                for predictor_no in subset:
-                    cell = cell * bins + binned[predictor_no]
-                weights = None if table_no < len(quads) else residuals
-                tables[table_no] += np.bincount(cell, weights, (folds + 1) * bins ** len(subset))
-        yield from _pack(tables)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _pack(_unpack_and_add(batches))
+def propose_cuts(histogram: np.ndarray, bins: int, pass_no: int) -> list[int]:
+    """The fine bins after which to cut a predictor, given their row counts and residual sums.
 
-    parts = rows.mapInArrow(tabulate, _TABLES_SCHEMA).repartition("table_no")
-    tables = _unpack_and_add(parts.mapInArrow(add_up, _TABLES_SCHEMA).toArrow().to_batches())
-    shaped = [
-        tables[table_no].reshape(folds + 1, *[bins] * len(subset))
-        for table_no, subset in enumerate(quads + pairs)
-    ]
-    return CellResiduals(edges, np.array(shaped[: len(quads)]), np.array(shaped[len(quads) :]))
-
-
-class CellResiduals:
-    """The ``Residuals`` of one pass. Its last fold holds the validation rows.
-
-    All tables are cumulative: an entry covers a *corner*, the rows that are at most at one edge of
-    each of its predictors. Any node of a tree is a signed sum of corners.
+    All cuts but one go where they explain the most. The last one, and any with nothing to explain,
+    explores a position that differs from pass to pass.
     """
-
-    def __init__(self, edges: np.ndarray, quad_counts: np.ndarray, pair_sums: np.ndarray) -> None:
-        self.edges = edges
-        predictor_count, bins = edges.shape
-        quads, pairs = _subsets(predictor_count)
-        self._quads = np.array(quads)
-        self._quad_counts = _accumulate(quad_counts)
-        # Entry [p, e, q, f] of the next three is about the corner "p at most e and q at most f".
-        single = np.where(np.eye(predictor_count)[:, None], np.arange(bins)[:, None], bins - 1)
-        self._limits = np.minimum(single[:, :, None, None], single)
-        self._counts = self._overlap(())
-        self._sums = np.zeros(self._counts.shape)
-        for (first, second), sums in zip(pairs, _accumulate(pair_sums)):
-            self._sums[first, :, second], self._sums[second, :, first] = sums, sums.swapaxes(0, 1)
-        self._sampled = np.zeros(self._counts.shape[-1])
-
-    def draw_sample(self, random: np.random.Generator, share: float) -> None:
-        folds = len(self._sampled) - 1
-        self._sampled[:folds] = random.permutation(folds) < round(share * folds)
-
-    def histogram(self, path: Path) -> np.ndarray:
-        return self._by_fold(path) @ self._sampled
-
-    def subtract(self, leaves: dict[Path, float]) -> float:
-        change, steps = 0.0, defaultdict(float)
-        for path, value in leaves.items():
-            val_count, val_total = self._by_fold(path)[:, 0, -1, -1]
-            change += value * (value * val_count - 2 * val_total)
-            for corner, sign in _corners(path):
-                steps[corner] += sign * value
-        for corner, step in steps.items():
-            self._sums -= step * self._overlap(corner)
-        return change
-
-    def _by_fold(self, path: Path) -> np.ndarray:
-        """A node's counts and residual sums by predictor, edge and fold.
-
-        Two branches down only the node's totals are known, and they stand at every edge.
-        """
-        tables = np.zeros((2, *self._sums.shape[2:]))
-        for corner, sign in _corners(path):
-            index = sum(corner, ()) or (0, -1)
-            tables[0] += sign * self._counts[index]
-            tables[1] += sign * self._sums[index]
-        return tables
-
-    def _overlap(self, corner: Corner) -> np.ndarray:
-        """How many rows of each fold lie both in ``corner`` and in each corner of two predictors."""
-        limits = self._limits.copy()
-        for predictor_no, edge_no in corner:
-            limits[..., predictor_no] = limits[..., predictor_no].clip(max=edge_no)
-        first, second, *_ = [predictor_no for predictor_no, _ in corner] + [0, 0]
-        table_no = _quad_holding(len(self.edges))[first, second][:, None, :, None]
-        cell = np.take_along_axis(limits, self._quads[table_no], axis=-1)
-        return self._quad_counts[(table_no, *np.moveaxis(cell, -1, 0))]
+    count, total = np.pad(histogram.cumsum(axis=1), [(0, 0), (1, 0)])
+    places = np.arange(1, len(count) - 1)
+
+    def explained(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (total[stop] - total[start]) ** 2 / np.maximum(count[stop] - count[start], 1)
+
+    cuts = np.array([0, len(count) - 1])
+    for cut_no in range(bins - 1):
+        above = cuts.searchsorted(places)
+        start, stop = cuts[above - 1], cuts[above]
+        gains = explained(start, places) + explained(places, stop) - explained(start, stop)
+        exploring = int((0.5 + (pass_no + cut_no) * _GOLDEN_RATIO) % 1 * len(places))
+        chosen = gains.argmax() if cut_no < bins - 2 and gains.max() > 0 else exploring
+        cuts = np.sort([*cuts, places[chosen]])
+    return list(cuts[1:-1] - 1)
+
+
+def measure_tables(
+    rows: DataFrame, model: TreeModel, grid: np.ndarray, cuts: np.ndarray, folds: int
+) -> tuple[TableResiduals, np.ndarray]:
+    """One pass: the residuals of ``model`` as tables, and as a fine histogram per predictor.
+
+    ``grid`` holds each predictor's fine edges and ``cuts`` picks the thresholds among them. A row's
+    ``fold`` is below ``folds``, or equal to it for a validation row.
+    """
+    predictor_count, bins, fine_bins = len(grid), cuts.shape[1] + 1, grid.shape[1] + 1
+    quads, pairs = quads_of(predictor_count), pairs_of(predictor_count)
+    coarse_bin = [own.searchsorted(np.arange(fine_bins)) for own in cuts]
+    scorer = TreeScorer(model)
+
+    def tabulate(columns: Columns) -> Iterator[np.ndarray]:
+        residuals = columns[LABEL] - scorer.predict(columns)
+        fine = [own.searchsorted(columns[name]) for own, name in zip(grid, model.predictors)]
+        binned = [own[fine_bin] for own, fine_bin in zip(coarse_bin, fine)]
+        for subsets, weights in ((quads, None), (pairs, residuals)):
+            for leading, alike in groupby(subsets, lambda subset: subset[:-1]):
+                start = columns["fold"] * bins
+                for predictor_no in leading:
+                    start = (start + binned[predictor_no]) * bins
+                size = (folds + 1) * bins ** (len(leading) + 1)
+                yield from (np.bincount(start + binned[s[-1]], weights, size) for s in alike)
+        is_train = (columns["fold"] < folds).astype(float)
+        for fine_bin in fine:
+            yield np.bincount(fine_bin, is_train, fine_bins)
+            yield np.bincount(fine_bin, is_train * residuals, fine_bins)
+
+    tables = iter(sum_over_rows(rows, tabulate))
+    quad_counts, pair_sums = (
+        np.array([next(tables).reshape(folds + 1, *[bins] * len(subset)) for subset in subsets])
+        for subsets in (quads, pairs)
+    )
+    edges = np.column_stack([np.take_along_axis(grid, cuts, 1), np.full(predictor_count, np.inf)])
+    fine_histograms = np.reshape(list(tables), (predictor_count, 2, fine_bins))
+    return TableResiduals(edges, quad_counts, pair_sums), fine_histograms
 
 
 def _check_limits(settings: BoostSettings, passes: PassSettings, predictor_count: int) -> None:
@@ -207,66 +158,10 @@ def _start(rows: DataFrame, settings: BoostSettings) -> Booster:
     if len(labels) < 2:
         raise ValueError("a booster needs both train and val rows")
     train, val = labels["train"], labels["val"]
-    return Booster(settings, train.mean, val.n, val.n * (val.variance + (val.mean - train.mean) ** 2))
+    val_squared_error = val.n * (val.variance + (val.mean - train.mean) ** 2)
+    return Booster(settings, train.mean, val.n, val_squared_error)
 
 
 def _quantile_grid(train: DataFrame, predictors: Sequence[str]) -> np.ndarray:
     edges = {row.column_name: row.edges for row in bin_edges(train, predictors).collect()}
     return np.array([edges[name] for name in predictors])
-
-
-def _subsets(predictor_count: int) -> tuple[list[tuple[int, ...]], list[tuple[int, ...]]]:
-    """The predictors of each count table, and those of each table of residual sums."""
-    numbers = range(predictor_count)
-    quads = combinations(numbers, min(4, predictor_count))
-    return list(quads), list(combinations_with_replacement(numbers, 2))
-
-
-@cache
-def _quad_holding(predictor_count: int) -> np.ndarray:
-    """For any four predictors, equal or not, the number of a count table that has them all."""
-    table_no = np.zeros([predictor_count] * 4, int)
-    for number, quad in enumerate(_subsets(predictor_count)[0]):
-        table_no[np.ix_(quad, quad, quad, quad)] = number
-    return table_no
-
-
-def _corners(path: Path) -> Iterator[tuple[Corner, int]]:
-    """A node as a signed sum of corners: "above an edge" is "anywhere" minus "at most at it"."""
-    terms = [
-        [(((predictor_no, edge_no),), 1)] if at_most else [((), 1), (((predictor_no, edge_no),), -1)]
-        for predictor_no, edge_no, at_most in path
-    ]
-    for choice in product(*terms):
-        yield sum((limit for limit, _ in choice), ()), math.prod(sign for _, sign in choice)
-
-
-def _accumulate(tables: np.ndarray) -> np.ndarray:
-    """Turn tables by fold and bins into cumulative tables by bins and fold."""
-    for axis in range(2, tables.ndim):
-        np.cumsum(tables, axis=axis, out=tables)
-    return np.moveaxis(tables, 1, -1)
-
-
-def _pack(tables: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Tables as rows of bytes; counts take the narrowest type that holds them."""
-    narrow = [
-        cells.astype(np.min_scalar_type(-cells.max() - 1)) if cells.dtype.kind == "i" else cells
-        for cells in tables.values()
-    ]
-    if narrow:
-        yield pa.record_batch(
-            {
-                "table_no": list(tables),
-                "cell_type": [cells.dtype.str for cells in narrow],
-                "cells": [cells.tobytes() for cells in narrow],
-            }
-        )
-
-
-def _unpack_and_add(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    tables: dict[int, np.ndarray] = defaultdict(np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            tables[row["table_no"]] += np.frombuffer(row["cells"], row["cell_type"])
-    return tables

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from troycast.domain import FOREST
+from troycast.models.batches import Columns
 
 # Trees are rows of an array of nodes. The root is slot 0, and slot i has children 2i+1 and 2i+2.
 NODE = np.dtype([("predictor_no", "i4"), ("threshold", "f8"), ("leaf_value", "f8"), ("gain", "f8")])
@@ -16,8 +17,6 @@ LEAF = -1
 UNUSED = -2
 MAX_DEPTH = 6
 
-Columns = Mapping[str, np.ndarray]
-
 # Rows times trees scored at a time; few enough for the work arrays to stay in the CPU cache.
 _CELLS_PER_CHUNK = 1 << 16
 
