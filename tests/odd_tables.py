@@ -21,7 +21,8 @@ NUMBER_TEXTS = [
 QUOTE_DATES = [
     None, "", "02-29-2020", "02-29-2021", "13-01-2020", "0-1-2020", "1-0-2020", "1-1-0999",
     "1-1-1000", "10-10-1582", "12-31-9998", "12-31-1999", "1-1-2000", "3-4-2020\n", " 3-4-2020",
-    "3 -\t4 - 2020", "3-4-2020-", "3-4-2020-a\nb", "3-4-20200", "003-4-2020", "٣-٤-٢٠٢٠", "3/4/2020",
+    "3 -\t4 - 2020", "3-4-2020-", "3-4-2020-a\nb", "3-4-20200", "003-4-2020", "٣-٤-٢٠٢٠",
+    "3/4/2020",
 ]
 OBSERVATION_DATES = [
     None, "", "2020-3-4", "4-3-2020", "2020/03/04", " 2020-03-04\r\n", "04/03/2020", "2020-03/04",
@@ -33,9 +34,9 @@ MONTH_TEXTS = [
 ]
 QUOTE_HEADER = "Date,Price,Open,High,Low"
 QUOTE_FILES = [
-    None, "", "﻿", "\n" + QUOTE_HEADER, QUOTE_HEADER, '"Date,Price,Open,High,Low\n1,2,3,4,5',
+    None, "", "\ufeff", "\n" + QUOTE_HEADER, QUOTE_HEADER, '"Date,Price,Open,High,Low\n1,2,3,4,5',
     "Date, Price,Open,High,Low\n1-1-2020,300,,,",
-    f'﻿{QUOTE_HEADER},Price\r\n1-1-2020,"1,300",1,2,3,4\r\n\r\n1-1-2020,"",,"a""b", x \r\n'
+    f'\ufeff{QUOTE_HEADER},Price\r\n1-1-2020,"1,300",1,2,3,4\r\n\r\n1-1-2020,"",,"a""b", x \r\n'
     '2-1-2020\n,\n \n1,2,3,4,5,6,7\n3-1-2020,"30\n3-1-2020,"""400""",,,\n4-1-2020,500,,,',
     f"{QUOTE_HEADER}\n1-1-2020,junk,,,\n5 - 1 - 2020,700,,,\n6-1-2020,{'8,' * 3000}\n",
     f'Low,High,Open,Price,Date,Vol.\n1,2,3,900,1-1-2020,"{"x," * 20000}"\n',
@@ -119,7 +120,10 @@ def _odd_rows(dice):
             for text in INDICATOR_FILES
         ],
         "stored_panels": [
-            *(panel_row(HUGE_ID, month(dice.randrange(48)), dice.uniform(40, 60)) for _ in range(900)),
+            *(
+                panel_row(HUGE_ID, month(dice.randrange(48)), dice.uniform(40, 60))
+                for _ in range(900)
+            ),
             *(panel_row(-1, month(no), dice.choice([None, NAN])) for no in range(20)),
             *(panel_row(-2, date(year, 1, 1), 5.0) for year in (1500, 1960, 2040, 2060)),
             *(panel_row(-3, month(no), dice.choice([0.0, -0.0])) for no in range(12)),

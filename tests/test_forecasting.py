@@ -8,7 +8,16 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.support import ARRIVED, assert_same_rows, frame, month, records, sql_result, table_rows, write_tables
+from tests.support import (
+    ARRIVED,
+    assert_same_rows,
+    frame,
+    month,
+    records,
+    sql_result,
+    table_rows,
+    write_tables,
+)
 from troycast.domain import CANDIDATES, MACRO_PREDICTORS, PREDICTORS, TREE_MODELS
 from troycast.forecasting import requests
 from troycast.forecasting.recursion import price_predictors, roll_forward
@@ -41,7 +50,9 @@ def service(spark):
         for no in range(24)
     ]
     panel = first_per_month(frame(spark, SCHEMAS["stored_panels"], rows))
-    chosen = frame(spark, "instrument_id bigint, best_model string, val_rmse double", [(1, "forest", 2.04)])
+    chosen = frame(
+        spark, "instrument_id bigint, best_model string, val_rmse double", [(1, "forest", 2.04)]
+    )
     return ForecastService.of(steady_release(0.5, 2.0, 1.02), panel, chosen)
 
 
@@ -60,12 +71,26 @@ def with_live_predictor(folder, source_dir, predictor):
 
 
 def test_anchored_answers_take_one_clipped_step_from_the_last_price(spark, service):
-    questions = [(1, "2022-03"), (1, ""), (1, "March"), (1, "2051-01"), (1, "2021-02"), (None, "2022-03"), (2, "2022-03")]
-    answer, *refused = sorted(records(service.answer(asking(spark, *questions))), key=lambda a: a["request_id"])
+    questions = [
+        (1, "2022-03"),
+        (1, ""),
+        (1, "March"),
+        (1, "2051-01"),
+        (1, "2021-02"),
+        (None, "2022-03"),
+        (2, "2022-03"),
+    ]
+    answer, *refused = sorted(
+        records(service.answer(asking(spark, *questions))), key=lambda a: a["request_id"]
+    )
     assert (answer["best_model"], answer["prediction"], answer["confidence"]) == ("forest", 102, 98)
-    assert list(answer["all_predictions"].values()) == [95, 110, 102, round(100 * 1.02 ** (1 / 3), 4)]
+    assert list(answer["all_predictions"].values()) == [
+        95, 110, 102, round(100 * 1.02 ** (1 / 3), 4)
+    ]
     statuses = ["missing", "malformed", "out_of_range", "no_history", "no_history", "no_model"]
-    assert [list(row.values())[1:] for row in refused] == [[status] + [None] * 5 for status in statuses]
+    assert [list(row.values())[1:] for row in refused] == [
+        [status] + [None] * 5 for status in statuses
+    ]
 
 
 def test_compounded_answers_follow_the_path(spark, service):
@@ -85,7 +110,9 @@ def test_each_state_follows_its_own_model_to_its_own_steps(spark):
         prices="array(1D + id)",
         steps="if(id % 50 = 0, array(), array(int(id % 7) + 2, 1))",
     )
-    steps = roll_forward(derive(states, **dict.fromkeys(MACRO_PREDICTORS, "0D")), steady_release(0.5, 2.0, 1.02))
+    steps = roll_forward(
+        derive(states, **dict.fromkeys(MACRO_PREDICTORS, "0D")), steady_release(0.5, 2.0, 1.02)
+    )
     expected = [
         {"id": no, "step_no": step, "price": factor and (1 + no) * factor**step, "clipped": clipped}
         for no in range(2500)
@@ -107,7 +134,9 @@ def test_predictors_within_the_recursion_equal_those_in_sql(spark):
 
 def test_a_live_model_that_lists_the_label_is_refused(spark, tiny_dir, tmp_path):
     with pytest.raises(ValueError, match="forest gives the label away"):
-        forecasts.answer_forecast_requests(spark, with_live_predictor(tmp_path, tiny_dir, "return_next"))
+        forecasts.answer_forecast_requests(
+            spark, with_live_predictor(tmp_path, tiny_dir, "return_next")
+        )
 
 
 def test_a_model_that_cannot_score_does_not_stop_the_report(spark, tiny_dir, tmp_path, caplog):
@@ -115,7 +144,9 @@ def test_a_model_that_cannot_score_does_not_stop_the_report(spark, tiny_dir, tmp
     backtest = report.where("section_name = 'backtest'").toPandas()
     prices = backtest.pivot(index=["owner_id", "detail"], columns="subject", values="figure")
     assert prices.forest.isna().all()
-    assert list(prices.ensemble) == approx(list(np.sqrt(prices.boost_depthwise * prices.boost_leafwise)))
+    assert list(prices.ensemble) == approx(
+        list(np.sqrt(prices.boost_depthwise * prices.boost_leafwise))
+    )
     assert "forest of the live release cannot score" in caplog.text and "retired" in caplog.text
 
 
@@ -134,11 +165,18 @@ def test_retraining_answers_with_the_release_that_it_publishes(spark, odd_dir, o
     registry = Registry.read(spark, f"{out_dir}/models")
     earlier = table_rows(odd_dir, "model_registry")
     release_no = max(model["release_no"] for model in earlier) + 1
-    assert list(registry.live().load_releases()) == answers["release_no"].unique().to_pylist() == [release_no]
+    assert list(registry.live().load_releases()) == [release_no]
+    assert answers["release_no"].unique().to_pylist() == [release_no]
     assert registry.models.count() == len(earlier) + 3
 
-    published = {"model_registry": registry.models.toArrow(), "model_nodes": registry.nodes.toArrow()}
-    own = [row for row in records(sql_result("evaluate_forecasts", odd_dir, **published)) if row["split_name"] == "val"]
+    published = {
+        "model_registry": registry.models.toArrow(), "model_nodes": registry.nodes.toArrow()
+    }
+    own = [
+        row
+        for row in records(sql_result("evaluate_forecasts", odd_dir, **published))
+        if row["split_name"] == "val"
+    ]
     cards = [row | {"run_no": 2, "val_mae": row["mae"], "val_rmse": row["rmse"]} for row in own]
     pooled = records(sql_result("pooled_metrics_table", odd_dir, **published))
     instruments = {row["instrument_id"] for row in table_rows(odd_dir, "stored_panels")}
@@ -146,5 +184,7 @@ def test_retraining_answers_with_the_release_that_it_publishes(spark, odd_dir, o
     # The two boosters are equal, so only rounding could put the second one ahead.
     cards = [card for card in cards if card["model_name"] in CANDIDATES[:1] + CANDIDATES[2:]]
     scorecards = frame(spark, SCHEMAS["model_scorecards"], cards).toArrow()
-    expected = sql_result("answer_forecast_requests", odd_dir, model_scorecards=scorecards, **published)
+    expected = sql_result(
+        "answer_forecast_requests", odd_dir, model_scorecards=scorecards, **published
+    )
     assert_same_rows(answers.drop_columns("release_no"), expected)

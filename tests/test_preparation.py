@@ -31,7 +31,7 @@ from troycast.sources.tables import SCHEMAS
 
 
 def quote_rows(lines):
-    """Feed rows from ``(instrument, date, price, open, high, low)``; later cells may be left out."""
+    """Feed rows from ``(instrument, date, price, open, high, low)``, or a start of that."""
     names = ("instrument_id", "quote_date", *quotes.PRICE_CELLS)
     return [dict(zip(names, line), quote_id=no) for no, line in enumerate(lines)]
 
@@ -43,13 +43,17 @@ def quote_feed_of(spark, lines):
 @pytest.fixture(scope="module")
 def three_instruments(tiny_dir, tmp_path_factory):
     """Instrument 1 is sound, 2 crashes in price, and 3 is in a market without indicators."""
-    prices = {1: lambda no: 300 + no, 2: lambda no: 900 + no if no < 9 else 300 + no, 3: lambda _: 300}
+    prices = {
+        1: lambda no: 300 + no, 2: lambda no: 900 + no if no < 9 else 300 + no, 3: lambda _: 300
+    }
     lines = [
         (instrument, f"{month(no, 1975):%m-%d-%Y}", str(price(no)))
         for instrument, price in prices.items()
         for no in range(1, 612)
     ]
-    observations = [(name, str(month(no, 1975)), 1.0 + no) for name in INDICATORS[:4] for no in range(3)]
+    observations = [
+        (name, str(month(no, 1975)), 1.0 + no) for name in INDICATORS[:4] for no in range(3)
+    ]
     observations += [("cpi", "pending", 1.0), ("cpi", "1975-04-01", None)]
     return write_tables(
         tmp_path_factory.mktemp("feeds"),
@@ -76,14 +80,21 @@ def test_price_repair(spark):
 
 
 def test_dates_are_recovered_only_above_ten_percent_failures(spark):
-    lines = [(bad, "2 - 1 - 2020" if no < bad else "1-1-2020", "300") for bad in (1, 2) for no in range(10)]
+    lines = [
+        (bad, "2 - 1 - 2020" if no < bad else "1-1-2020", "300")
+        for bad in (1, 2)
+        for no in range(10)
+    ]
     feed = quote_feed_of(spark, lines)
     dated = quotes.with_quote_day(feed).where("quote_date LIKE '2%'")
     assert {(r.instrument_id, r.recovered, r.quote_day) for r in dated.collect()} == {
         (1, False, None),
         (2, True, month(1)),
     }
-    tallies = {(r.instrument_id, r.month_start): r.quote_count for r in quotes.tally_by_month(feed).collect()}
+    tallies = {
+        (r.instrument_id, r.month_start): r.quote_count
+        for r in quotes.tally_by_month(feed).collect()
+    }
     assert tallies == {(1, month(0)): 9, (1, None): 1, (2, month(0)): 8, (2, month(1)): 2}
 
 
@@ -110,7 +121,9 @@ def test_the_panel_job_publishes_quarantines_and_reports(spark, three_instrument
     report = report_of(out_dir, "build_monthly_panel")
     assert report["quotes"] == {"rows": 3 * 611 + 1, "bad_dates": 1, "missing_values": 0}
     assert report["indicators"]["cpi"] == {"rows": 5, "bad_dates": 1, "missing_values": 1}
-    assert report["panel"] == dict(instruments=2, quarantined=1, malformed=0, low_variation=0, flat_months=2)
+    assert report["panel"] == dict(
+        instruments=2, quarantined=1, malformed=0, low_variation=0, flat_months=2
+    )
 
 
 def test_a_malformed_panel_fails_the_job(spark, three_instruments, out_dir):
@@ -130,6 +143,18 @@ def test_the_feed_jobs_count_dropped_dates(spark, three_instruments, out_dir):
     assert (by_series["cpi"]["bad_dates"], by_series["policy_rate"]["bad_dates"]) == (1, 0)
 
 
+def test_feeds_without_one_usable_row_give_an_empty_panel_and_say_why(
+    spark, tiny_dir, tmp_path, out_dir
+):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        price_quotes=quote_rows([(1, "Date", "300")] * 3),
+        series_catalog=table_rows(tiny_dir, "series_catalog"),
+    )
+    assert panels.build_monthly_panel(spark, data_dir, out_dir).isEmpty()
+    assert report_of(out_dir, "build_monthly_panel")["quotes"]["bad_dates"] == 3
+
+
 def test_features_from_raw_feeds_equal_the_features_of_the_accepted_panel(spark, odd_dir):
     panel = sql_result("build_monthly_panel", odd_dir).filter(pc.field("accepted"))
     expected = sql_result("split_by_time", odd_dir, stored_panels=as_stored_panels(panel))

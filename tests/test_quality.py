@@ -25,12 +25,16 @@ def statuses(spark, check, *price_series):
 
 
 def test_halving_is_not_yet_an_extreme_drop(spark):
-    found = statuses(spark, quality.extreme_drops(), [100, 50], [100, 49], [1, 99], {0: 100, 2: 1}, [-4, 1])
+    found = statuses(
+        spark, quality.extreme_drops(), [100, 50], [100, 49], [1, 99], {0: 100, 2: 1}, [-4, 1]
+    )
     assert found == ["pass", "fail", "pass", "pass", "pass"]
 
 
 def test_the_floor_itself_is_allowed(spark):
-    assert statuses(spark, quality.price_floor(), [1, None], [0.99], [None]) == ["pass", "fail", "pass"]
+    assert statuses(
+        spark, quality.price_floor(), [1, None], [0.99], [None]
+    ) == ["pass", "fail", "pass"]
 
 
 def test_five_flat_years_are_allowed(spark):
@@ -51,12 +55,14 @@ def test_inner_gaps_warn_and_short_ends_fail(spark):
 
 def test_all_rows_of_a_repeated_month_count(spark):
     panel = frame(spark, PANEL, [(1, month(0), 1.0, 3), (1, month(1), 1.0, 1)])
-    assert tuple(quality.run_check(panel, quality.unique_months(), keys=[]).first()) == (4, 1, 3, "fail")
+    assert tuple(
+        quality.run_check(panel, quality.unique_months(), keys=[]).first()
+    ) == (4, 1, 3, "fail")
 
 
 positions = st.one_of(
     st.integers(-(2**63), 2**63 - 1),
-    *(st.integers(seam - 4, seam + 4) for seam in (0, 2**20, 2**21, 2**42, -(2**42))),
+    *(st.integers(seam - 4, seam + 4) for seam in (0, 2**13, 2**14, 2**30, 2**47, -(2**47))),
 )
 
 
@@ -67,7 +73,11 @@ def test_stored_order_is_exact_across_block_seams(spark, rows):
         own = sorted((row_id, no) for row_id, (owner, no) in rows.items() if owner == instrument)
         steps = [row_id for (_, before), (row_id, no) in zip(own, own[1:]) if no < before]
         expected.append(
-            dict(instrument_id=instrument, backward_steps=len(steps), first_row_id=min(steps, default=None))
+            dict(
+                instrument_id=instrument,
+                backward_steps=len(steps),
+                first_row_id=min(steps, default=None),
+            )
         )
     stored = [(row_id, instrument, month(no)) for row_id, (instrument, no) in rows.items()]
     table = frame(spark, "row_id bigint, instrument_id bigint, month_start date", stored)
@@ -81,14 +91,18 @@ def test_the_gate_sends_every_row_to_exactly_one_table(spark, small_dir, out_dir
     rows = table_rows(small_dir, "stored_panels")
     for name, holds_failing in (("published", False), ("quarantine", True)):
         written = spark.read.parquet(f"{out_dir}/{name}").toArrow()
-        expected = [row["row_id"] for row in rows if (row["instrument_id"] in failing) == holds_failing]
+        expected = [
+            row["row_id"] for row in rows if (row["instrument_id"] in failing) == holds_failing
+        ]
         assert sorted(written["row_id"].to_pylist()) == sorted(expected)
 
     published = spark.read.parquet(f"{out_dir}/published").toPandas()
     assert published.groupby("instrument_id").month_start.is_monotonic_increasing.all()
     findings = spark.read.parquet(f"{out_dir}/findings").collect()
     assert len(findings) == 7 * len(verdicts)
-    floors = [row for row in findings if (row.check_name, row.status) == ("check_price_floor", "fail")]
+    floors = [
+        row for row in findings if (row.check_name, row.status) == ("check_price_floor", "fail")
+    ]
     assert floors and all(row.observed < row.threshold == 1 for row in floors)
 
 

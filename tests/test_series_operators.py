@@ -148,7 +148,9 @@ def test_asof_join_takes_the_latest_whole_row(spark, strict, all_series):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_skew_proof_joins_equal_a_plain_join(spark, how):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 1 WHEN id > 9 THEN id % 50 END k")
+    rows = spark.range(3000).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 1 WHEN id > 9 THEN id % 50 END k"
+    )
     lookup = spark.range(40).selectExpr("id AS k", "id * 2 AS doubled")
     expected = records(rows.join(lookup, "k", how))
     assert_same_rows(salted_join(rows, lookup, ["k"], "id", how), expected)
@@ -159,7 +161,9 @@ def test_skew_proof_joins_equal_a_plain_join(spark, how):
 
 
 def test_the_first_row_wins_even_if_it_is_null(spark):
-    rows = frame(spark, "k int, position bigint, x double", [(1, 9, 5.0), (1, -3, None), (2, 4, 6.0)])
+    rows = frame(
+        spark, "k int, position bigint, x double", [(1, 9, 5.0), (1, -3, None), (2, 4, 6.0)]
+    )
     kept = keep_first(rows, ["k"], "position", ["x"])
     assert sorted(map(tuple, kept.collect())) == [(1, -3, None, 2), (2, 4, 6.0, 1)]
 
@@ -194,7 +198,9 @@ def test_half_of_an_odd_number_of_cells_is_rounded_up(spark):
 
 def test_correlations_drop_nulls_per_pair_and_spare_constants(spark):
     rows = [(1.0, 2.0, 7.0), (2.0, 1.0, 7.0), (4.0, 9.0, None), (None, 5.0, 8.0)]
-    matrix = profile.correlations(frame(spark, "a double, b double, c double", rows), [], list("abc"))
+    matrix = profile.correlations(
+        frame(spark, "a double, b double, c double", rows), [], list("abc")
+    )
     found = {row.column_a + row.column_b: (row.pair_count, row.r) for row in matrix.collect()}
     assert len(found) == 9
     assert found["ab"] == found["ba"] == (3, approx(np.corrcoef([1, 2, 4], [2, 1, 9])[0, 1]))
@@ -210,13 +216,15 @@ def test_a_profile_counts_nan_as_missing(spark):
 def test_changes_ignore_rounding_but_not_nulls(spark):
     schema = "k int, x double, ok boolean"
     stored = [(1, 1.0, True), (2, 1.0, True), (3, None, True), (4, 1.0, True), (5, 1.0, True)]
-    fresh = [(1, 1 + 1e-10, True), (2, None, True), (3, None, True), (4, 1.0, False), (6, 1.0, True)]
+    fresh = [
+        (1, 1 + 1e-10, True), (2, None, True), (3, None, True), (4, 1.0, False), (6, 1.0, True)
+    ]
     changes = find_changes(frame(spark, schema, stored), frame(spark, schema, fresh), ["k"])
     kinds = {row.k: row.change_kind for row in changes.collect()}
     assert kinds == {2: "updated", 4: "updated", 5: "deleted", 6: "inserted"}
 
 
 def test_a_table_that_outgrows_its_bound_is_refused(spark):
-    assert collect_bounded(spark.range(3), 3, "ids").num_rows == 3
+    assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than the 3 rows"):
         collect_bounded(spark.range(4), 3, "ids")

@@ -41,9 +41,14 @@ def test_a_run_stops_at_a_failure_and_resumes_there(spark, tiny_dir, out_dir, mo
     assert not Path(out_dir, "correlation").exists()
     files_before = set(Path(out_dir).rglob("*.parquet"))
 
-    counts = {row.output_name: tuple(row)[1:] for row in run_all_stages(spark, tiny_dir, out_dir).collect()}
+    counts = {
+        row.output_name: tuple(row)[1:]
+        for row in run_all_stages(spark, tiny_dir, out_dir).collect()
+    }
     assert files_before < set(Path(out_dir).rglob("*.parquet"))
-    panel = as_stored_panels(sql_result("build_monthly_panel", tiny_dir).filter(pc.field("accepted")))
+    panel = as_stored_panels(
+        sql_result("build_monthly_panel", tiny_dir).filter(pc.field("accepted"))
+    )
     splits = sql_result("split_by_time", tiny_dir, stored_panels=panel)["split_name"].to_pylist()
     assert counts == {
         "panel": (1, len(panel)),
@@ -80,7 +85,9 @@ def test_a_stage_runs_alone_once_those_before_it_are_finished(spark, tiny_dir, o
     assert started == ["prepare", "features"]
 
 
-def test_an_output_that_was_never_written_fails_the_run(spark, tiny_dir, out_dir, started, monkeypatch):
+def test_an_output_that_was_never_written_fails_the_run(
+    spark, tiny_dir, out_dir, started, monkeypatch
+):
     idle = replace(stages.STAGES[-1], run=lambda *_: None)
     monkeypatch.setattr(stages, "STAGES", (*stages.STAGES[:-1], idle))
     with pytest.raises(StageFailed, match="missing.*correlation"):

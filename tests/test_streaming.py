@@ -1,11 +1,14 @@
 """Streams lose and repeat nothing when they are stopped, and late rows can undo earlier results."""
 
+import os
+import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import ARRIVED, arrow_table, assert_matches_sql, month, table_rows
+from tests.support import arrow_table, assert_matches_sql, month, table_rows
 from troycast.sources.tables import SCHEMAS
 from troycast.streaming.alerts import stream_panel_alerts
 from troycast.streaming.answers import stream_forecast_answers
@@ -14,17 +17,26 @@ from troycast.streaming.indicators import stream_indicator_months
 from troycast.streaming.prices import stream_monthly_prices
 
 
-def deliver(out_dir, table, rows):
-    """Put a file into a job's inbox, so that the job reads that instead of replaying its table."""
-    inbox = Path(out_dir, "inbox")
-    inbox.mkdir(parents=True, exist_ok=True)
-    (inbox / "_SUCCESS").touch()
-    pq.write_table(arrow_table(SCHEMAS[table], rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+def deliver(data_dir, table, rows):
+    """Add a file to an input table that is a folder."""
+    folder = Path(data_dir, f"{table}.parquet")
+    folder.mkdir(exist_ok=True)
+    file_no = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{file_no}.parquet")
+    # Each file is dated a year before the previous one, as a late delivery may be.
+    dated = time.time() - file_no * 365 * 86_400
+    os.utime(folder / f"{file_no}.parquet", (dated, dated))
+
+
+def tables_without(table, source_dir, tmp_path):
+    """A copy of the input tables in which one is still to be delivered."""
+    ignored = shutil.ignore_patterns(f"{table}.parquet")
+    return str(shutil.copytree(source_dir, tmp_path / "tables", ignore=ignored))
 
 
 def forget_last_commit(out_dir):
     """Leave the checkpoint as if the job had died just after its sink wrote the last batch."""
-    commits = Path(out_dir, "checkpoint", "commits")
+    (commits,) = Path(out_dir).glob("checkpoints/*/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
@@ -40,39 +52,43 @@ def forget_last_commit(out_dir):
         (stream_forecast_answers, "forecast_requests"),
     ],
 )
-def test_a_stream_resumes_after_dying_in_the_middle_of_a_batch(spark, odd_dir, out_dir, job, table):
-    rows = table_rows(odd_dir, table)
-    deliver(out_dir, table, rows[::2])
-    job(spark, odd_dir, out_dir)
+def test_a_stream_resumes_after_dying_within_a_batch(spark, odd_dir, tmp_path, out_dir, job, table):
+    data_dir, rows = tables_without(table, odd_dir, tmp_path), table_rows(odd_dir, table)
+    deliver(data_dir, table, rows[::2])
+    job(spark, data_dir, out_dir)
     forget_last_commit(out_dir)
-    deliver(out_dir, table, rows[1::2])
-    assert_matches_sql(job(spark, odd_dir, out_dir), job.__name__, odd_dir)
+    deliver(data_dir, table, rows[1::2])
+    assert_matches_sql(job(spark, data_dir, out_dir), job.__name__, odd_dir)
 
 
-def test_a_replay_takes_several_batches_and_is_not_repeated(spark, tiny_dir, out_dir):
-    commits = Path(out_dir, "checkpoint", "commits")
+def test_a_single_file_takes_several_batches_and_is_not_read_again(spark, odd_dir, out_dir):
     for _ in range(2):
-        stream_panel_alerts(spark, tiny_dir, out_dir)
-        assert sorted(path.name for path in commits.glob("[0-9]*")) == ["0", "1", "2"]
+        stream_panel_alerts(spark, odd_dir, out_dir)
+        commits = Path(out_dir).glob("checkpoints/*/commits/[0-9]*")
+        assert sorted(path.name for path in commits) == ["0", "1", "2"]
 
 
-def test_a_late_row_withdraws_the_alert_of_the_next_month(spark, tiny_dir, out_dir):
+def test_a_late_row_withdraws_the_alert_of_the_next_month(spark, tmp_path, out_dir):
     def alerts_after(*rows):
-        deliver(out_dir, "stored_panels", rows)
-        return {tuple(row)[1:] for row in stream_panel_alerts(spark, tiny_dir, out_dir).collect()}
+        deliver(tmp_path, "stored_panels", rows)
+        alerts = stream_panel_alerts(spark, str(tmp_path), out_dir)
+        return {tuple(row)[1:] for row in alerts.collect()}
 
-    assert alerts_after((5, 1, month(0), 100.0), (6, 1, month(1), 25.0)) == {(month(1), "extreme_drop", -75)}
+    crash = [(5, 1, month(0), 100.0), (6, 1, month(1), 25.0)]
+    assert alerts_after(*crash) == {(month(1), "extreme_drop", -75)}
     assert alerts_after((4, 1, month(0), 0.5)) == {
         (month(0), "below_floor", 0.5),
         (month(0), "repeated_month", 2),
     }
 
 
-def test_a_late_empty_observation_deletes_the_month_of_a_daily_series(spark, tiny_dir, out_dir):
+def test_a_late_empty_day_deletes_the_month_of_a_daily_series(spark, odd_dir, tmp_path, out_dir):
+    data_dir = tables_without("indicator_obs", odd_dir, tmp_path)
+
     def values_after(obs_id, value):
         names = enumerate(["cpi", "usd_jpy"], obs_id)
-        deliver(out_dir, "indicator_obs", [(no, 1, name, "2020-01-31", value, ARRIVED) for no, name in names])
-        months = stream_indicator_months(spark, tiny_dir, out_dir)
+        deliver(data_dir, "indicator_obs", [(no, 1, n, "2020-01-31", value) for no, n in names])
+        months = stream_indicator_months(spark, data_dir, out_dir)
         return {row.series_name: row.monthly_value for row in months.collect()}
 
     assert values_after(10, 7.0) == {"cpi": 7, "usd_jpy": 7}

@@ -11,6 +11,7 @@ from troycast.plans.stages import STAGES, StageFailed, run_stage
 from troycast.session import open_session
 from troycast.sources.downloads import scan_download_folder
 from troycast.sources.outputs import write_folder
+from troycast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def _run_stage(arguments: argparse.Namespace) -> None:
 
 def _import_downloads(arguments: argparse.Namespace) -> None:
     files = scan_download_folder(open_session(arguments.master), arguments.input, arguments.table)
-    write_folder(files, f"{arguments.output}/{arguments.table}.parquet")
+    write_folder(files, table_path(arguments.output, arguments.table))
 
 
 def _parser() -> argparse.ArgumentParser:

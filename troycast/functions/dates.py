@@ -60,16 +60,6 @@ def in_range(month: str, span: MonthRange) -> str:
     return f"({month} BETWEEN {literal(span.first)} AND {literal(span.last)})"
 
 
-def months_within(first: str, last: str, span: MonthRange) -> str:
-    """The months from ``first`` to ``last`` that lie in ``span``; a null bound is an open end."""
-    start = f"greatest({first}, {literal(span.first)})"
-    stop = f"least({last}, {literal(span.last)})"
-    return (
-        f"CASE WHEN {start} = {stop} THEN array({start}) "
-        f"WHEN {start} < {stop} THEN sequence({start}, {stop}, INTERVAL 1 MONTH) END"
-    )
-
-
 def _pattern(layout: str, outer: str = "", inner: str = "", tail: str = "") -> str:
     if len(layout) != 5 or sorted(layout[::2]) != ["d", "m", "y"] or layout[1] != layout[3]:
         raise ValueError(f"a date layout looks like 'y-m-d', not {layout!r}")

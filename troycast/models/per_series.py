@@ -21,7 +21,7 @@ from troycast.models.forest import DEFAULT_FOREST, ForestSettings, grow_forest
 from troycast.models.registry import Release, node_table
 from troycast.models.ridge import TERMS_SCHEMA, Moments, RidgeModel
 from troycast.models.trees import TreeModel, TreeScorer
-from troycast.operators.frames import task_count
+from troycast.operators.frames import spread
 from troycast.sources.tables import NODE_FIELDS, doubles
 
 
@@ -56,7 +56,9 @@ def fit_per_series(
             values = np.column_stack([columns[name] for name in (*predictors, LABEL)])
             ridge = RidgeModel.solve(Moments.of_columns(values[is_train].T), predictors)
             release = _fit_trees(values, is_train, is_val, predictors, boosters, forest)
-            predicted = {name: TreeScorer(model).predict(columns) for name, model in release.items()}
+            predicted = {
+                name: TreeScorer(model).predict(columns) for name, model in release.items()
+            }
             predicted[ENSEMBLE] = sum(predicted.values()) / len(release)
             predicted[RIDGE] = ridge.predict(values[:, :-1])
             given = {name: rows.column(name) for name in ("split_name", PRICE, LABEL)}
@@ -65,8 +67,7 @@ def fit_per_series(
             result["scored"] = _nest([pa.table(given | predicted)])
         return pa.table(result, arrow_schema)
 
-    spread = splits.repartition(task_count(splits.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(fit_one, schema)
+    return spread(splits, keys).groupBy(*keys).applyInArrow(fit_one, schema)
 
 
 class RowResiduals:
@@ -95,7 +96,8 @@ class RowResiduals:
 
     def histogram(self, path: Path) -> np.ndarray:
         held = self._sampled & self._holds(path)
-        return np.tensordot(np.array([held, held * self._residuals]), self._at_most, 1)
+        weights = np.array([held, held * self._residuals], self._at_most.dtype)
+        return np.tensordot(weights, self._at_most, 1)
 
     def subtract(self, leaves: dict[Path, float]) -> float:
         before = self._residuals[self._is_val]
@@ -122,7 +124,7 @@ def _fit_trees(
     features, labels = values[:, :-1], values[:, -1]
     edges = np.quantile(features[is_train], np.arange(1, forest.bins + 1) / forest.bins, axis=0).T
     edges[:, -1] = np.inf
-    at_most = np.ascontiguousarray(features[:, :, None] <= edges, float)
+    at_most = np.ascontiguousarray(features[:, :, None] <= edges, np.float32)
     base_return = float(labels[is_train].mean())
     errors = labels - base_return
 

@@ -17,7 +17,7 @@ from troycast.models.trees import LEAF, MAX_DEPTH, TreeModel, empty_trees
 from troycast.operators.features import refuse_leakage
 from troycast.operators.frames import collect_bounded, derive, project, summarize
 from troycast.sources.outputs import write_folder
-from troycast.sources.tables import read_table
+from troycast.sources.tables import read_table, table_path
 
 # The models of one release, by name.
 Release = dict[str, TreeModel]
@@ -42,7 +42,9 @@ class Registry:
         )
 
     @classmethod
-    def of(cls, spark: SparkSession, release: Release, release_no: int = 1, first_id: int = 1) -> Registry:
+    def of(
+        cls, spark: SparkSession, release: Release, release_no: int = 1, first_id: int = 1
+    ) -> Registry:
         """A registry that holds one release, which is live."""
         numbered = list(enumerate(release.values(), first_id))
         entries = (
@@ -84,8 +86,8 @@ class Registry:
 
     def save(self, folder: str) -> Registry:
         """Write both tables, the nodes first, and return the registry as read back."""
-        write_folder(self.nodes, f"{folder}/model_nodes.parquet")
-        write_folder(self.models, f"{folder}/model_registry.parquet")
+        write_folder(self.nodes, table_path(folder, "model_nodes"))
+        write_folder(self.models, table_path(folder, "model_registry"))
         return Registry.read(self.models.sparkSession, folder)
 
     def live(self) -> Registry:
@@ -94,10 +96,10 @@ class Registry:
 
     def load_releases(self) -> dict[int, Release]:
         """All models, by release number."""
-        entries = collect_bounded(self.models, MAX_LOADED_MODELS, "the registry").to_pylist()
+        entries = collect_bounded(self.models, MAX_LOADED_MODELS, "the registry")
         wanted = self.nodes.where(is_one_of("model_id", [entry["model_id"] for entry in entries]))
         nodes = defaultdict(list)
-        for node in collect_bounded(wanted, MAX_LOADED_NODES, "the node table").to_pylist():
+        for node in collect_bounded(wanted, MAX_LOADED_NODES, "the node table"):
             nodes[node["model_id"]].append(node)
         releases: dict[int, Release] = defaultdict(dict)
         for entry in entries:

@@ -73,11 +73,6 @@ def empty_trees(count: int, depth: int) -> np.ndarray:
     return trees
 
 
-def shrink(total: np.ndarray, l1: float) -> np.ndarray:
-    """A sum moved towards zero by ``l1``, never past it."""
-    return total - np.clip(total, -l1, l1)
-
-
 def best_split(
     count: np.ndarray, total: np.ndarray, min_rows: int = 1, l1: float = 0.0, l2: float = 0.0
 ) -> Split:
@@ -88,7 +83,7 @@ def best_split(
     """
 
     def score(rows: np.ndarray, summed: np.ndarray) -> np.ndarray:
-        return shrink(summed, l1) ** 2 / np.maximum(rows + l2, 1)
+        return np.maximum(np.abs(summed) - l1, 0) ** 2 / np.maximum(rows + l2, 1)
 
     all_count, all_total = count[..., -1:], total[..., -1:]
     right_count = all_count - count

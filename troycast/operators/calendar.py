@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from troycast.domain import MonthRange
-from troycast.functions.dates import in_range, months_within
-from troycast.functions.sql import first_match, over
+from troycast.functions.dates import in_range, month_number
+from troycast.functions.sql import first_match, literal, over
 from troycast.operators.frames import derive, project
 
 
@@ -45,26 +45,30 @@ def complete_months(
 
 def absent_months(frame: DataFrame, keys: Sequence[str], span: MonthRange) -> DataFrame:
     """The months of ``span`` without a row; ``gap_kind`` places them relative to the series."""
-    gap_kind = first_match(
-        {"before": "month_start < source_month", "after": "isnull(next_month)"}, "inside"
-    )
+    gap_kind = first_match({"before": "month_start < source_month", "after": "is_last"}, "inside")
     gaps = _tile(frame, keys, span).where("month_start <> source_month")
     return project(gaps, *keys, "month_start", gap_kind=gap_kind)
 
 
 def carry_forward(frame: DataFrame, keys: Sequence[str], span: MonthRange) -> DataFrame:
     """For each month of ``span``, the latest row in or before it, dated in ``source_month``."""
-    return _tile(frame, keys, span).where("month_start >= source_month").drop("next_month")
+    return _tile(frame, keys, span).where("month_start >= source_month").drop("is_last")
 
 
 def _tile(frame: DataFrame, keys: Sequence[str], span: MonthRange) -> DataFrame:
     """Repeat each row for the months up to the next row; the first also covers those before it."""
     window = over(keys, "month_start")
     neighbours = derive(
-        frame,
-        source_month="month_start",
-        next_month=f"lead(month_start) {window}",
-        is_first=f"isnull(lag(month_start) {window})",
+        derive(frame, source_month="month_start", own_no=month_number("month_start")),
+        next_no=f"lead(own_no) {window}",
+        is_first=f"isnull(lag(own_no) {window})",
+    )
+    reach = derive(
+        neighbours,
+        from_no=f"greatest(if(is_first, NULL, own_no), {month_number(literal(span.first))})",
+        to_no=f"least(next_no - 1, {month_number(literal(span.last))})",
+        is_last="isnull(next_no)",
     )
-    months = months_within("if(is_first, NULL, source_month)", "add_months(next_month, -1)", span)
-    return derive(neighbours, month_start=f"explode({months})").drop("is_first")
+    tiles = derive(reach, tile_no="explode(if(from_no <= to_no, sequence(from_no, to_no), NULL))")
+    dated = derive(tiles, month_start="add_months(source_month, tile_no - own_no)")
+    return dated.drop("own_no", "next_no", "is_first", "from_no", "to_no", "tile_no")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from troycast.functions.sql import RUNNING, over, struct_of
+from troycast.functions.sql import RUNNING, WHOLE, over
 from troycast.operators.frames import apply_to, derive
 
 
@@ -24,6 +24,11 @@ def next_known(value: str, keys: Sequence[str]) -> str:
     return f"coalesce({value}, lead({value}) IGNORE NULLS {over(keys, 'month_start')})"
 
 
+def first_known(value: str, keys: Sequence[str]) -> str:
+    """The series' first value that is not null."""
+    return f"first({value}) IGNORE NULLS {over(keys, 'month_start', WHOLE)}"
+
+
 def fill_forward(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Carry the last value forward. Leading nulls stay, so nothing is learnt from the future."""
     return apply_to(frame, columns, lambda column: last_known(column, keys))
@@ -34,7 +39,7 @@ def fill_forward_then_backward(
 ) -> DataFrame:
     """Carry the last value forward, and give leading nulls the first value."""
     return apply_to(
-        frame, columns, lambda c: f"coalesce({last_known(c, keys)}, {next_known(c, keys)})"
+        frame, columns, lambda c: f"coalesce({last_known(c, keys)}, {first_known(c, keys)})"
     )
 
 
@@ -52,15 +57,18 @@ def interpolate(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
     Row positions count, not elapsed time. Nulls at either end take the nearest value.
     """
-    point = struct_of(at="row_no", value=column)
     numbered = derive(frame, row_no=f"row_number() {over(keys, 'month_start')}")
-    points = derive(numbered, known=f"if(isnull({column}), NULL, {point})")
-    ends = derive(points, behind=last_known("known", keys), ahead=next_known("known", keys))
-    rise = "(ahead.value - behind.value) * (row_no - behind.at)"
-    on_line = f"behind.value + try_divide({rise}, ahead.at - behind.at)"
+    neighbours = {
+        "behind": last_known(column, keys),
+        "behind_no": last_known("known_no", keys),
+        "ahead": next_known(column, keys),
+        "ahead_no": next_known("known_no", keys),
+    }
+    placed = derive(derive(numbered, known_no=f"if(isnull({column}), NULL, row_no)"), **neighbours)
+    on_line = "behind + try_divide((ahead - behind) * (row_no - behind_no), ahead_no - behind_no)"
     filled = derive(
-        ends,
-        **{column: f"coalesce({column}, {on_line}, behind.value, ahead.value)"},
+        placed,
+        **{column: f"coalesce({column}, {on_line}, behind, ahead)"},
         imputed=f"isnull({column}) AND isnotnull(coalesce(behind, ahead))",
     )
-    return filled.drop("row_no", "known", "behind", "ahead")
+    return filled.drop("row_no", "known_no", *neighbours)

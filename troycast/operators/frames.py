@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,12 @@ def apply_to(frame: DataFrame, columns: Sequence[str], formula: Callable[[str],
     return derive(frame, **{column: formula(column) for column in columns})
 
 
-def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
+def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[dict[str, Any]]:
     """Fetch a table that is small by design. A larger one is refused, never cut short."""
-    rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
+    rows = frame.take(max_rows + 1)
+    if len(rows) > max_rows:
         raise ValueError(f"{what} has more than the {max_rows} rows it may have")
-    return rows
+    return [row.asDict() for row in rows]
 
 
 def task_count(spark: SparkSession) -> int:
@@ -45,6 +47,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal keys out to all cores for such a step, where Spark would size tasks by bytes alone.
+
+    The partition count differs from the session's, or Spark would skip this shuffle for a frame
+    that is already grouped by the keys and then merge its partitions.
+    """
+    return frame.repartition(2 * task_count(frame.sparkSession), *keys)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions within the block. Lost parts are recomputed from lineage."""
@@ -52,3 +63,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that each fills the others' idle cores."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

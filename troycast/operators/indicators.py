@@ -70,9 +70,7 @@ def observed_months(days: DataFrame, catalog: Catalog) -> DataFrame:
     takes the month's first value, and loses such a month.
     """
     known = drop_bad_dates(days).where(is_one_of("series_name", catalog))
-    # A market holds at most one row per catalogued series and day. Gathering it here spares the
-    # resampling, the fills and the pivot a shuffle each.
-    months = resample_months(known.repartition("market_id"), SERIES, "obs_day", "obs_value")
+    months = resample_months(known, SERIES, "obs_day", "obs_value")
     return project(
         months.where(f"value_count > 0 OR NOT {is_daily(catalog)}"),
         *SERIES,

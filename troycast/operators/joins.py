@@ -76,9 +76,8 @@ def asof_join(
     point_columns = [name for name in points.columns if name not in keys]
     history_columns = [name for name in history.columns if name not in keys]
     asked = project(points, *keys, *point_columns, at=point_time, is_point="true")
-    known = project(
-        history, *keys, at=history_time, is_point="false", hit=f"struct({', '.join(history_columns)})"
-    )
+    hit = f"struct({', '.join(history_columns)})"
+    known = project(history, *keys, at=history_time, is_point="false", hit=hit)
     window = over(keys, f"at, is_point {'DESC' if strict else 'ASC'}", RUNNING)
     merged = asked.unionByName(known.where("isnotnull(at)"), allowMissingColumns=True)
     matched = derive(merged, hit=f"last(hit) IGNORE NULLS {window}")

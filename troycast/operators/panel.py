@@ -61,9 +61,8 @@ def assemble_panel(
     priced = fill.fill_backward_then_forward(dense, INSTRUMENT, [PRICE])
     filled = fill.fill_forward_then_backward(priced, INSTRUMENT, INDICATORS)
     judged = quality.with_failed_checks(drop_sparse(filled, PANEL_CELLS), quality.PRICE_CHECKS)
-    return project(
-        judged, *INSTRUMENT_MONTH, *PANEL_VALUES, "failed_checks", accepted="size(failed_checks) = 0"
-    )
+    accepted = "size(failed_checks) = 0"
+    return project(judged, *INSTRUMENT_MONTH, *PANEL_VALUES, "failed_checks", accepted=accepted)
 
 
 def assemble_forward_panel(

@@ -29,7 +29,7 @@ WATCHED_RANGES = {
 }
 
 # How many low bits of a 64-bit position are dropped at each level of ``measure_stored_order``.
-_POSITION_LEVELS = (20, 42)
+_POSITION_LEVELS = (13, 30, 47)
 
 
 @dataclass(frozen=True)
@@ -165,8 +165,9 @@ def run_check(panel: DataFrame, check: Check, keys: Sequence[str] = INSTRUMENT)
 
 def names_with_status(checks: Sequence[Check], status: str) -> str:
     """The sorted names of the checks that give a measured series this status."""
-    names = (f"if({c.status} = {literal(status)}, {literal(c.name)}, NULL)" for c in checks)
-    return f"sort_array(array_compact({array_of(names)}))"
+    ordered = sorted(checks, key=lambda check: check.name)
+    names = (f"if({c.status} = {literal(status)}, {literal(c.name)}, '')" for c in ordered)
+    return f"array_remove({array_of(names)}, '')"
 
 
 def findings(
@@ -204,7 +205,7 @@ def measure_stored_order(
 
     This needs every raw row in order, and one series may own most of them. So rows are compared
     within blocks of neighbouring positions, then the blocks at their seams, and so on upwards.
-    However the unique positions are spread, no window holds more than about four million rows.
+    However the unique positions are spread, no window holds more than 2**17 rows.
     """
     runs = project(
         rows,

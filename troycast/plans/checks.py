@@ -10,7 +10,7 @@ from troycast.functions.sql import first_match
 from troycast.models.registry import check_manifests
 from troycast.operators import quality
 from troycast.operators.calendar import in_month_order
-from troycast.operators.frames import derive, project, summarize
+from troycast.operators.frames import derive, project, side_by_side, summarize
 from troycast.operators.joins import Lookup
 from troycast.plans.inputs import stored_panel
 from troycast.sources.folders import checkpoint
@@ -73,8 +73,6 @@ def panel_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
     checks = (*quality.PANEL_CHECKS, quality.stored_order())
     by_month = quality.measure(stored_panel(spark, data_dir), checks)
     measured = checkpoint(by_month.join(quality.measure_stored_order(rows), *INSTRUMENT))
-    output.write("findings", quality.findings(measured, checks))
-
     verdicts = project(
         measured,
         *INSTRUMENT,
@@ -83,11 +81,15 @@ def panel_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     soundness = Lookup(project(verdicts, *INSTRUMENT, is_sound="size(failed) = 0"))
     judged = soundness.restrict(rows, "row_id")
-    output.write("quarantine", judged.where("NOT is_sound").select(*rows.columns))
     # A sound instrument has no repeated month, so its rows are few enough to sort in one task.
-    sound = in_month_order(judged.where("is_sound").select(*rows.columns), INSTRUMENT)
-    counts = summarize(output.write("published", sound), INSTRUMENT, row_count="count(*)")
-
+    sound = in_month_order(judged.where("is_sound"), INSTRUMENT)
+    published, *_ = side_by_side(
+        spark,
+        lambda: output.write("published", sound.select(*rows.columns)),
+        lambda: output.write("quarantine", judged.where("NOT is_sound").select(*rows.columns)),
+        lambda: output.write("findings", quality.findings(measured, checks)),
+    )
+    counts = summarize(published, INSTRUMENT, row_count="count(*)")
     status = first_match({"fail": "size(failed) > 0", "warn": "size(warned) > 0"}, "pass")
     return project(
         verdicts.join(counts, *INSTRUMENT, "left"),

@@ -6,7 +6,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.domain import BOOSTERS, CANDIDATES, INSTRUMENT, INSTRUMENT_MONTH, NAIVE, PREDICTORS, PRICE
+from troycast.domain import (
+    BOOSTERS,
+    CANDIDATES,
+    INSTRUMENT,
+    INSTRUMENT_MONTH,
+    NAIVE,
+    PREDICTORS,
+    PRICE,
+)
 from troycast.functions.prices import price_after
 from troycast.functions.series import change
 from troycast.functions.sql import literal

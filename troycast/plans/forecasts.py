@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.domain import CANDIDATES, FX_RATES, INSTRUMENT, INSTRUMENT_MONTH, PRICE, REQUEST_RANGE, SPLITS
+from troycast.domain import (
+    CANDIDATES,
+    FX_RATES,
+    INSTRUMENT,
+    INSTRUMENT_MONTH,
+    PRICE,
+    REQUEST_RANGE,
+    SPLITS,
+)
 from troycast.forecasting import requests
 from troycast.forecasting.backtest import errors_by_horizon
 from troycast.forecasting.service import ForecastService

@@ -7,7 +7,8 @@ WITH RECURSIVE models AS (
            (SELECT max(tree_no) FROM model_nodes n WHERE n.model_id = r.model_id) AS trees
     FROM model_registry r
 ), walk AS (
-    SELECT model_id, tree_no, node_no, [{p: 1, lo: '-inf'::DOUBLE, hi: 'inf'::DOUBLE} FOR i IN range(3)] AS tests
+    SELECT model_id, tree_no, node_no,
+           [{p: 1, lo: '-inf'::DOUBLE, hi: 'inf'::DOUBLE} FOR i IN range(3)] AS tests
     FROM model_nodes WHERE node_no = 0
     UNION ALL
     SELECT model_id, tree_no, unnest([left_no, right_no]),

@@ -30,7 +30,7 @@ from troycast.models.scoring import score, score_release
 from troycast.models.trees import TreeModel
 from troycast.operators import metrics, selection
 from troycast.operators.features import only_split
-from troycast.operators.frames import collect_bounded, derive, project, summarize
+from troycast.operators.frames import collect_bounded, derive, project, side_by_side, summarize
 from troycast.plans.features import publish_splits, read_splits
 from troycast.plans.inputs import stored_splits
 from troycast.sources.outputs import JobOutput, read_folder
@@ -107,7 +107,7 @@ def fit_boosted_leafwise(
 def train_and_compare_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save four models, compare them with their ensemble and the baseline, pick the best."""
+    """Fit and save four models, compare them with ensemble and baseline, and pick the best."""
     output = JobOutput(spark, "train_and_compare_models", out_dir)
     publish_splits(output, stored_splits(spark, data_dir))
     return train_on_saved_splits(output)
@@ -141,10 +141,15 @@ def train_models_per_instrument(
 def train_on_saved_splits(output: JobOutput) -> DataFrame:
     """Fit, save and compare all models on the splits in ``output``, and write the metrics table."""
     splits, predictors = read_splits(output)
-    release = _save_trees(output, fit_tree_models(output, splits, predictors))
-    linear = _save_ridge(output, ridge.fit_pooled(only_split(splits, "train"), predictors))
+    fitted = fit_tree_models(output, splits, predictors)
+    release, linear = side_by_side(
+        output.spark,
+        lambda: _save_trees(output, fitted),
+        lambda: _save_ridge(output, ridge.fit_pooled(only_split(splits, "train"), predictors)),
+    )
     scored = derive(score_release(splits, release), **{RIDGE: linear.prediction()})
-    table = output.write("metrics", selection.mark_best(metrics.scorecards(scored, [], ALL_MODELS), []))
+    scorecard = metrics.scorecards(scored, [], ALL_MODELS)
+    table = output.write("metrics", selection.mark_best(scorecard, []))
     output.report(
         ranking=_model_rows(selection.rank_candidates(table, [])),
         overfit_gaps=_model_rows(selection.overfit_gaps(table, [])),
@@ -154,10 +159,14 @@ def train_on_saved_splits(output: JobOutput) -> DataFrame:
 
 def fit_tree_models(output: JobOutput, splits: DataFrame, predictors: Sequence[str]) -> Release:
     """Fit both boosters and the forest on written splits, reporting the boosters' val losses."""
-    boosters = fit_each(BOOSTER_SETTINGS, lambda each: fit_booster(splits, each, predictors))
+    boosters, forest = side_by_side(
+        output.spark,
+        lambda: fit_each(BOOSTER_SETTINGS, lambda each: fit_booster(splits, each, predictors)),
+        lambda: fit_forest(only_split(splits, "train"), predictors),
+    )
     output.report(val_losses={name: booster.val_losses for name, booster in boosters.items()})
     release = {name: booster.model(name, predictors) for name, booster in boosters.items()}
-    return release | {FOREST: fit_forest(only_split(splits, "train"), predictors)}
+    return release | {FOREST: forest}
 
 
 def _boost(output: JobOutput, splits: DataFrame, name: str) -> DataFrame:
@@ -192,4 +201,4 @@ def _save_ridge(output: JobOutput, model: ridge.RidgeModel) -> ridge.RidgeModel:
 
 
 def _model_rows(table: DataFrame) -> list[dict[str, Any]]:
-    return collect_bounded(table, len(ALL_MODELS), "a comparison of models").to_pylist()
+    return collect_bounded(table, len(ALL_MODELS), "a comparison of models")

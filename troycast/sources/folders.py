@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names within a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,10 +32,16 @@ _WRITE_OPTIONS = {
 
 
 def write_folder(
-    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    rows_per_file: int | None = None,
 ) -> None:
     """Write a frame as a folder of files, in place of any earlier version."""
     writer = frame.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.options(**_WRITE_OPTIONS, **FORMAT_OPTIONS[file_format]).save(path)
 
 
@@ -71,7 +78,7 @@ class JobOutput:
         self.spark = spark
         self.job = job
         self.root = out_dir.rstrip("/") if out_dir else folders.fresh_folder(spark, job)
-        self._observations: dict[str, Observation] = {}
+        self._watched: dict[str, Callable[[], str]] = {}
         self._report: dict[str, Any] = {}
 
     def path(self, name: str) -> str:
@@ -96,16 +103,23 @@ class JobOutput:
         The returned frame must feed a write before ``report`` is called. The figures are for
         monitoring only: Spark counts a stage again when it reruns it after losing an executor.
         """
-        observation = self._observations[section] = Observation()
-        figures = f"to_json({struct_of(**aggregates)}, map('ignoreNullFields', 'false'))"
-        return frame.observe(observation, F.expr(f"{figures} AS figures"))
+        observation = Observation()
+        figures = f"to_json({struct_of(**aggregates)}, map('ignoreNullFields', 'false')) AS figures"
+
+        def measured() -> str:
+            try:
+                return observation.get["figures"]
+            except (KeyError, Py4JJavaError):
+                # Spark discards the figures of a branch whose rows all turn out to be unneeded.
+                return frame.selectExpr(figures).first().figures
+
+        self._watched[section] = measured
+        return frame.observe(observation, F.expr(figures))
 
     def report(self, **figures: Any) -> dict[str, Any]:
-        """Add the watched and the given figures to ``reports/<job>.json``, and return all so far."""
-        for section, observation in self._observations.items():
-            # Spark measures nothing in a part of the plan that it has found to be empty.
-            figures[section] = json.loads(observation.get.get("figures", "{}"))
-        self._observations.clear()
+        """Add the watched and given figures to ``reports/<job>.json``, and return all so far."""
+        figures |= {section: json.loads(measured()) for section, measured in self._watched.items()}
+        self._watched.clear()
         self._report |= figures
         folders.write_json(self.spark, self.path(f"reports/{self.job}.json"), self._report)
         log.info("%s in %s: %.1000s", self.job, self.root, figures)

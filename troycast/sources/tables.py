@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas. Table ``NAME`` lies in ``<folder>/NAME.parquet``."""
+"""The input tables and their declared schemas."""
 
 from __future__ import annotations
 
@@ -64,13 +64,18 @@ class SeriesInfo:
 Catalog = dict[str, SeriesInfo]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: a single Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """The series catalog by name. It is configuration: one row per value column of a panel."""
     table = read_table(spark, data_dir, "series_catalog")
-    rows = collect_bounded(table, MAX_CATALOG_ROWS, "the series catalog").to_pylist()
+    rows = collect_bounded(table, MAX_CATALOG_ROWS, "the series catalog")
     return {row.pop("series_name"): SeriesInfo(**row) for row in rows}

@@ -5,5 +5,5 @@ neither on arrival order nor on batch boundaries, and every sink is idempotent,
 restarted from its checkpoint loses and repeats nothing.
 
 Each module has a ``follow_...`` function that turns any streaming DataFrame into a writer ready to
-start, and a ``stream_...`` job that replays a stored table through it.
+start, and a ``stream_...`` job that runs an input table through it until it has caught up.
 """

@@ -12,7 +12,7 @@ from troycast.operators.frames import project, summarize
 from troycast.operators.quality import EXTREME_DROP_PERCENT, PRICE_FLOOR, price_change
 from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.outputs import JobOutput
-from troycast.streaming.replay import catch_up, on_each_batch, replay
+from troycast.streaming.running import catch_up, on_each_batch, stream_table
 
 _KEY = (*INSTRUMENT_MONTH, "alert")
 _SCHEMA = "instrument_id bigint, month_start date, alert string, observed double"
@@ -21,9 +21,9 @@ _SCHEMA = "instrument_id bigint, month_start date, alert string, observed double
 def stream_panel_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of open alerts as panel rows stream in: drops, low prices and repeated months."""
+    """Keep a table of open alerts as rows stream in: drops, low prices and repeated months."""
     output = JobOutput(spark, "stream_panel_alerts", out_dir)
-    catch_up(follow_panel_rows(replay(output, data_dir, "stored_panels"), output))
+    catch_up(follow_panel_rows(stream_table(output, data_dir, "stored_panels"), output))
     return alert_table(output).read()
 
 
@@ -35,9 +35,9 @@ def alert_table(output: JobOutput) -> KeyedTable:
 def follow_panel_rows(rows: DataFrame, output: JobOutput) -> DataStreamWriter:
     """Raise and withdraw alerts after each batch.
 
-    Every row counts towards its own month and, as the previous price, towards the next. So the state
-    of a month holds all that its alerts depend on, and a late row updates exactly the two months
-    that it can affect.
+    Every row counts towards its own month and, as the previous price, towards the next. So the
+    state of a month holds all that its alerts depend on, and a late row updates exactly the two
+    months that it can affect.
     """
     both_months = project(
         rows.selectExpr("*", "explode(array(0, 1)) AS months_back"),
@@ -66,7 +66,8 @@ def follow_panel_rows(rows: DataFrame, output: JobOutput) -> DataStreamWriter:
         verdicts = project(
             changed, *INSTRUMENT_MONTH, f"explode({map_of(alerts)}) AS (alert, observed)"
         )
-        compared = verdicts.join(project(table.read(), *_KEY, before="observed"), list(_KEY), "left")
+        still_open = project(table.read(), *_KEY, before="observed")
+        compared = verdicts.join(still_open, list(_KEY), "left")
         news = compared.where("observed IS DISTINCT FROM before")
         table.merge(news, delete_when="isnull(observed)")
 

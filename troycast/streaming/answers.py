@@ -7,12 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from troycast.forecasting.requests import read_months
 from troycast.forecasting.service import ForecastService
-from troycast.operators.frames import cached
+from troycast.operators.frames import cached, derive, summarize
 from troycast.plans.forecasts import live_service
 from troycast.sources.outputs import JobOutput, complete_folders, read_folder, write_folder
-from troycast.streaming.replay import catch_up, on_each_batch, replay
+from troycast.streaming.running import catch_up, on_each_batch, stream_table
 
-_SCHEMA = "request_id bigint, status string, best_model string, prediction double, confidence double"
+_SCHEMA = """
+    request_id bigint, status string, best_model string, prediction double, confidence double"""
 
 
 def stream_forecast_answers(
@@ -20,14 +21,14 @@ def stream_forecast_answers(
 ) -> DataFrame:
     """Answer forecast requests as they arrive, each exactly once."""
     output = JobOutput(spark, "stream_forecast_answers", out_dir)
-    requests = replay(output, data_dir, "forecast_requests")
+    requests = stream_table(output, data_dir, "forecast_requests")
     catch_up(follow_requests(requests, live_service(spark, data_dir), output))
     return read_answers(output)
 
 
 def read_answers(output: JobOutput) -> DataFrame:
     """The status, model, price and confidence of all answers so far."""
-    batches = complete_folders(output.spark, output.path("answers"))
+    batches = complete_folders(output.spark, output.path("streamed_answers"))
     return read_folder(output.spark, batches, _SCHEMA, "json")
 
 
@@ -36,13 +37,26 @@ def follow_requests(
 ) -> DataStreamWriter:
     """Append the answers to each batch's new requests as JSON records.
 
-    The panels are prepared once, at the start. The ids seen so far are the stream's state, and each
-    batch has its own folder, which it replaces if it is redone, so no answer appears twice.
+    The panels are prepared once, at the start. The requests seen so far are the stream's state,
+    and each batch has its own folder, which it replaces if redone, so no answer appears twice.
     """
     ready = service.settled()
 
     def answer(batch: DataFrame, batch_no: int) -> None:
+        folder = output.path(f"streamed_answers/batch-{batch_no}")
         with cached(batch) as new_requests:
-            write_folder(ready.answer(new_requests), output.path(f"answers/batch-{batch_no}"), "json")
+            write_folder(ready.answer(new_requests), folder, "json")
 
-    return on_each_batch(read_months(requests).dropDuplicates(["request_id"]), output, answer)
+    return on_each_batch(_first_sightings(read_months(requests)), output, answer)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first holds it.
+
+    Unlike ``dropDuplicates``, an aggregation collapses copies before the shuffle, so a request that
+    is logged again and again does not flood one task. Within a stream ``current_timestamp`` is the
+    time of the batch, and stays the same when the batch is redone.
+    """
+    stamped = derive(rows, batch_time="current_timestamp()")
+    seen = summarize(stamped, rows.columns, is_new="min(batch_time) = max(batch_time)")
+    return seen.where("is_new").drop("is_new")

@@ -8,25 +8,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from troycast.domain import HISTORY_MONTHS, INSTRUMENT, INSTRUMENT_MONTH, PRICE, PRICE_PREDICTORS
 from troycast.functions.numbers import nan_to_null
 from troycast.functions.series import history_predictors
-from troycast.functions.sql import struct_of
+from troycast.functions.sql import over
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.resample import keep_first
 from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import doubles
-from troycast.streaming.replay import catch_up, on_each_batch, replay
+from troycast.streaming.running import catch_up, on_each_batch, stream_table
 
+_ENTRY = ("month_start", "row_id", PRICE)
 _SCHEMA = f"""
     instrument_id bigint, price_month date, prices array<double>, {doubles(*PRICE_PREDICTORS)},
-    recent array<struct<month_start date, row_id bigint, price double>>"""
+    recent array<struct<month_start date, row_id bigint, {PRICE} double>>"""
 
 
 def stream_latest_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each instrument's last 13 prices and price predictors current as panel rows stream in."""
+    """Keep each instrument's last 13 prices and price predictors current as rows stream in."""
     output = JobOutput(spark, "stream_latest_features", out_dir)
-    catch_up(follow_latest_prices(replay(output, data_dir, "stored_panels"), output))
+    catch_up(follow_latest_prices(stream_table(output, data_dir, "stored_panels"), output))
     return latest_table(output).read().where("isnotnull(price_month)").drop("recent")
 
 
@@ -45,24 +46,25 @@ def follow_latest_prices(rows: DataFrame, output: JobOutput) -> DataStreamWriter
     table = latest_table(output)
 
     def update_instruments(batch: DataFrame, _: int) -> None:
-        entry = struct_of(month_start="month_start", row_id="row_id", price=nan_to_null(PRICE))
-        months = keep_first(batch, INSTRUMENT_MONTH, "row_id", [PRICE])
-        arrived = summarize(months, INSTRUMENT, arrived=f"collect_list({entry})")
-        both = arrived.join(project(table.read(), *INSTRUMENT, held="recent"), *INSTRUMENT, "left")
-        table.merge(_with_predictors(_merge_recent(both).where("recent IS DISTINCT FROM held")))
-
-    return on_each_batch(rows.select(*INSTRUMENT_MONTH, "row_id", PRICE), output, update_instruments)
-
-
-def _merge_recent(both: DataFrame) -> DataFrame:
-    ordered = derive(both, recent="sort_array(concat(arrived, coalesce(held, array())))")
-    opens_month = "(e, i) -> i = 0 OR e.month_start > recent[i - 1].month_start"
-    firsts = derive(ordered, recent=f"filter(recent, {opens_month})")
-    start = f"greatest(size(recent) - {HISTORY_MONTHS - 1}, 1)"
-    return derive(firsts, recent=f"slice(recent, {start}, {HISTORY_MONTHS})")
-
-
-def _with_predictors(instruments: DataFrame) -> DataFrame:
-    usable = derive(instruments, usable="filter(recent, e -> e.price > 0)")
-    histories = derive(usable, prices="usable.price", price_month="array_max(usable.month_start)")
+        touched = batch.select(*INSTRUMENT).distinct()
+        held = table.read().join(touched, "instrument_id", "left_semi")
+        earlier_rows = project(held, *INSTRUMENT, "inline(recent)")
+        table.merge(_latest_features(batch.unionByName(earlier_rows)))
+
+    return on_each_batch(rows.select(*INSTRUMENT, *_ENTRY), output, update_instruments)
+
+
+def _latest_features(rows: DataFrame) -> DataFrame:
+    months = derive(
+        keep_first(rows, INSTRUMENT_MONTH, "row_id", [PRICE]),
+        **{PRICE: nan_to_null(PRICE)},
+        recency=f"row_number() {over(INSTRUMENT, 'month_start DESC')}",
+    )
+    instruments = summarize(
+        months.where(f"recency <= {HISTORY_MONTHS}"),
+        INSTRUMENT,
+        recent=f"sort_array(collect_list(struct({', '.join(_ENTRY)})))",
+        price_month=f"max(if({PRICE} > 0, month_start, NULL))",
+    )
+    histories = derive(instruments, prices=f"filter(recent.{PRICE}, price -> price > 0)")
     return derive(histories, **history_predictors("prices"))

@@ -14,11 +14,12 @@ from troycast.operators.indicators import drop_bad_dates, is_daily, with_obs_day
 from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import Catalog, read_catalog
-from troycast.streaming.replay import catch_up, on_each_batch, replay
+from troycast.streaming.running import catch_up, on_each_batch, stream_table
 
 _KEY = (*SERIES, "month_start")
 _SCHEMA = """
-    market_id bigint, series_name string, month_start date, monthly_value double, day_count bigint"""
+    market_id bigint, series_name string, month_start date, monthly_value double,
+    day_count bigint"""
 
 
 def stream_indicator_months(
@@ -26,7 +27,7 @@ def stream_indicator_months(
 ) -> DataFrame:
     """Keep monthly indicator values current as the observations stream in."""
     output = JobOutput(spark, "stream_indicator_months", out_dir)
-    observations = replay(output, data_dir, "indicator_obs")
+    observations = stream_table(output, data_dir, "indicator_obs")
     catch_up(follow_observations(observations, read_catalog(spark, data_dir), output))
     return month_table(output).read()
 
@@ -41,7 +42,7 @@ def follow_observations(
 ) -> DataStreamWriter:
     """Upsert the months that each batch changes.
 
-    A month's state has a slot for each of its days, held by the lowest ``obs_id`` seen so far. So one
+    A month's state has a slot for each day, held by the lowest ``obs_id`` seen so far. So one
     aggregation both drops repeats and resamples, and a late row can still displace an earlier
     arrival. If that leaves a daily series without a value in the month, the month is deleted.
     """

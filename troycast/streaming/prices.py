@@ -12,7 +12,7 @@ from troycast.operators.frames import derive, summarize
 from troycast.operators.quotes import DATE_LAYOUT, TALLY, TALLY_MEAN, with_ounce_price
 from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.outputs import JobOutput
-from troycast.streaming.replay import catch_up, on_each_batch, replay
+from troycast.streaming.running import catch_up, on_each_batch, stream_table
 
 _SCHEMA = """
     instrument_id bigint, month_start date, quote_count bigint, priced_count bigint,
@@ -24,7 +24,7 @@ def stream_monthly_prices(
 ) -> DataFrame:
     """Keep monthly mean prices current as the quotes stream in, and report the dropped dates."""
     output = JobOutput(spark, "stream_monthly_prices", out_dir)
-    catch_up(follow_quotes(replay(output, data_dir, "price_quotes"), output))
+    catch_up(follow_quotes(stream_table(output, data_dir, "price_quotes"), output))
     table = price_table(output).read()
     undated = summarize(table.where("isnull(month_start)"), [], rows="sum(quote_count)")
     output.report(bad_dates=undated.first().rows or 0)
@@ -33,7 +33,7 @@ def stream_monthly_prices(
 
 def price_table(output: JobOutput) -> KeyedTable:
     """The monthly prices. An instrument's row without a month counts its unreadable dates."""
-    return KeyedTable(output.spark, output.path("monthly_prices"), INSTRUMENT_MONTH, _SCHEMA)
+    return KeyedTable(output.spark, output.path("streamed_prices"), INSTRUMENT_MONTH, _SCHEMA)
 
 
 def follow_quotes(quotes: DataFrame, output: JobOutput) -> DataStreamWriter:
