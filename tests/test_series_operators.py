@@ -44,17 +44,17 @@ def table_of(spark, all_series):
 
 @pytest.mark.parametrize("keys", [["k"], []])
 @pytest.mark.parametrize(
-    ("operator", "expected"),
+    ("rule", "expected"),
     [
-        (fill.fill_forward, [None, 10, 10, 10, 40, 40]),
-        (fill.fill_forward_then_backward, [10, 10, 10, 10, 40, 40]),
-        (fill.fill_backward_then_forward, [10, 10, 40, 40, 40, 40]),
+        (fill.last_known, [None, 10, 10, 10, 40, 40]),
+        (fill.forward_then_backward, [10, 10, 10, 10, 40, 40]),
+        (fill.backward_then_forward, [10, 10, 40, 40, 40, 40]),
     ],
 )
-def test_fills_and_their_idempotence(spark, operator, expected, keys):
-    once = operator(one_series(spark, GAPPY), keys, ["x"])
+def test_fills_and_their_idempotence(spark, rule, expected, keys):
+    once = fill.fill_nulls(one_series(spark, GAPPY), keys, {"x": rule})
     assert column(once, "x") == expected
-    assert column(operator(once, keys, ["x"]), "x") == expected
+    assert column(fill.fill_nulls(once, keys, {"x": rule}), "x") == expected
 
 
 def test_interpolation_goes_by_position_not_by_time(spark):

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from troycast.jobs import all_jobs, writes_output
 from troycast.plans.stages import STAGES, StageFailed, run_stage
 from troycast.session import open_session
-from troycast.sources.downloads import scan_download_folder
+from troycast.sources.downloads import import_download_folder
 from troycast.sources.outputs import write_folder
-from troycast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +49,8 @@ def _run_stage(arguments: argparse.Namespace) -> None:
 
 
 def _import_downloads(arguments: argparse.Namespace) -> None:
-    files = scan_download_folder(open_session(arguments.master), arguments.input, arguments.table)
-    write_folder(files, table_path(arguments.output, arguments.table))
+    spark = open_session(arguments.master)
+    import_download_folder(spark, arguments.input, arguments.output, arguments.table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--output", required=True, help="folder that the stages share")
     stage.set_defaults(command=_run_stage)
 
-    downloads = commands.add_parser("import", help="turn a folder of CSV files into an input table")
+    downloads = commands.add_parser("import", help="add a folder of CSV files to an input table")
     downloads.add_argument("table", choices=["quote_files", "indicator_files"])
     downloads.add_argument("--input", required=True, help="folder of CSV files")
     downloads.add_argument("--output", required=True, help="folder of input tables")

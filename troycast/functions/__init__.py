@@ -3,4 +3,8 @@
 Every function here takes Spark SQL expressions as text (usually just column names) and returns
 one, ready for ``selectExpr``, ``where`` or ``troycast.operators.frames.derive``. They compile to
 built-in expressions only, and give null instead of an error on bad input, also in ANSI mode.
+
+Text is used rather than ``Column`` objects because every operator on a ``Column`` is a series of
+calls into the JVM, which adds seconds to building a plan with hundreds of them. Values from data or
+settings enter the text only through ``sql.literal``, which escapes them.
 """

@@ -57,6 +57,7 @@ class TableResiduals:
         self._sums = np.zeros(self._counts.shape)
         for (first, second), sums in zip(pairs_of(predictor_count), _accumulate(pair_sums)):
             self._sums[first, :, second], self._sums[second, :, first] = sums, sums.swapaxes(0, 1)
+        self._overlaps = {(): self._counts}
         self._sampled = np.zeros(self._counts.shape[-1])
 
     def draw_sample(self, random: np.random.Generator, share: float) -> None:
@@ -74,7 +75,9 @@ class TableResiduals:
             for corner, sign in _corners(path):
                 steps[corner] += sign * value
         for corner, step in steps.items():
-            self._sums -= step * self._overlap(corner)
+            if corner not in self._overlaps:
+                self._overlaps[corner] = self._overlap(corner)
+            self._sums -= step * self._overlaps[corner]
         return change
 
     def _by_fold(self, path: Path) -> np.ndarray:

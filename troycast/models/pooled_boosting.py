@@ -60,23 +60,28 @@ def fit_booster(
     rows = splits.where("split_name IN ('train', 'val')")
     booster = _start(rows, settings)
     grid = _quantile_grid(rows.where("split_name = 'train'"), predictors)
+    draw = f"xxhash64({', '.join(row_key)}, {settings.seed})"
+    inputs = project(rows, *predictors, LABEL, draw=draw, is_val="split_name = 'val'")
     fine_histograms = np.zeros((len(predictors), 2, grid.shape[1] + 1))
     while not booster.finished:
         pass_no, grown = divmod(len(booster.val_losses), passes.trees)
         if grown == 0:
-            draw = f"xxhash64({', '.join(row_key)}, {settings.seed}, {pass_no})"
-            fold = f"if(split_name = 'val', {passes.folds}, pmod({draw}, {passes.folds}))"
+            so_far = booster.model("booster", predictors, len(booster.val_losses))
+            cuts = np.array([propose_cuts(own, passes.bins, pass_no) for own in fine_histograms])
             residuals, fine_histograms = measure_tables(
-                project(rows, *predictors, LABEL, fold=fold),
-                booster.model("booster", predictors, len(booster.val_losses)),
-                grid,
-                np.array([propose_cuts(own, passes.bins, pass_no) for own in fine_histograms]),
-                passes.folds,
+                inputs, so_far, grid, cuts, passes.folds, pass_no
             )
         booster.add_tree(residuals)
     return booster
 
 
+def deal_folds(columns: Columns, folds: int, pass_no: int) -> np.ndarray:
+    """Each row's fold in this pass, from its 64-bit ``draw``; ``is_val`` rows get the last."""
+    multiplier = np.random.default_rng(pass_no).integers(2**64, dtype=np.uint64) | 1
+    mixed = (columns["draw"].view(np.uint64) * multiplier) >> 32
+    return np.where(columns["is_val"], folds, (mixed % folds).astype(np.int64))
+
+
 def propose_cuts(histogram: np.ndarray, bins: int, pass_no: int) -> list[int]:
     """The fine bins after which to cut a predictor, given their row counts and residual sums.
 
@@ -101,12 +106,11 @@ def propose_cuts(histogram: np.ndarray, bins: int, pass_no: int) -> list[int]:
 
 
 def measure_tables(
-    rows: DataFrame, model: TreeModel, grid: np.ndarray, cuts: np.ndarray, folds: int
+    rows: DataFrame, model: TreeModel, grid: np.ndarray, cuts: np.ndarray, folds: int, pass_no: int
 ) -> tuple[TableResiduals, np.ndarray]:
     """One pass: the residuals of ``model`` as tables, and as a fine histogram per predictor.
 
-    ``grid`` holds each predictor's fine edges and ``cuts`` picks the thresholds among them. A row's
-    ``fold`` is below ``folds``, or equal to it for a validation row.
+    ``grid`` holds each predictor's fine edges and ``cuts`` picks the thresholds among them.
     """
     predictor_count, bins, fine_bins = len(grid), cuts.shape[1] + 1, grid.shape[1] + 1
     quads, pairs = quads_of(predictor_count), pairs_of(predictor_count)
@@ -115,16 +119,17 @@ def measure_tables(
 
     def tabulate(columns: Columns) -> Iterator[np.ndarray]:
         residuals = columns[LABEL] - scorer.predict(columns)
+        fold = deal_folds(columns, folds, pass_no)
         fine = [own.searchsorted(columns[name]) for own, name in zip(grid, model.predictors)]
         binned = [own[fine_bin] for own, fine_bin in zip(coarse_bin, fine)]
         for subsets, weights in ((quads, None), (pairs, residuals)):
             for leading, alike in groupby(subsets, lambda subset: subset[:-1]):
-                start = columns["fold"] * bins
+                start = fold * bins
                 for predictor_no in leading:
                     start = (start + binned[predictor_no]) * bins
                 size = (folds + 1) * bins ** (len(leading) + 1)
                 yield from (np.bincount(start + binned[s[-1]], weights, size) for s in alike)
-        is_train = (columns["fold"] < folds).astype(float)
+        is_train = (fold < folds).astype(float)
         for fine_bin in fine:
             yield np.bincount(fine_bin, is_train, fine_bins)
             yield np.bincount(fine_bin, is_train * residuals, fine_bins)

@@ -6,50 +6,40 @@ which takes linear time, unlike a frame that runs from the current row to the en
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from troycast.functions.sql import RUNNING, WHOLE, over
-from troycast.operators.frames import apply_to, derive
+from troycast.operators.frames import derive
+
+FillRule = Callable[[str, Sequence[str]], str]
 
 
 def last_known(value: str, keys: Sequence[str]) -> str:
-    """The value, or else the nearest earlier one that is not null."""
+    """The value, or else the nearest earlier one. This rule alone never looks ahead."""
     return f"last({value}) IGNORE NULLS {over(keys, 'month_start', RUNNING)}"
 
 
 def next_known(value: str, keys: Sequence[str]) -> str:
-    """The value, or else the nearest later one that is not null."""
+    """The value, or else the nearest later one."""
     return f"coalesce({value}, lead({value}) IGNORE NULLS {over(keys, 'month_start')})"
 
 
-def first_known(value: str, keys: Sequence[str]) -> str:
-    """The series' first value that is not null."""
-    return f"first({value}) IGNORE NULLS {over(keys, 'month_start', WHOLE)}"
-
+def forward_then_backward(value: str, keys: Sequence[str]) -> str:
+    """The last known value, or for a leading null the series' first one."""
+    first = f"first({value}) IGNORE NULLS {over(keys, 'month_start', WHOLE)}"
+    return f"coalesce({last_known(value, keys)}, {first})"
 
-def fill_forward(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Carry the last value forward. Leading nulls stay, so nothing is learnt from the future."""
-    return apply_to(frame, columns, lambda column: last_known(column, keys))
 
+def backward_then_forward(value: str, keys: Sequence[str]) -> str:
+    """The next known value, or for a trailing null the series' last one."""
+    return f"coalesce({next_known(value, keys)}, {last_known(value, keys)})"
 
-def fill_forward_then_backward(
-    frame: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Carry the last value forward, and give leading nulls the first value."""
-    return apply_to(
-        frame, columns, lambda c: f"coalesce({last_known(c, keys)}, {first_known(c, keys)})"
-    )
 
-
-def fill_backward_then_forward(
-    frame: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Give each null the next value, and trailing nulls the last one."""
-    return apply_to(
-        frame, columns, lambda c: f"coalesce({next_known(c, keys)}, {last_known(c, keys)})"
-    )
+def fill_nulls(frame: DataFrame, keys: Sequence[str], rules: Mapping[str, FillRule]) -> DataFrame:
+    """Fill each column by its rule, one of the four above, all in the same window pass."""
+    return derive(frame, **{column: rule(column, keys) for column, rule in rules.items()})
 
 
 def interpolate(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -8,7 +8,7 @@ from troycast.domain import INDICATORS, SERIES
 from troycast.functions.dates import padded_date
 from troycast.functions.numbers import nan_to_null, snap_to_zero
 from troycast.functions.sql import is_one_of, literal
-from troycast.operators.fill import fill_forward_then_backward
+from troycast.operators.fill import fill_nulls, forward_then_backward
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.resample import keep_first, resample_months
 from troycast.sources.tables import Catalog
@@ -82,7 +82,7 @@ def observed_months(days: DataFrame, catalog: Catalog) -> DataFrame:
 def filled_months(days: DataFrame, catalog: Catalog) -> DataFrame:
     """``observed_months`` with nulls filled from earlier, else later months, marked ``imputed``."""
     months = derive(observed_months(days, catalog), was_null="isnull(monthly_value)")
-    filled = fill_forward_then_backward(months, SERIES, ["monthly_value"])
+    filled = fill_nulls(months, SERIES, {"monthly_value": forward_then_backward})
     return derive(filled, imputed="was_null AND isnotnull(monthly_value)").drop("was_null")
 
 

@@ -58,8 +58,8 @@ def assemble_panel(
     columns = indicators.indicator_columns(indicators.filled_months(days, catalog))
     aligned = attach_indicators(prices, instruments, columns)
     dense = complete_months(aligned, INSTRUMENT, PANEL_VALUES, span)
-    priced = fill.fill_backward_then_forward(dense, INSTRUMENT, [PRICE])
-    filled = fill.fill_forward_then_backward(priced, INSTRUMENT, INDICATORS)
+    rules = dict.fromkeys(INDICATORS, fill.forward_then_backward)
+    filled = fill.fill_nulls(dense, INSTRUMENT, rules | {PRICE: fill.backward_then_forward})
     judged = quality.with_failed_checks(drop_sparse(filled, PANEL_CELLS), quality.PRICE_CHECKS)
     accepted = "size(failed_checks) = 0"
     return project(judged, *INSTRUMENT_MONTH, *PANEL_VALUES, "failed_checks", accepted=accepted)
@@ -79,6 +79,7 @@ def assemble_forward_panel(
     )
     market = ["market_id"]
     observed = indicators.indicator_columns(indicators.observed_months(days, catalog))
-    latest = carry_forward(fill.fill_forward(observed, market, INDICATORS), market, span)
+    filled = fill.fill_nulls(observed, market, dict.fromkeys(INDICATORS, fill.last_known))
+    latest = carry_forward(filled, market, span)
     panel = attach_indicators(prices, instruments, latest.drop("source_month"))
     return project(panel, *INSTRUMENT_MONTH, PRICE, "price_age", *INDICATORS)

@@ -36,7 +36,7 @@ def fill_forward_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators with each null filled from the last known value, else from the first."""
     panel = derive(stored_panel(spark, data_dir), known_cells=count_present(INDICATORS))
     return project(
-        fill.fill_forward_then_backward(panel, INSTRUMENT, INDICATORS),
+        fill.fill_nulls(panel, INSTRUMENT, dict.fromkeys(INDICATORS, fill.forward_then_backward)),
         *INSTRUMENT_MONTH,
         *INDICATORS,
         filled_cells=f"{count_present(INDICATORS)} - known_cells",
@@ -47,8 +47,8 @@ def fill_backward_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices with each null filled from the next known price, else from the last."""
     panel = stored_panel(spark, data_dir)
     sourced = derive(panel, source_month=f"if(isnull({PRICE}), NULL, month_start)")
-    filled = fill.fill_backward_then_forward(sourced, INSTRUMENT, [PRICE, "source_month"])
-    return filled.select(*INSTRUMENT_MONTH, PRICE, "source_month")
+    rules = dict.fromkeys([PRICE, "source_month"], fill.backward_then_forward)
+    return fill.fill_nulls(sourced, INSTRUMENT, rules).select(*INSTRUMENT_MONTH, *rules)
 
 
 def interpolate_prices(spark: SparkSession, data_dir: str) -> DataFrame:

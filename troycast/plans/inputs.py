@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from troycast.functions.sql import literal
 from troycast.models.registry import Registry, Release
 from troycast.operators import indicators, quotes
 from troycast.operators.features import assign_splits, feature_table
+from troycast.operators.joins import Lookup
 from troycast.operators.panel import assemble_panel, first_per_month
 from troycast.sources.tables import Catalog, read_catalog, read_table
 
@@ -32,6 +35,21 @@ class Feeds:
             read_catalog(spark, data_dir),
         )
 
+    def received_before(self, moment: datetime) -> Feeds:
+        """The feeds as they stood at an earlier time."""
+        was_there = f"received_at < {literal(moment)}"
+        earlier = (feed.where(was_there) for feed in (self.quotes, self.observations))
+        return Feeds(*earlier, self.instruments, self.catalog)
+
+    def about(self, instruments: Lookup) -> Feeds:
+        """The quotes of some instruments, and the observations of their markets."""
+        listed = instruments.restrict(self.instruments, "instrument_id")
+        markets = Lookup(listed.select("market_id").distinct(), ["market_id"])
+        own_quotes = instruments.restrict(self.quotes, "quote_id")
+        return Feeds(
+            own_quotes, markets.restrict(self.observations, "obs_id"), listed, self.catalog
+        )
+
     def tallies(self) -> DataFrame:
         """The repaired quotes, tallied by instrument and month."""
         return quotes.tally_by_month(self.quotes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -30,6 +31,9 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+# Data files, markers, checksums and partition folders.
+_TABLE_PART = re.compile(r"part-|[_.]|\w+=")
+
 
 def write_folder(
     frame: DataFrame,
@@ -38,7 +42,13 @@ def write_folder(
     partition_by: Sequence[str] = (),
     rows_per_file: int | None = None,
 ) -> None:
-    """Write a frame as a folder of files, in place of any earlier version."""
+    """Write a frame as a folder of files, in place of any earlier version.
+
+    A path that holds anything other than such a version is refused and left as it is.
+    """
+    names = folders.list_names(frame.sparkSession, path)
+    if foreign := [name for name in names if not _TABLE_PART.match(name)]:
+        raise FileExistsError(f"{path} is not a table written by a job: it holds {foreign[:3]}")
     writer = frame.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)

@@ -40,12 +40,12 @@ def follow_requests(
     The panels are prepared once, at the start. The requests seen so far are the stream's state,
     and each batch has its own folder, which it replaces if redone, so no answer appears twice.
     """
-    ready = service.settled()
+    ready = service.settled(output)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         folder = output.path(f"streamed_answers/batch-{batch_no}")
         with cached(batch) as new_requests:
-            write_folder(ready.answer(new_requests), folder, "json")
+            write_folder(ready.about(new_requests).answer(new_requests), folder, "json")
 
     return on_each_batch(_first_sightings(read_months(requests)), output, answer)
 
