@@ -13,9 +13,6 @@ from troycast.operators.frames import task_count
 
 Columns = Mapping[str, np.ndarray]
 
-# The sums of up to this many tasks are fetched directly; more are first added up in the cluster.
-MAX_UNMERGED_TASKS = 16
-
 _ROWS_PER_STEP = 30_000
 _SUMS_SCHEMA = "array_no bigint, cell_type string, cells binary"
 
@@ -30,7 +27,8 @@ def sum_over_rows(
 ) -> list[np.ndarray]:
     """Add up, over all batches, the flat arrays of fixed sizes that ``measure`` gives for one.
 
-    Each task keeps one running sum per array, so neither memory nor traffic grows with the rows.
+    Each task keeps one running sum per array, and a shuffle adds up those of all tasks. So one copy
+    of each array is collected, however many rows and tasks there are.
     """
 
     def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,11 +41,9 @@ def sum_over_rows(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _pack(_unpack_and_add(batches))
 
-    tasks = rows.coalesce(task_count(rows.sparkSession))
-    parts = tasks.mapInArrow(measure_task, _SUMS_SCHEMA)
-    if tasks.rdd.getNumPartitions() > MAX_UNMERGED_TASKS:
-        parts = parts.repartition("array_no").mapInArrow(merge, _SUMS_SCHEMA)
-    totals = _unpack_and_add(parts.toArrow().to_batches())
+    parts = rows.coalesce(task_count(rows.sparkSession)).mapInArrow(measure_task, _SUMS_SCHEMA)
+    merged = parts.repartition("array_no").mapInArrow(merge, _SUMS_SCHEMA)
+    totals = _unpack_and_add(merged.toArrow().to_batches())
     return [totals[array_no] for array_no in sorted(totals)]
 
 

@@ -130,9 +130,7 @@ def _fit_trees(
 
     def boost(settings: BoostSettings) -> Booster:
         booster = Booster(settings, base_return, is_val.sum(), (errors[is_val] ** 2).sum())
-        residuals = RowResiduals(at_most, edges, errors, is_train, is_val)
-        while not booster.finished:
-            booster.add_tree(residuals)
+        booster.add_trees(RowResiduals(at_most, edges, errors, is_train, is_val))
         return booster
 
     release = {

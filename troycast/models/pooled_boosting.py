@@ -1,8 +1,8 @@
 """Boosting over the rows of all series, with one Spark pass for many trees.
 
 The usual histogram method scans the data once per tree level: a thousand scans for 500 trees. Here
-a pass aggregates the tables of ``count_tables``, from which fifty trees are grown one after another
-on exact, current residuals.
+a pass aggregates the tables of ``count_tables``, from which many trees are grown one after another
+on exact, current residuals, and 500 trees take six passes.
 
 Those tables allow only a few thresholds per predictor. So every pass also takes a fine histogram of
 the residuals, and the next one puts its thresholds where that shows the most to gain. It deals new
@@ -34,11 +34,14 @@ _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 @dataclass(frozen=True)
 class PassSettings:
-    """The bins per predictor and the train folds of one pass, and how many trees it serves."""
+    """The bins per predictor and the train folds of a pass.
+
+    The n-th pass serves n times ``trees`` trees, because the residuals change ever more slowly.
+    """
 
     bins: int = 5
     folds: int = 5
-    trees: int = 50
+    trees: int = 25
 
 
 DEFAULT_PASSES = PassSettings()
@@ -63,15 +66,15 @@ def fit_booster(
     draw = f"xxhash64({', '.join(row_key)}, {settings.seed})"
     inputs = project(rows, *predictors, LABEL, draw=draw, is_val="split_name = 'val'")
     fine_histograms = np.zeros((len(predictors), 2, grid.shape[1] + 1))
+    pass_no = 0
     while not booster.finished:
-        pass_no, grown = divmod(len(booster.val_losses), passes.trees)
-        if grown == 0:
-            so_far = booster.model("booster", predictors, len(booster.val_losses))
-            cuts = np.array([propose_cuts(own, passes.bins, pass_no) for own in fine_histograms])
-            residuals, fine_histograms = measure_tables(
-                inputs, so_far, grid, cuts, passes.folds, pass_no
-            )
-        booster.add_tree(residuals)
+        so_far = booster.model("booster", predictors, len(booster.val_losses))
+        cuts = np.array([propose_cuts(own, passes.bins, pass_no) for own in fine_histograms])
+        residuals, fine_histograms = measure_tables(
+            inputs, so_far, grid, cuts, passes.folds, pass_no
+        )
+        pass_no += 1
+        booster.add_trees(residuals, pass_no * passes.trees)
     return booster
 
 
