@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table_rows, write_tables
 from troycast.jobs import all_jobs, writes_output
+from troycast.operators import deliveries
 from troycast.operators.joins import salted_join
 from troycast.plans.inputs import Feeds, stored_splits
+from troycast.sources import downloads
+from troycast.sources.tables import read_table
 
 JOBS = all_jobs()
 LAZY_JOBS = [name for name, job in JOBS.items() if not writes_output(job)]
@@ -65,6 +68,12 @@ def test_features_take_one_scan_one_sort_and_one_window(cluster_like, tiny_dir,
     assert "usd_" not in plan and "received_at" not in plan
 
 
+@pytest.mark.parametrize("name", ["backtest_table", "early_stopping_round", "walk_forward_ridge"])
+def test_jobs_on_a_few_years_push_their_months_to_the_scan(cluster_like, tiny_dir, plan_of, name):
+    plan = plan_of(JOBS[name](cluster_like, tiny_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(month_start", plan)
+
+
 def test_the_panel_reads_each_feed_once_and_never_shuffles_raw_text(
     cluster_like, tiny_dir, plan_of
 ):
@@ -75,6 +84,22 @@ def test_the_panel_reads_each_feed_once_and_never_shuffles_raw_text(
     assert shuffled and not re.search("quote_date|open_price|observation_date", shuffled)
 
 
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(cluster_like, tiny_dir, capsys):
+    feeds = Feeds.read(cluster_like, tiny_dir)
+    lines = downloads.indicator_lines(
+        read_table(cluster_like, tiny_dir, "indicator_files"), feeds.catalog
+    )
+    for frame in (
+        feeds.panel(),
+        deliveries.winning_values(downloads.loaded(lines)),
+        JOBS["standardize_features"](cluster_like, tiny_dir),
+        JOBS["walk_forward_ridge"](cluster_like, tiny_dir),
+    ):
+        frame.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) < 8000
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(cluster_like):
     rows = cluster_like.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
     joined = salted_join(rows, cluster_like.range(60_000).selectExpr("id AS k"), ["k"], "id")

@@ -22,12 +22,21 @@ class MonthRange:
         """January of ``first`` to December of ``last``."""
         return cls(date(first, 1, 1), date(last, 12, 1))
 
+    def widened(self, before: int, after: int) -> MonthRange:
+        """The range with some more months at each end."""
+        return MonthRange(_add_months(self.first, -before), _add_months(self.last, after))
+
     @property
     def months(self) -> int:
         """The number of months in the range."""
         return 12 * (self.last.year - self.first.year) + self.last.month - self.first.month + 1
 
 
+def _add_months(month: date, count: int) -> date:
+    years, month_index = divmod(month.month - 1 + count, 12)
+    return date(month.year + years, month_index + 1, 1)
+
+
 # Key columns. Every monthly table holds its month in ``month_start``, as the month's first day.
 INSTRUMENT = ("instrument_id",)
 INSTRUMENT_MONTH = ("instrument_id", "month_start")

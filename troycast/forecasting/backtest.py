@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from troycast.domain import ENSEMBLE, INSTRUMENT, MACRO_PREDICTORS, PRICE, MonthRange
+from troycast.domain import (
+    ENSEMBLE,
+    HISTORY_MONTHS,
+    INSTRUMENT,
+    MACRO_PREDICTORS,
+    PRICE,
+    MonthRange,
+)
 from troycast.forecasting.recursion import roll_forward
 from troycast.forecasting.state import monthly_states
-from troycast.functions.sql import array_of, literal
+from troycast.functions.sql import array_of, literal, over
 from troycast.models.registry import Release
 from troycast.operators.calendar import keep_months
+from troycast.operators.features import MONTHS_BACK
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.metrics import error_sizes
 from troycast.operators.offsets import MonthOffsets
@@ -24,7 +32,10 @@ def errors_by_horizon(
     """
     months = MonthOffsets(INSTRUMENT)
     prices = months.series(PRICE)
-    ahead = months.derive(panel, actuals=array_of(prices(-h) for h in range(1, horizons + 1)))
+    ahead = months.derive(
+        _around(panel, origins, horizons),
+        actuals=array_of(prices(-horizon) for horizon in range(1, horizons + 1)),
+    )
     states = keep_months(monthly_states(ahead, carried=["actuals"]), origins)
     starts = project(
         states.where("feature_month = month_start"),
@@ -48,3 +59,12 @@ def errors_by_horizon(
         rmse=errors["rmse"],
         naive_mae="avg(abs(origin_price - actual))",
     )
+
+
+def _around(panel: DataFrame, origins: MonthRange, horizons: int) -> DataFrame:
+    """The rows that the origins look at. A price history reaches back by rows, not by months."""
+    rows_back = max(HISTORY_MONTHS, MONTHS_BACK)
+    reach = f"lead(month_start, {rows_back}) {over(INSTRUMENT, 'month_start')}"
+    last_month = origins.widened(0, horizons).last
+    reaching = derive(panel.where(f"month_start <= {literal(last_month)}"), reach=reach)
+    return reaching.where(f"isnull(reach) OR reach >= {literal(origins.first)}").drop("reach")

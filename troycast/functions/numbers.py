@@ -48,6 +48,11 @@ def clamp(value: str, low: float, high: float) -> str:
     return f"if(isnull({value}), NULL, {limited})"
 
 
+def all_present(values: Sequence[str]) -> str:
+    """Whether none of the values is null."""
+    return "(" + " AND ".join(f"isnotnull({value})" for value in values) + ")"
+
+
 def count_present(values: Sequence[str]) -> str:
     """How many of the values are not null."""
     return "(" + " + ".join(f"int(isnotnull({value}))" for value in values) + ")"

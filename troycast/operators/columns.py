@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from troycast.functions.numbers import count_present
+from troycast.functions.numbers import all_present, count_present
 from troycast.functions.sql import identifier
-from troycast.operators.frames import derive, project
+from troycast.operators.frames import derive, filter_derived, project
 
 
 def normalize_columns(frame: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -43,4 +43,4 @@ def drop_sparse(frame: DataFrame, cells: Sequence[str], min_share: float = 0.5)
 
 def drop_incomplete(frame: DataFrame, cells: Sequence[str]) -> DataFrame:
     """Keep the rows in which all of the cells are present."""
-    return frame.dropna(how="any", subset=list(cells))
+    return filter_derived(frame, all_present(cells))

@@ -18,16 +18,20 @@ from troycast.domain import (
 )
 from troycast.functions import series
 from troycast.functions.dates import in_range
-from troycast.functions.numbers import positive_or_null, snap_to_zero
+from troycast.functions.numbers import all_present, positive_or_null, snap_to_zero
 from troycast.functions.sql import first_match, literal
+from troycast.operators.calendar import keep_months
 from troycast.operators.columns import derive_if_absent, drop_incomplete
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.offsets import MonthOffsets, monthly_series
 
 FEATURES = (*PREDICTORS, LABEL)
-IS_COMPLETE = "(" + " AND ".join(f"isnotnull({name})" for name in FEATURES) + ")"
+IS_COMPLETE = all_present(FEATURES)
 CORRELATED = ("log_price", "cpi_yoy", "real_rate", "policy_rate")
 
+# How far a feature row looks: back to the base of last month's inflation, and ahead to its label.
+MONTHS_BACK, MONTHS_AHEAD = 13, 1
+
 
 def with_measures(panel: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
     """Add the predictors, the label, ``log_price``, ``ma3`` and ``cpi_yoy`` to every panel row.
@@ -72,6 +76,17 @@ def feature_table(panel: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFra
     return complete_features(with_measures(panel, keys), keys)
 
 
+def features_within(
+    panel: DataFrame, span: MonthRange, keys: Sequence[str] = INSTRUMENT
+) -> DataFrame:
+    """The feature rows of ``span``, reading only the panel months that they look at.
+
+    Spark cannot push a filter on the month through the windows by itself.
+    """
+    needed = keep_months(panel, span.widened(MONTHS_BACK, MONTHS_AHEAD))
+    return keep_months(feature_table(needed, keys), span)
+
+
 def with_correlated_variables(panel: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
     """Add the log price, inflation and the real rate, unless the panel brings its own."""
     return derive_if_absent(

@@ -33,6 +33,16 @@ def apply_to(frame: DataFrame, columns: Sequence[str], formula: Callable[[str],
     return derive(frame, **{column: formula(column) for column in columns})
 
 
+def filter_derived(frame: DataFrame, condition: str) -> DataFrame:
+    """Keep the rows that meet a condition on columns that were costly to derive.
+
+    Spark would push an ordinary filter below the derivation and paste the formulas into it. They
+    would run twice, in generated code that can grow too large for the JVM to compile. Exploding an
+    array of one or no elements has the same effect and stays in its place.
+    """
+    return derive(frame, _kept=f"explode(if({condition}, array(true), NULL))").drop("_kept")
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[dict[str, Any]]:
     """Fetch a table that is small by design. A larger one is refused, never cut short."""
     rows = frame.take(max_rows + 1)

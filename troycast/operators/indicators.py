@@ -9,7 +9,7 @@ from troycast.functions.dates import padded_date
 from troycast.functions.numbers import nan_to_null, snap_to_zero
 from troycast.functions.sql import is_one_of, literal
 from troycast.operators.fill import fill_nulls, forward_then_backward
-from troycast.operators.frames import derive, project, summarize
+from troycast.operators.frames import derive, filter_derived, project, summarize
 from troycast.operators.resample import keep_first, resample_months
 from troycast.sources.tables import Catalog
 
@@ -36,7 +36,7 @@ def first_per_day(observations: DataFrame) -> DataFrame:
 
 def drop_bad_dates(observations: DataFrame) -> DataFrame:
     """The observations that have a day."""
-    return observations.where("isnotnull(obs_day)")
+    return filter_derived(observations, "isnotnull(obs_day)")
 
 
 def audit_days(days: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from troycast.functions.prices import (
     per_gram,
     stand_in_price,
 )
-from troycast.functions.sql import first_match, over
+from troycast.functions.sql import WHOLE, first_match, over
 from troycast.operators.fill import interpolate
 from troycast.operators.frames import apply_to, derive, project, summarize
 from troycast.operators.joins import Lookup
@@ -96,18 +96,21 @@ def with_ounce_price(quotes: DataFrame, bands: PriceBands = OUNCE_BANDS) -> Data
 
 
 def tally_by_month(quotes: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
-    """A tally of repaired quotes per source and month. Bad dates are tallied under a null month."""
+    """A tally of repaired quotes per source and month, and the ``bad_dates`` left out of it.
+
+    Rows with a ``quote_count`` of zero are there only to count bad dates.
+    """
     return _tally(quotes, keys, "month_start", month_of("quote_day"))
 
 
 def tally_by_day(quotes: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
-    """A tally of repaired quotes per source and day. Bad dates are tallied under a null day."""
+    """Like ``tally_by_month``, but per ``quote_day``."""
     return _tally(quotes, keys, "quote_day", "quote_day")
 
 
 def monthly_prices(tallies: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
     """The price per gram of each tallied month; months without a usable quote are interpolated."""
-    means = derive(tallies.where("isnotnull(month_start)"), ounce_price=TALLY_MEAN)
+    means = derive(tallies.where("quote_count > 0"), ounce_price=TALLY_MEAN)
     return project(
         interpolate(means, keys, "ounce_price"),
         *keys,
@@ -120,15 +123,15 @@ def monthly_prices(tallies: DataFrame, keys: Sequence[str] = INSTRUMENT) -> Data
 
 def observed_prices(tallies: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
     """The price per gram of those tallied months that have a usable quote of their own."""
-    observed = tallies.where("isnotnull(month_start) AND priced_count > 0")
+    observed = tallies.where("priced_count > 0")
     return project(observed, *keys, "month_start", price_per_gram=per_gram(TALLY_MEAN))
 
 
 def _tally(quotes: DataFrame, keys: Sequence[str], period: str, period_of_day: str) -> DataFrame:
     """Tally in one scan, without ever shuffling or joining raw quotes.
 
-    A date that reads strictly reads the same from its parts. So all quotes are tallied under the
-    lenient reading, strict and other dates apart, and whether the others count is decided later.
+    A date that reads strictly reads the same from its parts. So each period is tallied twice,
+    over all its quotes and over the strictly dated ones, and which tally holds is decided later.
     """
     dated = derive(
         quotes,
@@ -140,12 +143,17 @@ def _tally(quotes: DataFrame, keys: Sequence[str], period: str, period_of_day: s
         **{period: period_of_day},
         is_strict="isnotnull(quote_day) AND has_strict_shape",
     )
-    parts = summarize(repaired, [*keys, period, "is_strict"], **TALLY)
-    recovered = _too_many_bad(
-        f"sum(quote_count) {over(keys)}", f"sum(if(is_strict, quote_count, 0)) {over(keys)}"
+    strict = {f"strict_{name}": f"{text} FILTER (WHERE is_strict)" for name, text in TALLY.items()}
+    both = summarize(repaired, [*keys, period], **TALLY, **strict)
+    source = over(keys, period, WHOLE)
+    recovered = _too_many_bad(f"sum(quote_count) {source}", f"sum(strict_quote_count) {source}")
+    return project(
+        derive(both, is_lenient=f"isnotnull({period}) AND {recovered}"),
+        *keys,
+        period,
+        **{name: f"if(is_lenient, {name}, strict_{name})" for name in TALLY},
+        bad_dates="if(is_lenient, 0, quote_count - strict_quote_count)",
     )
-    decided = derive(parts, **{period: f"if(is_strict OR {recovered}, {period}, NULL)"})
-    return summarize(decided, [*keys, period], **COMBINED_TALLY)
 
 
 def _too_many_bad(all_rows: str, good_rows: str) -> str:

@@ -14,6 +14,7 @@ from troycast.domain import (
     NAIVE,
     PREDICTORS,
     PRICE,
+    SPLITS,
 )
 from troycast.functions.prices import price_after
 from troycast.functions.series import change
@@ -22,7 +23,7 @@ from troycast.models import scoring
 from troycast.models.boosting import BoostSettings
 from troycast.models.registry import Registry, Release
 from troycast.operators import metrics, quotes, selection
-from troycast.operators.features import assign_splits, feature_table, only_split
+from troycast.operators.features import assign_splits, feature_table, features_within
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.offsets import monthly_series
 from troycast.operators.profile import approximate_quantiles
@@ -80,7 +81,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every test month, each live model's predicted next price beside the actual one."""
-    return backtest(stored_splits(spark, data_dir), live_release(spark, data_dir))
+    return backtest(stored_panel(spark, data_dir), live_release(spark, data_dir))
 
 
 def backtest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,8 @@ def backtest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
         release_no: models_that_can_score(release, f"release {release_no}")
         for release_no, release in Registry.read(spark, data_dir).load_releases().items()
     }
-    scored = scoring.score_releases(only_split(stored_splits(spark, data_dir), "test"), releases)
+    test = features_within(stored_panel(spark, data_dir), SPLITS["test"])
+    scored = scoring.score_releases(test, releases)
     prices = {name: price_after(PRICE, name) for name in CANDIDATES}
     return project(scored, "release_no", *INSTRUMENT_MONTH, "members", **prices)
 
@@ -101,7 +103,7 @@ def backtest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each live booster tree by tree on the val rows, up to where training should stop."""
     release = live_release(spark, data_dir)
-    val = only_split(stored_splits(spark, data_dir), "val")
+    val = features_within(stored_panel(spark, data_dir), SPLITS["val"])
     losses = scoring.losses_by_round(val, {name: release[name] for name in BOOSTERS})
     return scoring.stop_early(losses, ["model_name"], BoostSettings.patience)
 
@@ -134,9 +136,10 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.overfit_gaps(read_table(spark, data_dir, "model_scorecards"), TRAINING_RUN)
 
 
-def backtest(splits: DataFrame, release: Release) -> DataFrame:
-    """The actual and predicted next prices of the test rows."""
-    return metrics.backtest_prices(scoring.score_release(only_split(splits, "test"), release))
+def backtest(panel: DataFrame, release: Release) -> DataFrame:
+    """The actual and predicted next prices of a panel's test rows."""
+    test = features_within(panel, SPLITS["test"])
+    return metrics.backtest_prices(scoring.score_release(test, release))
 
 
 def models_that_can_score(release: Release, label: str) -> Release:

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from troycast.domain import (
-    HISTORY_MONTHS,
     INSTRUMENT,
     INSTRUMENT_MONTH,
     LABEL,
@@ -120,11 +119,10 @@ def refresh_feature_table(
     table = KeyedTable.starting_with(
         derive(earlier, change_kind="'kept'"), output.path("current_features"), INSTRUMENT_MONTH
     )
-    affected = Lookup(
-        summarize(rows.where(is_new), INSTRUMENT, stale_from="add_months(min(month_start), -1)")
-    )
+    stale_from = f"add_months(min(month_start), -{features.MONTHS_AHEAD})"
+    affected = Lookup(summarize(rows.where(is_new), INSTRUMENT, stale_from=stale_from))
     needed = affected.restrict(rows, "row_id").where(
-        f"month_start >= add_months(stale_from, -{HISTORY_MONTHS})"
+        f"month_start >= add_months(stale_from, -{features.MONTHS_BACK})"
     )
     # Rows before ``stale_from`` now lack part of their history, and drop out as incomplete.
     fresh = features.feature_table(first_per_month(needed))

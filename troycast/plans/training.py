@@ -17,9 +17,10 @@ from troycast.domain import (
     RIDGE,
     SPLIT_METRICS,
     SPLITS,
+    MonthRange,
 )
 from troycast.functions.prices import price_error
-from troycast.functions.sql import is_one_of, literal
+from troycast.functions.sql import array_of, literal, struct_of
 from troycast.models import ridge
 from troycast.models.boosting import BOOSTER_SETTINGS, fit_each
 from troycast.models.forest import fit_forest
@@ -29,13 +30,13 @@ from troycast.models.registry import Registry, Release
 from troycast.models.scoring import score, score_release
 from troycast.models.trees import TreeModel
 from troycast.operators import metrics, selection
-from troycast.operators.features import only_split
+from troycast.operators.features import features_within, only_split
 from troycast.operators.frames import collect_bounded, derive, project, side_by_side, summarize
 from troycast.plans.features import publish_splits, read_splits
-from troycast.plans.inputs import stored_splits
+from troycast.plans.inputs import stored_panel, stored_splits
 from troycast.sources.outputs import JobOutput, read_folder
 
-WALK_FORWARD_YEARS = range(SPLITS["val"].first.year, SPLITS["test"].last.year + 1)
+WALK_FORWARD = MonthRange(SPLITS["val"].first, SPLITS["test"].last)
 
 
 def fit_ridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,17 +60,23 @@ def fit_ridge_per_instrument(
 
 def walk_forward_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the linear model each year on all earlier rows, and test it on that year."""
-    rows = derive(stored_splits(spark, data_dir), year_no="year(month_start)")
-    fits = ridge.fit_expanding(rows, WALK_FORWARD_YEARS)
-
-    def by_year(expressions: Sequence[str], kind: str) -> str:
-        branches = " ".join(f"WHEN {year} THEN {text}" for year, text in zip(fits, expressions))
-        return f"{kind}({f'CASE year_no {branches} END' if fits else 'NULL'})"
-
+    years = range(WALK_FORWARD.first.year, WALK_FORWARD.last.year + 1)
+    fits = ridge.fit_expanding(stored_splits(spark, data_dir), years)
+    entries = (
+        struct_of(train_rows=f"{count}L", weights=literal(model.raw_weights()))
+        for count, model in fits.values()
+    )
+    fit_by_year = f"""CAST(map_from_arrays({literal(list(fits))}, {array_of(entries)})
+        AS map<int, struct<train_rows bigint, weights array<double>>>)"""
+    tested = derive(
+        features_within(stored_panel(spark, data_dir), WALK_FORWARD),
+        fit=f"try_element_at({fit_by_year}, year(month_start))",
+    )
     scored = derive(
-        rows.where(is_one_of("year_no", fits)),
-        train_rows=by_year([literal(count) for count, _ in fits.values()], "bigint"),
-        predicted_return=by_year([model.prediction() for _, model in fits.values()], "double"),
+        tested.where("isnotnull(fit)"),
+        year_no="year(month_start)",
+        train_rows="fit.train_rows",
+        predicted_return=ridge.weighted_sum("fit.weights"),
     )
     return summarize(
         derive(scored, price_error=metrics.PRICE_ERROR),
