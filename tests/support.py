@@ -25,7 +25,7 @@ def month(index, year=2020):
 
 
 def arrow_table(schema, rows):
-    """Rows, as tuples or as dicts that may leave out null columns, in a Spark schema."""
+    """Rows, as tuples or as dicts that may leave out null columns. Needs a running session."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(records, fields)

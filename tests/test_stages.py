@@ -6,10 +6,23 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pytest
 
-from tests.support import as_stored_panels, assert_matches_sql, sql_result
+from tests.support import (
+    ARRIVED,
+    arrow_table,
+    as_stored_panels,
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    month,
+    sql_result,
+    table_rows,
+    write_tables,
+)
 from troycast import cli
 from troycast.jobs import all_jobs
+from troycast.models.registry import Registry
 from troycast.plans import stages, training
+from troycast.plans.forecasts import forecast_from_raw_feeds
 from troycast.plans.stages import StageFailed, run_all_stages, run_stage
 
 
@@ -62,6 +75,44 @@ def test_a_run_stops_at_a_failure_and_resumes_there(spark, tiny_dir, out_dir, mo
     }
 
 
+def test_requests_are_answered_from_csv_downloads_alone(spark, small_dir, tmp_path, out_dir):
+    days = [month(no, 1975) for no in range(612)]
+    # Made-up downloads: a price that rises in waves, and four indicators.
+    prices = (f"{day:%m-%d-%Y},{1000 + 3 * no + 40 * (no % 3)}" for no, day in enumerate(days))
+    values = [f"{day},{100 + no}" for no, day in enumerate(days)]
+    catalog = table_rows(small_dir, "series_catalog")
+    headers = {row["series_name"]: f"observation_date,{row['header_codes'][0]}" for row in catalog}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        instruments=[(7, "AU", None, 1)],
+        series_catalog=catalog,
+        quote_files=[(1, 7, "", ARRIVED, "\n".join(["Date,Price,Open,High,Low", *prices]))],
+        indicator_files=[
+            (no, 1, name, "", ARRIVED, "\n".join([headers[name], *values]))
+            for no, name in enumerate(["cpi", "policy_rate", "usd_inr", "yield_10y"])
+        ],
+        forecast_requests=[(1, 7, "2024-05"), (2, 7, "2027-01"), (3, 8, "2027-01")],
+    )
+    Path(data_dir, "price_quotes.parquet").unlink()
+    answers = forecast_from_raw_feeds(spark, data_dir, out_dir)
+    assert column(answers, "status", order="request_id") == ["ok", "ok", "no_history"]
+
+    scorecards = spark.read.parquet(f"{out_dir}/metrics").selectExpr(
+        "*", "7 instrument_id", "1 run_no"
+    )
+    registry = Registry.read(spark, f"{out_dir}/models")
+    expected = sql_result(
+        "answer_forecast_requests",
+        data_dir,
+        price_quotes=arrow_table("quote_id bigint", []),
+        stored_panels=as_stored_panels(spark.read.parquet(f"{out_dir}/panel/accepted=true")),
+        model_registry=registry.models.toArrow(),
+        model_nodes=registry.nodes.toArrow(),
+        model_scorecards=scorecards.toArrow(),
+    )
+    assert_same_rows(answers, expected)
+
+
 def test_a_half_written_stage_is_redone_with_all_later_ones(spark, tiny_dir, out_dir, started):
     run_all_stages(spark, tiny_dir, out_dir)
     run_all_stages(spark, tiny_dir, out_dir)
@@ -94,6 +145,11 @@ def test_an_output_that_was_never_written_fails_the_run(
         run_all_stages(spark, tiny_dir, out_dir)
 
 
+def test_every_job_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [line[4:] for line in text.splitlines() if line.startswith("### ")] == list(all_jobs())
+
+
 def test_the_command_line_lists_jobs_and_saves_a_result(spark, tiny_dir, out_dir, capsys):
     assert cli.main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

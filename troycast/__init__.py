@@ -7,5 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few NumPy helpers that run inside tasks travel with the task, so executors need no copy of
-# this package.
+# this package. Classes used there must therefore not refer to reading or writing code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -27,7 +27,9 @@ from troycast.operators.frames import derive, project
 from troycast.plans.evaluation import select_best_model
 from troycast.plans.features import publish_splits, read_splits
 from troycast.plans.inputs import live_release, stored_panel, stored_splits
-from troycast.plans.training import fit_tree_models
+from troycast.plans.panels import read_accepted_panel
+from troycast.plans.stages import run_all_stages
+from troycast.plans.training import MODEL_FOLDER, fit_tree_models, read_best_model
 from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import read_table
 
@@ -124,8 +126,9 @@ def retrain_and_forecast(
     publish_splits(output, stored_splits(spark, data_dir))
     splits, predictors = read_splits(output)
     fitted = fit_tree_models(output, splits, predictors)
-    registry = Registry.read(spark, data_dir).with_live_release(fitted).save(output.path("models"))
-    ((release_no, release),) = registry.live().load_releases().items()
+    registry = Registry.read(spark, data_dir).with_live_release(fitted)
+    published = registry.save(output.path(MODEL_FOLDER))
+    ((release_no, release),) = published.live().load_releases().items()
 
     scored = score_release(only_split(splits, "val"), release)
     errors = output.write("val_errors", metrics.forecast_errors(scored, INSTRUMENT, CANDIDATES))
@@ -138,6 +141,27 @@ def retrain_and_forecast(
     return written
 
 
+def forecast_from_raw_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Answer the requests from the panel and models of ``run_all_stages``, running it if need be.
+
+    The model that won the training serves all instruments. With the same ``out_dir`` the stages run
+    only once, so later requests cost no more than their answers.
+    """
+    output = JobOutput(spark, "forecast_from_raw_feeds", out_dir)
+    run_all_stages(spark, data_dir, output.root)
+    panel, best = read_accepted_panel(output), read_best_model(output)
+    chosen = derive(
+        panel.select(*INSTRUMENT).distinct(),
+        best_model=literal(best.model_name),
+        val_rmse=literal(best.val_rmse),
+    )
+    service = ForecastService.of(live_release(spark, output.path(MODEL_FOLDER)), panel, chosen)
+    answers = service.answer(validate_forecast_requests(spark, data_dir))
+    return output.write("answers", answers, "json")
+
+
 def live_service(spark: SparkSession, data_dir: str) -> ForecastService:
     """The service made of the stored panels, the live models and the latest scorecards."""
     return ForecastService.of(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from troycast.domain import (
     ALL_MODELS,
@@ -20,7 +20,7 @@ from troycast.domain import (
     MonthRange,
 )
 from troycast.functions.prices import price_error
-from troycast.functions.sql import array_of, literal, struct_of
+from troycast.functions.sql import literal
 from troycast.models import ridge
 from troycast.models.boosting import BOOSTER_SETTINGS, fit_each
 from troycast.models.forest import fit_forest
@@ -36,6 +36,8 @@ from troycast.plans.features import publish_splits, read_splits
 from troycast.plans.inputs import stored_panel, stored_splits
 from troycast.sources.outputs import JobOutput, read_folder
 
+MODEL_FOLDER = "models"
+RIDGE_MODEL = f"{MODEL_FOLDER}/ridge"
 WALK_FORWARD = MonthRange(SPLITS["val"].first, SPLITS["test"].last)
 
 
@@ -46,7 +48,7 @@ def fit_ridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     if model is None:
         return spark.createDataFrame([], ridge.TERMS_SCHEMA).drop("term_no")
     _save_ridge(output, model)
-    return read_folder(spark, output.path("models/ridge"), ridge.TERMS_SCHEMA).drop("term_no")
+    return read_folder(spark, output.path(RIDGE_MODEL), ridge.TERMS_SCHEMA).drop("term_no")
 
 
 def fit_ridge_per_instrument(
@@ -62,22 +64,7 @@ def walk_forward_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the linear model each year on all earlier rows, and test it on that year."""
     years = range(WALK_FORWARD.first.year, WALK_FORWARD.last.year + 1)
     fits = ridge.fit_expanding(stored_splits(spark, data_dir), years)
-    entries = (
-        struct_of(train_rows=f"{count}L", weights=literal(model.raw_weights()))
-        for count, model in fits.values()
-    )
-    fit_by_year = f"""CAST(map_from_arrays({literal(list(fits))}, {array_of(entries)})
-        AS map<int, struct<train_rows bigint, weights array<double>>>)"""
-    tested = derive(
-        features_within(stored_panel(spark, data_dir), WALK_FORWARD),
-        fit=f"try_element_at({fit_by_year}, year(month_start))",
-    )
-    scored = derive(
-        tested.where("isnotnull(fit)"),
-        year_no="year(month_start)",
-        train_rows="fit.train_rows",
-        predicted_return=ridge.weighted_sum("fit.weights"),
-    )
+    scored = ridge.score_by_year(features_within(stored_panel(spark, data_dir), WALK_FORWARD), fits)
     return summarize(
         derive(scored, price_error=metrics.PRICE_ERROR),
         ["year_no", "train_rows"],
@@ -164,6 +151,12 @@ def train_on_saved_splits(output: JobOutput) -> DataFrame:
     return table
 
 
+def read_best_model(output: JobOutput) -> Row:
+    """The ``model_name`` and ``val_rmse`` of the model that ``train_on_saved_splits`` chose."""
+    schema = "model_name string, val_rmse double, is_best boolean"
+    return read_folder(output.spark, output.path("metrics"), schema).where("is_best").first()
+
+
 def fit_tree_models(output: JobOutput, splits: DataFrame, predictors: Sequence[str]) -> Release:
     """Fit both boosters and the forest on written splits, reporting the boosters' val losses."""
     boosters, forest = side_by_side(
@@ -192,7 +185,7 @@ def _save_and_score(output: JobOutput, splits: DataFrame, model: TreeModel) -> D
 
 
 def _save_trees(output: JobOutput, release: Release) -> Release:
-    reloaded = Registry.of(output.spark, release).save(output.path("models")).load_live()
+    reloaded = Registry.of(output.spark, release).save(output.path(MODEL_FOLDER)).load_live()
     if reloaded != release:
         raise RuntimeError(f"the tree models saved in {output.root} differ from the fitted ones")
     output.report(predictor_use={name: model.predictor_use() for name, model in release.items()})
@@ -200,8 +193,8 @@ def _save_trees(output: JobOutput, release: Release) -> Release:
 
 
 def _save_ridge(output: JobOutput, model: ridge.RidgeModel) -> ridge.RidgeModel:
-    model.save(output.spark, output.path("models/ridge"))
-    reloaded = ridge.RidgeModel.load(output.spark, output.path("models/ridge"))
+    ridge.save_model(output.spark, model, output.path(RIDGE_MODEL))
+    reloaded = ridge.load_model(output.spark, output.path(RIDGE_MODEL))
     if reloaded != model:
         raise RuntimeError(f"the ridge model saved in {output.root} differs from the fitted one")
     return reloaded

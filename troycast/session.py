@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream takes checkpoints in every batch; let Spark drop those that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share most of their generated code; the default cache of 100 classes is too small to
     # carry it from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from troycast.forecasting.requests import read_months
 from troycast.forecasting.service import ForecastService
-from troycast.operators.frames import cached, derive, summarize
+from troycast.operators.frames import derive, summarize
 from troycast.plans.forecasts import live_service
+from troycast.sources.folders import checkpoint
 from troycast.sources.outputs import JobOutput, complete_folders, read_folder, write_folder
 from troycast.streaming.running import catch_up, on_each_batch, stream_table
 
@@ -43,9 +44,10 @@ def follow_requests(
     ready = service.settled(output)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
-        folder = output.path(f"streamed_answers/batch-{batch_no}")
-        with cached(batch) as new_requests:
-            write_folder(ready.about(new_requests).answer(new_requests), folder, "json")
+        # The batch is read several times, and must not go through the state store each time.
+        new_requests = checkpoint(batch)
+        answers = ready.about(new_requests).answer(new_requests)
+        write_folder(answers, output.path(f"streamed_answers/batch-{batch_no}"), "json")
 
     return on_each_batch(_first_sightings(read_months(requests)), output, answer)
 
