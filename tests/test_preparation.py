@@ -1,5 +1,6 @@
 """From raw feeds to panels, features and splits. All quotes here are made up for the tests."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -8,6 +9,7 @@ from pytest import approx
 
 from tests.support import (
     ARRIVED,
+    arrow_table,
     as_stored_panels,
     assert_same_rows,
     column,
@@ -166,6 +168,35 @@ def test_features_from_raw_feeds_equal_the_features_of_the_accepted_panel(spark,
     assert_same_rows(feature_jobs.features_from_raw_feeds(spark, odd_dir), expected)
 
 
+def test_the_panel_from_downloads_equals_that_of_a_feed_of_their_winning_lines(spark, odd_dir):
+    rank = {
+        f["file_id"]: (f["delivered_at"], f["file_id"]) for f in table_rows(odd_dir, "quote_files")
+    }
+    by_day = defaultdict(list)
+    for line in records(sql_result("downloaded_quotes", odd_dir)):
+        if line["quote_day"]:
+            by_day[line["instrument_id"], f"{line['quote_day']:%m-%d-%Y}"].append(line)
+    winners = [
+        (*day, *map(str, line["numbers"]))
+        for day, lines in by_day.items()
+        for line in lines
+        if rank[line["file_id"]] == max(rank[rival["file_id"]] for rival in lines)
+    ]
+    values = [
+        row | {"obs_id": no, "observation_date": str(row["obs_day"])}
+        for no, row in enumerate(records(sql_result("merge_indicator_files", odd_dir)))
+        if row["file_id"] is not None
+    ]
+    expected = sql_result(
+        "build_monthly_panel",
+        odd_dir,
+        price_quotes=arrow_table(SCHEMAS["price_quotes"], quote_rows(winners)),
+        indicator_obs=arrow_table(SCHEMAS["indicator_obs"], values),
+    )
+    assert expected.num_rows > 0
+    assert_same_rows(panels.panel_from_downloads(spark, odd_dir), expected)
+
+
 def test_predictors_do_not_depend_on_later_months(spark, tiny_dir):
     panel, until = stored_panel(spark, tiny_dir), "month_start <= '2015-06-01'"
     whole = features.with_measures(panel).where(until).drop(LABEL)

@@ -68,6 +68,15 @@ def test_a_single_file_takes_several_batches_and_is_not_read_again(spark, odd_di
         assert sorted(path.name for path in commits) == ["0", "1", "2"]
 
 
+def test_an_untuned_local_session_gets_a_state_partition_per_core(spark, tiny_dir, out_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stream_monthly_prices(session, tiny_dir, out_dir)
+    partitions = list(Path(out_dir).glob("checkpoints/*/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_a_late_row_withdraws_the_alert_of_the_next_month(spark, tmp_path, out_dir):
     def alerts_after(*rows):
         deliver(tmp_path, "stored_panels", rows)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from troycast.operators.frames import task_count
+from troycast.session import task_count
 
 Columns = Mapping[str, np.ndarray]
 

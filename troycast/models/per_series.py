@@ -7,6 +7,7 @@ within one task and the series are spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -45,26 +46,18 @@ def fit_per_series(
         scored array<struct<split_name string, {returns}>>"""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def fit_one(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("month_start")
-        columns = numpy_columns(rows, ["split_name", *predictors, LABEL])
-        is_train, is_val = columns["split_name"] == "train", columns["split_name"] == "val"
+    def fit_one(unordered: pa.Table) -> pa.Table:
+        rows = unordered.sort_by("month_start")
+        series = _Series.of(rows, predictors)
         result = {key: rows.column(key)[:1] for key in keys}
-        result |= {"train_rows": [is_train.sum()], "val_rows": [is_val.sum()]}
-        result |= dict.fromkeys(["tree_models", "ridge_terms", "scored"], [None])
-        if is_train.any() and is_val.any():
-            values = np.column_stack([columns[name] for name in (*predictors, LABEL)])
-            ridge = RidgeModel.solve(Moments.of_columns(values[is_train].T), predictors)
-            release = _fit_trees(values, is_train, is_val, predictors, boosters, forest)
-            predicted = {
-                name: TreeScorer(model).predict(columns) for name, model in release.items()
-            }
-            predicted[ENSEMBLE] = sum(predicted.values()) / len(release)
-            predicted[RIDGE] = ridge.predict(values[:, :-1])
-            given = {name: rows.column(name) for name in ("split_name", PRICE, LABEL)}
-            result["tree_models"] = _nest([_model_table(release)])
-            result["ridge_terms"] = _nest([ridge.terms()])
-            result["scored"] = _nest([pa.table(given | predicted)])
+        result |= {"train_rows": [series.is_train.sum()], "val_rows": [series.is_val.sum()]}
+        if not (series.is_train.any() and series.is_val.any()):
+            return pa.table(dict.fromkeys(arrow_schema.names, [None]) | result, arrow_schema)
+        release, ridge = series.fit_trees(boosters, forest), series.fit_ridge()
+        given = {name: rows.column(name) for name in ("split_name", PRICE, LABEL)}
+        result["tree_models"] = _nest([_model_table(release)])
+        result["ridge_terms"] = _nest([ridge.terms()])
+        result["scored"] = _nest([pa.table(given | series.predict(release, ridge))])
         return pa.table(result, arrow_schema)
 
     return spread(splits, keys).groupBy(*keys).applyInArrow(fit_one, schema)
@@ -112,32 +105,50 @@ class RowResiduals:
         return held
 
 
-def _fit_trees(
-    values: np.ndarray,
-    is_train: np.ndarray,
-    is_val: np.ndarray,
-    predictors: Sequence[str],
-    boosters: Mapping[str, BoostSettings],
-    forest: ForestSettings,
-) -> Release:
-    """The tree models of one series. The last column of ``values`` is the label."""
-    features, labels = values[:, :-1], values[:, -1]
-    edges = np.quantile(features[is_train], np.arange(1, forest.bins + 1) / forest.bins, axis=0).T
-    edges[:, -1] = np.inf
-    at_most = np.ascontiguousarray(features[:, :, None] <= edges, np.float32)
-    base_return = float(labels[is_train].mean())
-    errors = labels - base_return
-
-    def boost(settings: BoostSettings) -> Booster:
-        booster = Booster(settings, base_return, is_val.sum(), (errors[is_val] ** 2).sum())
-        booster.add_trees(RowResiduals(at_most, edges, errors, is_train, is_val))
-        return booster
-
-    release = {
-        name: booster.model(name, predictors) for name, booster in fit_each(boosters, boost).items()
-    }
-    trees = grow_forest(at_most[is_train], edges, labels[is_train], forest)
-    return release | {FOREST: TreeModel(FOREST, tuple(predictors), 0.0, trees)}
+@dataclass(frozen=True)
+class _Series:
+    """The rows of one series, within a task."""
+
+    predictors: tuple[str, ...]
+    features: np.ndarray
+    labels: np.ndarray
+    is_train: np.ndarray
+    is_val: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, predictors: Sequence[str]) -> _Series:
+        *features, labels, split = numpy_columns(rows, [*predictors, LABEL, "split_name"]).values()
+        matrix = np.column_stack(features)
+        return cls(tuple(predictors), matrix, labels, split == "train", split == "val")
+
+    def fit_ridge(self) -> RidgeModel:
+        columns = np.vstack([self.features.T, self.labels])[:, self.is_train]
+        return RidgeModel.solve(Moments.of_columns(columns), self.predictors)
+
+    def fit_trees(self, boosters: Mapping[str, BoostSettings], forest: ForestSettings) -> Release:
+        is_train, is_val = self.is_train, self.is_val
+        shares = np.arange(1, forest.bins + 1) / forest.bins
+        edges = np.quantile(self.features[is_train], shares, axis=0).T
+        edges[:, -1] = np.inf
+        at_most = np.ascontiguousarray(self.features[:, :, None] <= edges, np.float32)
+        base_return = float(self.labels[is_train].mean())
+        errors = self.labels - base_return
+
+        def boost(settings: BoostSettings) -> Booster:
+            booster = Booster(settings, base_return, is_val.sum(), (errors[is_val] ** 2).sum())
+            booster.add_trees(RowResiduals(at_most, edges, errors, is_train, is_val))
+            return booster
+
+        boosted = fit_each(boosters, boost)
+        release = {name: booster.model(name, self.predictors) for name, booster in boosted.items()}
+        trees = grow_forest(at_most[is_train], edges, self.labels[is_train], forest)
+        return release | {FOREST: TreeModel(FOREST, self.predictors, 0.0, trees)}
+
+    def predict(self, release: Release, ridge: RidgeModel) -> dict[str, np.ndarray]:
+        columns = dict(zip(self.predictors, self.features.T))
+        members = {name: TreeScorer(model).predict(columns) for name, model in release.items()}
+        ensemble = sum(members.values()) / len(members)
+        return members | {ENSEMBLE: ensemble, RIDGE: ridge.predict(self.features)}
 
 
 def _model_table(release: Release) -> pa.Table:

@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from troycast.session import task_count
+
 
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression over the existing ones."""
@@ -51,14 +53,8 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[dict[str
     return [row.asDict() for row in rows]
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a step that costs far more CPU than its bytes suggest."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal keys out to all cores for such a step, where Spark would size tasks by bytes alone.
+    """Deal keys out to all cores for a step that costs far more CPU than its bytes suggest.
 
     The partition count differs from the session's, or Spark would skip this shuffle for a frame
     that is already grouped by the keys and then merge its partitions.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from troycast.domain import INSTRUMENT
 from troycast.functions.sql import RUNNING, over
-from troycast.operators.frames import derive, project, task_count
+from troycast.operators.frames import derive, project
+from troycast.session import task_count
 from troycast.sources.folders import checkpoint
 
 # Lookups hold a few fixed-width columns, so this many rows stay within some tens of megabytes.

@@ -17,6 +17,7 @@ SETTINGS = {
     # carry it from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def open_session(
@@ -25,3 +26,20 @@ def open_session(
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("troycast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for a step whose partitions Spark cannot size by itself.
+
+    That is the session's number of shuffle partitions, or the number of cores if greater. Spark's
+    default of 200 is meant for clusters, so it is passed over on a single machine.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)

@@ -23,7 +23,7 @@ def stream_panel_alerts(
 ) -> DataFrame:
     """Keep a table of open alerts as rows stream in: drops, low prices and repeated months."""
     output = JobOutput(spark, "stream_panel_alerts", out_dir)
-    catch_up(follow_panel_rows(stream_table(output, data_dir, "stored_panels"), output))
+    catch_up(spark, follow_panel_rows(stream_table(output, data_dir, "stored_panels"), output))
     return alert_table(output).read()
 
 
@@ -47,7 +47,10 @@ def follow_panel_rows(rows: DataFrame, output: JobOutput) -> DataStreamWriter:
         month_start="add_months(month_start, months_back)",
         price=nan_to_null(PRICE),
     )
-    first_price = "min_by(price, if(months_back = {}, row_id, NULL))".format
+
+    def first_price(months_back: int) -> str:
+        return f"min_by(price, if(months_back = {months_back}, row_id, NULL))"
+
     months = summarize(
         both_months,
         INSTRUMENT_MONTH,

@@ -23,7 +23,7 @@ def stream_forecast_answers(
     """Answer forecast requests as they arrive, each exactly once."""
     output = JobOutput(spark, "stream_forecast_answers", out_dir)
     requests = stream_table(output, data_dir, "forecast_requests")
-    catch_up(follow_requests(requests, live_service(spark, data_dir), output))
+    catch_up(spark, follow_requests(requests, live_service(spark, data_dir), output))
     return read_answers(output)
 
 

@@ -27,7 +27,7 @@ def stream_latest_features(
 ) -> DataFrame:
     """Keep each instrument's last 13 prices and price predictors current as rows stream in."""
     output = JobOutput(spark, "stream_latest_features", out_dir)
-    catch_up(follow_latest_prices(stream_table(output, data_dir, "stored_panels"), output))
+    catch_up(spark, follow_latest_prices(stream_table(output, data_dir, "stored_panels"), output))
     return latest_table(output).read().where("isnotnull(price_month)").drop("recent")
 
 

@@ -28,7 +28,7 @@ def stream_indicator_months(
     """Keep monthly indicator values current as the observations stream in."""
     output = JobOutput(spark, "stream_indicator_months", out_dir)
     observations = stream_table(output, data_dir, "indicator_obs")
-    catch_up(follow_observations(observations, read_catalog(spark, data_dir), output))
+    catch_up(spark, follow_observations(observations, read_catalog(spark, data_dir), output))
     return month_table(output).read()
 
 

@@ -24,7 +24,7 @@ def stream_monthly_prices(
 ) -> DataFrame:
     """Keep monthly mean prices current as the quotes stream in, and report the dropped dates."""
     output = JobOutput(spark, "stream_monthly_prices", out_dir)
-    catch_up(follow_quotes(stream_table(output, data_dir, "price_quotes"), output))
+    catch_up(spark, follow_quotes(stream_table(output, data_dir, "price_quotes"), output))
     table = price_table(output).read()
     undated = summarize(table.where("isnull(month_start)"), [], rows="sum(quote_count)")
     output.report(bad_dates=undated.first().rows or 0)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from troycast.operators.frames import task_count
+from troycast.session import SHUFFLE_PARTITIONS, task_count
 from troycast.sources.folders import is_folder
 from troycast.sources.outputs import JobOutput, is_complete, read_folder, write_folder
 from troycast.sources.tables import SCHEMAS, table_path
@@ -44,10 +45,27 @@ def on_each_batch(
     return writer.option("checkpointLocation", output.path(f"checkpoints/{output.job}"))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
-    query = writer.trigger(availableNow=True).start()
+    with _state_partitions(spark):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a stream that starts within the block, unless the session has done so.
+
+    Spark never merges state partitions, and each one writes files in every batch.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
