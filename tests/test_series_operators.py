@@ -15,9 +15,9 @@ from troycast.domain import MonthRange
 from troycast.functions import series
 from troycast.operators import calendar, columns, fill, profile
 from troycast.operators.changes import find_changes
-from troycast.operators.frames import collect_bounded
+from troycast.operators.frames import collect_bounded, derive
 from troycast.operators.joins import Lookup, asof_join, salted_join
-from troycast.operators.offsets import MonthOffsets
+from troycast.operators.offsets import MonthOffsets, monthly_series
 from troycast.operators.resample import keep_first, resample_months
 
 SERIES = "k int, month_start date, x double"
@@ -160,6 +160,15 @@ def test_skew_proof_joins_equal_a_plain_join(spark, how):
         assert_same_rows(checked.attach(rows, "id", how), expected)
 
 
+def test_a_table_without_keys_is_one_series(spark):
+    history = one_series(spark, [1.0, 3.0], [0, 2]).drop("k")
+    completed = calendar.complete_months(history, [], ["x"], MonthRange(month(0), month(3)))
+    assert column(completed, "x") == [1, None, 3, None]
+    march = frame(spark, "asked date", [(month(2),)])
+    for strict, x in ((False, 3), (True, 1)):
+        assert asof_join(march, history, [], "asked", "month_start", strict=strict).first().x == x
+
+
 def test_the_first_row_wins_even_if_it_is_null(spark):
     rows = frame(
         spark, "k int, position bigint, x double", [(1, 9, 5.0), (1, -3, None), (2, 4, 6.0)]
@@ -224,6 +233,14 @@ def test_changes_ignore_rounding_but_not_nulls(spark):
     assert kinds == {2: "updated", 4: "updated", 5: "deleted", 6: "inserted"}
 
 
+def test_operators_work_on_any_keys_and_columns(spark):
+    rows = [("north", month(0), 10.0), ("north", month(12), None), ("north", month(24), 30.0)]
+    sales = frame(spark, "shop string, month_start date, revenue double", rows)
+    filled = fill.interpolate(sales, keys=["shop"], column="revenue")
+    growth = derive(filled, growth=series.log_return(monthly_series("revenue", ["shop"]), 12))
+    assert column(growth, "growth") == approx([None, math.log(2), math.log(1.5)])
+
+
 def test_a_table_that_outgrows_its_bound_is_refused(spark):
     assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than the 3 rows"):
