@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -30,7 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{unused_name(purpose)}"
+
+
+def unused_name(purpose: str) -> str:
+    """A name that no earlier or concurrent run can have taken."""
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder within the shared one, and remove it again at the end of the block."""
+    path = fresh_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -61,6 +80,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document, such as a predictor list or a job's report."""
     file_system, location = _locate(spark, path)
