@@ -12,12 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from troycast.llm.arrays import Words, mix, run_hashes, run_starts
 
 FEATURE_BITS = 20
 WORD_ORDERS, SHAPE_ORDERS = (1, 2), (1, 2, 3)
 CALIBRATION_FOLDS = 3
+SNIPPET_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class SvmSettings:
     """``cost`` weighs the hinge loss; ``interpolation`` is the share of the SVM against Bayes."""
 
     cost: float = 1.0
-    smoothing: float = 1.0
+    smoothing: float = 0.1
     interpolation: float = 0.9
     tolerance: float = 0.05
     max_passes: int = 50
@@ -71,6 +73,18 @@ def ngram_features(texts: pa.StringArray) -> list[np.ndarray]:
     return np.split((distinct % (1 << FEATURE_BITS)).astype(np.int32), firsts)
 
 
+def snippets(texts: pa.StringArray) -> pa.StringArray:
+    """A few words from the middle of each text, to be learnt with the text's label.
+
+    Labelled sets hold few very short texts, and a model that has seen none tends to reject them.
+    """
+    words = Words(texts)
+    has_words = words.counts > 0
+    length = np.minimum(words.counts, 1 + words.counts % SNIPPET_WORDS)[has_words]
+    start = words.first[:-1][has_words] + (words.counts[has_words] - length) // 2
+    return pc.replace_with_mask(texts, has_words, words.excerpts(start, start + length))
+
+
 def fit(texts: Sequence[np.ndarray], labels: np.ndarray, settings: SvmSettings) -> QualityModel:
     """Fit a model to boolean labels, and calibrate it on margins of texts that it did not see.
 
@@ -82,10 +96,10 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, settings: SvmSettings)
     model = _fit_margins(texts, labels, settings)
     margins = model.margins(texts)
     if min(labels.sum(), (~labels).sum()) >= CALIBRATION_FOLDS:
-        by_label = np.argsort(labels, kind="stable")
-        for fold in range(CALIBRATION_FOLDS):
-            unseen = by_label[fold::CALIBRATION_FOLDS]
-            seen = np.setdiff1d(by_label, unseen)
+        classes = (np.flatnonzero(labels == label) for label in (False, True))
+        for fold in zip(*(np.array_split(rows, CALIBRATION_FOLDS) for rows in classes)):
+            unseen = np.concatenate(fold)
+            seen = np.setdiff1d(np.arange(len(labels)), unseen)
             partial = _fit_margins([texts[row] for row in seen], labels[seen], settings)
             margins[unseen] = partial.margins([texts[row] for row in unseen])
     return QualityModel(model.ratios, model.weights, model.bias, *_fit_sigmoid(margins, labels))

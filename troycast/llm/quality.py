@@ -24,7 +24,7 @@ from troycast.functions.sql import RUNNING, over
 from troycast.llm import nbsvm
 from troycast.llm.arrays import text_slices
 from troycast.llm.documents import identified
-from troycast.llm.nbsvm import QualityModel, SvmSettings, ngram_features
+from troycast.llm.nbsvm import QualityModel, SvmSettings, ngram_features, snippets
 from troycast.llm.staging import staging
 from troycast.operators.frames import derive, project, summarize
 
@@ -48,17 +48,18 @@ def fit_quality_model(
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            features = pa.array(ngram_features(part["text"]), pa.list_(pa.int32()))
-            yield part.drop_columns("text").append_column("features", features)
+            features = zip(ngram_features(part["text"]), ngram_features(snippets(part["text"])))
+            examples = pa.array(map(list, features), pa.list_(pa.list_(pa.int32())))
+            yield part.drop_columns("text").append_column("examples", examples)
 
     texts = derive(identified(docs), lot=f"xxhash64({settings.seed}, doc_id, text_hash)")
     with staging(docs.sparkSession, "quality-sample") as stage:
         sample = stage(_draw_sample(texts, labels, max_rows, max_bytes))
         chosen = texts.join(F.broadcast(sample), ["doc_id", "lot"]).select("lot", "is_good", "text")
-        featured = chosen.mapInArrow(featurise, "lot bigint, is_good boolean, features array<int>")
-        rows = featured.dropDuplicates(["lot"]).toArrow().sort_by("lot")
-    features = [found.values.to_numpy() for found in rows["features"]]
-    return nbsvm.fit(features, np.array(rows["is_good"].to_pylist(), bool), settings)
+        schema = "lot bigint, is_good boolean, examples array<array<int>>"
+        rows = chosen.mapInArrow(featurise, schema).dropDuplicates(["lot"]).toArrow().sort_by("lot")
+    examples = [found.values.to_numpy() for both in rows["examples"] for found in both]
+    return nbsvm.fit(examples, np.array(rows["is_good"].to_pylist(), bool).repeat(2), settings)
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
