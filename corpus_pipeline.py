@@ -30,8 +30,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that three documents or more share from all but the one with the largest id.
 
-    Every row stays, even if no line of it does, and a null text stays null. ``n_chars``, if there is
-    such a column, becomes the length of the text that is left.
+    Every row stays, even if no line of it does, and a null text stays null. ``n_chars``, if there
+    is such a column, becomes the length of the text that is left.
     """
     cut = drop_lines(docs, repeated_lines(docs))
     return derive(cut, n_chars="bigint(length(text))") if "n_chars" in docs.columns else cut
@@ -54,7 +54,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents, some twice, until each source has its target; adds ``epoch`` and ``position``.
+    """Draw documents, some twice, up to each source's target; adds ``epoch`` and ``position``.
 
     Sorting by ``position`` gives the training order. Texts without words are never drawn.
     """

@@ -41,7 +41,7 @@ def edited(words, seed, edits):
 def numbered(texts, seed=0):
     """Rows of id and text, with ids that do not follow the order of the texts."""
     ids = random.Random(seed).sample(range(-5, 3 * len(texts)), len(texts))
-    return [(no, " ".join(text) if isinstance(text, list) else text) for no, text in zip(ids, texts)]
+    return list(zip(ids, (" ".join(text) if isinstance(text, list) else text for text in texts)))
 
 
 def documents(spark, rows, schema=DOCS):

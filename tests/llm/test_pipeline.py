@@ -72,7 +72,9 @@ def test_contaminated_documents_go(steps, tiny_dir):
 
 
 def test_the_mix_spends_its_budget_on_what_is_left(steps):
-    before, after = ([len(brute_force.words(text)) for _, text in x] for x in steps["source_mixing"])
+    before, after = (
+        [len(brute_force.words(text)) for _, text in rows] for rows in steps["source_mixing"]
+    )
     assert 1.5 * sum(before) - max(before) <= sum(after) <= 1.5 * sum(before)
 
 

@@ -41,7 +41,8 @@ def test_the_job_reads_back_what_it_wrote(spark, tmp_path, tiny_dir):
         equal = {other for other, _, text in pages if (text or "") == (html or "")}
         stored, payload = max(equal - {None}, default=None), (html or "").encode()
         kind = ("response", None) if stored == page_id else ("revisit", stored)
-        return page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        return page_id, len(payload), digest, *kind
 
     found = jobs.archived_pages(spark, write_corpus(tmp_path, pages=pages)).collect()
     assert in_order(found) == in_order(expected(*page) for page in pages)
@@ -75,7 +76,7 @@ def test_a_record_cut_at_any_place_costs_only_itself(pack):
     ("damaged", "reason"),
     [
         (record(1, b"abc").replace(b"abc", b"abd"), "block digest differs"),
-        (record(1).replace(b"Length: 60", b"Length: 99"), "block does not end at its stated length"),
+        (record(1).replace(b"th: 60", b"th: 99"), "block does not end at its stated length"),
         (record(1).replace(b"Length: 60", b"Length: -1"), "length is no number"),
         (record(1).replace(b"WARC-Date", b"Date"), "header lacks a mandatory field"),
         (gzip.compress(record(1))[:-8] + bytes(8), "gzip member is corrupt"),

@@ -36,7 +36,7 @@ class CuckooFilter:
     def contains(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be in the set."""
         prints, first, second = self._places(keys)
-        found = (self._buckets[first] == prints[:, None]) | (self._buckets[second] == prints[:, None])
+        found = np.hstack([self._buckets[first], self._buckets[second]]) == prints[:, None]
         return found.any(axis=1)
 
     def insert(self, keys: np.ndarray) -> bool:

@@ -67,7 +67,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         found,
         "doc_id",
-        **{f"n_{kind}": f"bigint(size(filter(pii, s -> s.kind = '{kind}')))" for kind in BASE_KINDS},
+        **{f"n_{k}": f"bigint(size(filter(pii, s -> s.kind = '{k}')))" for k in BASE_KINDS},
         base_sha256=f"sha2({listed.format(base)}, 256)",
         spans=listed.format("pii"),
     )
@@ -117,7 +117,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words it loses to 50-word windows of earlier ones, and a digest of the rest."""
+    """Per document, the words lost to earlier ones' 50-word windows, and a digest of the rest."""
     docs = read_corpus(spark, data_dir).select("doc_id", "text")
     cut = derive(cut_repeats(docs, find_repeats(docs), with_counts=True), kept=words_of("text"))
     return project(
@@ -166,5 +166,5 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """Sources weigh 5, 2 and 1 in turn and share 150% of all words, each giving at most twice its own."""
+    """Sources weigh 5, 2 and 1 in turn and share 150% of all words, in two epochs at most."""
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS), BUDGET_SHARE, MAX_EPOCHS)

@@ -14,8 +14,8 @@ text, so deleting documents and applying it again brings back the lines that the
 
 Odd input: a null or empty text is one empty line, and stays as it is. Texts and lines of any length
 are read whole. Rows with the same id are one document, so repeated rows count once, and each gets a
-result. A row with a null id is not counted and keeps no repeated line. An empty index drops nothing.
-Other columns pass through; one named like a result is replaced.
+result. A row with a null id is not counted and keeps no repeated line. An empty index drops
+nothing. Other columns pass through; one named like a result is replaced.
 """
 
 from __future__ import annotations
@@ -155,7 +155,7 @@ class LineIndex:
         """The lines that their shard's filter lets through.
 
         A very common line floods its shard, so each filter is copied in proportion to its probes,
-        and these are dealt over the copies.
+        and these are dealt over the copies. Only the copy counts, one per shard, are broadcast.
         """
         sharded = self._sharded(lines)
         even_load = min(SHARD_LINES, 1 + lines.count() // self.shards)

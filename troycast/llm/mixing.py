@@ -125,7 +125,8 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
     """Share the budget by ``weight``, passing on what a source cannot give until none is over.
 
     Sources run out in the order of supply per weight. If the first few give all they have, the rest
-    share what is left at some level of words per weight, and the true level is the highest of these.
+    share what is left at some level of words per weight, and the true level is the highest of
+    these.
     """
     supplied = derive(sources, supply=f"double({max_epochs} * source_size) * int(weight > 0)")
     order = "try_divide(supply, weight), source_no"

@@ -185,7 +185,7 @@ def find_spans(text: str, min_score: float = MIN_SCORE) -> list[Span]:
 
 
 def mask_spans(text: str, spans: Iterable[Span]) -> str:
-    """Replace spans, given by start, with tags such as ``<EMAIL>``. Overlapping ones share a tag."""
+    """Replace spans, given by start, with tags such as ``<EMAIL>``; overlaps share one."""
     pieces, done = [], 0
     for span in spans:
         if span.start >= done:

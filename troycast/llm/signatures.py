@@ -25,7 +25,7 @@ from troycast.llm.arrays import Words, enumerate_groups, offsets_of, run_hashes,
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if their sets of ``shingle_words`` words overlap by ``percent`` of their union.
+    """Two texts link if their sets of shingles overlap by ``percent`` of their union or more.
 
     A token in more texts than the first of ``class_limits`` is indexed in pairs, in more than the
     second in triples, and so on. The limits change the work, never the result.

@@ -18,7 +18,8 @@ def merge_spans(ranges: DataFrame, /, *tags: str) -> DataFrame:
     order = "start, stop DESC"
     earlier = over(DOCUMENT, order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     marked = derive(ranges, opens=f"int(start > coalesce(max(stop) {earlier}, -1))")
-    numbered = derive(marked, span_no=f"sum(opens) {over(DOCUMENT, f'{order}, opens DESC', RUNNING)}")
+    so_far = over(DOCUMENT, f"{order}, opens DESC", RUNNING)
+    numbered = derive(marked, span_no=f"sum(opens) {so_far}")
     merged = summarize(
         numbered,
         [*DOCUMENT, "span_no"],

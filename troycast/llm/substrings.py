@@ -2,10 +2,11 @@
 
 Each shard builds an FM-index over text of earlier documents, streams text of later ones past it and
 reports the intervals whose matching statistics reach the window length. Streaming every document
-past every shard would take quadratic time, so text is sharded by content. A window's *anchor* is the
-smallest hash among its runs of ``anchor_words`` words; equal windows have equal anchors. Consecutive
-windows with one anchor form a *passage*, and it goes to its anchor's shard if another document has
-that anchor too. The hashes only route: every removal is a match that an index found word for word.
+past every shard would take quadratic time, so text is sharded by content. A window's *anchor* is
+the smallest hash among its runs of ``anchor_words`` words; equal windows have equal anchors.
+Consecutive windows with one anchor form a *passage*, and it goes to its anchor's shard if another
+document has that anchor too. The hashes only route: every removal is a match that an index found
+word for word.
 
 An anchor with very many passages would flood its shard. Such passages are dealt out evenly instead,
 and each is joined by copies of the few passages that hold its windows first.
@@ -63,7 +64,7 @@ class SubstringSettings:
 
 
 def find_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSettings()) -> DataFrame:
-    """One finding per document that repeats earlier text: word ``spans`` and their ``n_covered``."""
+    """One finding per document that repeats earlier text: word ``spans`` and ``n_covered``."""
     spark = docs.sparkSession
     texts = identified(docs)
 
@@ -86,7 +87,8 @@ def find_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetting
 def cut_repeats(docs: DataFrame, findings: DataFrame, with_counts: bool = False) -> DataFrame:
     """The documents without their repeated words; on request with their number, ``n_removed``."""
     counts = {"n_removed": "coalesce(found.n_covered, 0)"} if with_counts else {}
-    return rewritten(docs, findings, text=cut_spans("doc.text", "found.spans", WHITESPACE), **counts)
+    text = cut_spans("doc.text", "found.spans", WHITESPACE)
+    return rewritten(docs, findings, text=text, **counts)
 
 
 def _anchor_passages(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
@@ -113,7 +115,7 @@ def _anchor_passages(texts: DataFrame, settings: SubstringSettings) -> DataFrame
 
 
 def _with_shared_anchor(passages: DataFrame, settings: SubstringSettings) -> DataFrame:
-    """Per document, the ``passages`` whose anchor another has too, with their part in the search."""
+    """Per document, the ``passages`` whose anchor another has too, with their roles."""
     shared = with_group_totals(
         passages,
         ["anchor"],
@@ -155,7 +157,8 @@ def _deal_crowds(
             words = Words(part["text"])
             row, start = _windows(words, settings.window_words)
             hashes = run_hashes(words.hashes(), settings.window_words)[words.first[row] + start]
-            yield part.drop_columns("text").take(row).append_column("hash", pa.array(hashes.view("<i8")))
+            owners = part.drop_columns("text").take(row)
+            yield owners.append_column("hash", pa.array(hashes.view(np.int64)))
 
     numbered = _dealt(derive(passages, id="xxhash64(doc_id, text_hash, start)"), "id", shards)
     windows = numbered.select("owner", "id", "shard", "text").mapInArrow(

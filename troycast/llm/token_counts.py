@@ -2,7 +2,8 @@
 
 The cache is a Parquet table from the SHA-256 digest of a text to its count, with one partition per
 tokenizer version. A run joins the digests of its documents to it, encodes one copy of each text
-that is missing, and appends those counts. A repeated or concurrent append only stores a count twice.
+that is missing, and appends those counts. A repeated or concurrent append only stores a count
+twice.
 
 Content is normalised only in ways that cannot change a count: null becomes empty, and bytes that
 are not UTF-8 become the replacement character, as they would for the tokenizer.

@@ -94,7 +94,8 @@ def _word_openers(config: dict) -> np.ndarray | None:
         and not splitter.get("add_prefix_space")
         and not config.get("normalizer")
         and not config["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in token["content"] for token in added)
     )
     if not splits_at_spaces:
         return None

@@ -148,7 +148,9 @@ def _revisits(rows: DataFrame) -> DataFrame:
     """The pages whose ``content`` a larger id also has, with that page as ``original``."""
     narrow = rows.select("content", "page_id", "url")
     largest = "max(struct(page_id, url))"
-    grouped = with_group_totals(narrow, ["content"], "page_id", "n > 1", n="count(*)", original=largest)
+    grouped = with_group_totals(
+        narrow, ["content"], "page_id", "copies > 1", copies="count(*)", original=largest
+    )
     revisits = grouped.where("NOT page_id <=> original.page_id")
     return revisits.select("content", "page_id", "original").distinct()
 

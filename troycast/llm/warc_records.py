@@ -146,4 +146,5 @@ def _matches_digest(block: bytes, stated: str) -> bool:
     if algorithm not in ("MD5", "SHA1", "SHA256", "SHA512"):
         return True
     digest = hashlib.new(algorithm.lower(), block).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+    spellings = base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()
+    return value.rstrip("=") in spellings
