@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -109,6 +110,44 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def add_version(spark: SparkSession, folder: str, content: Any) -> None:
+    """Add the next of a folder's numbered JSON documents. It appears whole or not at all."""
+    draft = f"{folder}/_{unused_name('draft')}"
+    write_json(spark, draft, content)
+    rename(spark, draft, f"{folder}/{_version_count(spark, folder) + 1}.json")
+
+
+def latest_version(spark: SparkSession, folder: str) -> Any:
+    """The document that ``add_version`` added last; None if there is none."""
+    count = _version_count(spark, folder)
+    return read_json(spark, f"{folder}/{count}.json") if count else None
+
+
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and times of the data files at ``path``; None if absent."""
+    if not exists(spark, path):
+        return None
+    if not is_folder(spark, path):
+        file_system, location = _locate(spark, path)
+        status = file_system.getFileStatus(location)
+        return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    described = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return "{} files {}".format(*described.first())
+
+
+def _version_count(spark: SparkSession, folder: str) -> int:
+    """Versions have no gaps, so a binary search finds the last without listing them all."""
+
+    def is_absent(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}.json")
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

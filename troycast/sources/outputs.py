@@ -107,6 +107,14 @@ class JobOutput:
         written = read_folder(self.spark, self.path(name), frame.schema, file_format)
         return written.selectExpr(*frame.columns) if partition_by else written
 
+    def remember(self, name: str, value: Any) -> None:
+        """Store a small value for later runs with the same folder."""
+        folders.add_version(self.spark, self.path(f"state/{self.job}/{name}"), value)
+
+    def recall(self, name: str) -> Any:
+        """What was last stored under this name; None if nothing was."""
+        return folders.latest_version(self.spark, self.path(f"state/{self.job}/{name}"))
+
     def watch(self, frame: DataFrame, section: str, /, **aggregates: str) -> DataFrame:
         """Measure the rows that flow through ``frame`` for the report, without another pass.
 
