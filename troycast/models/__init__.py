@@ -1,5 +1,5 @@
 """Fitting, saving and applying models of next month's log return.
 
-Rows stay in Spark throughout. Only aggregates of a fixed size (moments, count tables) and the
+Rows stay in Spark throughout. Only aggregates of a fixed size (moments, histograms) and the
 models themselves are ever collected.
 """

@@ -2,82 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from troycast.session import task_count
 
 Columns = Mapping[str, np.ndarray]
 
-_ROWS_PER_STEP = 30_000
-_SUMS_SCHEMA = "array_no bigint, cell_type string, cells binary"
-
 
 def numpy_columns(batch: pa.RecordBatch | pa.Table, names: Iterable[str]) -> dict[str, np.ndarray]:
     """The named columns; a null double becomes NaN."""
     return {name: batch.column(name).to_numpy(zero_copy_only=False) for name in names}
-
-
-def sum_over_rows(
-    rows: DataFrame, measure: Callable[[Columns], Iterable[np.ndarray]]
-) -> list[np.ndarray]:
-    """Add up, over all batches, the flat arrays of fixed sizes that ``measure`` gives for one.
-
-    Each task keeps one running sum per array, and a shuffle adds up those of all tasks. So one copy
-    of each array is collected, however many rows and tasks there are.
-    """
-
-    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = defaultdict(int)
-        for batch in _larger_batches(batches):
-            for array_no, cells in enumerate(measure(numpy_columns(batch, batch.column_names))):
-                sums[array_no] += cells
-        yield from _pack(sums)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _pack(_unpack_and_add(batches))
-
-    parts = rows.coalesce(task_count(rows.sparkSession)).mapInArrow(measure_task, _SUMS_SCHEMA)
-    merged = parts.repartition("array_no").mapInArrow(merge, _SUMS_SCHEMA)
-    totals = _unpack_and_add(merged.toArrow().to_batches())
-    return [totals[array_no] for array_no in sorted(totals)]
-
-
-def _larger_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    pending, row_count = [], 0
-    for batch in batches:
-        pending.append(batch)
-        row_count += batch.num_rows
-        if row_count >= _ROWS_PER_STEP:
-            yield pa.Table.from_batches(pending)
-            pending, row_count = [], 0
-    if row_count:
-        yield pa.Table.from_batches(pending)
-
-
-def _pack(sums: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Arrays as rows of bytes; counts take the narrowest signed type that holds them."""
-    narrow = [
-        cells.astype(np.min_scalar_type(-cells.max() - 1)) if cells.dtype.kind == "i" else cells
-        for cells in sums.values()
-    ]
-    if narrow:
-        yield pa.record_batch(
-            {
-                "array_no": list(sums),
-                "cell_type": [cells.dtype.str for cells in narrow],
-                "cells": [cells.tobytes() for cells in narrow],
-            }
-        )
-
-
-def _unpack_and_add(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    sums: dict[int, np.ndarray] = defaultdict(np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            sums[row["array_no"]] += np.frombuffer(row["cells"], row["cell_type"])
-    return sums

@@ -7,7 +7,7 @@ within one task and the series are spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from troycast.domain import ENSEMBLE, FOREST, LABEL, PREDICTORS, PRICE, RIDGE
 from troycast.models.batches import numpy_columns
-from troycast.models.boosting import BOOSTER_SETTINGS, Booster, BoostSettings, Path, fit_each
+from troycast.models.boosting import BOOSTER_SETTINGS, BoostSettings, boost, fit_each
 from troycast.models.forest import DEFAULT_FOREST, ForestSettings, grow_forest
+from troycast.models.histograms import Block, Labels, bin_numbers
 from troycast.models.registry import Release, node_table
 from troycast.models.ridge import TERMS_SCHEMA, Moments, RidgeModel
-from troycast.models.trees import TreeModel, TreeScorer
+from troycast.models.trees import TreeScorer
 from troycast.operators.frames import spread
 from troycast.sources.tables import NODE_FIELDS, doubles
 
@@ -63,46 +64,19 @@ def fit_per_series(
     return spread(splits, keys).groupBy(*keys).applyInArrow(fit_one, schema)
 
 
-class RowResiduals:
-    """The ``Residuals`` of rows that are at hand.
-
-    ``at_most[row, p, e]`` is 1 if the row's predictor p is at most ``edges[p, e]``, else 0.
-    """
-
-    def __init__(
-        self,
-        at_most: np.ndarray,
-        edges: np.ndarray,
-        residuals: np.ndarray,
-        is_train: np.ndarray,
-        is_val: np.ndarray,
-    ) -> None:
-        self.edges = edges
-        self._at_most = at_most
-        self._residuals = residuals
-        self._is_train = self._sampled = is_train
-        self._is_val = is_val
-
-    def draw_sample(self, random: np.random.Generator, share: float) -> None:
-        self._sampled = self._is_train.copy()
-        self._sampled[self._is_train] = random.random(self._is_train.sum()) < share
-
-    def histogram(self, path: Path) -> np.ndarray:
-        held = self._sampled & self._holds(path)
-        weights = np.array([held, held * self._residuals], self._at_most.dtype)
-        return np.tensordot(weights, self._at_most, 1)
-
-    def subtract(self, leaves: dict[Path, float]) -> float:
-        before = self._residuals[self._is_val]
-        for path, value in leaves.items():
-            self._residuals = self._residuals - value * self._holds(path)
-        return float((self._residuals[self._is_val] ** 2 - before**2).sum())
-
-    def _holds(self, path: Path) -> np.ndarray:
-        held = np.ones(len(self._residuals), bool)
-        for predictor_no, edge_no, at_most in path:
-            held &= self._at_most[:, predictor_no, edge_no] == at_most
-        return held
+def exact_rows(
+    features: np.ndarray, labels: np.ndarray, is_train: np.ndarray
+) -> tuple[Block, Labels]:
+    """Train and val rows, binned so finely that every split of the train rows is on offer."""
+    ordered, known = np.sort(features[is_train], axis=0).T, labels[is_train]
+    halfway = (ordered[:, :-1] + ordered[:, 1:]) / 2
+    between = np.where(halfway < ordered[:, 1:], halfway, ordered[:, :-1])
+    edges = np.column_stack([between, np.full(len(ordered), np.inf)])
+    facts = Labels(len(known), len(labels) - len(known), known.mean(), known.min(), known.max())
+    draws = np.random.default_rng(0).integers(2**64, size=len(known), dtype=np.uint64)
+    train_first = np.argsort(~is_train, kind="stable")
+    bins, residuals = bin_numbers(edges, features[train_first].T), labels[train_first] - facts.mean
+    return Block(edges, bins, residuals, draws, facts.summing_unit), facts
 
 
 @dataclass(frozen=True)
@@ -126,23 +100,11 @@ class _Series:
         return RidgeModel.solve(Moments.of_columns(columns), self.predictors)
 
     def fit_trees(self, boosters: Mapping[str, BoostSettings], forest: ForestSettings) -> Release:
-        is_train, is_val = self.is_train, self.is_val
-        shares = np.arange(1, forest.bins + 1) / forest.bins
-        edges = np.quantile(self.features[is_train], shares, axis=0).T
-        edges[:, -1] = np.inf
-        at_most = np.ascontiguousarray(self.features[:, :, None] <= edges, np.float32)
-        base_return = float(self.labels[is_train].mean())
-        errors = self.labels - base_return
-
-        def boost(settings: BoostSettings) -> Booster:
-            booster = Booster(settings, base_return, is_val.sum(), (errors[is_val] ** 2).sum())
-            booster.add_trees(RowResiduals(at_most, edges, errors, is_train, is_val))
-            return booster
-
-        boosted = fit_each(boosters, boost)
+        used = self.is_train | self.is_val
+        rows, labels = exact_rows(self.features[used], self.labels[used], self.is_train[used])
+        boosted = fit_each(boosters, lambda settings: boost(replace(rows), labels, settings))
         release = {name: booster.model(name, self.predictors) for name, booster in boosted.items()}
-        trees = grow_forest(at_most[is_train], edges, self.labels[is_train], forest)
-        return release | {FOREST: TreeModel(FOREST, self.predictors, 0.0, trees)}
+        return release | {FOREST: grow_forest(rows, labels, self.predictors, forest)}
 
     def predict(self, release: Release, ridge: RidgeModel) -> dict[str, np.ndarray]:
         columns = dict(zip(self.predictors, self.features.T))

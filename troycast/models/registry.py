@@ -15,7 +15,7 @@ from troycast.domain import LEAKING_NAMES, PREDICTORS
 from troycast.functions.sql import array_of, first_match, is_one_of, literal, struct_of
 from troycast.models.trees import LEAF, MAX_DEPTH, TreeModel, empty_trees
 from troycast.operators.features import refuse_leakage
-from troycast.operators.frames import collect_bounded, derive, project, summarize
+from troycast.operators.frames import collect_bounded, derive, project
 from troycast.sources.outputs import write_folder
 from troycast.sources.tables import read_table, table_path
 
@@ -68,22 +68,6 @@ class Registry:
             spark.createDataFrame(nodes).coalesce(1),
         )
 
-    def with_live_release(self, release: Release) -> Registry:
-        """This registry plus a new release, which takes over from the live one."""
-        latest = summarize(
-            self.models,
-            [],
-            release_no="coalesce(max(release_no), 0)",
-            model_id="coalesce(max(model_id), 0)",
-        ).first()
-        new = Registry.of(
-            self.models.sparkSession, release, latest.release_no + 1, latest.model_id + 1
-        )
-        retired = derive(self.models, is_live="false")
-        # Nodes without a model must not be mistaken for nodes of the new ones.
-        kept_nodes = self.nodes.where(f"model_id <= {latest.model_id}")
-        return Registry(retired.unionByName(new.models), kept_nodes.unionByName(new.nodes))
-
     def save(self, folder: str) -> Registry:
         """Write both tables, the nodes first, and return the registry as read back."""
         write_folder(self.nodes, table_path(folder, "model_nodes"))

@@ -1,4 +1,4 @@
-"""Shallow regression trees as arrays: their layout, split search and batch scoring."""
+"""Regression trees as arrays: their layout, split search and batch scoring."""
 
 from __future__ import annotations
 
@@ -15,7 +15,8 @@ from troycast.models.batches import Columns
 NODE = np.dtype([("predictor_no", "i4"), ("threshold", "f8"), ("leaf_value", "f8"), ("gain", "f8")])
 LEAF = -1
 UNUSED = -2
-MAX_DEPTH = 6
+# A tree has a slot for every node that it could have: at this depth, nearly a megabyte.
+MAX_DEPTH = 14
 
 # Rows times trees scored at a time; few enough for the work arrays to stay in the CPU cache.
 _CELLS_PER_CHUNK = 1 << 16
@@ -46,6 +47,14 @@ class TreeModel:
         tree, slot = np.nonzero(self.trees["predictor_no"] != UNUSED)
         return tree, slot, self.trees[tree, slot]
 
+    def most_leaves(self) -> int:
+        """The largest number of leaves in one tree."""
+        return int((self.trees["predictor_no"] == LEAF).sum(axis=1).max())
+
+    def deepest(self) -> int:
+        """The largest number of splits above one leaf."""
+        return int(self.nodes()[1].max() + 1).bit_length() - 1
+
     def predictor_use(self) -> dict[str, dict[str, float]]:
         """For each predictor, its number of splits and its share of the error that splits saved."""
         total_gain = self.trees["gain"].sum() or 1.0
@@ -99,12 +108,16 @@ class TreeScorer:
     Instead of walking each tree it keeps a bit per leaf, as in QuickScorer (Lucchese et al., SIGIR
     2015). A split that a row fails rules out the leaves on its left, and the first leaf still
     standing is the row's. One binary search per predictor finds all the splits that it fails.
+    Trees with room for more than 64 leaves are walked level by level after all.
     """
 
     def __init__(self, model: TreeModel) -> None:
         self.model = model
         count, slots = model.trees.shape
         width = (slots + 1) // 2
+        self._walks = width > 64
+        if self._walks:
+            return
         self._all_leaves = np.min_scalar_type(2**width - 1).type(2**width - 1)
         tree, slot, nodes = model.nodes()
         level = np.log2(slot + 1).astype(np.int64)
@@ -128,6 +141,32 @@ class TreeScorer:
 
     def tree_results(self, columns: Columns) -> Iterator[tuple[slice, np.ndarray]]:
         """For one chunk of rows after another: the rows, and their results by row and tree."""
+        return self._walk(columns) if self._walks else self._rule_out(columns)
+
+    def predict(self, columns: Columns) -> np.ndarray:
+        """The predicted log return of each row, given the predictors by name."""
+        sums = np.zeros(_row_count(columns))
+        if len(self.model.trees):
+            for rows, results in self.tree_results(columns):
+                sums[rows] = results.sum(axis=1)
+        if self.model.name == FOREST:
+            return sums / len(self.model.trees)
+        return self.model.base_return + sums
+
+    def _walk(self, columns: Columns) -> Iterator[tuple[slice, np.ndarray]]:
+        trees, row_count = self.model.trees, _row_count(columns)
+        matrix = np.column_stack([columns[name] for name in self.model.predictors])
+        tree, step = np.arange(len(trees)), max(1, _CELLS_PER_CHUNK // len(trees))
+        for start in range(0, row_count, step):
+            rows = slice(start, min(start + step, row_count))
+            slot = np.zeros((rows.stop - start, len(trees)), np.intp)
+            while ((nodes := trees[tree, slot])["predictor_no"] != LEAF).any():
+                values = np.take_along_axis(matrix[rows], nodes["predictor_no"], axis=1)
+                child = 2 * slot + np.where(values <= nodes["threshold"], 1, 2)
+                slot = np.where(nodes["predictor_no"] == LEAF, slot, child)
+            yield rows, nodes["leaf_value"]
+
+    def _rule_out(self, columns: Columns) -> Iterator[tuple[slice, np.ndarray]]:
         row_count = _row_count(columns)
         failed = {
             name: thresholds.searchsorted(columns[name])
@@ -142,16 +181,6 @@ class TreeScorer:
             first_standing = np.bitwise_count(~leaves & (leaves - 1))
             yield rows, self._values.take(self._tree_starts + first_standing)
 
-    def predict(self, columns: Columns) -> np.ndarray:
-        """The predicted log return of each row, given the predictors by name."""
-        sums = np.zeros(_row_count(columns))
-        if len(self.model.trees):
-            for rows, results in self.tree_results(columns):
-                sums[rows] = results.sum(axis=1)
-        if self.model.name == FOREST:
-            return sums / len(self.model.trees)
-        return self.model.base_return + sums
-
 
 def _row_count(columns: Columns) -> int:
     return len(next(iter(columns.values())))

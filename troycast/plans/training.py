@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,12 +22,11 @@ from troycast.domain import (
     MonthRange,
 )
 from troycast.functions.prices import price_error
-from troycast.functions.sql import literal
+from troycast.functions.sql import literal, over
 from troycast.models import ridge
-from troycast.models.boosting import BOOSTER_SETTINGS, fit_each
-from troycast.models.forest import fit_forest
+from troycast.models.boosting import BOOSTER_SETTINGS, BoostSettings, fit_each
 from troycast.models.per_series import fit_per_series
-from troycast.models.pooled_boosting import fit_booster
+from troycast.models.pooled import training_set
 from troycast.models.registry import Registry, Release
 from troycast.models.scoring import score, score_release
 from troycast.models.trees import TreeModel
@@ -34,11 +35,19 @@ from troycast.operators.features import features_within, only_split
 from troycast.operators.frames import collect_bounded, derive, project, side_by_side, summarize
 from troycast.plans.features import publish_splits, read_splits
 from troycast.plans.inputs import stored_panel, stored_splits
+from troycast.sources.folders import write_json
 from troycast.sources.outputs import JobOutput, read_folder
+from troycast.sources.tables import read_table
 
 MODEL_FOLDER = "models"
 RIDGE_MODEL = f"{MODEL_FOLDER}/ridge"
 WALK_FORWARD = MonthRange(SPLITS["val"].first, SPLITS["test"].last)
+TUNING_GRID = (
+    BoostSettings(),
+    BoostSettings(depth=3, row_share=0.75),
+    BoostSettings(depth=3, best_first=True, max_leaves=7),
+    BoostSettings(depth=4, best_first=True, max_leaves=7, row_share=1.0, predictor_share=1.0),
+)
 
 
 def fit_ridge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,7 +88,9 @@ def fit_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fit and save a forest of 200 shallow trees over all instruments, and score every split."""
     output = JobOutput(spark, "fit_random_forest", out_dir)
     splits = publish_splits(output, stored_splits(spark, data_dir))
-    return _save_and_score(output, splits, fit_forest(only_split(splits, "train")))
+    with training_set(splits) as rows:
+        forest = rows.fit_forest()
+    return _save_and_score(output, splits, forest)
 
 
 def fit_boosted_depthwise(
@@ -98,6 +109,43 @@ def fit_boosted_leafwise(
     return _boost(output, stored_splits(spark, data_dir), "boost_leafwise")
 
 
+def tune_boosters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[BoostSettings] = TUNING_GRID,
+) -> DataFrame:
+    """Fit a booster for each of several settings, compare them, and save the best by val MAE.
+
+    The fits share one binned copy of the rows and run side by side.
+    """
+    output = JobOutput(spark, "tune_boosters", out_dir)
+    publish_splits(output, stored_splits(spark, data_dir))
+    splits, predictors = read_splits(output)
+    with training_set(splits, predictors) as rows:
+        fits = side_by_side(spark, *(partial(rows.fit_booster, settings) for settings in grid))
+    boosters = {f"setting_{no}": booster for no, booster in enumerate(fits, 1)}
+    output.report(val_losses={name: booster.val_losses for name, booster in boosters.items()})
+    models = {name: booster.model("booster", predictors) for name, booster in boosters.items()}
+    shapes = [[len(m.trees), m.most_leaves(), m.deepest()] for m in models.values()]
+    cards = derive(
+        metrics.scorecards(score(splits, models), [], list(models)),
+        setting_no=f"int(array_position({literal(list(models))}, model_name))",
+    )
+    shape = f"{literal(shapes)}[setting_no - 1]"
+    comparison = project(
+        derive(cards, tree_count=f"{shape}[0]", most_leaves=f"{shape}[1]", deepest=f"{shape}[2]"),
+        *("setting_no", "tree_count", "most_leaves", "deepest"),
+        *("train_r2", "val_r2", "val_mae", "test_mae"),
+        is_best=f"row_number() {over([], 'val_mae, setting_no')} = 1",
+    )
+    table = output.write("tuning", comparison)
+    best = table.where("is_best").first().setting_no
+    _save_trees(output, {"booster": models[f"setting_{best}"]})
+    write_json(spark, output.path(f"{MODEL_FOLDER}/settings.json"), asdict(grid[best - 1]))
+    return table
+
+
 def train_and_compare_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -116,8 +164,10 @@ def train_models_per_instrument(
     there with their row counts and no models, and the report counts them.
     """
     output = JobOutput(spark, "train_models_per_instrument", out_dir)
+    instruments = read_table(spark, data_dir, "stored_panels").select(*INSTRUMENT).distinct()
+    fitted = fit_per_series(stored_splits(spark, data_dir), INSTRUMENT)
     fits = output.watch(
-        fit_per_series(stored_splits(spark, data_dir), INSTRUMENT),
+        instruments.join(fitted, *INSTRUMENT, "left").fillna({"train_rows": 0, "val_rows": 0}),
         "instruments",
         trained="count_if(train_rows > 0 AND val_rows > 0)",
         skipped_without_train_rows="count_if(train_rows = 0)",
@@ -159,11 +209,10 @@ def read_best_model(output: JobOutput) -> Row:
 
 def fit_tree_models(output: JobOutput, splits: DataFrame, predictors: Sequence[str]) -> Release:
     """Fit both boosters and the forest on written splits, reporting the boosters' val losses."""
-    boosters, forest = side_by_side(
-        output.spark,
-        lambda: fit_each(BOOSTER_SETTINGS, lambda each: fit_booster(splits, each, predictors)),
-        lambda: fit_forest(only_split(splits, "train"), predictors),
-    )
+    with training_set(splits, predictors) as rows:
+        boosters, forest = side_by_side(
+            output.spark, lambda: fit_each(BOOSTER_SETTINGS, rows.fit_booster), rows.fit_forest
+        )
     output.report(val_losses={name: booster.val_losses for name, booster in boosters.items()})
     release = {name: booster.model(name, predictors) for name, booster in boosters.items()}
     return release | {FOREST: forest}
@@ -172,7 +221,8 @@ def fit_tree_models(output: JobOutput, splits: DataFrame, predictors: Sequence[s
 def _boost(output: JobOutput, splits: DataFrame, name: str) -> DataFrame:
     publish_splits(output, splits)
     saved, predictors = read_splits(output)
-    booster = fit_booster(saved, BOOSTER_SETTINGS[name], predictors)
+    with training_set(saved, predictors) as rows:
+        booster = rows.fit_booster(BOOSTER_SETTINGS[name])
     output.report(val_losses={name: booster.val_losses})
     scored = _save_and_score(output, saved, booster.model(name, predictors))
     return derive(scored, tree_count=literal(booster.best_round))
