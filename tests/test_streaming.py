@@ -68,13 +68,28 @@ def test_a_single_file_takes_several_batches_and_is_not_read_again(spark, odd_di
         assert sorted(path.name for path in commits) == ["0", "1", "2"]
 
 
-def test_an_untuned_local_session_gets_a_state_partition_per_core(spark, tiny_dir, out_dir):
+def test_a_single_file_may_grow_but_not_shrink(spark, odd_dir, tmp_path, out_dir):
+    feed = tmp_path / "price_quotes.parquet"
+    quotes = pq.read_table(Path(odd_dir, feed.name))
+    for rows in (quotes[:500], quotes):
+        pq.write_table(rows, feed)
+        prices = stream_monthly_prices(spark, str(tmp_path), out_dir)
+    assert_matches_sql(prices, "stream_monthly_prices", odd_dir)
+    pq.write_table(quotes[1:], feed)
+    with pytest.raises(ValueError, match="lost rows"):
+        stream_monthly_prices(spark, str(tmp_path), out_dir)
+
+
+def test_an_untuned_local_session_gets_state_on_disk_for_each_core(spark, tiny_dir, out_dir):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
     stream_monthly_prices(session, tiny_dir, out_dir)
     partitions = list(Path(out_dir).glob("checkpoints/*/state/0/[0-9]*"))
     assert len(partitions) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+    (offsets,) = Path(out_dir).glob("checkpoints/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert all(list(partition.glob("*.changelog")) for partition in partitions)
 
 
 def test_a_late_row_withdraws_the_alert_of_the_next_month(spark, tmp_path, out_dir):

@@ -4,6 +4,6 @@ Feed rows come up to years late and all of them count, so no job uses a watermar
 neither on arrival order nor on batch boundaries, and every sink is idempotent, so a job that is
 restarted from its checkpoint loses and repeats nothing.
 
-Each module has a ``follow_...`` function that turns any streaming DataFrame into a writer ready to
-start, and a ``stream_...`` job that runs an input table through it until it has caught up.
+Each module has a ``follow_...`` function that turns any streaming DataFrame into a writer for
+``running.start``, and a ``stream_...`` job that runs an input table until it has caught up.
 """

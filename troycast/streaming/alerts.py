@@ -10,6 +10,7 @@ from troycast.functions.numbers import nan_to_null
 from troycast.functions.sql import literal, map_of
 from troycast.operators.frames import project, summarize
 from troycast.operators.quality import EXTREME_DROP_PERCENT, PRICE_FLOOR, price_change
+from troycast.sources.folders import checkpoint
 from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.outputs import JobOutput
 from troycast.streaming.running import catch_up, on_each_batch, stream_table
@@ -65,11 +66,13 @@ def follow_panel_rows(rows: DataFrame, output: JobOutput) -> DataStreamWriter:
     }
     table = alert_table(output)
 
-    def update_alerts(changed: DataFrame, _: int) -> None:
+    def update_alerts(batch: DataFrame, _: int) -> None:
+        # The batch is read twice, and must not go through the state store each time.
+        changed = checkpoint(batch)
         verdicts = project(
             changed, *INSTRUMENT_MONTH, f"explode({map_of(alerts)}) AS (alert, observed)"
         )
-        still_open = project(table.read(), *_KEY, before="observed")
+        still_open = project(table.read(about=changed), *_KEY, before="observed")
         compared = verdicts.join(still_open, list(_KEY), "left")
         news = compared.where("observed IS DISTINCT FROM before")
         table.merge(news, delete_when="isnull(observed)")

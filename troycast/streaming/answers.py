@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from troycast.domain import INSTRUMENT_MONTH
 from troycast.forecasting.requests import read_months
 from troycast.forecasting.service import ForecastService
 from troycast.operators.frames import derive, summarize
 from troycast.plans.forecasts import live_service
 from troycast.sources.folders import checkpoint
+from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.outputs import JobOutput, complete_folders, read_folder, write_folder
 from troycast.streaming.running import catch_up, on_each_batch, stream_table
 
@@ -38,15 +42,18 @@ def follow_requests(
 ) -> DataStreamWriter:
     """Append the answers to each batch's new requests as JSON records.
 
-    The panels are prepared once, at the start. The requests seen so far are the stream's state,
-    and each batch has its own folder, which it replaces if redone, so no answer appears twice.
+    The panels are prepared once, at the start, and a batch reads only the buckets that it asks
+    about. The requests seen so far are the stream's state, and each batch has its own folder, which
+    it replaces if redone, so no answer appears twice.
     """
-    ready = service.settled(output)
+    schema = service.history.schema
+    history = KeyedTable(output.spark, output.path("forecast_history"), INSTRUMENT_MONTH, schema)
+    history.replace(service.history)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         # The batch is read several times, and must not go through the state store each time.
         new_requests = checkpoint(batch)
-        answers = ready.about(new_requests).answer(new_requests)
+        answers = replace(service, history=history.read(about=new_requests)).answer(new_requests)
         write_folder(answers, output.path(f"streamed_answers/batch-{batch_no}"), "json")
 
     return on_each_batch(_first_sightings(read_months(requests)), output, answer)

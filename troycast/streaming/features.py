@@ -47,7 +47,7 @@ def follow_latest_prices(rows: DataFrame, output: JobOutput) -> DataStreamWriter
 
     def update_instruments(batch: DataFrame, _: int) -> None:
         touched = batch.select(*INSTRUMENT).distinct()
-        held = table.read().join(touched, "instrument_id", "left_semi")
+        held = table.read(about=batch).join(touched, "instrument_id", "left_semi")
         earlier_rows = project(held, *INSTRUMENT, "inline(recent)")
         table.merge(_latest_features(batch.unionByName(earlier_rows)))
 

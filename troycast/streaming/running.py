@@ -3,33 +3,37 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from troycast.session import SHUFFLE_PARTITIONS, task_count
-from troycast.sources.folders import is_folder
+from troycast.session import SHUFFLE_PARTITIONS, overridden, task_count
+from troycast.sources.folders import fingerprint, is_folder
 from troycast.sources.outputs import JobOutput, is_complete, read_folder, write_folder
 from troycast.sources.tables import SCHEMAS, table_path
 
 MIN_BATCHES = 3
 
+# State is kept for good, so it must lie on disk, and a batch may upload only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_table(output: JobOutput, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream, in several batches of bounded size.
 
     A table that is a folder is followed where it lies, so files delivered later are picked up too.
     A stream cannot split a file, so a table that is a single file is first cut into the job's
-    ``inbox``, once.
+    ``inbox``.
     """
     spark, schema, source = output.spark, SCHEMAS[table], table_path(data_dir, table)
     if not is_folder(spark, source):
-        rows, source = read_folder(spark, source, schema), output.path(f"inbox/{table}")
-        if not is_complete(spark, source):
-            pieces = MIN_BATCHES * spark.sparkContext.defaultParallelism
-            write_folder(rows, source, rows_per_file=math.ceil(rows.count() / pieces))
+        source = _fill_inbox(output, source, table)
     file_count = len(read_folder(spark, source, schema).inputFiles())
     files_per_batch = min(max(file_count // MIN_BATCHES, 1), 4 * task_count(spark))
     # Without a maximum age, Spark would skip a late file that is dated a week before the newest.
@@ -45,27 +49,39 @@ def on_each_batch(
     return writer.option("checkpointLocation", output.path(f"checkpoints/{output.job}"))
 
 
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, whatever the session's own setting.
+
+    Spark never merges state partitions and each writes files in every batch, so a session that has
+    not chosen their number gets one per task.
+    """
+    partitions = spark.conf.get(SHUFFLE_PARTITIONS, None) or str(task_count(spark))
+    with overridden(spark, STATE_ON_DISK | {SHUFFLE_PARTITIONS: partitions}):
+        return writer.start()
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
-    with _state_partitions(spark):
-        query = writer.trigger(availableNow=True).start()
+    query = start(spark, writer.trigger(availableNow=True))
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Size the state of a stream that starts within the block, unless the session has done so.
-
-    Spark never merges state partitions, and each one writes files in every batch.
-    """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+def _fill_inbox(output: JobOutput, source: str, table: str) -> str:
+    """Copy the rows that the file has gained since the last run. One that lost rows is refused."""
+    spark, inbox = output.spark, output.path(f"inbox/{table}")
+    version, rows = fingerprint(spark, source), read_folder(spark, source, SCHEMAS[table])
+    if output.recall(table) == version:
+        return inbox
+    piece = math.ceil(rows.count() / (MIN_BATCHES * spark.sparkContext.defaultParallelism))
+    if is_complete(spark, inbox):
+        copied = read_folder(spark, inbox, SCHEMAS[table])
+        if not copied.exceptAll(rows).isEmpty():
+            raise ValueError(f"{source} lost rows that were already streamed; use a new out_dir")
+        rows.exceptAll(copied).write.option("maxRecordsPerFile", piece).parquet(inbox, "append")
+    else:
+        write_folder(rows, inbox, rows_per_file=piece)
+    output.remember(table, version)
+    return inbox
