@@ -1,51 +1,74 @@
-"""CSV files too large to hold in one cell, read in parallel as rows of the raw feeds.
+"""Folders of plain CSV histories, of any size, read in parallel as numbered lines.
 
-All files under one path must have the same header. For many small downloads with headers of their
-own, see ``downloads``.
+Folder names tell whose file it is: ``quotes/instrument_id=7/`` or
+``indicators/market_id=1/series_name=cpi/``. Every file has a header of its own. As with
+``downloads``, a file that cannot be used and a line that cannot be split become rows with a
+``reject_reason``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.functions.numbers import parse_number
-from troycast.functions.sql import literal, struct_of
-from troycast.operators.columns import normalize_columns
-from troycast.operators.frames import derive
-from troycast.sources.downloads import INDICATOR_DATE_HEADER, REQUIRED_QUOTE_HEADERS
-from troycast.sources.tables import Catalog
-
-# Sorts lines by file name and then as they stand in the file, however Spark splits it.
-_FILE_ORDER = struct_of(
-    file="_metadata.file_path",
-    block="_metadata.file_block_start",
-    line="monotonically_increasing_id()",
-)
-
-
-def scan_quotes(spark: SparkSession, path: str, instrument_id: int) -> DataFrame:
-    """One instrument's price files as text quotes; ``quote_id`` sorts in file order."""
-    columns = {name: [header] for name, header in REQUIRED_QUOTE_HEADERS.items()}
-    quotes = normalize_columns(_scan(spark, path), {"quote_id": ["file_order"], **columns})
-    return derive(quotes, instrument_id=f"bigint({literal(instrument_id)})")
-
-
-def scan_observations(
-    spark: SparkSession, path: str, market_id: int, series_name: str, catalog: Catalog
-) -> DataFrame:
-    """One series' files as observations; ``obs_id`` sorts in file order."""
-    columns = {
-        "obs_id": ["file_order"],
-        "observation_date": [INDICATOR_DATE_HEADER],
-        "obs_value": catalog[series_name].header_codes,
-    }
-    return derive(
-        normalize_columns(_scan(spark, path), columns),
-        obs_value=parse_number("obs_value"),
-        market_id=f"bigint({literal(market_id)})",
-        series_name=literal(series_name),
-    )
+from troycast.functions.sql import RUNNING, over
+from troycast.operators.frames import project, summarize
+from troycast.operators.joins import Lookup
+from troycast.sources.folders import checkpoint, exists
+
+QUOTE_OWNER = "instrument_id bigint"
+INDICATOR_OWNER = "market_id bigint, series_name string"
+
+_BLOCK = ("file_path", "block_start")
+# A header travels with each of its blocks, which is only cheap while it is short.
+_MAX_HEADER_BYTES = 4096
+
 
+def scan_lines(spark: SparkSession, path: str, owner_schema: str) -> DataFrame:
+    """Every line of the files under ``path``, with its ``line_no`` and its file's ``header_text``.
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return derive(spark.read.csv(path, header=True, escape='"'), file_order=_FILE_ORDER)
+    ``line_id`` numbers all lines in the order of file name and line. Spark splits large files into
+    blocks, so lines are numbered within each block, and only the blocks' totals meet in one task. A
+    header of over 4 kB counts as none.
+    """
+    schema = f"value string, {owner_schema}"
+    owners = [field.split()[0] for field in owner_schema.split(",")]
+    text = spark.read.schema(schema).text(path) if exists(spark, path) else None
+    if text is None or not text.inputFiles():
+        text = spark.read.schema(schema).parquet()
+    # Positions follow the order of reading, so they are fixed before anything depends on them.
+    lines = checkpoint(
+        project(
+            text,
+            *owners,
+            line_text="make_valid_utf8(value)",
+            file_path="_metadata.file_path",
+            block_start="_metadata.file_block_start",
+            position="monotonically_increasing_id()",
+        )
+    )
+    short_line = f"if(octet_length(line_text) <= {_MAX_HEADER_BYTES}, line_text, '')"
+    blocks = summarize(
+        lines,
+        _BLOCK,
+        first_position="min(position)",
+        line_count="count(*)",
+        first_line=f"min_by({short_line}, position)",
+    )
+    in_file = over(["file_path"], "block_start", RUNNING)
+    in_all = over([], "file_path, block_start", RUNNING)
+    placed = project(
+        blocks,
+        *_BLOCK,
+        header_text=f"first(first_line) {in_file}",
+        to_line_no=f"sum(line_count) {in_file} - line_count - first_position + 1",
+        to_line_id=f"sum(line_count) {in_all} - line_count - first_position + 1",
+    )
+    return project(
+        Lookup(placed, _BLOCK, max_broadcast_rows=20_000).restrict(lines, "position"),
+        *owners,
+        "file_path",
+        "header_text",
+        "line_text",
+        line_no="position + to_line_no",
+        line_id="position + to_line_id",
+    )
