@@ -31,6 +31,13 @@ def derive_if_absent(frame: DataFrame, /, **expressions: str) -> DataFrame:
     return frame
 
 
+def derive_where_null(frame: DataFrame, /, **expressions: str) -> DataFrame:
+    """Compute, in order, the cells of the named columns that are null; all others stay."""
+    for name, expression in expressions.items():
+        frame = derive(frame, **{name: f"coalesce({name}, {expression})"})
+    return frame
+
+
 def is_dense(cells: Sequence[str], min_share: float = 0.5) -> str:
     """The condition that at least ``min_share`` of the cells are present."""
     return f"{count_present(cells)} >= {math.ceil(len(cells) * min_share)}"

@@ -15,10 +15,12 @@ from troycast.domain import (
 )
 from troycast.functions.dates import month_number
 from troycast.functions.numbers import nan_to_null
+from troycast.functions.sql import over
 from troycast.operators import fill, indicators, quality, quotes
 from troycast.operators.calendar import carry_forward, complete_months, keep_months
 from troycast.operators.columns import drop_sparse
 from troycast.operators.frames import apply_to, derive, project
+from troycast.operators.joins import MAX_BROADCAST_ROWS, Lookup
 from troycast.operators.resample import keep_first
 from troycast.sources.tables import Catalog
 
@@ -35,11 +37,13 @@ def first_per_month(stored_rows: DataFrame) -> DataFrame:
 def attach_indicators(prices: DataFrame, instruments: DataFrame, columns: DataFrame) -> DataFrame:
     """Give each monthly price its ``market_id`` and that market's indicator columns of the month.
 
-    A few markets serve most instruments, but the month is part of the join key and spreads them.
+    A few markets serve most instruments, so their indicators come through a ``Lookup``, which
+    broadcasts them while they are few and otherwise salts each market's months by instrument.
     """
-    markets = instruments.select("instrument_id", "market_id")
-    placed = prices.join(markets, "instrument_id", "left")
-    return placed.join(columns, ["market_id", "month_start"], "left")
+    markets = Lookup(instruments.select("instrument_id", "market_id"))
+    placed = markets.attach(prices, "month_start")
+    by_month = Lookup(columns, ["market_id", "month_start"], MAX_BROADCAST_ROWS // 2)
+    return by_month.attach(placed, "instrument_id")
 
 
 def assemble_panel(
@@ -48,16 +52,22 @@ def assemble_panel(
     instruments: DataFrame,
     catalog: Catalog,
     span: MonthRange = STUDY_RANGE,
+    own_span: bool = False,
 ) -> DataFrame:
     """A dense, filled and judged panel from monthly quote tallies and daily observations.
 
     Indicators are attached before the calendar is completed, so a month without quotes takes its
     indicators from its neighbours too. ``accepted`` is true unless ``failed_checks`` names a check.
+    With ``own_span`` no months are added before an instrument's first price or after its last.
     """
     prices = keep_months(quotes.monthly_prices(tallies), span)
     columns = indicators.indicator_columns(indicators.filled_months(days, catalog))
     aligned = attach_indicators(prices, instruments, columns)
     dense = complete_months(aligned, INSTRUMENT, PANEL_VALUES, span)
+    if own_span:
+        priced = f"(if(added, NULL, month_start)) {over(INSTRUMENT)}"
+        first, last = f"min{priced}", f"max{priced}"
+        dense = derive(dense, inside=f"month_start BETWEEN {first} AND {last}").where("inside")
     rules = dict.fromkeys(INDICATORS, fill.forward_then_backward)
     filled = fill.fill_nulls(dense, INSTRUMENT, rules | {PRICE: fill.backward_then_forward})
     judged = quality.with_failed_checks(drop_sparse(filled, PANEL_CELLS), quality.PRICE_CHECKS)

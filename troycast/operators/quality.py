@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from troycast.domain import INSTRUMENT, PRICE, STUDY_RANGE, MonthRange
 from troycast.functions import series
-from troycast.functions.dates import in_range
+from troycast.functions.dates import in_range, month_number
 from troycast.functions.series import Series
 from troycast.functions.sql import array_of, first_match, literal, over, struct_of
 from troycast.operators.frames import derive, project, summarize
@@ -132,6 +132,13 @@ def timeline(span: MonthRange = STUDY_RANGE) -> Check:
     return Check("check_timeline", measures, "months_missing", 0, status)
 
 
+def no_gaps() -> Check:
+    """Fails a series that lacks a month between its own first and last."""
+    number = month_number("month_start")
+    measures = {"inner_gaps": f"max({number}) - min({number}) + 1 - count(*)"}
+    return Check("check_no_gaps", measures, "inner_gaps", 0, _status(fail="inner_gaps > 0"))
+
+
 def stored_order() -> Check:
     """Warns if months were not stored in ascending order. See ``measure_stored_order``."""
     return Check("check_stored_order", {}, "backward_steps", 0, _status(warn="backward_steps > 0"))

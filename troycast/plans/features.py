@@ -16,15 +16,16 @@ from troycast.domain import (
     SPLITS,
 )
 from troycast.functions.numbers import snap_to_zero
-from troycast.functions.sql import literal, struct_of
+from troycast.functions.sql import array_of, literal, struct_of
 from troycast.models.ridge import standardize
 from troycast.operators import features
 from troycast.operators.changes import IS_DELETION, find_changes
-from troycast.operators.frames import derive, project, summarize
+from troycast.operators.columns import derive_where_null
+from troycast.operators.frames import derive, filter_derived, project, summarize
 from troycast.operators.joins import Lookup
 from troycast.operators.panel import first_per_month
 from troycast.operators.profile import bin_edges
-from troycast.plans.inputs import Feeds, stored_panel, stored_splits
+from troycast.plans.inputs import Arrivals, Feeds, stored_panel, stored_splits
 from troycast.sources.folders import read_json, write_json
 from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.outputs import JobOutput, read_folder
@@ -33,6 +34,9 @@ from troycast.sources.tables import doubles, read_table
 FEATURE_SCHEMA = f"instrument_id bigint, month_start date, {doubles(PRICE, *features.FEATURES)}"
 PREDICTOR_LIST = "predictors.json"
 LAST_FEATURE_BUILD = datetime(2025, 1, 1)
+DERIVED = ("log_price", "cpi_yoy", "real_rate", "yield_spread")
+
+_SNAPPED = {name: snap_to_zero(name) for name in DERIVED}
 
 
 def macro_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,17 +108,19 @@ def refresh_feature_table(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    since: datetime = LAST_FEATURE_BUILD,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Merge the panel rows received from ``since`` on into the features of the earlier ones.
 
     A new month changes the label of the month before it and the lags of the months after it. So an
     instrument is recomputed only from the month before its earliest new one, reading as far back as
-    those rows look, and only the rows that differ are written.
+    those rows look, and only the rows that differ are written. By default a run carries on where
+    the last one in ``out_dir`` stopped, and the first one at ``LAST_FEATURE_BUILD``.
     """
     output = JobOutput(spark, "refresh_feature_table", out_dir)
     rows = read_table(spark, data_dir, "stored_panels")
-    is_new = f"received_at >= {literal(since)}"
+    arrivals = Arrivals(output, since, LAST_FEATURE_BUILD)
+    is_new = arrivals.is_new
     earlier = features.feature_table(first_per_month(rows.where(f"NOT {is_new}")))
     table = KeyedTable.starting_with(
         derive(earlier, change_kind="'kept'"), output.path("current_features"), INSTRUMENT_MONTH
@@ -126,8 +132,38 @@ def refresh_feature_table(
     )
     # Rows before ``stale_from`` now lack part of their history, and drop out as incomplete.
     fresh = features.feature_table(first_per_month(needed))
-    stale = affected.restrict(table.read(), "month_start").where("month_start >= stale_from")
+    stored = affected.restrict(table.read(about=affected.table), "month_start")
+    stale = stored.where("month_start >= stale_from")
     table.merge(find_changes(stale, fresh, INSTRUMENT_MONTH), delete_when=IS_DELETION)
+    arrivals.mark_as_taken(rows)
+    return table.read()
+
+
+def backfill_derived(output: JobOutput, panel: DataFrame) -> DataFrame:
+    """Fill the gaps and add the new months of the written table ``derived_values``, and return it.
+
+    It holds log prices, inflation, real rates and yield spreads. A value that was once written
+    never changes, so a real rate builds on the inflation in its own row. ``filled`` names the
+    columns that the row's latest backfill gave a value. The first call writes the table.
+    """
+    derived = features.with_measures(panel).select(*INSTRUMENT_MONTH, "policy_rate", *DERIVED)
+    first_rows = project(derived, *INSTRUMENT_MONTH, **_SNAPPED, filled="array()::array<string>")
+    path = output.path("derived_values")
+    table = KeyedTable(output.spark, path, INSTRUMENT_MONTH, first_rows.schema)
+    if not table.exists():
+        table.replace(first_rows)
+        return table.read()
+    offered = project(derived, *INSTRUMENT_MONTH, fresh="struct(*)")
+    held = offered.join(table.read(), list(INSTRUMENT_MONTH), "left")
+    formulas = {name: f"fresh.{name}" for name in DERIVED}
+    formulas["real_rate"] = "fresh.policy_rate - cpi_yoy"
+    completed = derive_where_null(
+        derive(held, is_new="isnull(filled)", old=f"struct({', '.join(DERIVED)})"),
+        **{name: snap_to_zero(formula) for name, formula in formulas.items()},
+    )
+    gains = (f"if(isnull(old.{n}) AND isnotnull({n}), '{n}', NULL)" for n in sorted(DERIVED))
+    marked = derive(completed, filled=f"array_compact({array_of(gains)})")
+    table.merge(filter_derived(marked, "is_new OR size(filled) > 0"))
     return table.read()
 
 
