@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -94,7 +95,7 @@ def test_requests_are_answered_from_csv_downloads_alone(spark, small_dir, tmp_pa
         forecast_requests=[(1, 7, "2024-05"), (2, 7, "2027-01"), (3, 8, "2027-01")],
     )
     Path(data_dir, "price_quotes.parquet").unlink()
-    answers = forecast_from_raw_feeds(spark, data_dir, out_dir)
+    answers = forecast_from_raw_feeds(spark, data_dir, out_dir, source="downloads")
     assert column(answers, "status", order="request_id") == ["ok", "ok", "no_history"]
 
     scorecards = spark.read.parquet(f"{out_dir}/metrics").selectExpr(
@@ -128,6 +129,28 @@ def test_other_inputs_start_the_chain_again(spark, tiny_dir, small_dir, out_dir,
     assert len(started) == 10
 
 
+def test_changed_inputs_or_force_start_the_chain_again(spark, tiny_dir, tmp_path, out_dir, started):
+    data_dir = write_tables(tmp_path / "tables")
+    feed = Path(data_dir, "price_quotes.parquet")
+    quotes = pq.read_table(Path(tiny_dir, feed.name))
+
+    def stages_run(**options):
+        started.clear()
+        run_all_stages(spark, data_dir, out_dir, **options)
+        return len(started)
+
+    assert [stages_run(), stages_run(), stages_run(force=True)] == [5, 0, 5]
+    pq.write_table(quotes[:9], feed)
+    assert [stages_run(), stages_run()] == [5, 0]
+    feed.unlink()
+    with pytest.raises(StageFailed, match="stage 1.*price_quotes"):
+        stages_run()
+    feed.mkdir()
+    for name in ("a", "b"):
+        pq.write_table(quotes[:9], feed / f"{name}.parquet")
+        assert [stages_run(), stages_run()] == [5, 0]
+
+
 def test_a_stage_runs_alone_once_those_before_it_are_finished(spark, tiny_dir, out_dir, started):
     with pytest.raises(StageFailed, match="before prepare"):
         run_stage(spark, stages.STAGES[1], tiny_dir, out_dir)

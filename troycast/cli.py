@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from troycast.jobs import all_jobs, writes_output
-from troycast.plans.stages import STAGES, StageFailed, run_stage
+from troycast.plans.downloads import import_csv_feeds
+from troycast.plans.stages import SOURCES, STAGES, StageFailed, run_stage, stages_for
 from troycast.session import open_session
 from troycast.sources.downloads import import_download_folder
 from troycast.sources.outputs import write_folder
+from troycast.sources.tables import read_catalog
 
 log = logging.getLogger(__name__)
 
+_JOB_OPTIONS = ("source", "force", "since", "models_dir")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -34,9 +40,13 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job, spark = all_jobs()[arguments.job], open_session(arguments.master)
+    job = all_jobs()[arguments.job]
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name))}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{arguments.job} does not take {', '.join(sorted(unknown))}")
+    spark = open_session(arguments.master)
     if writes_output(job):
-        job(spark, arguments.input, arguments.output).show(truncate=False)
+        job(spark, arguments.input, arguments.output, **options).show(truncate=False)
     elif arguments.output:
         write_folder(job(spark, arguments.input), f"{arguments.output}/{arguments.job}")
     else:
@@ -44,8 +54,15 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _run_stage(arguments: argparse.Namespace) -> None:
-    (stage,) = (stage for stage in STAGES if stage.name == arguments.stage)
-    run_stage(open_session(arguments.master), stage, arguments.input, arguments.output)
+    (stage,) = (stage for stage in stages_for(arguments.source) if stage.name == arguments.stage)
+    spark = open_session(arguments.master)
+    run_stage(spark, stage, arguments.input, arguments.output, arguments.source)
+
+
+def _import_feeds(arguments: argparse.Namespace) -> None:
+    spark = open_session(arguments.master)
+    catalog = read_catalog(spark, arguments.output)
+    import_csv_feeds(spark, arguments.input, catalog, arguments.output)
 
 
 def _import_downloads(arguments: argparse.Namespace) -> None:
@@ -63,12 +80,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--input", required=True, help="folder of input tables")
     run.add_argument("--output", help="folder for the job's outputs")
+    run.add_argument("--source", choices=SOURCES, help="what the stages start from")
+    run.add_argument("--force", action="store_true", help="redo stages that are up to date")
+    run.add_argument("--since", type=datetime.fromisoformat, help="where a refresh starts")
+    run.add_argument("--models-dir", help="folder of retrained releases to answer with")
     run.set_defaults(command=_run_job)
 
     stage = commands.add_parser("stage", help="run one stage of run_all_stages")
     stage.add_argument("stage", choices=[stage.name for stage in STAGES])
     stage.add_argument("--input", required=True, help="folder of input tables")
     stage.add_argument("--output", required=True, help="folder that the stages share")
+    stage.add_argument("--source", choices=SOURCES, default="feeds", help="what they start from")
     stage.set_defaults(command=_run_stage)
 
     downloads = commands.add_parser("import", help="add a folder of CSV files to an input table")
@@ -76,4 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     downloads.add_argument("--input", required=True, help="folder of CSV files")
     downloads.add_argument("--output", required=True, help="folder of input tables")
     downloads.set_defaults(command=_import_downloads)
+
+    feeds = commands.add_parser("import-feeds", help="turn CSV histories into the two raw feeds")
+    feeds.add_argument("--input", required=True, help="folder with quotes/ and indicators/")
+    feeds.add_argument("--output", required=True, help="folder of input tables, with the catalog")
+    feeds.set_defaults(command=_import_feeds)
     return parser
