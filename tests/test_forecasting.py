@@ -24,6 +24,7 @@ from troycast.forecasting.recursion import price_predictors, roll_forward
 from troycast.forecasting.service import ForecastService
 from troycast.functions.series import history_predictors
 from troycast.models.registry import Registry
+from troycast.models.releases import Releases
 from troycast.models.trees import LEAF, TreeModel, empty_trees
 from troycast.operators.frames import derive, project
 from troycast.operators.panel import first_per_month
@@ -162,12 +163,13 @@ def test_overview_records_hold_backtest_coverage_and_top_predictors(spark, tiny_
 
 def test_retraining_answers_with_the_release_that_it_publishes(spark, odd_dir, out_dir):
     answers = forecasts.retrain_and_forecast(spark, odd_dir, out_dir).toArrow()
-    registry = Registry.read(spark, f"{out_dir}/models")
+    registry = Registry.read(spark, Releases(spark, odd_dir, f"{out_dir}/models").live_folder())
     earlier = table_rows(odd_dir, "model_registry")
     release_no = max(model["release_no"] for model in earlier) + 1
     assert list(registry.live().load_releases()) == [release_no]
     assert answers["release_no"].unique().to_pylist() == [release_no]
-    assert registry.models.count() == len(earlier) + 3
+    served = forecasts.answer_forecast_requests(spark, odd_dir, models_dir=f"{out_dir}/models")
+    assert_same_rows(served, answers.drop_columns("release_no"))
 
     published = {
         "model_registry": registry.models.toArrow(), "model_nodes": registry.nodes.toArrow()

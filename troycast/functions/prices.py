@@ -68,13 +68,17 @@ def price_error(price: str, predicted_return: str, actual_return: str) -> str:
     return f"({price} * (exp({predicted_return}) - exp({actual_return})))"
 
 
+def confidence_percent(price: str, error: str) -> str:
+    """From 0 to 100, the share of the price that is not taken up by the error."""
+    return clamp(f"100 * (1 - try_divide({error}, {price}))", 0.0, 100.0)
+
+
 def confidence_score(price: str, rmse: str) -> str:
-    """A heuristic from 0 to 100: the share of the price not taken up by the typical error.
+    """A heuristic for display: ``confidence_percent`` of the typical error, rounded.
 
     It ignores the horizon. A price that is not positive scores a neutral 50.
     """
-    score = clamp(f"100 * (1 - try_divide({rmse}, {price}))", 0.0, 100.0)
-    return f"if({price} <= 0, 50D, round({score}, 2))"
+    return f"if({price} <= 0, 50D, round({confidence_percent(price, rmse)}, 2))"
 
 
 def shown_r2(r2: str) -> str:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from troycast.domain import CANDIDATES, INSTRUMENT, LABEL, METRICS, NAIVE, PRICE, SPLITS
 from troycast.functions.prices import price_after, price_error
-from troycast.functions.sql import array_of, literal
-from troycast.operators.frames import derive, project, summarize
+from troycast.functions.sql import array_of, literal, struct_of
+from troycast.operators.frames import collect_bounded, derive, project, summarize
 
 PRICE_ERROR = price_error(PRICE, "predicted_return", LABEL)
 
@@ -74,6 +74,21 @@ def pooled_scorecard(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     return names.join(scorecards(scored, [], models), "model_name", "left")
 
 
+def own_or_pooled_scorecards(
+    scored: DataFrame, served: DataFrame, models: Sequence[str]
+) -> DataFrame:
+    """A scorecard for each key in ``served``: its own if it has val rows, else that of all rows."""
+    keys = served.columns
+    own = scorecards(scored, keys, models).where("isnotnull(val_mae)")
+    pooled = collect_bounded(scorecards(scored, [], models), len(models), "the pooled scorecard")
+    cards = array_of(
+        struct_of(**{name: "double(NULL)" if x is None else literal(x) for name, x in card.items()})
+        for card in pooled
+    )
+    others = served.join(scored.where("split_name = 'val'"), keys, "left_anti")
+    return own.unionByName(project(others, *keys, f"inline({cards})"))
+
+
 def backtest_prices(
     scored: DataFrame, keys: Sequence[str] = INSTRUMENT, models: Sequence[str] = CANDIDATES
 ) -> DataFrame:

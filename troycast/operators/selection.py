@@ -73,30 +73,6 @@ def best_of_latest_run(scorecards: DataFrame, keys: Sequence[str] = INSTRUMENT)
     )
 
 
-def best_or_overall(val_errors: DataFrame, served: DataFrame) -> DataFrame:
-    """The ``best_model`` and its ``val_rmse`` for each key in ``served``.
-
-    ``val_errors`` has the ``row_count``, ``mae`` and ``rmse`` per key and candidate. A key without
-    errors of its own gets the candidate that is best over the rows of all keys together.
-    """
-    keys = served.columns
-    entry = struct_of(standing=_BEST_FIRST, best_model="model_name", val_rmse="val_rmse")
-    pooled = summarize(
-        val_errors,
-        ["model_name"],
-        val_mae="sum(row_count * mae) / sum(row_count)",
-        val_rmse="sqrt(sum(row_count * rmse * rmse) / sum(row_count))",
-    )
-    overall = summarize(pooled, [], winner=f"min({entry})").first().winner
-    own = summarize(derive(val_errors, val_mae="mae", val_rmse="rmse"), keys, own=f"min({entry})")
-    return project(
-        served.join(own, keys, "left"),
-        *keys,
-        best_model=f"coalesce(own.best_model, {literal(overall.best_model)})",
-        val_rmse=f"coalesce(own.val_rmse, {literal(overall.val_rmse)})",
-    )
-
-
 def shown_scores(scorecards: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
     """Per key, ``shown_r2``: the displayed R squared of each split by model, in the latest run."""
     scores = struct_of(key="model_name", value=array_of(shown_r2(f"{s}_r2") for s in SPLITS))

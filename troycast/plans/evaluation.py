@@ -84,16 +84,20 @@ def backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(stored_panel(spark, data_dir), live_release(spark, data_dir))
 
 
-def backtest_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The test-month prices predicted by every saved release, live or not.
 
-    A model that lists a predictor which no longer exists is logged and gives nulls; its release's
-    ensemble is made of the other ``members``.
+    A model that lists a predictor which no longer exists is named in the report and gives nulls;
+    its release's ensemble is made of the other ``members``.
     """
-    releases = {
-        release_no: models_that_can_score(release, f"release {release_no}")
-        for release_no, release in Registry.read(spark, data_dir).load_releases().items()
-    }
+    saved = Registry.read(spark, data_dir).load_releases()
+    unusable = [
+        {"release_no": release_no, "model_name": name, "unknown_predictors": predictors}
+        for release_no, release in saved.items()
+        for name, predictors in scoring.missing_predictors(release, PREDICTORS).items()
+    ]
+    JobOutput(spark, "backtest_releases", out_dir).report(cannot_score=unusable)
+    releases = {no: models_that_can_score(models, f"release {no}") for no, models in saved.items()}
     test = features_within(stored_panel(spark, data_dir), SPLITS["test"])
     scored = scoring.score_releases(test, releases)
     prices = {name: price_after(PRICE, name) for name in CANDIDATES}

@@ -9,6 +9,7 @@ from troycast.domain import (
     FX_RATES,
     INSTRUMENT,
     INSTRUMENT_MONTH,
+    NAIVE,
     PRICE,
     REQUEST_RANGE,
     SPLITS,
@@ -17,19 +18,20 @@ from troycast.forecasting import requests
 from troycast.forecasting.backtest import errors_by_horizon
 from troycast.forecasting.service import ForecastService
 from troycast.forecasting.state import STATE, monthly_states, start_states, with_price_history
+from troycast.functions.prices import confidence_percent
 from troycast.functions.series import history_predictors
 from troycast.functions.sql import literal
-from troycast.models.registry import Registry
+from troycast.models.releases import Releases
 from troycast.models.scoring import score_release
-from troycast.operators import metrics, selection
-from troycast.operators.features import only_split
-from troycast.operators.frames import derive, project
+from troycast.operators import metrics
+from troycast.operators.frames import derive, project, summarize
 from troycast.plans.evaluation import select_best_model
 from troycast.plans.features import publish_splits, read_splits
 from troycast.plans.inputs import live_release, stored_panel, stored_splits
 from troycast.plans.panels import read_accepted_panel
 from troycast.plans.stages import run_all_stages
 from troycast.plans.training import MODEL_FOLDER, fit_tree_models, read_best_model
+from troycast.sources.folders import checkpoint
 from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import read_table
 
@@ -86,16 +88,58 @@ def request_start_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_forecast_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Write a JSON answer to every request: a price, a confidence, each model's price and rates.
 
-    A request that cannot be answered gets the reason as its ``status`` and holds up no other.
+    A request that cannot be answered gets the reason as its ``status`` and holds up no other. To
+    serve what ``retrain_and_forecast`` has published, name its ``models`` folder as ``models_dir``.
     """
-    answers = live_service(spark, data_dir).answer(validate_forecast_requests(spark, data_dir))
+    service = live_service(spark, data_dir, models_dir)
+    answers = service.answer(_requests_once(spark, data_dir))
     return JobOutput(spark, "answer_forecast_requests", out_dir).write("answers", answers, "json")
 
 
+def audit_forecast_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and year, how the answers compare with the prices that came true.
+
+    An answer is ``settled`` once its month has a positive price. Over those, the errors stand
+    beside that of answering the last known price, and the stated confidence beside the one it
+    earned.
+    """
+    asked = requests.valid_only(validate_forecast_requests(spark, data_dir))
+    counted = summarize(asked, requests.QUESTION, askers="count(*)")
+    truth = project(
+        stored_panel(spark, data_dir).where(f"{PRICE} > 0"),
+        *INSTRUMENT,
+        target_month="month_start",
+        actual=PRICE,
+    )
+    forecasts = live_service(spark, data_dir).forecasts(asked).where("isnotnull(best_model)")
+    question = list(requests.QUESTION)
+    compared = derive(
+        forecasts.join(counted, question).join(truth, question, "left"),
+        year_no="year(target_month)",
+        error="prediction - actual",
+    )
+
+    def mean(value: str) -> str:
+        weight = f"if(isnull(actual) OR isnull({value}), NULL, askers)"
+        return f"sum({weight} * ({value})) / sum({weight})"
+
+    return summarize(
+        compared,
+        [*INSTRUMENT, "year_no"],
+        answered="sum(askers)",
+        settled="sum(if(isnull(actual), 0, askers))",
+        mae=mean("abs(error)"),
+        rmse=f"sqrt({mean('error * error')})",
+        naive_mae=mean("abs(anchor_price - actual)"),
+        stated_confidence=mean(confidence_percent("prediction", "val_rmse")),
+        earned_confidence=mean(confidence_percent("prediction", "abs(error)")),
+    )
+
+
 def compounded_forecast_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests with the price that the forecast path reaches, so that returns compound."""
     asked = validate_forecast_requests(spark, data_dir)
@@ -118,39 +162,35 @@ def retrain_and_forecast(
 ) -> DataFrame:
     """Retrain on the stored panels, publish the models as the live release, and answer with them.
 
-    The registry in ``models`` holds the earlier releases too. Each instrument is served by the
-    candidate with the lowest error on its own val rows, or without any by the one that is best
-    overall. The answers are those of ``answer_forecast_requests`` plus their ``release_no``.
+    Every run with the same ``out_dir`` adds a release to ``models``, with a scorecard for each
+    instrument: its own, or the pooled one if it has no val rows. The answers are those of
+    ``answer_forecast_requests`` plus their ``release_no``.
     """
     output = JobOutput(spark, "retrain_and_forecast", out_dir)
     publish_splits(output, stored_splits(spark, data_dir))
     splits, predictors = read_splits(output)
     fitted = fit_tree_models(output, splits, predictors)
-    registry = Registry.read(spark, data_dir).with_live_release(fitted)
-    published = registry.save(output.path(MODEL_FOLDER))
-    ((release_no, release),) = published.live().load_releases().items()
-
-    scored = score_release(only_split(splits, "val"), release)
-    errors = output.write("val_errors", metrics.forecast_errors(scored, INSTRUMENT, CANDIDATES))
-    panel = stored_panel(spark, data_dir)
-    chosen = selection.best_or_overall(errors, panel.select(*INSTRUMENT).distinct())
-    service = ForecastService.of(release, panel, chosen)
-    answers = service.answer(validate_forecast_requests(spark, data_dir))
+    instruments = read_table(spark, data_dir, "stored_panels").select(*INSTRUMENT).distinct()
+    scored = checkpoint(score_release(splits, fitted).drop(*predictors))
+    scorecards = metrics.own_or_pooled_scorecards(scored, instruments, (*CANDIDATES, NAIVE))
+    models_dir = output.path(MODEL_FOLDER)
+    release_no = Releases(spark, data_dir, models_dir).publish(fitted, scorecards)
+    answers = live_service(spark, data_dir, models_dir).answer(_requests_once(spark, data_dir))
     written = output.write("answers", derive(answers, release_no=literal(release_no)), "json")
     output.report(release_no=release_no)
     return written
 
 
 def forecast_from_raw_feeds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "feeds"
 ) -> DataFrame:
     """Answer the requests from the panel and models of ``run_all_stages``, running it if need be.
 
     The model that won the training serves all instruments. With the same ``out_dir`` the stages run
-    only once, so later requests cost no more than their answers.
+    again only when their inputs change, so later requests cost no more than their answers.
     """
     output = JobOutput(spark, "forecast_from_raw_feeds", out_dir)
-    run_all_stages(spark, data_dir, output.root)
+    run_all_stages(spark, data_dir, output.root, source)
     panel, best = read_accepted_panel(output), read_best_model(output)
     chosen = derive(
         panel.select(*INSTRUMENT).distinct(),
@@ -158,14 +198,18 @@ def forecast_from_raw_feeds(
         val_rmse=literal(best.val_rmse),
     )
     service = ForecastService.of(live_release(spark, output.path(MODEL_FOLDER)), panel, chosen)
-    answers = service.answer(validate_forecast_requests(spark, data_dir))
-    return output.write("answers", answers, "json")
+    return output.write("answers", service.answer(_requests_once(spark, data_dir)), "json")
 
 
-def live_service(spark: SparkSession, data_dir: str) -> ForecastService:
-    """The service made of the stored panels, the live models and the latest scorecards."""
-    return ForecastService.of(
-        live_release(spark, data_dir),
-        stored_panel(spark, data_dir),
-        select_best_model(spark, data_dir),
-    )
+def live_service(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> ForecastService:
+    """The service made of the stored panels, the live models and their latest scorecards."""
+    live = Releases(spark, data_dir, models_dir).live_folder() if models_dir else data_dir
+    panel = stored_panel(spark, data_dir)
+    return ForecastService.of(live_release(spark, live), panel, select_best_model(spark, live))
+
+
+def _requests_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validated requests, computed now, since answering them reads them several times."""
+    return checkpoint(validate_forecast_requests(spark, data_dir))
