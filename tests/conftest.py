@@ -27,7 +27,10 @@ def spark(tmp_path_factory):
     local_settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseSerialGC -Xmn300m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+        ),
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -42,6 +45,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
