@@ -30,7 +30,7 @@ class SvmSettings:
     smoothing: float = 0.1
     interpolation: float = 0.9
     tolerance: float = 0.05
-    max_passes: int = 50
+    max_passes: int = 200
     seed: int = 0
 
 
@@ -46,7 +46,7 @@ class QualityModel:
 
     def margins(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The signed margin of each set of features."""
-        margins = [self.weights[found] @ _unit(self.ratios[found]) for found in texts]
+        margins = [self.weights.take(found).dot(_unit(self.ratios.take(found))) for found in texts]
         return np.array(margins, np.float64) + self.bias
 
     def scores(self, texts: Sequence[np.ndarray]) -> np.ndarray:
@@ -126,26 +126,31 @@ def dual_coordinate_descent(
     """Weights and bias that minimise half their squares plus ``cost`` times the hinge loss.
 
     ``rows`` are pairs of feature numbers and values. Each step solves the dual problem exactly for
-    one row (Hsieh et al., 2008), until no projected gradient exceeds the tolerance.
+    one row (Hsieh et al., 2008), until no projected gradient exceeds the tolerance. Most rows lie
+    beyond the margin and never move, so they are looked at again only once the others have settled.
     """
     weights, bias = np.zeros(1 << FEATURE_BITS), 0.0
-    duals = np.zeros(len(rows))
+    duals, signs = [0.0] * len(rows), signs.tolist()
     curvatures = [float(values @ values) + 1 for _, values in rows]
     shuffle = np.random.default_rng(settings.seed)
+    active = everything = list(range(len(rows)))
     for _ in range(settings.max_passes):
-        steepest = 0.0
-        for row in shuffle.permutation(len(rows)):
+        steepest, moved = 0.0, []
+        for row in shuffle.permutation(active).tolist():
             found, values = rows[row]
-            gradient = signs[row] * (weights[found] @ values + bias) - 1
+            own = weights.take(found)
+            gradient = signs[row] * (float(own.dot(values)) + bias) - 1
             dual = min(max(duals[row] - gradient / curvatures[row], 0.0), settings.cost)
             if dual != duals[row]:
                 step = (dual - duals[row]) * signs[row]
-                weights[found] += step * values
+                weights.put(found, own + step * values)
                 bias += step
                 duals[row] = dual
                 steepest = max(steepest, abs(gradient))
-        if steepest < settings.tolerance:
+                moved.append(row)
+        if steepest < settings.tolerance and active is everything:
             break
+        active = everything if steepest < settings.tolerance else moved
     return weights, float(bias)
 
 
