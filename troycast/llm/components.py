@@ -13,12 +13,12 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """From links between ``node`` and ``other`` to each ``node`` with its component's ``root``.
 
     The root is the smallest node and is not listed itself. The steps never add links, and even a
-    long chain needs only a logarithmic number of them.
+    long chain needs few of them. ``links`` is read several times, so it should be a written table.
     """
     edges = project(links, node="greatest(node, other)", root="least(node, other)")
-    edges = stage(edges.where("node != root").distinct())
+    edges = edges.where("node != root")
     while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = stage(_small_star(_large_star(edges)))
     return edges
 
 

@@ -10,15 +10,16 @@ shingle. Shingles are compared by 64-bit hashes.
 
 Odd input: a null or blank text has no shingles and links with nothing, not even another such text.
 Texts of any length are read whole. Every row gets a result. Null ids take part in links but never
-name a component, which is null only if all its ids are. Of rows that tie for the smallest id, one is
-kept. An empty table gives no rows. Other columns are ignored, or passed through where rows are kept.
+name a component, which is null only if all its ids are. Of rows that tie for the smallest id, one
+is kept. An empty table gives no rows. Other columns are ignored, or passed through where rows are
+kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from troycast.functions.sql import over
+from troycast.functions.sql import over, struct_of
 from troycast.llm.components import connected_components
 from troycast.llm.documents import DOCUMENT, identified, replace_columns
 from troycast.llm.partitioning import shard_count, with_group_totals
@@ -37,6 +38,7 @@ _MAX_LEADER_STEPS = 4
 _CROWDED = 40
 _MEMBERS_PER_TASK = 1024
 _ENTRY = ("signature", "node", "size", "reach")
+_MEMBER = ("node", "size", "reach", "label")
 
 
 def near_duplicate_components(
@@ -84,24 +86,25 @@ def _link_texts(index: DataFrame, similarity: Similarity, stage: Stage) -> DataF
     listed = "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
     entries = derive(index.selectExpr("node", "size", listed), label="node")
     roots = project(index.limit(0), "node", root="node")
-    unsettled, merged = stage(_unsettled(entries)), 0
+    unsettled = stage(_unsettled(entries))
 
-    def add_links(pairs: DataFrame) -> DataFrame:
-        links = _verify(pairs.distinct(), index, similarity)
-        return connected_components(links.union(roots), stage)
+    def link(pairs: DataFrame) -> bool:
+        nonlocal roots
+        links = stage(_verify(pairs, index, similarity))
+        if found := not links.isEmpty():
+            roots = connected_components(links.union(roots), stage)
+        return found
 
     for _ in range(_MAX_LEADER_STEPS):
-        followers = unsettled.where("node != leader.node")
-        in_reach = followers.where("size <= leader.reach AND leader.size <= reach")
-        roots = add_links(_pairs(in_reach, "leader.node"))
-        unsettled = stage(_unsettled(_labelled(followers.select(*_ENTRY), roots)))
-        variety = summarize(unsettled, [], most="max(variety)").first().most
-        if variety is None:
-            return roots
-        before, merged = merged, roots.count()
-        if variety <= _CROWDED or merged == before:
+        if not link(_pairs(unsettled, "leader")):
             break
-    return add_links(_pairs_across_components(unsettled))
+        followers = unsettled.where("node != leader.node").select(*_ENTRY)
+        unsettled = stage(_unsettled(_labelled(followers, roots)))
+        if unsettled.where(f"variety > {_CROWDED}").isEmpty():
+            break
+    if not unsettled.isEmpty():
+        link(_pairs_across_components(unsettled))
+    return roots
 
 
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -111,8 +114,8 @@ def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _unsettled(entries: DataFrame) -> DataFrame:
     """The entries that could still join two components, with facts about their signature.
 
-    Its ``leader`` is the member with the fewest misses for its size, and ``bulk`` the component of
-    a random member, which is most likely the largest.
+    Its ``leader`` is its most typical member, and ``bulk`` the component of a random member, which
+    is most likely the largest.
     """
     grouped = with_group_totals(
         entries,
@@ -125,7 +128,7 @@ def _unsettled(entries: DataFrame) -> DataFrame:
         members="count(*)",
         variety="bit_count(bit_or(shiftleft(1L, int(pmod(xxhash64(label), 64)))))",
         bulk="min_by(label, xxhash64(signature, node))",
-        leader="min(struct(size / reach AS tightness, node, size, reach))",
+        leader=struct_of(**{name: f"min_by({name}, node)" for name in _MEMBER}),
     )
     possible = grouped.where("smallest <= reach AND size <= farthest")
     return possible.select(*_ENTRY, "label", "members", "variety", "bulk", "leader")
@@ -139,24 +142,25 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
         salted,
         "signature",
         salt="pmod(xxhash64(node), salts)",
-        partner="struct(node, size, reach, label)",
+        partner=f"struct({', '.join(_MEMBER)})",
     )
     met = outsiders.join(others, ["signature", "salt"])
-    once = "partner.label = bulk OR label < partner.label"
-    in_reach = "size <= partner.reach AND partner.size <= reach"
-    return _pairs(met.where(once).where(in_reach), "partner.node")
+    return _pairs(met.where("partner.label = bulk OR label < partner.label"), "partner")
 
 
 def _pairs(entries: DataFrame, partner: str) -> DataFrame:
-    return project(entries, node=f"greatest(node, {partner})", other=f"least(node, {partner})")
+    """The distinct pairs of entry and partner that lie apart and within each other's reach."""
+    met = project(entries, *_MEMBER, other=partner)
+    worth = met.where("label != other.label AND size <= other.reach AND other.size <= reach")
+    return project(worth, "node", "label", other="other.node", other_label="other.label").distinct()
 
 
 def _verify(pairs: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link. A token outside ``shared`` is in no other text, so none is missed."""
+    """The labels of the pairs that link. Tokens outside ``shared`` are in no other text."""
     sets = index.where("size(shared) > 0").select("node", "size", "shared")
     others = sets.toDF("other", "other_size", "other_shared")
     both = pairs.join(sets, "node").join(others, "other")
     overlap = "size(array_intersect(shared, other_shared))"
     percent = similarity.percent
     linked = both.where(f"{100 + percent}L * {overlap} >= {percent} * (size + other_size)")
-    return linked.select("node", "other")
+    return project(linked, node="label", other="other_label")

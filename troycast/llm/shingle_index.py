@@ -4,9 +4,9 @@ A row per shingle would shuffle many times the corpus. Instead the distinct text
 blocks of bounded size. Each block adds up its own shingles and sends them, packed, to the shards
 that count them. The shards answer with the few that occur more than once.
 
-Shingles are counted by *slot*: their shard and 32 bits of their hash. Shards grow in number with the
-corpus, so about one shingle in a thousand shares its slot at any size. That can only overstate a
-frequency, which costs a spare signature and never a link.
+Shingles are counted by *slot*: their shard and 32 bits of their hash. Shards grow in number with
+the corpus, so about one shingle in a thousand shares its slot at any size. That can only overstate
+a frequency, which costs a spare signature and never a link.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from troycast.llm.arrays import offsets_of, run_starts, text_slices
+from troycast.llm.arrays import run_starts, text_slices
 from troycast.llm.partitioning import by_shard
 from troycast.llm.signatures import Similarity, prefix_signatures, shingle_sets
 from troycast.operators.frames import derive
@@ -34,7 +34,9 @@ def index_texts(texts: DataFrame, blocks: int, similarity: Similarity) -> DataFr
     """From rows of ``digest`` and ``text`` to one row per distinct text.
 
     It has a unique ``node`` number, the ``size`` of its set, its ``signatures`` with their
-    ``reaches`` and, if there are any, the tokens that other texts may have too as ``shared``.
+    ``reaches`` and, if there are any, the tokens that other texts may have too as ``shared``. Texts
+    whose shingles are more common get smaller numbers, so the smallest of a group is its most
+    typical.
     """
 
     def count_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
@@ -115,7 +117,7 @@ def _index_block(
     shard, low_bits, totals = _unpack(answers.sort_by("shard"), "shard")
     repeated = np.append(shard.astype(np.uint64) << 32 | low_bits, ~np.uint64(0))
     totals = np.append(totals, 1)
-    sizes, lists = [], {"shared": [], "signatures": [], "reaches": []}
+    sizes, oddness, lists = [], [], {"shared": [], "signatures": [], "reaches": []}
     for tokens in _sets_of(block, similarity):
         slots = _slots(tokens, shards)
         place = np.searchsorted(repeated, slots)
@@ -123,12 +125,13 @@ def _index_block(
         signatures, reaches = prefix_signatures(tokens, frequencies, similarity)
         shared = tokens[frequencies > 1] if len(signatures) else tokens[:0]
         sizes.append(len(tokens))
+        oddness.append(int(127 * np.sqrt(np.mean(1 / frequencies))) if len(signatures) else 127)
         for column, values in zip(lists.values(), (shared, signatures, reaches)):
             column.append(values.view(np.int64))
     return pa.table(
         {
             "digest": block["digest"],
-            "node": (block_no << 32) + np.arange(len(block)),
+            "node": np.array(oddness) << 56 | block_no << 28 | np.arange(len(block)),
             "size": pa.array(sizes, pa.int64()),
             **{name: pa.array(column, pa.list_(pa.int64())) for name, column in lists.items()},
         }
