@@ -45,6 +45,11 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def plentiful(findings: DataFrame) -> DataFrame:
+    """Mark findings that grow with the corpus: no broadcast, and no sorting texts to meet them."""
+    return findings.hint("shuffle_hash")
+
+
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """Add the findings' columns to narrow rows that carry ``DOCUMENT``; null where none exists."""
     same = F.expr("doc.doc_id <=> found.doc_id AND doc.text_hash = found.text_hash")

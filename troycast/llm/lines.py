@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from troycast.llm.arrays import enumerate_groups, text_slices
 from troycast.llm.cuckoo import CuckooFilter
-from troycast.llm.documents import DOCUMENT, identified, rewritten
+from troycast.llm.documents import DOCUMENT, identified, plentiful, rewritten
 from troycast.llm.partitioning import shard_count
 from troycast.llm.staging import keep, staging, write_table
 from troycast.operators.frames import derive, project, summarize
@@ -187,7 +187,7 @@ def drop_lines(docs: DataFrame, findings: DataFrame, with_counts: bool = False)
         "n_dropped": "bigint(coalesce(array_size(found.dropped), 0))",
     }
     text = rf"if(isnull(found.dropped), doc.text, array_join({kept}, '\n'))"
-    return rewritten(docs, findings, text=text, **(counts if with_counts else {}))
+    return rewritten(docs, plentiful(findings), text=text, **(counts if with_counts else {}))
 
 
 def line_count(text: str) -> str:
