@@ -187,13 +187,29 @@ def test_the_panel_from_downloads_equals_that_of_a_feed_of_their_winning_lines(s
         for no, row in enumerate(records(sql_result("merge_indicator_files", odd_dir)))
         if row["file_id"] is not None
     ]
-    expected = sql_result(
+    whole_span = sql_result(
         "build_monthly_panel",
         odd_dir,
         price_quotes=arrow_table(SCHEMAS["price_quotes"], quote_rows(winners)),
         indicator_obs=arrow_table(SCHEMAS["indicator_obs"], values),
     )
-    assert expected.num_rows > 0
+    covered = defaultdict(set)
+    for (instrument_id, _), (line, *_) in by_day.items():
+        if 1975 <= line["quote_day"].year <= 2025:
+            covered[instrument_id].add(line["quote_day"].replace(day=1))
+    own_span = [
+        row
+        for row in records(whole_span)
+        if min(months := covered[row["instrument_id"]]) <= row["month_start"] <= max(months)
+    ]
+    failed = {
+        row["instrument_id"]
+        for check in ("check_extreme_drops", "check_flat_prices", "check_price_floor")
+        for row in records(sql_result(check, odd_dir, stored_panels=as_stored_panels(own_span)))
+        if row["status"] == "fail"
+    }
+    expected = [row | {"accepted": row["instrument_id"] not in failed} for row in own_span]
+    assert any(row["accepted"] for row in expected)
     assert_same_rows(panels.panel_from_downloads(spark, odd_dir), expected)
 
 
