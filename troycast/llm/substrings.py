@@ -38,7 +38,13 @@ from troycast.llm.arrays import (
     run_starts,
     text_slices,
 )
-from troycast.llm.documents import DOCUMENT, WHITESPACE, identified, rewritten, with_findings
+from troycast.llm.documents import (
+    DOCUMENT,
+    WHITESPACE,
+    identified,
+    rewritten,
+    with_findings,
+)
 from troycast.llm.fm_index import FMIndex, long_matches
 from troycast.llm.partitioning import by_shard, shard_count, with_group_totals
 from troycast.llm.spans import cut_spans, merge_spans
@@ -47,6 +53,9 @@ from troycast.operators.frames import derive, project, summarize
 
 _OWNER = "coalesce(doc_id, 9223372036854775807)"
 _SHARD_ROW = (*DOCUMENT, "owner", "start", "text", "shard", "is_indexed", "is_streamed")
+_CLAIM = np.dtype(
+    [("hash", "<u8"), ("owner", "<i8"), ("id", "<i8"), ("last_owner", "<i8"), ("shard", "<i4")]
+)
 
 
 @dataclass(frozen=True)
@@ -150,36 +159,60 @@ def _quote_passages(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def _deal_crowds(
     passages: DataFrame, shards: int, settings: SubstringSettings, stage: Stage
 ) -> DataFrame:
-    """Stream each passage in a shard of its own choosing, and index its first holders there."""
+    """Stream each passage in a shard of its own choosing, and index its first holders there.
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            words = Words(part["text"])
-            row, start = _windows(words, settings.window_words)
-            hashes = run_hashes(words.hashes(), settings.window_words)[words.first[row] + start]
-            owners = part.drop_columns("text").take(row)
-            yield owners.append_column("hash", pa.array(hashes.view(np.int64)))
+    A shard reduces its windows to the distinct ones and claims them, packed, from the shards that
+    their hashes name. These answer with the passages that hold them first.
+    """
+
+    def claim(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        claims = _claim_windows(shard, settings.window_words)
+        claims["shard"] = key[0].as_py()
+        # Claims come in the order of their hashes, which is that of their arbiters too.
+        arbiters = np.int32((claims["hash"] >> 32) * shards >> 32)
+        starts = np.flatnonzero(run_starts(arbiters))
+        packets = [packet.tobytes() for packet in np.split(claims, starts[1:])]
+        return pa.table({"shard": arbiters[starts], "claims": packets})
 
     numbered = _dealt(derive(passages, id="xxhash64(doc_id, text_hash, start)"), "id", shards)
-    windows = numbered.select("owner", "id", "shard", "text").mapInArrow(
-        hash_windows, "owner bigint, id bigint, shard int, hash bigint"
-    )
-    repeated = with_group_totals(
-        stage(windows),
-        ["hash"],
-        "id",
-        "first < last",
-        first="min(owner)",
-        last="max(owner)",
-        first_id="min_by(id, owner)",
-    )
-    needed = project(repeated.where("owner > first"), "shard", owner="first", id="first_id")
+    claimants = by_shard(numbered.select("shard", "owner", "id", "text"), shards)
+    packets = by_shard(claimants.applyInArrow(claim, "shard int, claims binary"), shards)
+    needed = packets.applyInArrow(_first_holders, "shard int, owner bigint, id bigint")
     sources = numbered.drop("shard").join(stage(needed.distinct()), ["owner", "id"])
     indexed = derive(sources, is_indexed="true", is_streamed="false")
     streamed = derive(numbered.where("is_streamed"), is_indexed="false")
     return indexed.select(*_SHARD_ROW).union(streamed.select(*_SHARD_ROW))
 
 
+def _claim_windows(passages: pa.Table, window_words: int) -> np.ndarray:
+    """For each distinct window, its first passage among these and its last owner."""
+    words = Words(passages["text"].combine_chunks())
+    row, start = _windows(words, window_words)
+    claims = np.zeros(len(row), _CLAIM)
+    claims["hash"] = run_hashes(words.hashes(), window_words)[words.first[row] + start]
+    claims["owner"], claims["id"] = (passages[name].to_numpy()[row] for name in ("owner", "id"))
+    claims, opens = _by_window(claims)
+    firsts = claims[opens]
+    firsts["last_owner"] = np.maximum.reduceat(claims["owner"], np.flatnonzero(opens))
+    return firsts
+
+
+def _first_holders(packets: pa.Table) -> pa.Table:
+    """Tell each shard the passages that hold a window before one of its own does."""
+    claims, opens = _by_window(np.frombuffer(b"".join(packets["claims"].to_pylist()), _CLAIM))
+    first = claims[opens][np.cumsum(opens) - 1]
+    late = claims["last_owner"] > first["owner"]
+    holders = {name: first[name][late] for name in ("owner", "id")}
+    needed = pa.table({"shard": claims["shard"][late], **holders})
+    return needed.group_by(needed.column_names, use_threads=False).aggregate([])
+
+
+def _by_window(claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The claims by hash and then by owner, and a mask of the first for each hash."""
+    ordered = claims[np.lexsort((claims["id"], claims["owner"], claims["hash"]))]
+    return ordered, run_starts(ordered["hash"])
+
+
 def _dealt(passages: DataFrame, key: str, shards: int) -> DataFrame:
     return derive(passages, shard=f"int(pmod(xxhash64({key}), {shards}))")
 
