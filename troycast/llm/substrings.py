@@ -42,6 +42,7 @@ from troycast.llm.documents import (
     DOCUMENT,
     WHITESPACE,
     identified,
+    plentiful,
     rewritten,
     with_findings,
 )
@@ -97,7 +98,7 @@ def cut_repeats(docs: DataFrame, findings: DataFrame, with_counts: bool = False)
     """The documents without their repeated words; on request with their number, ``n_removed``."""
     counts = {"n_removed": "coalesce(found.n_covered, 0)"} if with_counts else {}
     text = cut_spans("doc.text", "found.spans", WHITESPACE)
-    return rewritten(docs, findings, text=text, **counts)
+    return rewritten(docs, plentiful(findings), text=text, **counts)
 
 
 def _anchor_passages(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
@@ -151,7 +152,7 @@ def _quote_passages(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             columns = [*part.select(DOCUMENT).take(row).columns, passages, words.excerpts(*ends)]
             yield pa.record_batch(columns, [*DOCUMENT, "passage", "text"])
 
-    joined = with_findings(texts, wanted).where("isnotnull(passages)")
+    joined = with_findings(texts, plentiful(wanted)).where("isnotnull(passages)")
     schema = project(joined, *DOCUMENT, passage="get(passages, 0)", text="text").schema
     return project(joined.mapInArrow(quote, schema), *DOCUMENT, "passage.*", "text", owner=_OWNER)
 
