@@ -158,7 +158,11 @@ def _fit_margins(
     texts: Sequence[np.ndarray], labels: np.ndarray, settings: SvmSettings
 ) -> QualityModel:
     ratios = log_count_ratios(texts, labels, settings.smoothing)
-    rows = [(found, _unit(ratios[found])) for found in texts]
+    # One allocation for all values goes back to the system afterwards, unlike many small ones.
+    ends = np.cumsum([len(found) for found in texts])
+    rows = list(zip(texts, np.split(np.empty(ends[-1], np.float32), ends[:-1])))
+    for found, values in rows:
+        values[:] = _unit(ratios.take(found))
     weights, bias = dual_coordinate_descent(rows, np.where(labels, 1.0, -1.0), settings)
     typical = np.abs(weights).sum() / max(1, np.count_nonzero(ratios))
     blended = settings.interpolation * weights + (1 - settings.interpolation) * typical

@@ -57,9 +57,12 @@ def fit_quality_model(
         sample = stage(_draw_sample(texts, labels, max_rows, max_bytes))
         chosen = texts.join(F.broadcast(sample), ["doc_id", "lot"]).select("lot", "is_good", "text")
         schema = "lot bigint, is_good boolean, examples array<array<int>>"
-        rows = chosen.mapInArrow(featurise, schema).dropDuplicates(["lot"]).toArrow().sort_by("lot")
-    examples = [found.values.to_numpy() for both in rows["examples"] for found in both]
-    return nbsvm.fit(examples, np.array(rows["is_good"].to_pylist(), bool).repeat(2), settings)
+        rows = chosen.mapInArrow(featurise, schema).dropDuplicates(["lot"]).toArrow()
+    # The examples stay views of the collected table, which is the one copy that is held.
+    order = np.argsort(rows["lot"].to_numpy())
+    examples = [found.values.to_numpy() for row in order for found in rows["examples"][row]]
+    is_good = np.array(rows["is_good"].to_pylist(), bool)[order]
+    return nbsvm.fit(examples, is_good.repeat(2), settings)
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
