@@ -3,14 +3,16 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
 
 from tests.llm.corpora import SCHEMAS, documents, in_order, read_rows, write_corpus
 from troycast.llm import jobs, warc
-from troycast.llm.warc_records import Gap, Record, encode_record, salvage
+from troycast.llm.warc_records import Gap, PagedFile, Record, encode_record, salvage
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 PAGES = [
@@ -102,3 +104,41 @@ def test_the_reader_reports_gaps_beside_the_records_it_saved(spark, tmp_path):
     gaps = warc.quarantined_gaps(entries).select("start", "stop").collect()
     assert sorted(gaps) == [(0, 2), (end, end + len(record(1)) - 9)]
     assert [row.record_id for row in entries.collect()] == [None, "<urn:x:0>", None]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_record_is_found_after_junk_of_any_length(pack):
+    for junk in range(2**14 - 12, 2**14 + 14):
+        gap, found = salvage(b"?" * junk + pack(record(0)))
+        assert (gap.start, gap.stop, found.start) == (0, junk, junk)
+
+
+@pytest.mark.parametrize("page_bytes", [1, 100, 50_000])
+def test_pages_of_any_size_give_what_the_whole_file_gives(page_bytes):
+    draw = random.Random(page_bytes)
+    blocks = (draw.randbytes(draw.choice([5, 900, 40_000])) for _ in range(60))
+    parts = [draw.choice([bytes, gzip.compress])(record(*one)) for one in enumerate(blocks)]
+    data = b"".join(part[: len(part) // 2] if no % 3 else part for no, part in enumerate(parts))
+    items = list(salvage(PagedFile(io.BytesIO(data), page_bytes)))
+    assert items == list(salvage(data))
+    assert ids(items) == list(range(0, 60, 3))
+
+
+def test_a_paged_file_is_never_held_whole():
+    file = io.BytesIO((record(0, b"x" * 50_000) * 100 + b"?" * 2_000_000) * 3)
+    tracemalloc.start()
+    count = sum(1 for _ in salvage(PagedFile(file, 100_000)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 303 and peak < 1_000_000
+
+
+def test_files_too_large_for_spark_give_the_same_rows(spark, tmp_path):
+    (tmp_path / "small.warc").write_bytes(record(0))
+    large = gzip.compress(record(1, random.Random(1).randbytes(5000))) + b"??" + record(2)
+    (tmp_path / "large 100%.warc.gz").write_bytes(large)
+    expected = warc.read_archives(spark, str(tmp_path)).collect()
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    found = warc.read_archives(strict, str(tmp_path), whole_file_bytes=1000).collect()
+    assert len(found) == 4 and in_order(found) == in_order(expected)

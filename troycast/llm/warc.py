@@ -18,10 +18,12 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,13 +31,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from troycast.llm.arrays import text_slices
 from troycast.llm.partitioning import with_group_totals
 from troycast.llm.staging import staging
-from troycast.llm.warc_records import Gap, Record, encode_record, salvage, sha1_base32
+from troycast.llm.warc_records import Gap, PagedFile, Record, encode_record, salvage, sha1_base32
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.joins import salted_join
 from troycast.sources.folders import list_names, rename
 
 ARCHIVE_BYTES = 128 << 20
+WHOLE_FILE_BYTES = 256 << 20
 
+_RENAMES_AT_ONCE = 32
 _CHUNK_BYTES = 2 << 20
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -93,26 +97,36 @@ def write_archives(
         chunks = planned.mapInArrow(compress, "chunk binary").selectExpr("string(chunk)")
         writer = chunks.write.option("maxRecordsPerFile", archive_bytes // chunk_bytes)
         writer.text(folder, compression="none", lineSep="\0")
-    for name in list_names(spark, folder):
-        if name.endswith(".txt"):
-            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(spark, folder)
 
 
-def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    with_payloads: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """One row per valid record and per quarantined gap of the plain or gzip files at ``path``.
 
     Both have a file's ``path`` and a byte range. Gaps have a ``gap_reason`` and nothing else.
-    Records have their ``fields``, and the size and digest of the payload that they really hold. A
-    task holds one whole file at a time, and Spark refuses files of 2 GB or more.
+    Records have their ``fields``, and the size and digest of the payload that they really hold.
+
+    Spark hands files of up to ``whole_file_bytes`` to a task whole. Larger ones, of any size, give
+    the same rows but are read page by page through Arrow's file systems. For a store that only
+    Spark can reach, raise the limit; Spark allows anything under 2 GB.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from _entry_batches(name, salvage(content.as_py()), with_payloads)
+            for name, uri, content in zip(*batch.columns):
+                items = salvage(content.as_py()) if content.is_valid else _salvage_at(uri.as_py())
+                yield from _entry_batches(name.as_py(), items, with_payloads)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(read, from_arrow_schema(_ENTRIES))
+    files = spark.read.format("binaryFile").load(path)
+    named = ("path", "_metadata.file_path")
+    whole = project(files.where(f"length <= {whole_file_bytes}"), *named, "content")
+    paged = project(files.where(f"length > {whole_file_bytes}"), *named, content="binary(NULL)")
+    return whole.union(paged).mapInArrow(read, from_arrow_schema(_ENTRIES))
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
@@ -197,6 +211,24 @@ def _gzip_line(records: Iterable[bytes]) -> bytes:
     return (members + zlib.compress(b"", wbits=31) if members[-1] else members)[:-1]
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the text writer's files their true suffix, many at a time as each waits on the store."""
+
+    def name_one(name: str) -> None:
+        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
+    written = [name for name in list_names(spark, folder) if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name_one, written))
+
+
+def _salvage_at(uri: str) -> Iterator[Record | Gap]:
+    # What Hadoop calls s3a, Arrow calls s3.
+    store, location = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=":/%@")))
+    with store.open_input_file(location) as file:
+        yield from salvage(PagedFile(file))
+
+
 def _entry_batches(
     path: str, items: Iterable[Record | Gap], with_payloads: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import BinaryIO
 
 MAX_HEADER_BYTES = 1 << 20
 MAX_MEMBER_BYTES = 1 << 30
+PAGE_BYTES = 8 << 20
 
 BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_HEADER_END = re.compile(BLANK_LINE)
+_LONGEST_MARK = len(b"WARC/1.1\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_INFLATE_BYTES = 1 << 14
+_STEP_BYTES = 1 << 14
 
 
 class Damaged(Exception):
@@ -49,6 +54,25 @@ class Gap:
     reason: str
 
 
+class PagedFile:
+    """An open file that can be sliced like bytes, while only one page or slice of it is held."""
+
+    def __init__(self, file: BinaryIO, page_bytes: int = PAGE_BYTES) -> None:
+        self._file, self._page_bytes = file, page_bytes
+        self._size = file.seek(0, os.SEEK_END)
+        self._page_start, self._page = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        if start < self._page_start or stop > self._page_start + len(self._page):
+            self._page_start = self._file.seek(start)
+            self._page = self._file.read(max(stop - start, self._page_bytes))
+        return self._page[start - self._page_start : stop - self._page_start]
+
+
 def sha1_base32(content: bytes) -> str:
     """The digest that web archives customarily use."""
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -61,7 +85,7 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def salvage(data: bytes, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(data: bytes | PagedFile, inflate: bool = True) -> Iterator[Record | Gap]:
     """Every valid record of a plain or gzip file, and a gap for each stretch that holds none.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
@@ -70,15 +94,14 @@ def salvage(data: bytes, inflate: bool = True) -> Iterator[Record | Gap]:
     position, gap = 0, None
     while position < len(data):
         try:
-            if inflate and data.startswith(_GZIP_MAGIC, position):
+            if inflate and _holds_at(data, position, _GZIP_MAGIC):
                 content, stop = _inflate_member(data, position)
                 found = salvage(content, inflate=False)
             else:
                 record = _parse_record(data, position)
                 found, stop = [record], record.stop
         except Damaged as damage:
-            following = _RECORD_START.search(data, position + 1)
-            stop = following.start() if following else len(data)
+            stop = _find(data, _RECORD_START, position + 1, len(data))
             gap = replace(gap, stop=stop) if gap else Gap(position, stop, str(damage))
         else:
             if gap:
@@ -90,10 +113,22 @@ def salvage(data: bytes, inflate: bool = True) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _inflate_member(data: bytes, start: int) -> tuple[bytes, int]:
+def _holds_at(data: bytes | PagedFile, position: int, mark: bytes) -> bool:
+    return data[position : position + len(mark)] == mark
+
+
+def _find(data: bytes | PagedFile, mark: re.Pattern[bytes], start: int, stop: int) -> int:
+    """Where the first mark between ``start`` and ``stop`` begins; ``stop`` if there is none."""
+    for position in range(start, min(stop, len(data)), _STEP_BYTES):
+        if found := mark.search(data[position : min(position + _STEP_BYTES + _LONGEST_MARK, stop)]):
+            return position + found.start()
+    return stop
+
+
+def _inflate_member(data: bytes | PagedFile, start: int) -> tuple[bytes, int]:
     inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
     while not inflater.eof:
-        chunk = data[position : position + _INFLATE_BYTES]
+        chunk = data[position : position + _STEP_BYTES]
         if not chunk:
             raise Damaged("gzip member is cut short")
         try:
@@ -106,17 +141,17 @@ def _inflate_member(data: bytes, start: int) -> tuple[bytes, int]:
     return bytes(content), position - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, start: int) -> Record:
-    version = _VERSION_LINE.match(data, start)
+def _parse_record(data: bytes | PagedFile, start: int) -> Record:
+    version = _VERSION_LINE.match(data[start : start + _LONGEST_MARK])
     if not version:
         raise Damaged("no version line")
-    header_end = data.find(BLANK_LINE, start, start + MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_end = _find(data, _HEADER_END, start, start + MAX_HEADER_BYTES)
+    if header_end == start + MAX_HEADER_BYTES:
         raise Damaged("header does not end")
-    fields = _parse_fields(data[version.end() : header_end].decode(errors="replace"))
+    fields = _parse_fields(data[start + version.end() : header_end].decode(errors="replace"))
     block_start = header_end + len(BLANK_LINE)
     block_end = block_start + int(fields["content-length"])
-    if not data.startswith(BLANK_LINE, block_end):
+    if not _holds_at(data, block_end, BLANK_LINE):
         raise Damaged("block does not end at its stated length")
     block = data[block_start:block_end]
     if not _matches_digest(block, fields.get("warc-block-digest", "")):
