@@ -4,7 +4,7 @@ A line's key is the line without white space at its ends and with A to Z lower-c
 long enough and occurs in enough documents is *repeated*, and only the largest ``doc_id`` that holds
 it keeps its lines. The index stores three tables, with keys as 128-bit digests:
 
-- ``references``: a log of which document holds which key. It only ever grows by the changes.
+- ``references``: a log of which document holds which key. Changes append; ``compact`` folds it.
 - ``counts``: the exact number of documents and the keeper of each repeated key.
 - ``filters``: one cuckoo filter of the repeated keys per shard. A key is inserted when its count
   reaches the threshold and deleted when it falls below, so no deletion can harm another key.
@@ -79,6 +79,7 @@ class LineIndex:
         self.rules = LineRules(**state["rules"])
         self.shards: int = state["shards"]
         self.changes: list[str] = state["changes"]
+        self.revision = int(revisions[-1].removesuffix(".json"))
 
     @classmethod
     def create(
@@ -102,6 +103,18 @@ class LineIndex:
         held = self.table("references").join(doc_ids.select("doc_id"), "doc_id", "left_semi")
         self._record(_live(held), holds=False)
 
+    def compact(self) -> None:
+        """Fold the log into the references that still hold, so that changes read no dead ones.
+
+        No result changes. Folders that ``changes`` no longer lists can then be expired.
+        """
+        change = unused_name("change")
+        path = f"{self.folder}/{change}"
+        write_table(self._entries(_live(self.table("references")), True), f"{path}/references")
+        for name in ("counts", "filters"):
+            write_table(self.table(name), f"{path}/{name}")
+        self._commit([change])
+
     def find_dropped(self, docs: DataFrame) -> DataFrame:
         """One finding per document that loses lines, with their numbers from 0 as ``dropped``."""
         with staging(self.spark, "line-probes") as stage:
@@ -119,10 +132,9 @@ class LineIndex:
 
     def _record(self, held: DataFrame, holds: bool) -> None:
         """Log that documents now hold keys or no longer do, and recount only those keys."""
-        change, revision = unused_name("change"), len(self.changes) + 1
+        change = unused_name("change")
         path = f"{self.folder}/{change}"
-        entries = project(held, *_KEY, "doc_id", revision=str(revision), holds=str(holds))
-        entries = write_table(entries, f"{path}/references")
+        entries = write_table(self._entries(held, holds), f"{path}/references")
         before = self.table("counts")
         if self.changes:
             touched = entries.select(*_KEY).distinct()
@@ -133,11 +145,18 @@ class LineIndex:
             counts = self._recount(entries)
         counts = write_table(counts, f"{path}/counts")
         write_table(self._updated_filters(before, counts), f"{path}/filters")
-        changes = [*self.changes, change]
+        self._commit([*self.changes, change])
+
+    def _entries(self, held: DataFrame, holds: bool) -> DataFrame:
+        return project(held, *_KEY, "doc_id", revision=str(self.revision + 1), holds=str(holds))
+
+    def _commit(self, changes: list[str]) -> None:
+        """Make these changes, whose tables are all written, the next revision in one step."""
         state = {"rules": asdict(self.rules), "shards": self.shards, "changes": changes}
-        write_json(self.spark, f"{path}/revision.json", state)
-        rename(self.spark, f"{path}/revision.json", _revision_path(self.folder, revision))
-        self.changes = changes
+        draft = f"{self.folder}/{changes[-1]}/revision.json"
+        write_json(self.spark, draft, state)
+        rename(self.spark, draft, _revision_path(self.folder, self.revision + 1))
+        self.changes, self.revision = changes, self.revision + 1
 
     def _recount(self, references: DataFrame) -> DataFrame:
         counts = summarize(_live(references), _KEY, n_docs="count(*)", keeper="max(doc_id)")
