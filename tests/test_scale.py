@@ -54,6 +54,10 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def scanned_tables(plan):
+    return sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
 def test_no_job_pairs_all_rows_or_leaves_the_jvm_needlessly(cluster_like, tiny_dir, plan_of, name):
     plan = plan_of(JOBS[name](cluster_like, tiny_dir))
@@ -82,7 +86,7 @@ def test_the_panel_reads_each_feed_once_and_never_shuffles_raw_text(
     feeds = Feeds.read(cluster_like, tiny_dir)
     months = indicators.filled_months(feeds.days(), feeds.catalog)
     plans = [plan_of(feeds.panel()), plan_of(indicators.indicator_columns(months))]
-    assert [plan.count(") Scan parquet") for plan in plans] == [1, 1]
+    assert list(map(scanned_tables, plans)) == [["instruments", "price_quotes"], ["indicator_obs"]]
     assert "Arguments: hashpartitioning(market_id" not in plans[0]
     plan = "".join(plans)
     assert re.search(r"PushedFilters: .*In\(series_name", plan)
@@ -126,6 +130,17 @@ def test_a_dominant_market_is_spread_over_all_tasks(cluster_like, monkeypatch):
     assert max(sizes) < 2 * 60_000 / len(sizes)
 
 
+def test_salting_the_markets_gives_the_same_panel_without_rereading_quotes(
+    spark, tiny_dir, plan_of, monkeypatch
+):
+    feeds = Feeds.read(spark, tiny_dir)
+    broadcast = feeds.panel()
+    monkeypatch.setattr(panel, "MAX_BROADCAST_ROWS", 0)
+    salted = feeds.panel()
+    assert "salt" in plan_of(salted) and not scanned_tables(plan_of(salted))
+    assert_same_rows(salted, broadcast)
+
+
 def test_answers_build_the_panel_once(cluster_like, tiny_dir, plan_of):
     requests = forecasts.validate_forecast_requests(cluster_like, tiny_dir)
     plan = plan_of(forecasts.live_service(cluster_like, tiny_dir).answer(requests))

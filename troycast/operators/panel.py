@@ -22,6 +22,7 @@ from troycast.operators.columns import drop_sparse
 from troycast.operators.frames import apply_to, derive, project
 from troycast.operators.joins import MAX_BROADCAST_ROWS, Lookup
 from troycast.operators.resample import keep_first
+from troycast.sources.folders import checkpoint
 from troycast.sources.tables import Catalog
 
 # The cells that count when judging whether a row is too sparse.
@@ -37,13 +38,14 @@ def first_per_month(stored_rows: DataFrame) -> DataFrame:
 def attach_indicators(prices: DataFrame, instruments: DataFrame, columns: DataFrame) -> DataFrame:
     """Give each monthly price its ``market_id`` and that market's indicator columns of the month.
 
+    An instrument has few months, and they already lie together, so a plain join finds its market.
     A few markets serve most instruments, so their indicators come through a ``Lookup``, which
     broadcasts them while they are few and otherwise salts each market's months by instrument.
     """
-    markets = Lookup(instruments.select("instrument_id", "market_id"))
-    placed = markets.attach(prices, "month_start")
+    placed = prices.join(instruments.select(*INSTRUMENT, "market_id"), *INSTRUMENT, "left")
     by_month = Lookup(columns, ["market_id", "month_start"], MAX_BROADCAST_ROWS // 2)
-    return by_month.attach(placed, "instrument_id")
+    # Salting reads its rows twice, which must not mean reading the raw quotes twice.
+    return by_month.attach(placed if by_month.is_small else checkpoint(placed), "instrument_id")
 
 
 def assemble_panel(
