@@ -1,8 +1,10 @@
 """Small corpora for the tests. All their text is made up."""
 
+import math
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 
 from tests.support import arrow_table, frame
@@ -22,6 +24,7 @@ CLASHING = """
     dropped lines pieces gap id hash content payload n_hit n_words n_covered first label""".split()
 
 ODD_TEXTS = [None, "", " ", "\n\n", "\t\r\x0b\x0c", "one", "\x00", "É é ß 😀 İ ΟΔΟΣ.Σ"]
+BROKEN_VECTORS = [None, *([bad, 9.0, 9.0] for bad in (None, math.nan, math.inf, -math.inf))]
 
 
 def prose(seed, words, vocabulary=5000):
@@ -74,3 +77,15 @@ def write_corpus(folder, **tables):
 def read_rows(data_dir, name, *columns):
     table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def on_duckdb(statement, data_dir):
+    """The result of a statement over the folder's embeddings."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+        return connection.sql(statement).to_arrow_table()
+
+
+def grid_score(left, right, scale):
+    """The inner product of two vectors on an integer grid, in Python's unbounded integers."""
+    return sum(math.floor(scale * a) * math.floor(scale * b) for a, b in zip(left, right))

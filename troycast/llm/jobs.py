@@ -9,13 +9,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.functions.sql import is_one_of
+from troycast.functions.sql import is_one_of, literal
 from troycast.llm.decontamination import contamination_report, find_hits
 from troycast.llm.documents import words_of
+from troycast.llm.impact_search import ImpactIndex
 from troycast.llm.jaccard import near_duplicate_components
 from troycast.llm.lines import LineIndex, drop_lines, line_count
 from troycast.llm.mixing import Mix, mix_sources, weights_in_turn
 from troycast.llm.nbsvm import QualityModel
+from troycast.llm.negatives import mine_hard_negatives
 from troycast.llm.neighbours import nearest_neighbours
 from troycast.llm.pii import BASE_KINDS, with_pii_spans
 from troycast.llm.quality import ACCEPT_SCORE, fit_quality_model, with_quality_score
@@ -23,14 +25,19 @@ from troycast.llm.staging import keep
 from troycast.llm.substrings import cut_repeats, find_repeats
 from troycast.llm.tables import read_corpus
 from troycast.llm.token_counts import TokenCountCache
+from troycast.llm.vectors import on_grid
 from troycast.llm.vocabulary import Vocabulary
 from troycast.llm.warc import read_archives, resolve_revisits, write_archives
+from troycast.llm.whitening import fit_whitening, identity_error, with_whitened
 from troycast.operators.frames import derive, project, summarize
 from troycast.sources.folders import fresh_folder, scratch_folder
 
 NEIGHBOURS, QUERY_EVERY = 20, 20
 VOCABULARY, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 SOURCE_WEIGHTS, BUDGET_SHARE, MAX_EPOCHS = (5, 2, 1), 1.5, 2
+ANCHOR_EVERY, RELABEL_EVERY, LABEL_COUNT = 100, 7, 10
+COMPONENTS, WHITENING_SCALE, WHITENING_OFFSET = 32, 64, 1_000_000
+TOP_SCORES, SEARCH_EVERY, SEARCH_SCALE = 10, 100, 1024
 
 # A quarter of the documents is never learnt from, so that the classifier can be judged on them.
 IS_HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
@@ -149,6 +156,56 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(cut, "doc_id", "n_lines", "n_dropped", kept_sha256=digest)
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ``vec_id`` divisible by 100 and each of its five positives, five hard negatives.
+
+    They score 80% to 100% of what the positive does. Every seventh id counts under the next label,
+    so that rows which truly belong with an anchor are among its negatives.
+    """
+    moved = f"if(vec_id % {RELABEL_EVERY} = 0, (bigint(label) + 1) % {LABEL_COUNT}, label)"
+    rows = derive(read_corpus(spark, data_dir, "embeddings"), label=moved)
+    return mine_hard_negatives(rows.where(f"vec_id % {ANCHOR_EVERY} = 0"), rows)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and each of the 32 leading components, its ``whitened`` value.
+
+    Entries count as the integers x = floor(64 c) + 1,000,000. For n vectors with the sum S,
+    ``deviation`` is the exact squared length of n x - S, or null if that exceeds 64 bits.
+    ``explained`` is the component's share of the variance, and ``identity_error`` tells how far the
+    covariance of the results is from the identity.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = keep(on_grid(embeddings, WHITENING_SCALE, offset=WHITENING_OFFSET), "grid-vectors")
+    model = fit_whitening(vectors, COMPONENTS)
+    whitened = with_whitened(vectors, model)
+    sums = f"{literal(model.sums)}::array<bigint>"
+    gaps = f"zip_with(embedding, {sums}, (x, s) -> try_subtract(try_multiply(n, x), s))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    measured = derive(derive(whitened, n=f"{model.count}L"), deviation=deviation)
+    return project(
+        measured.selectExpr("vec_id", "n", "deviation", "posexplode(whitened) AS (place, value)"),
+        "vec_id",
+        component="place + 1",
+        n="n",
+        deviation="deviation",
+        whitened="value",
+        explained=f"({literal(model.explained.tolist())}::array<double>)[place]",
+        identity_error=literal(identity_error(whitened, len(model.variances))),
+    )
+
+
+def top_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ``vec_id`` divisible by 100, the ten other embeddings that score highest.
+
+    A score is the exact inner product of the integers floor(1024 x).
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    with scratch_folder(spark, "impact-index") as folder:
+        index = ImpactIndex.build(embeddings, folder, SEARCH_SCALE)
+        return index.search(embeddings.where(f"vec_id % {SEARCH_EVERY} = 0"), TOP_SCORES)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier that the folder's ``labels``, apart from those held out, give."""
     labels = read_corpus(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}")
