@@ -63,19 +63,23 @@ def column(result, name, order="month_start"):
     return [row[name] for row in sorted(records(result), key=lambda row: row[order])]
 
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def report_of(out_dir, job):
     return json.loads(Path(f"{out_dir}/reports/{job}.json").read_text())
 
 
 def sql_result(name, data_dir, **replaced):
-    """Run a statement on DuckDB. ``replaced`` swaps input tables for Arrow tables."""
+    """Run a statement on DuckDB. ``replaced`` swaps inputs or intermediate results for tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in SCHEMAS.keys() | replaced.keys():
             if table in replaced:
                 connection.register(table, replaced[table])
             else:
                 connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.sql(crosscheck.statement(name)).to_arrow_table()
+        return connection.sql(crosscheck.statement(name, replaced)).to_arrow_table()
 
 
 def records(result):

@@ -89,14 +89,14 @@ def test_the_gate_sends_every_row_to_exactly_one_table(spark, small_dir, out_dir
     failing = {row.instrument_id for row in verdicts if row.status == "fail"}
     assert 0 < len(failing) < len(verdicts)
     rows = table_rows(small_dir, "stored_panels")
-    for name, holds_failing in (("published", False), ("quarantine", True)):
-        written = spark.read.parquet(f"{out_dir}/{name}").toArrow()
+    for name, holds_failing in (("published", False), ("quarantined", True)):
+        written = spark.read.parquet(f"{out_dir}/gated/outcome={name}").toArrow()
         expected = [
             row["row_id"] for row in rows if (row["instrument_id"] in failing) == holds_failing
         ]
         assert sorted(written["row_id"].to_pylist()) == sorted(expected)
 
-    published = spark.read.parquet(f"{out_dir}/published").toPandas()
+    published = spark.read.parquet(f"{out_dir}/gated/outcome=published").toPandas()
     assert published.groupby("instrument_id").month_start.is_monotonic_increasing.all()
     findings = spark.read.parquet(f"{out_dir}/findings").collect()
     assert len(findings) == 7 * len(verdicts)

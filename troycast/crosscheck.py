@@ -7,6 +7,7 @@ views of the same names. A file may build on others by naming them in a ``-- use
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -18,8 +19,8 @@ def has_statement(name: str) -> bool:
     return _find(name) is not None
 
 
-def statement(name: str) -> str:
-    """A self-contained query for the job or intermediate result of this name."""
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """A query for the job or intermediate result of this name. ``given`` ones are read as views."""
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
@@ -29,7 +30,8 @@ def statement(name: str) -> str:
         text = source.read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
-                include(used)
+                if used not in given:
+                    include(used)
         parts.setdefault(part, text)
 
     include(name)

@@ -32,12 +32,13 @@ class Lookup:
     ) -> None:
         self.table = checkpoint(table)
         self.keys = list(keys)
-        self.is_small = self.table.count() <= max_broadcast_rows
+        self.row_count = self.table.count()
+        self.is_small = self.row_count <= max_broadcast_rows
 
     def attach(self, rows: DataFrame, row_id: str, how: str = "left") -> DataFrame:
         """Add the lookup's columns to ``rows``; ``row_id`` tells apart the rows of one key."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return rows.join(F.broadcast(self.table), self.keys or None, how)
         return salted_join(rows, self.table, self.keys, row_id, how)
 
     def restrict(self, rows: DataFrame, row_id: str) -> DataFrame:
@@ -71,8 +72,8 @@ def asof_join(
 
     The row comes whole, so its nulls are not filled from older rows; without one, all its columns
     are null. Both sides are merged and sorted once, which takes n log n time per key where an
-    inequality join takes quadratic time. Each side should be unique on key and time: reduce raw
-    rows to their distinct points first, and give them the result back with ``salted_join``.
+    inequality join takes quadratic time. Each side should be unique on key and time, as a key is
+    sorted in one task; ``long_series.ranged_asof_join`` takes raw rows of any skew.
     """
     point_columns = [name for name in points.columns if name not in keys]
     history_columns = [name for name in history.columns if name not in keys]

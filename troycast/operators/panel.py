@@ -59,8 +59,9 @@ def assemble_panel(
     """A dense, filled and judged panel from monthly quote tallies and daily observations.
 
     Indicators are attached before the calendar is completed, so a month without quotes takes its
-    indicators from its neighbours too. ``accepted`` is true unless ``failed_checks`` names a check.
-    With ``own_span`` no months are added before an instrument's first price or after its last.
+    indicators from its neighbours too. ``accepted`` is true unless ``failed_checks`` names a check,
+    and ``measures`` holds what the checks saw. With ``own_span`` no months are added before an
+    instrument's first price or after its last.
     """
     prices = keep_months(quotes.monthly_prices(tallies), span)
     columns = indicators.indicator_columns(indicators.filled_months(days, catalog))
@@ -73,8 +74,8 @@ def assemble_panel(
     rules = dict.fromkeys(INDICATORS, fill.forward_then_backward)
     filled = fill.fill_nulls(dense, INSTRUMENT, rules | {PRICE: fill.backward_then_forward})
     judged = quality.with_failed_checks(drop_sparse(filled, PANEL_CELLS), quality.PRICE_CHECKS)
-    accepted = "size(failed_checks) = 0"
-    return project(judged, *INSTRUMENT_MONTH, *PANEL_VALUES, "failed_checks", accepted=accepted)
+    kept = (*INSTRUMENT_MONTH, *PANEL_VALUES, "failed_checks", "measures")
+    return project(judged, *kept, accepted="size(failed_checks) = 0")
 
 
 def assemble_forward_panel(

@@ -8,7 +8,7 @@ in one aggregation over a panel with one row per series and month.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -198,11 +198,22 @@ def with_failed_checks(
 ) -> DataFrame:
     """Add to every row the ``failed_checks`` of its series, by windows instead of a join.
 
-    Each measure of the checks must be a single aggregate, as those of ``PRICE_CHECKS`` are.
+    Each measure of the checks must be a single aggregate, as those of ``PRICE_CHECKS`` are. They
+    stay on the row in ``measures``, for ``already_measured``.
     """
     windows = {name: f"{text} {over(keys)}" for name, text in _measures_of(checks).items()}
     measured = derive(_with_month_facts(panel, keys), **windows)
-    return project(measured, *panel.columns, failed_checks=names_with_status(checks, "fail"))
+    return project(
+        measured,
+        *panel.columns,
+        failed_checks=names_with_status(checks, "fail"),
+        measures=f"struct({', '.join(windows)})",
+    )
+
+
+def already_measured(check: Check) -> Check:
+    """The check for rows that each carry their series' measures as columns."""
+    return replace(check, measures={name: f"first({name})" for name in check.measures})
 
 
 def measure_stored_order(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from troycast.domain import INSTRUMENT
+from troycast.domain import INSTRUMENT, INSTRUMENT_MONTH
 from troycast.functions.dates import in_range
 from troycast.functions.sql import first_match
 from troycast.models.registry import check_manifests
 from troycast.operators import quality
-from troycast.operators.calendar import in_month_order
 from troycast.operators.frames import derive, project, side_by_side, summarize
 from troycast.operators.joins import Lookup
 from troycast.plans.inputs import stored_panel
@@ -66,6 +66,7 @@ def check_stored_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all panel checks, publish the instruments that do not fail and quarantine the rest.
 
+    One write sends the rows to ``gated/outcome=published`` and ``gated/outcome=quarantined``.
     ``findings`` records each check's observed value, threshold and status for every instrument.
     """
     output = JobOutput(spark, "panel_quality_gate", out_dir)
@@ -79,16 +80,18 @@ def panel_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
         failed=quality.names_with_status(checks, "fail"),
         warned=quality.names_with_status(checks, "warn"),
     )
-    soundness = Lookup(project(verdicts, *INSTRUMENT, is_sound="size(failed) = 0"))
-    judged = soundness.restrict(rows, "row_id")
+    outcome = first_match({"published": "size(failed) = 0"}, "quarantined")
+    judged = Lookup(project(verdicts, *INSTRUMENT, outcome=outcome)).restrict(rows, "row_id")
     # A sound instrument has no repeated month, so its rows are few enough to sort in one task.
-    sound = in_month_order(judged.where("is_sound"), INSTRUMENT)
-    published, *_ = side_by_side(
+    salt = F.expr("if(outcome = 'published', NULL, row_id)")
+    dealt = judged.select(*rows.columns, "outcome").repartition(*INSTRUMENT, salt)
+    ordered = dealt.sortWithinPartitions("outcome", *INSTRUMENT_MONTH)
+    gated, _ = side_by_side(
         spark,
-        lambda: output.write("published", sound.select(*rows.columns)),
-        lambda: output.write("quarantine", judged.where("NOT is_sound").select(*rows.columns)),
+        lambda: output.write("gated", ordered, partition_by=["outcome"]),
         lambda: output.write("findings", quality.findings(measured, checks)),
     )
+    published = gated.where("outcome = 'published'")
     counts = summarize(published, INSTRUMENT, row_count="count(*)")
     status = first_match({"fail": "size(failed) > 0", "warn": "size(warned) > 0"}, "pass")
     return project(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from troycast.domain import (
@@ -25,15 +23,15 @@ from troycast.operators.frames import derive, filter_derived, project, summarize
 from troycast.operators.joins import Lookup
 from troycast.operators.panel import first_per_month
 from troycast.operators.profile import bin_edges
-from troycast.plans.inputs import Arrivals, Feeds, stored_panel, stored_splits
+from troycast.plans.inputs import Feeds, stored_panel, stored_splits
 from troycast.sources.folders import read_json, write_json
 from troycast.sources.keyed_table import KeyedTable
+from troycast.sources.ledger import FileLedger
 from troycast.sources.outputs import JobOutput, read_folder
-from troycast.sources.tables import doubles, read_table
+from troycast.sources.tables import doubles
 
 FEATURE_SCHEMA = f"instrument_id bigint, month_start date, {doubles(PRICE, *features.FEATURES)}"
 PREDICTOR_LIST = "predictors.json"
-LAST_FEATURE_BUILD = datetime(2025, 1, 1)
 DERIVED = ("log_price", "cpi_yoy", "real_rate", "yield_spread")
 
 _SNAPPED = {name: snap_to_zero(name) for name in DERIVED}
@@ -105,40 +103,45 @@ def approx_predictor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_feature_table(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    since: datetime | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the panel rows received from ``since`` on into the features of the earlier ones.
+    """Bring the features in ``out_dir`` up to date with the panel files that have come or gone.
 
-    A new month changes the label of the month before it and the lags of the months after it. So an
-    instrument is recomputed only from the month before its earliest new one, reading as far back as
-    those rows look, and only the rows that differ are written. By default a run carries on where
-    the last one in ``out_dir`` stopped, and the first one at ``LAST_FEATURE_BUILD``.
+    The first run builds them. A new month changes the label of the month before it and the lags of
+    the months after it. So an instrument is recomputed only from the month before its earliest
+    changed one, reading as far back as those rows look, and only the rows that differ are written.
+    ``change_kind`` tells what the last refresh to touch a row did, or is ``kept``.
     """
     output = JobOutput(spark, "refresh_feature_table", out_dir)
-    rows = read_table(spark, data_dir, "stored_panels")
-    arrivals = Arrivals(output, since, LAST_FEATURE_BUILD)
-    is_new = arrivals.is_new
-    earlier = features.feature_table(first_per_month(rows.where(f"NOT {is_new}")))
-    table = KeyedTable.starting_with(
-        derive(earlier, change_kind="'kept'"), output.path("current_features"), INSTRUMENT_MONTH
-    )
-    stale_from = f"add_months(min(month_start), -{features.MONTHS_AHEAD})"
-    affected = Lookup(summarize(rows.where(is_new), INSTRUMENT, stale_from=stale_from))
-    needed = affected.restrict(rows, "row_id").where(
-        f"month_start >= add_months(stale_from, -{features.MONTHS_BACK})"
-    )
-    # Rows before ``stale_from`` now lack part of their history, and drop out as incomplete.
-    fresh = features.feature_table(first_per_month(needed))
-    stored = affected.restrict(table.read(about=affected.table), "month_start")
-    stale = stored.where("month_start >= stale_from")
-    table.merge(find_changes(stale, fresh, INSTRUMENT_MONTH), delete_when=IS_DELETION)
-    arrivals.mark_as_taken(rows)
+    schema = f"{FEATURE_SCHEMA}, change_kind string"
+    table = KeyedTable(spark, output.path("current_features"), INSTRUMENT_MONTH, schema)
+    ledger = FileLedger(spark, data_dir, output.path("feature_inputs"), table.note())
+    panels = ledger.look_at("stored_panels", INSTRUMENT, lowest=["month_start"])
+    if not table.exists():
+        built = features.feature_table(first_per_month(panels.rows))
+        table.replace(derive(built, change_kind="'kept'"), note=ledger.save())
+    elif ledger.has_news:
+        stale_from = f"add_months(month_start, -{features.MONTHS_AHEAD})"
+        affected = Lookup(project(panels.changed, *INSTRUMENT, stale_from=stale_from))
+        needed = panels.rows_of(affected, "row_id").where(
+            f"month_start >= add_months(stale_from, -{features.MONTHS_BACK})"
+        )
+        # Rows before ``stale_from`` now lack part of their history, and drop out as incomplete.
+        fresh = features.feature_table(first_per_month(needed))
+        stale = table.rows_of(affected).where("month_start >= stale_from")
+        changes = find_changes(stale, fresh, INSTRUMENT_MONTH)
+        table.merge(changes, delete_when=IS_DELETION, note=ledger.save())
     return table.read()
 
 
+def backfill_derived_values(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fill the gaps in the table of derived values in ``out_dir``, and change none that it holds."""
+    output = JobOutput(spark, "backfill_derived_values", out_dir)
+    return backfill_derived(output, stored_panel(spark, data_dir))
+
+
 def backfill_derived(output: JobOutput, panel: DataFrame) -> DataFrame:
     """Fill the gaps and add the new months of the written table ``derived_values``, and return it.
 

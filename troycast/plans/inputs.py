@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.functions.sql import literal
 from troycast.models.registry import Registry, Release
 from troycast.operators import indicators, quotes
 from troycast.operators.features import assign_splits, feature_table
-from troycast.operators.frames import summarize
-from troycast.operators.joins import Lookup
 from troycast.operators.panel import assemble_panel, first_per_month
-from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import Catalog, read_catalog, read_table
 
 
@@ -38,21 +32,6 @@ class Feeds:
             read_catalog(spark, data_dir),
         )
 
-    def received_before(self, moment: datetime) -> Feeds:
-        """The feeds as they stood at an earlier time."""
-        was_there = f"received_at < {literal(moment)}"
-        earlier = (feed.where(was_there) for feed in (self.quotes, self.observations))
-        return Feeds(*earlier, self.instruments, self.catalog)
-
-    def about(self, instruments: Lookup) -> Feeds:
-        """The quotes of some instruments, and the observations of their markets."""
-        listed = instruments.restrict(self.instruments, "instrument_id")
-        markets = Lookup(listed.select("market_id").distinct(), ["market_id"])
-        own_quotes = instruments.restrict(self.quotes, "quote_id")
-        return Feeds(
-            own_quotes, markets.restrict(self.observations, "obs_id"), listed, self.catalog
-        )
-
     def tallies(self) -> DataFrame:
         """The repaired quotes, tallied by instrument and month."""
         return quotes.tally_by_month(self.quotes)
@@ -66,27 +45,6 @@ class Feeds:
         return assemble_panel(self.tallies(), self.days(), self.instruments, self.catalog)
 
 
-class Arrivals:
-    """Which input rows a refresh has yet to take in, by a high-water mark in its output folder.
-
-    The mark is the latest ``received_at`` seen. Rows at the mark itself are taken in again, which
-    changes nothing and catches those that arrived in the same instant.
-    """
-
-    def __init__(self, output: JobOutput, since: datetime | None, first_mark: datetime) -> None:
-        self.output = output
-        mark = output.recall("received_until")
-        self.since = since or (datetime.fromisoformat(mark) if mark else first_mark)
-        self.is_new = f"received_at >= {literal(self.since)}"
-
-    def mark_as_taken(self, *tables: DataFrame) -> None:
-        """Move the mark past the rows of these tables, once the refresh has written them."""
-        times = reduce(DataFrame.union, (table.select("received_at") for table in tables))
-        latest = summarize(times.where(self.is_new), [], at="max(received_at)").first().at
-        if latest:
-            self.output.remember("received_until", latest.isoformat())
-
-
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panels with one row per instrument and month."""
     return first_per_month(read_table(spark, data_dir, "stored_panels"))

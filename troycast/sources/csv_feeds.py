@@ -8,6 +8,8 @@ Folder names tell whose file it is: ``quotes/instrument_id=7/`` or
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from troycast.functions.sql import RUNNING, over
@@ -19,16 +21,17 @@ QUOTE_OWNER = "instrument_id bigint"
 INDICATOR_OWNER = "market_id bigint, series_name string"
 
 _BLOCK = ("file_path", "block_start")
-# A header travels with each of its blocks, which is only cheap while it is short.
-_MAX_HEADER_BYTES = 4096
 
 
-def scan_lines(spark: SparkSession, path: str, owner_schema: str) -> DataFrame:
-    """Every line of the files under ``path``, with its ``line_no`` and its file's ``header_text``.
+def scan_lines(
+    spark: SparkSession, path: str, owner_schema: str, lay_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every line of the files under ``path``, with its ``line_no`` and its file's layout.
 
-    ``line_id`` numbers all lines in the order of file name and line. Spark splits large files into
-    blocks, so lines are numbered within each block, and only the blocks' totals meet in one task. A
-    header of over 4 kB counts as none.
+    ``lay_out`` gets one row per file with its ``header_text``, of any width, and adds the few short
+    columns that the lines need. ``line_id`` numbers all lines in the order of file name and line.
+    Spark splits large files into blocks, so lines are numbered within each block, and only the
+    blocks' totals meet in one task.
     """
     schema = f"value string, {owner_schema}"
     owners = [field.split()[0] for field in owner_schema.split(",")]
@@ -46,28 +49,28 @@ def scan_lines(spark: SparkSession, path: str, owner_schema: str) -> DataFrame:
             position="monotonically_increasing_id()",
         )
     )
-    short_line = f"if(octet_length(line_text) <= {_MAX_HEADER_BYTES}, line_text, '')"
     blocks = summarize(
         lines,
-        _BLOCK,
+        [*_BLOCK, *owners],
         first_position="min(position)",
         line_count="count(*)",
-        first_line=f"min_by({short_line}, position)",
+        header_text="min_by(if(block_start = 0, line_text, NULL), position)",
     )
+    headers = blocks.where("block_start = 0").select("file_path", *owners, "header_text")
+    layouts = lay_out(headers).drop(*owners, "header_text")
     in_file = over(["file_path"], "block_start", RUNNING)
     in_all = over([], "file_path, block_start", RUNNING)
     placed = project(
         blocks,
         *_BLOCK,
-        header_text=f"first(first_line) {in_file}",
         to_line_no=f"sum(line_count) {in_file} - line_count - first_position + 1",
         to_line_id=f"sum(line_count) {in_all} - line_count - first_position + 1",
     )
+    by_block = Lookup(placed.join(layouts, "file_path"), _BLOCK, max_broadcast_rows=20_000)
     return project(
-        Lookup(placed, _BLOCK, max_broadcast_rows=20_000).restrict(lines, "position"),
+        by_block.restrict(lines, "position"),
         *owners,
-        "file_path",
-        "header_text",
+        *layouts.columns,
         "line_text",
         line_no="position + to_line_no",
         line_id="position + to_line_id",

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from troycast.session import is_local
@@ -55,12 +56,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    _allow_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 
+class RollingCheckpoint:
+    """The latest of a chain of RDDs, cached and also kept in the shared folder.
+
+    Once the next one is safe, the checkpoint that was written for the last is removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: RDD | None = None
+
+    def advance(self, following: RDD) -> RDD:
+        """Compute the next RDD of the chain, and return it free of its lineage."""
+        _allow_checkpoints(self._spark)
+        following.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        following.count()
+        self.close()
+        self._latest = following
+        return following
+
+    def close(self) -> None:
+        """Give up the latest RDD."""
+        if self._latest is not None:
+            self._latest.unpersist()
+            file_system, location = _locate(self._spark, self._latest.getCheckpointFile())
+            file_system.delete(location, True)
+            self._latest = None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -73,6 +100,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files within a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names within a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
@@ -123,6 +162,12 @@ def latest_version(spark: SparkSession, folder: str) -> Any:
     return read_json(spark, f"{folder}/{count}.json") if count else None
 
 
+def all_versions(spark: SparkSession, folder: str) -> Iterator[Any]:
+    """The documents that ``add_version`` added, in order."""
+    numbers = range(1, _version_count(spark, folder) + 1)
+    return (read_json(spark, f"{folder}/{number}.json") for number in numbers)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """A digest of the names, sizes and times of the data files at ``path``; None if absent."""
     if not exists(spark, path):
@@ -136,6 +181,11 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return "{} files {}".format(*described.first())
 
 
+def _allow_checkpoints(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def _version_count(spark: SparkSession, folder: str) -> int:
     """Versions have no gaps, so a binary search finds the last without listing them all."""
 

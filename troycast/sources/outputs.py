@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,17 +42,23 @@ def write_folder(
     partition_by: Sequence[str] = (),
     rows_per_file: int | None = None,
 ) -> None:
-    """Write a frame as a folder of files, in place of any earlier version.
+    """Write a frame as a folder of files, in place of any earlier version."""
+    writer = replacing_writer(frame, path, file_format).partitionBy(*partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.save(path)
+
 
-    A path that holds anything other than such a version is refused and left as it is.
+def replacing_writer(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer for a new version of the table at ``path``.
+
+    A path that holds anything other than an earlier version is refused and left as it is.
     """
     names = folders.list_names(frame.sparkSession, path)
     if foreign := [name for name in names if not _TABLE_PART.match(name)]:
         raise FileExistsError(f"{path} is not a table written by a job: it holds {foreign[:3]}")
-    writer = frame.write.format(file_format).mode("overwrite").partitionBy(*partition_by)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.options(**_WRITE_OPTIONS, **FORMAT_OPTIONS[file_format]).save(path)
+    writer = frame.write.format(file_format).mode("overwrite")
+    return writer.options(**_WRITE_OPTIONS, **FORMAT_OPTIONS[file_format])
 
 
 def read_folder(
