@@ -7,6 +7,6 @@ month in ``month_start``.
 
 One rule keeps them safe under skew. Raw rows, of which one series may own any share, only ever meet
 in aggregations that combine before the shuffle. Windows run afterwards, on one row per day or
-month, so the calendar bounds the size of every window partition. The one exception,
-``quality.measure_stored_order``, cuts the raw rows into bounded blocks.
+month, so the calendar bounds the size of every window partition. The two exceptions,
+``long_series`` and ``quality.measure_stored_order``, cut the raw rows into bounded ranges.
 """

@@ -1,7 +1,8 @@
 """Filling the nulls of monthly series. No rows are added and known values never change.
 
 Every fill needs a single ascending sort. Later values are fetched with ``lead ... IGNORE NULLS``,
-which takes linear time, unlike a frame that runs from the current row to the end.
+which takes linear time, unlike a frame that runs from the current row to the end. Each series is
+sorted in one task; for raw rows, which no calendar bounds, use ``long_series``.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from troycast.operators.frames import derive
 FillRule = Callable[[str, Sequence[str]], str]
 
 
-def last_known(value: str, keys: Sequence[str]) -> str:
+def last_known(value: str, keys: Sequence[str], order: str = "month_start") -> str:
     """The value, or else the nearest earlier one. This rule alone never looks ahead."""
-    return f"last({value}) IGNORE NULLS {over(keys, 'month_start', RUNNING)}"
+    return f"last({value}) IGNORE NULLS {over(keys, order, RUNNING)}"
 
 
 def next_known(value: str, keys: Sequence[str]) -> str:
@@ -26,10 +27,10 @@ def next_known(value: str, keys: Sequence[str]) -> str:
     return f"coalesce({value}, lead({value}) IGNORE NULLS {over(keys, 'month_start')})"
 
 
-def forward_then_backward(value: str, keys: Sequence[str]) -> str:
+def forward_then_backward(value: str, keys: Sequence[str], order: str = "month_start") -> str:
     """The last known value, or for a leading null the series' first one."""
-    first = f"first({value}) IGNORE NULLS {over(keys, 'month_start', WHOLE)}"
-    return f"coalesce({last_known(value, keys)}, {first})"
+    first = f"first({value}) IGNORE NULLS {over(keys, order, WHOLE)}"
+    return f"coalesce({last_known(value, keys, order)}, {first})"
 
 
 def backward_then_forward(value: str, keys: Sequence[str]) -> str:
