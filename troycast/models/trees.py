@@ -82,6 +82,23 @@ def empty_trees(count: int, depth: int) -> np.ndarray:
     return trees
 
 
+def split_gain(
+    left_count: np.ndarray,
+    left_total: np.ndarray,
+    count: np.ndarray | float,
+    total: np.ndarray | float,
+    l1: float,
+    l2: float,
+) -> np.ndarray:
+    """The penalised squared error saved by sending some of a node's rows left."""
+
+    def score(rows: np.ndarray | float, summed: np.ndarray | float) -> np.ndarray:
+        return np.maximum(np.abs(summed) - l1, 0) ** 2 / np.maximum(rows + l2, 1)
+
+    sides = score(left_count, left_total) + score(count - left_count, total - left_total)
+    return sides - score(count, total)
+
+
 def best_split(
     count: np.ndarray, total: np.ndarray, min_rows: int = 1, l1: float = 0.0, l2: float = 0.0
 ) -> Split:
@@ -90,14 +107,9 @@ def best_split(
     ``count[..., p, e]`` and ``total[..., p, e]`` are the number and the summed target of a node's
     rows whose predictor p is at most its edge e; the last edge takes in all rows.
     """
-
-    def score(rows: np.ndarray, summed: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(summed) - l1, 0) ** 2 / np.maximum(rows + l2, 1)
-
     all_count, all_total = count[..., -1:], total[..., -1:]
-    right_count = all_count - count
-    gain = score(count, total) + score(right_count, all_total - total) - score(all_count, all_total)
-    gain = np.where(np.minimum(count, right_count) >= min_rows, gain, 0.0)
+    gain = split_gain(count, total, all_count, all_total, l1, l2)
+    gain = np.where(np.minimum(count, all_count - count) >= min_rows, gain, 0.0)
     flat = gain.reshape(*gain.shape[:-2], gain.shape[-2] * gain.shape[-1])
     return Split(*np.divmod(flat.argmax(axis=-1), gain.shape[-1]), flat.max(axis=-1))
 

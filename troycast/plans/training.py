@@ -7,6 +7,7 @@ from dataclasses import asdict
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from troycast.domain import (
@@ -24,10 +25,12 @@ from troycast.domain import (
 from troycast.functions.prices import price_error
 from troycast.functions.sql import literal, over
 from troycast.models import ridge
-from troycast.models.boosting import BOOSTER_SETTINGS, BoostSettings, fit_each
+from troycast.models.boosting import BOOSTER_SETTINGS, Booster, BoostSettings, Round, fit_each
+from troycast.models.forest import ForestSettings
 from troycast.models.per_series import fit_per_series
-from troycast.models.pooled import training_set
+from troycast.models.pooled import BINS, NoTrainRows, training_set
 from troycast.models.registry import Registry, Release
+from troycast.models.rules import describe_tree
 from troycast.models.scoring import score, score_release
 from troycast.models.trees import TreeModel
 from troycast.operators import metrics, selection
@@ -35,12 +38,17 @@ from troycast.operators.features import features_within, only_split
 from troycast.operators.frames import collect_bounded, derive, project, side_by_side, summarize
 from troycast.plans.features import publish_splits, read_splits
 from troycast.plans.inputs import stored_panel, stored_splits
-from troycast.sources.folders import write_json
+from troycast.sources.folders import checkpoint, write_json
 from troycast.sources.outputs import JobOutput, read_folder
 from troycast.sources.tables import read_table
 
 MODEL_FOLDER = "models"
 RIDGE_MODEL = f"{MODEL_FOLDER}/ridge"
+PROGRESS_FOLDER = "progress"
+RULES_SCHEMA = """
+    node_no int, row_count bigint, mean_return double, predictor string, threshold double,
+    gain double"""
+CURVE_SCHEMA = "round_no int, attempt_no int, train_loss double, val_loss double, kept boolean"
 WALK_FORWARD = MonthRange(SPLITS["val"].first, SPLITS["test"].last)
 TUNING_GRID = (
     BoostSettings(),
@@ -84,29 +92,86 @@ def walk_forward_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save a forest of 200 shallow trees over all instruments, and score every split."""
+def fit_random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bins: int = BINS,
+    exact: bool = False,
+) -> DataFrame:
+    """Fit and save a forest of 200 shallow trees over all instruments, and score every split.
+
+    Trees split between ``bins`` quantile bins, or if ``exact`` try every threshold.
+    """
     output = JobOutput(spark, "fit_random_forest", out_dir)
     splits = publish_splits(output, stored_splits(spark, data_dir))
-    with training_set(splits) as rows:
+    with training_set(splits, bins=bins, exact=exact) as rows:
         forest = rows.fit_forest()
     return _save_and_score(output, splits, forest)
 
 
+def fit_exact_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grow and save one of the forest's trees on all train rows, trying every threshold.
+
+    The result lists its rules, with the train rows that the reloaded tree sends to each node.
+    Without train rows there are no nodes.
+    """
+    output = JobOutput(spark, "fit_exact_tree", out_dir)
+    train = checkpoint(only_split(stored_splits(spark, data_dir), "train"))
+    try:
+        with training_set(train, exact=True) as rows:
+            tree = rows.fit_forest(ForestSettings(trees=1, resample=False))
+    except NoTrainRows:
+        return read_folder(spark, [], RULES_SCHEMA)
+    return describe_tree(_save_trees(output, {FOREST: tree})[FOREST], train)
+
+
 def fit_boosted_depthwise(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bins: int = BINS,
+    exact: bool = False,
 ) -> DataFrame:
     """Fit and save boosted trees grown level by level and stopped early; score every split."""
     output = JobOutput(spark, "fit_boosted_depthwise", out_dir)
-    return _boost(output, stored_splits(spark, data_dir), "boost_depthwise")
+    return _boost(output, stored_splits(spark, data_dir), "boost_depthwise", bins, exact)
 
 
 def fit_boosted_leafwise(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bins: int = BINS,
+    exact: bool = False,
 ) -> DataFrame:
     """Fit and save boosted trees grown best leaf first and stopped early; score every split."""
     output = JobOutput(spark, "fit_boosted_leafwise", out_dir)
-    return _boost(output, stored_splits(spark, data_dir), "boost_leafwise")
+    return _boost(output, stored_splits(spark, data_dir), "boost_leafwise", bins, exact)
+
+
+def resume_booster_fit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pauses: Sequence[int] = (30, 300),
+) -> DataFrame:
+    """Fit and save the level-by-level booster in several attempts, and write its learning curve.
+
+    An attempt ends after each round in ``pauses``. The next knows only the input and the progress
+    in ``out_dir``, just as after a crash, and ends in the same model as a fit in one go. The curve
+    has the mean squared errors after every round, from 0; they are null beyond the early stop.
+    """
+    output, name = JobOutput(spark, "resume_booster_fit", out_dir), "boost_depthwise"
+    publish_splits(output, stored_splits(spark, data_dir))
+    for pause in (*pauses, None):
+        splits, predictors = read_splits(output)
+        with training_set(splits, predictors) as rows:
+            booster = rows.fit_booster(BOOSTER_SETTINGS[name], output.path(PROGRESS_FOLDER), pause)
+        if booster.is_finished:
+            break
+    _save_trees(output, {name: booster.model(name, predictors)})
+    return output.write("learning_curve", _learning_curve(spark, booster))
 
 
 def tune_boosters(
@@ -123,8 +188,11 @@ def tune_boosters(
     publish_splits(output, stored_splits(spark, data_dir))
     splits, predictors = read_splits(output)
     with training_set(splits, predictors) as rows:
-        fits = side_by_side(spark, *(partial(rows.fit_booster, settings) for settings in grid))
-    boosters = {f"setting_{no}": booster for no, booster in enumerate(fits, 1)}
+        fits = {
+            f"setting_{no}": partial(rows.fit_booster, own, output.path(f"{PROGRESS_FOLDER}/{no}"))
+            for no, own in enumerate(grid, 1)
+        }
+        boosters = dict(zip(fits, side_by_side(spark, *fits.values())))
     output.report(val_losses={name: booster.val_losses for name, booster in boosters.items()})
     models = {name: booster.model("booster", predictors) for name, booster in boosters.items()}
     shapes = [[len(m.trees), m.most_leaves(), m.deepest()] for m in models.values()]
@@ -210,24 +278,34 @@ def read_best_model(output: JobOutput) -> Row:
 def fit_tree_models(output: JobOutput, splits: DataFrame, predictors: Sequence[str]) -> Release:
     """Fit both boosters and the forest on written splits, reporting the boosters' val losses."""
     with training_set(splits, predictors) as rows:
+        fit_booster = partial(rows.fit_booster, progress_dir=output.path(PROGRESS_FOLDER))
         boosters, forest = side_by_side(
-            output.spark, lambda: fit_each(BOOSTER_SETTINGS, rows.fit_booster), rows.fit_forest
+            output.spark, lambda: fit_each(BOOSTER_SETTINGS, fit_booster), rows.fit_forest
         )
     output.report(val_losses={name: booster.val_losses for name, booster in boosters.items()})
     release = {name: booster.model(name, predictors) for name, booster in boosters.items()}
     return release | {FOREST: forest}
 
 
-def _boost(output: JobOutput, splits: DataFrame, name: str) -> DataFrame:
+def _boost(output: JobOutput, splits: DataFrame, name: str, bins: int, exact: bool) -> DataFrame:
     publish_splits(output, splits)
     saved, predictors = read_splits(output)
-    with training_set(saved, predictors) as rows:
-        booster = rows.fit_booster(BOOSTER_SETTINGS[name])
+    with training_set(saved, predictors, bins=bins, exact=exact) as rows:
+        booster = rows.fit_booster(BOOSTER_SETTINGS[name], output.path(PROGRESS_FOLDER))
     output.report(val_losses={name: booster.val_losses})
     scored = _save_and_score(output, saved, booster.model(name, predictors))
     return derive(scored, tree_count=literal(booster.best_round))
 
 
+def _learning_curve(spark: SparkSession, booster: Booster) -> DataFrame:
+    unplayed = [Round(None, None, None)] * (booster.settings.max_trees - booster.tree_count)
+    train_loss, val_loss, attempt_no = zip(*booster.rounds, *unplayed)
+    round_no, best = range(len(attempt_no)), booster.best_round
+    columns = [round_no, attempt_no, train_loss, val_loss, [no <= best for no in round_no]]
+    names = [field.split()[0] for field in CURVE_SCHEMA.split(",")]
+    return spark.createDataFrame(pa.table(columns, names), CURVE_SCHEMA).coalesce(1)
+
+
 def _save_and_score(output: JobOutput, splits: DataFrame, model: TreeModel) -> DataFrame:
     reloaded = _save_trees(output, {model.name: model})
     scored = score(splits, {"predicted_return": reloaded[model.name]})
