@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, table_rows, write_tables
 from troycast.jobs import all_jobs, writes_output
 from troycast.operators import deliveries, indicators, panel
+from troycast.operators.features import feature_table
 from troycast.operators.joins import salted_join
-from troycast.plans import forecasts
+from troycast.plans import checks, forecasts, panels
 from troycast.plans.inputs import Feeds, stored_splits
 from troycast.sources import downloads
+from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -21,7 +23,6 @@ LAZY_JOBS = [name for name, job in JOBS.items() if not writes_output(job)] + ["b
 SCORING_JOBS = {
     "approx_error_quantiles",
     "audit_forecast_answers",
-    "backtest_releases",
     "backtest_table",
     "compounded_forecast_answers",
     "early_stopping_round",
@@ -50,6 +51,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plan of every table that a job writes, by name."""
+    plans, write = {}, JobOutput.write
+
+    def noting(output, name, frame, *arguments, **options):
+        plans[name] = frame
+        return write(output, name, frame, *arguments, **options)
+
+    monkeypatch.setattr(JobOutput, "write", noting)
+    return lambda: {name: plan_of(frame) for name, frame in plans.items()}
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -94,6 +108,21 @@ def test_the_panel_reads_each_feed_once_and_never_shuffles_raw_text(
     assert shuffled and not re.search("quote_date|open_price|observation_date", shuffled)
 
 
+def test_the_written_panel_is_checked_and_turned_into_features_without_a_shuffle(
+    cluster_like, tiny_dir, out_dir, plan_of, written_plans
+):
+    panels.build_monthly_panel(cluster_like, tiny_dir, out_dir)
+    assert not {"Exchange", "Window"} & set(operators(written_plans()["panel_findings"]))
+    panel_table = panels.read_accepted_panel(JobOutput(cluster_like, "features", out_dir))
+    used = operators(plan_of(feature_table(panel_table)))
+    assert [used.count(name) for name in ("Scan", "Exchange", "Sort", "Window")] == [1, 0, 1, 1]
+
+
+def test_the_gate_writes_all_rows_in_one_pass(cluster_like, tiny_dir, written_plans):
+    checks.panel_quality_gate(cluster_like, tiny_dir)
+    assert sum(map(scanned_tables, written_plans().values()), []) == ["stored_panels"]
+
+
 def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(cluster_like, tiny_dir, capsys):
     feeds = Feeds.read(cluster_like, tiny_dir)
     lines = downloads.indicator_lines(

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troycast.domain import ENSEMBLE, LABEL, TREE_MODELS
-from troycast.functions.numbers import count_present, mean_of_present
-from troycast.functions.sql import RUNNING, array_of, literal, over, struct_of
+from troycast.functions.numbers import mean_of_present
+from troycast.functions.sql import RUNNING, over
 from troycast.models.batches import numpy_columns
 from troycast.models.registry import Release
 from troycast.models.trees import TreeModel, TreeScorer
@@ -59,25 +59,19 @@ def missing_predictors(release: Release, available: Sequence[str]) -> dict[str,
     return {name: predictors for name, predictors in lacking.items() if predictors}
 
 
-def score_release(features: DataFrame, release: Release) -> DataFrame:
-    """Add the returns of the three tree models and of their ``ensemble``, the mean.
-
-    A model that the release lacks gives a null column and is left out of the mean.
-    """
+def score_release(features: DataFrame, release: Release, *, lenient: bool = False) -> DataFrame:
+    """Add the three tree models' returns, null for one that the release lacks, and their mean."""
     absent = {name: _NO_RETURN for name in TREE_MODELS if name not in release}
-    return _with_ensemble(derive(score(features, release), **absent))
+    return with_ensemble(derive(score(features, release), **absent), lenient=lenient)
+
 
+def with_ensemble(scored: DataFrame, *, lenient: bool = False) -> DataFrame:
+    """Add ``ensemble``, the mean return of the three tree models, which is null if one of them is.
 
-def score_releases(features: DataFrame, releases: Mapping[int, Release]) -> DataFrame:
-    """Like ``score_release`` for several releases in one pass: a row per input row and release."""
-    models, rows = {}, []
-    for index, (release_no, release) in enumerate(releases.items()):
-        columns = {name: f"{name}_{index}" for name in TREE_MODELS if name in release}
-        models |= {column: release[name] for name, column in columns.items()}
-        returns = {name: columns.get(name, _NO_RETURN) for name in TREE_MODELS}
-        rows.append(struct_of(release_no=literal(release_no), **returns))
-    scored = project(score(features, models), *features.columns, f"inline({array_of(rows)})")
-    return derive(_with_ensemble(scored), members=count_present(TREE_MODELS))
+    Reports that should carry on without a model can be ``lenient``, and take the mean of the rest.
+    """
+    strict = f"({' + '.join(TREE_MODELS)}) / {len(TREE_MODELS)}"
+    return derive(scored, **{ENSEMBLE: mean_of_present(TREE_MODELS) if lenient else strict})
 
 
 def losses_by_round(rows: DataFrame, boosters: Mapping[str, TreeModel]) -> DataFrame:
@@ -115,7 +109,3 @@ def stop_early(losses: DataFrame, keys: Sequence[str], patience: int) -> DataFra
     gives_up = f"min(if(round_no - best >= {patience}, round_no, NULL)) {over(keys)}"
     played = derive(tracked, stop=gives_up).where("isnull(stop) OR round_no <= stop")
     return derive(played, is_best=f"round_no = max(best) {over(keys)}").drop("best", "stop")
-
-
-def _with_ensemble(scored: DataFrame) -> DataFrame:
-    return derive(scored, **{ENSEMBLE: mean_of_present(TREE_MODELS)})

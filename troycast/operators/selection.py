@@ -44,6 +44,17 @@ def mark_best(scorecards: DataFrame, keys: Sequence[str]) -> DataFrame:
     return derive(scorecards, is_best=f"{_COMPETES} AND row_number() {over(keys, _BEST_FIRST)} = 1")
 
 
+def mark_best_of_releases(scorecards: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_best`` to scorecards with one row per key, ``release_no`` and model.
+
+    Ties go to the highest release, and errors that differ only by the order of summing are tied.
+    """
+    lowest = f"min(if({_COMPETES}, val_mae, NULL)) {over(keys)}"
+    leading = derive(scorecards, leads=f"{_COMPETES} AND val_mae <= (1 + 1e-13D) * {lowest}")
+    order = f"leads DESC, release_no DESC, array_position({literal(CANDIDATES)}, model_name)"
+    return derive(leading, is_best=f"leads AND row_number() {over(keys, order)} = 1").drop("leads")
+
+
 def overfit_gaps(scorecards: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each fitted model, the ``gap`` by which its validation MAE exceeds its train MAE."""
     rows = _figures(scorecards, keys, FITTED_MODELS, ["train_mae", "val_mae"])

@@ -14,17 +14,20 @@ from troycast.domain import (
     NAIVE,
     PREDICTORS,
     PRICE,
+    SPLIT_METRICS,
     SPLITS,
+    TREE_MODELS,
 )
+from troycast.functions.numbers import count_present
 from troycast.functions.prices import price_after
 from troycast.functions.series import change
 from troycast.functions.sql import literal
-from troycast.models import scoring
+from troycast.models import node_scoring, scoring
 from troycast.models.boosting import BoostSettings
 from troycast.models.registry import Registry, Release
 from troycast.operators import metrics, quotes, selection
 from troycast.operators.features import assign_splits, feature_table, features_within
-from troycast.operators.frames import derive, project, summarize
+from troycast.operators.frames import derive, project, spread, summarize
 from troycast.operators.offsets import monthly_series
 from troycast.operators.profile import approximate_quantiles
 from troycast.plans.inputs import live_release, stored_panel, stored_splits
@@ -87,21 +90,37 @@ def backtest_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The test-month prices predicted by every saved release, live or not.
 
-    A model that lists a predictor which no longer exists is named in the report and gives nulls;
-    its release's ensemble is made of the other ``members``.
+    A model that lists a predictor which no longer exists is named in the table ``cannot_score``
+    and gives nulls; its release's ensemble is made of the other ``members``.
     """
-    saved = Registry.read(spark, data_dir).load_releases()
-    unusable = [
-        {"release_no": release_no, "model_name": name, "unknown_predictors": predictors}
-        for release_no, release in saved.items()
-        for name, predictors in scoring.missing_predictors(release, PREDICTORS).items()
-    ]
-    JobOutput(spark, "backtest_releases", out_dir).report(cannot_score=unusable)
-    releases = {no: models_that_can_score(models, f"release {no}") for no, models in saved.items()}
-    test = features_within(stored_panel(spark, data_dir), SPLITS["test"])
-    scored = scoring.score_releases(test, releases)
+    registry = Registry.read(spark, data_dir)
+    _report_unusable(JobOutput(spark, "backtest_releases", out_dir), registry)
+    test = features_within(spread(stored_panel(spark, data_dir), INSTRUMENT), SPLITS["test"])
+    scored = scoring.with_ensemble(node_scoring.score_releases(test, registry), lenient=True)
     prices = {name: price_after(PRICE, name) for name in CANDIDATES}
-    return project(scored, "release_no", *INSTRUMENT_MONTH, "members", **prices)
+    members = count_present(TREE_MODELS)
+    return project(scored, "release_no", *INSTRUMENT_MONTH, members=members, **prices)
+
+
+def rescore_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write fresh scorecards of every saved release, and name each instrument's best model of all.
+
+    A model that lists a predictor which no longer exists is named in the table ``cannot_score``.
+    Neither it nor its release's ensemble gets any metrics, and it holds up no other model.
+    """
+    output, registry = JobOutput(spark, "rescore_releases", out_dir), Registry.read(spark, data_dir)
+    _report_unusable(output, registry)
+    splits = assign_splits(feature_table(spread(stored_panel(spark, data_dir), INSTRUMENT)))
+    scored = scoring.with_ensemble(node_scoring.score_releases(splits, registry))
+    owner = [*INSTRUMENT, "release_no"]
+    cards = project(
+        metrics.scorecards(scored, owner, CANDIDATES),
+        *owner,
+        "model_name",
+        "isnotnull(coalesce(train_mae, val_mae, test_mae)) AS can_score",
+        *SPLIT_METRICS,
+    )
+    return output.write("release_scorecards", selection.mark_best_of_releases(cards, INSTRUMENT))
 
 
 def early_stopping_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +160,9 @@ def overfit_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest(panel: DataFrame, release: Release) -> DataFrame:
-    """The actual and predicted next prices of a panel's test rows."""
+    """The actual and predicted next prices of a panel's test rows, by the models that there are."""
     test = features_within(panel, SPLITS["test"])
-    return metrics.backtest_prices(scoring.score_release(test, release))
+    return metrics.backtest_prices(scoring.score_release(test, release, lenient=True))
 
 
 def models_that_can_score(release: Release, label: str) -> Release:
@@ -154,5 +173,11 @@ def models_that_can_score(release: Release, label: str) -> Release:
     return {name: model for name, model in release.items() if name not in unusable}
 
 
+def _report_unusable(output: JobOutput, registry: Registry) -> None:
+    unusable = node_scoring.models_that_cannot_score(registry)
+    output.write("cannot_score", output.watch(unusable, "cannot_score", models="count(*)"))
+    output.report()
+
+
 def _scored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_release(stored_splits(spark, data_dir), live_release(spark, data_dir))
