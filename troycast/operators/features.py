@@ -40,29 +40,15 @@ def with_measures(panel: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFra
     positive counts as missing. Spark computes only the measures that are selected afterwards.
     """
     months = MonthOffsets(keys)
-    price, cpi, policy_rate = map(months.series, ("usable_price", "cpi", "policy_rate"))
-
-    def inflation(back: int) -> str:
-        return series.percent_change(series.lagged(cpi, back), 12)
+    return months.derive(derive(panel, usable_price=positive_or_null(PRICE)), **_formulas(months))
 
-    def real_rate(back: int) -> str:
-        return f"{policy_rate(back)} - {inflation(back)}"
 
-    return months.derive(
-        derive(panel, usable_price=positive_or_null(PRICE)),
-        log_price="ln(usable_price)",
-        **{f"return_{h}m": series.log_return(price, h) for h in RETURN_HORIZONS},
-        ma3=series.moving_average(price),
-        ma3_ratio=series.moving_average_ratio(price),
-        volatility_3m=series.volatility(price),
-        cpi_yoy=inflation(0),
-        cpi_yoy_lag1=inflation(1),
-        real_rate=real_rate(0),
-        real_rate_lag1=real_rate(1),
-        policy_rate_lag1=policy_rate(1),
-        yield_spread="yield_10y - policy_rate",
-        return_next=series.forward_return(price),
-    )
+def measures_statement(table: str, keys: Sequence[str] = INSTRUMENT) -> str:
+    """``with_measures`` as the text of a query, to be saved. It also gives ``price_next``."""
+    months = MonthOffsets(keys)
+    priced = f"(SELECT *, {positive_or_null(PRICE)} AS usable_price FROM {table})"
+    next_price = months.series("usable_price")(-1)
+    return months.statement(priced, **_formulas(months), price_next=next_price)
 
 
 def complete_features(measures: DataFrame, keys: Sequence[str] = INSTRUMENT) -> DataFrame:
@@ -134,3 +120,28 @@ def summarize_splits(splits: DataFrame, keys: Sequence[str] = INSTRUMENT) -> Dat
         min_price=f"min({PRICE})",
         max_price=f"max({PRICE})",
     )
+
+
+def _formulas(months: MonthOffsets) -> dict[str, str]:
+    price, cpi, policy_rate = map(months.series, ("usable_price", "cpi", "policy_rate"))
+
+    def inflation(back: int) -> str:
+        return series.percent_change(series.lagged(cpi, back), 12)
+
+    def real_rate(back: int) -> str:
+        return f"{policy_rate(back)} - {inflation(back)}"
+
+    return dict(
+        log_price="ln(usable_price)",
+        **{f"return_{h}m": series.log_return(price, h) for h in RETURN_HORIZONS},
+        ma3=series.moving_average(price),
+        ma3_ratio=series.moving_average_ratio(price),
+        volatility_3m=series.volatility(price),
+        cpi_yoy=inflation(0),
+        cpi_yoy_lag1=inflation(1),
+        real_rate=real_rate(0),
+        real_rate_lag1=real_rate(1),
+        policy_rate_lag1=policy_rate(1),
+        yield_spread="yield_10y - policy_rate",
+        return_next=series.forward_return(price),
+    )

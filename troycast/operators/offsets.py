@@ -46,6 +46,14 @@ class MonthOffsets:
         fetched = derive(numbered, **self._fetches)
         return derive(fetched, **formulas).drop("month_no", *self._fetches)
 
+    def statement(self, table: str, /, **formulas: str) -> str:
+        """What ``derive`` does, as a query on ``table`` that also keeps its helper columns."""
+        query = f"SELECT *, {month_number('month_start')} AS month_no FROM {table}"
+        for columns in (self._fetches, formulas):
+            added = "".join(f", {text} AS {name}" for name, text in columns.items())
+            query = f"SELECT *{added} FROM ({query})"
+        return query
+
     def _fetch(self, column: str, back: int) -> str:
         name = f"{column}_back_{back}" if back > 0 else f"{column}_ahead_{-back}"
         self._fetches[name] = _value_at(column, back, self._keys, "month_no")
