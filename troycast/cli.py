@@ -6,7 +6,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
 
 from troycast.jobs import all_jobs, writes_output
 from troycast.plans.downloads import import_csv_feeds
@@ -18,7 +17,7 @@ from troycast.sources.tables import read_catalog
 
 log = logging.getLogger(__name__)
 
-_JOB_OPTIONS = ("source", "force", "since", "models_dir")
+_JOB_OPTIONS = ("source", "force", "models_dir", "bins", "exact")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -82,8 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's outputs")
     run.add_argument("--source", choices=SOURCES, help="what the stages start from")
     run.add_argument("--force", action="store_true", help="redo stages that are up to date")
-    run.add_argument("--since", type=datetime.fromisoformat, help="where a refresh starts")
-    run.add_argument("--models-dir", help="folder of retrained releases to answer with")
+    run.add_argument("--models-dir", help="folder of saved models to use instead of the default")
+    run.add_argument("--bins", type=int, help="how many quantile bins trees give each predictor")
+    run.add_argument("--exact", action="store_true", help="let trees try every threshold")
     run.set_defaults(command=_run_job)
 
     stage = commands.add_parser("stage", help="run one stage of run_all_stages")

@@ -15,14 +15,17 @@ _JOB_MODULES = (
     "plans.indicator_feed",
     "plans.downloads",
     "plans.panels",
+    "plans.history",
     "plans.gaps",
     "plans.checks",
     "plans.exports",
     "plans.features",
+    "plans.following",
     "plans.training",
     "plans.evaluation",
     "plans.analysis",
     "plans.forecasts",
+    "plans.linear",
     "plans.stages",
     "streaming.prices",
     "streaming.indicators",
