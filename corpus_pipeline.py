@@ -22,7 +22,8 @@ from troycast.operators.frames import derive
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score 0.7 or more with a classifier of the folder's ``labels``.
 
-    A null text is scored as an empty one, and without labels every document stays.
+    The classifier knows only the kinds of junk that the labels show. A null or blank text has no
+    n-grams and gets the model's base score, so it usually stays. Without labels all documents stay.
     """
     return keep_good_quality(docs, quality_model(spark, sf_dir))
 
