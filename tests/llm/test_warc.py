@@ -3,16 +3,16 @@
 import base64
 import gzip
 import hashlib
-import io
 import random
 import tracemalloc
+import zlib
 from datetime import UTC, datetime
 
 import pytest
 
 from tests.llm.corpora import SCHEMAS, documents, in_order, read_rows, write_corpus
-from troycast.llm import jobs, warc
-from troycast.llm.warc_records import Gap, PagedFile, Record, encode_record, salvage
+from troycast.llm import byte_files, jobs, warc, warc_records
+from troycast.llm.warc_records import Gap, Record, encode_record
 
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 PAGES = [
@@ -23,6 +23,8 @@ PAGES = [
     (-4, "http://example.com/long", "long " * 3_500_000),
     (None, "http://example.com/none", "<p>same é</p>"),
     (None, "http://example.com/alone", "alone"),
+    (1200, "http://example.com/" + "u" * 2_100_000 + "WARC/1.1", "thrice"),
+    *((no, "http://example.com/short", "thrice") for no in (-6, -7)),
     *[(-5, "http://example.com/twice", "twice")] * 2,
 ]
 
@@ -32,6 +34,11 @@ def record(no, block=None):
     return encode_record(fields, block or random.Random(no).randbytes(60))
 
 
+def salvage(data, chunk_bytes=5000):
+    chunks = (data[start : start + chunk_bytes] for start in range(0, len(data), chunk_bytes))
+    return warc_records.salvage(chunks)
+
+
 def ids(items):
     return [int(item.fields["warc-record-id"][7:-1]) for item in items if isinstance(item, Record)]
 
@@ -57,11 +64,11 @@ def test_payloads_survive_the_round_trip_in_standard_gzip_files(spark, tmp_path)
     found = warc.resolve_revisits(entries).collect()
     written = ((page_id, (html or "").encode()) for page_id, _, html in PAGES)
     assert in_order((row.page_id, row.payload) for row in found) == in_order(written)
-    assert sum(row.record_type == "revisit" for row in found) == 200
+    assert sum(row.record_type == "revisit" for row in found) == 202
     assert {"about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20x"} < {x.url for x in found}
     assert warc.quarantined_gaps(entries).isEmpty()
     files = [gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz")]
-    assert len(files) > 3
+    assert len(files) > 3 and str(len(files)) in (folder / "_SUCCESS").read_text()
     assert sum(content.count(b"\r\nWARC-Record-ID: ") for content in files) == len(PAGES)
 
 
@@ -108,37 +115,97 @@ def test_the_reader_reports_gaps_beside_the_records_it_saved(spark, tmp_path):
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_a_record_is_found_after_junk_of_any_length(pack):
-    for junk in range(2**14 - 12, 2**14 + 14):
+    for junk in range(15_000 - 12, 15_000 + 14):
         gap, found = salvage(b"?" * junk + pack(record(0)))
         assert (gap.start, gap.stop, found.start) == (0, junk, junk)
 
 
-@pytest.mark.parametrize("page_bytes", [1, 100, 50_000])
-def test_pages_of_any_size_give_what_the_whole_file_gives(page_bytes):
-    draw = random.Random(page_bytes)
+@pytest.mark.parametrize("chunk_bytes", [1, 100, 50_000])
+def test_chunks_of_any_size_give_what_the_whole_file_gives(chunk_bytes):
+    draw = random.Random(chunk_bytes)
     blocks = (draw.randbytes(draw.choice([5, 900, 40_000])) for _ in range(60))
     parts = [draw.choice([bytes, gzip.compress])(record(*one)) for one in enumerate(blocks)]
     data = b"".join(part[: len(part) // 2] if no % 3 else part for no, part in enumerate(parts))
-    items = list(salvage(PagedFile(io.BytesIO(data), page_bytes)))
-    assert items == list(salvage(data))
+    items = list(salvage(data, chunk_bytes))
+    assert items == list(salvage(data, len(data)))
     assert ids(items) == list(range(0, 60, 3))
 
 
-def test_a_paged_file_is_never_held_whole():
-    file = io.BytesIO((record(0, b"x" * 50_000) * 100 + b"?" * 2_000_000) * 3)
+def count_with_peak(items):
     tracemalloc.start()
-    count = sum(1 for _ in salvage(PagedFile(file, 100_000)))
+    count = sum(1 for _ in items)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
+    return count, peak
+
+
+def test_a_file_is_never_held_whole():
+    data = (record(0, b"x" * 50_000) * 100 + b"?" * 2_000_000) * 3
+    count, peak = count_with_peak(salvage(data, 100_000))
     assert count == 303 and peak < 1_000_000
 
 
-def test_files_too_large_for_spark_give_the_same_rows(spark, tmp_path):
-    (tmp_path / "small.warc").write_bytes(record(0))
-    large = gzip.compress(record(1, random.Random(1).randbytes(5000))) + b"??" + record(2)
-    (tmp_path / "large 100%.warc.gz").write_bytes(large)
-    expected = warc.read_archives(spark, str(tmp_path)).collect()
+def test_one_member_of_over_a_gibibyte_is_read_in_bounded_memory():
+    def member():
+        packer, megabyte = zlib.compressobj(0, wbits=31), record(0, b"x" * 2**20)
+        yield from (packer.compress(megabyte) for _ in range(1030))
+        yield packer.flush()
+
+    records = (item for item in warc_records.salvage(member()) if isinstance(item, Record))
+    count, peak = count_with_peak(records)
+    assert count == 1030 and peak < 20 * 2**20
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("lost", [1, 8, 500, 40_000])
+@pytest.mark.parametrize("following", [b"", gzip.compress(record(5000))], ids=["last", "followed"])
+def test_a_member_that_is_cut_short_keeps_its_sound_records(level, lost, following):
+    parts = [record(no) for no in range(1000)]
+    member = gzip.compress(b"".join(parts), level)[:-lost]
+    readable = zlib.decompressobj(wbits=31).decompress(member)
+    sound = [no for no, part in enumerate(parts) if part in readable]
+    items = list(salvage(member + following))
+    assert len(sound) > 500 and ids(items) == sound + [5000] * bool(following)
+    (gap,) = (item for item in items if isinstance(item, Gap))
+    assert len(member) - 300 < gap.start <= gap.stop == len(member)
+
+
+def test_a_folded_field_is_joined():
+    folded = record(0).replace(b"WARC-Date: 2024", b"WARC-Date: 20\r\n \t24")
+    assert [item.fields["warc-date"] for item in salvage(folded)] == ["20 24"]
+
+
+def test_files_of_any_name_and_size_are_streamed_from_a_store_that_only_spark_knows(spark, tmp_path):
+    draw = random.Random(0)
+    contents = {
+        "large [100%].warc.gz": draw.randbytes(3_000_000),
+        "plain.warc": b"\n\r\n\xff\xfe\r" * 9000 + b"\n",
+        "UPPER.WARC": draw.randbytes(90_000),
+        "part-7": draw.randbytes(90_000) + b"\n\n",
+        "not really.bz2": draw.randbytes(90_000),
+        "one.txt": b"\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
     strict = spark.newSession()
+    strict.conf.set("fs.viewfs.mounttable.archives.link./store", tmp_path.as_uri())
     strict.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
-    found = warc.read_archives(strict, str(tmp_path), whole_file_bytes=1000).collect()
-    assert len(found) == 4 and in_order(found) == in_order(expected)
+    strict.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    batches = byte_files.scan_files(strict, "viewfs://archives/store").toArrow().to_batches(999)
+    found = {file.path: b"".join(file.chunks) for file in byte_files.files_in(batches)}
+    assert found == {f"viewfs://archives/store/{name}": data for name, data in contents.items()}
+
+    (tmp_path / "real.warc.gz").write_bytes(gzip.compress(record(1, draw.randbytes(500_000))))
+    (entry,) = warc.read_archives(strict, "viewfs://archives/store/real.warc.gz").collect()
+    assert entry.payload_bytes == 500_000
+
+
+def test_the_job_fails_on_a_gap_in_its_own_archives(spark, tmp_path, monkeypatch):
+    def write_badly(pages, folder, **options):
+        warc.write_archives(pages, folder, **options)
+        (tmp_path / "archives" / "torn.warc.gz").write_bytes(gzip.compress(record(0))[:40])
+
+    monkeypatch.setattr(jobs, "write_archives", write_badly)
+    data_dir = write_corpus(tmp_path / "tables", pages=PAGES[:2])
+    with pytest.raises(OSError, match="cut short"):
+        jobs.archived_pages(spark, data_dir, str(tmp_path / "archives"))

@@ -27,7 +27,7 @@ from troycast.llm.tables import read_corpus
 from troycast.llm.token_counts import TokenCountCache
 from troycast.llm.vectors import on_grid
 from troycast.llm.vocabulary import Vocabulary
-from troycast.llm.warc import read_archives, resolve_revisits, write_archives
+from troycast.llm.warc import quarantined_gaps, read_archives, resolve_revisits, write_archives
 from troycast.llm.whitening import fit_whitening, identity_error, with_whitened
 from troycast.operators.frames import derive, project, summarize
 from troycast.sources.folders import fresh_folder, scratch_folder
@@ -115,10 +115,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``pages`` to WARC files in a new ``out_dir``, and list what reading them back gives."""
+    """Write ``pages`` to WARC files in a new ``out_dir``, and list what reading them back gives.
+
+    A gap in these archives would mean a lost page, and fails the job.
+    """
     folder = out_dir or fresh_folder(spark, "archives")
     write_archives(read_corpus(spark, data_dir, "pages"), folder, captured_at=datetime.now(UTC))
     entries = keep(read_archives(spark, folder, with_payloads=False), "archive-entries")
+    if gap := quarantined_gaps(entries).first():
+        raise OSError(f"the archives just written are damaged: {gap}")
     pages = resolve_revisits(entries)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -6,9 +6,9 @@ store and a retried task leaves nothing behind. The reader checks every record,
 valid one after a failure, and reports the bytes in between as a quarantined gap.
 
 Odd input: null html is an empty payload, and a null url becomes ``about:blank``. White space and
-control characters in urls are percent-encoded. Long pages are stored whole. Every row gets a
-record; rows that tie for the largest id are all responses, and a null id counts as the smallest. An
-empty table gives no records. Other columns are ignored.
+control characters in urls are percent-encoded. Long pages and urls are stored whole. Every row gets
+a record; rows that tie for the largest id are all responses, and a null id counts as the smallest.
+An empty table gives no records. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,22 +23,22 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from troycast.llm.arrays import text_slices
+from troycast.llm.byte_files import files_in, scan_files
 from troycast.llm.partitioning import with_group_totals
 from troycast.llm.staging import staging
-from troycast.llm.warc_records import Gap, PagedFile, Record, encode_record, salvage, sha1_base32
+from troycast.llm.warc_records import Gap, Record, encode_record, salvage, sha1_base32
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.joins import salted_join
-from troycast.sources.folders import list_names, rename
+from troycast.sources.folders import list_names, rename, write_json
 
 ARCHIVE_BYTES = 128 << 20
-WHOLE_FILE_BYTES = 256 << 20
 
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _RENAMES_AT_ONCE = 32
 _CHUNK_BYTES = 2 << 20
 _HTTP_HEAD = (
@@ -71,7 +71,8 @@ def write_archives(
     """Write ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new ``folder``.
 
     Payloads under ``min_revisit_bytes`` are always stored in full. A file holds about
-    ``archive_bytes`` of payloads at most, and each record is a gzip member of its own.
+    ``archive_bytes`` of payloads at most, and each record is a gzip member of its own. The folder
+    gets its ``_SUCCESS`` marker once all files are there under their final names.
     """
     spark = pages.sparkSession
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -95,38 +96,24 @@ def write_archives(
         marked = rows.alias("page").join(revisits.alias("revisit"), same, "left")
         planned = marked.select("page.page_id", "url", "payload", "original")
         chunks = planned.mapInArrow(compress, "chunk binary").selectExpr("string(chunk)")
-        writer = chunks.write.option("maxRecordsPerFile", archive_bytes // chunk_bytes)
+        writer = chunks.write.options(maxRecordsPerFile=archive_bytes // chunk_bytes, **_UNMARKED)
         writer.text(folder, compression="none", lineSep="\0")
     _name_as_archives(spark, folder)
 
 
-def read_archives(
-    spark: SparkSession,
-    path: str,
-    with_payloads: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
     """One row per valid record and per quarantined gap of the plain or gzip files at ``path``.
 
     Both have a file's ``path`` and a byte range. Gaps have a ``gap_reason`` and nothing else.
     Records have their ``fields``, and the size and digest of the payload that they really hold.
-
-    Spark hands files of up to ``whole_file_bytes`` to a task whole. Larger ones, of any size, give
-    the same rows but are read page by page through Arrow's file systems. For a store that only
-    Spark can reach, raise the limit; Spark allows anything under 2 GB.
+    Files of any size are streamed, each through one task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, uri, content in zip(*batch.columns):
-                items = salvage(content.as_py()) if content.is_valid else _salvage_at(uri.as_py())
-                yield from _entry_batches(name.as_py(), items, with_payloads)
+        for file in files_in(batches):
+            yield from _entry_batches(file.path, salvage(file.chunks, file.size), with_payloads)
 
-    files = spark.read.format("binaryFile").load(path)
-    named = ("path", "_metadata.file_path")
-    whole = project(files.where(f"length <= {whole_file_bytes}"), *named, "content")
-    paged = project(files.where(f"length > {whole_file_bytes}"), *named, content="binary(NULL)")
-    return whole.union(paged).mapInArrow(read, from_arrow_schema(_ENTRIES))
+    return scan_files(spark, path).mapInArrow(read, from_arrow_schema(_ENTRIES))
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
@@ -220,13 +207,7 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
     written = [name for name in list_names(spark, folder) if name.endswith(".txt")]
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         list(pool.map(name_one, written))
-
-
-def _salvage_at(uri: str) -> Iterator[Record | Gap]:
-    # What Hadoop calls s3a, Arrow calls s3.
-    store, location = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=":/%@")))
-    with store.open_input_file(location) as file:
-        yield from salvage(PagedFile(file))
+    write_json(spark, f"{folder}/_SUCCESS", {"archives": len(written)})
 
 
 def _entry_batches(
@@ -250,7 +231,7 @@ def _entry_batches(
                 "payload": payload if with_payloads else None,
             }
         rows.append(row)
-        held += 1024 + row.get("payload_bytes", 0)
+        held += 1024 + row.get("payload_bytes", 0) + sum(map(len, row.get("fields", {}).values()))
         if held >= _CHUNK_BYTES:
             yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
             rows, held = [], 0

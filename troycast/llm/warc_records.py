@@ -1,28 +1,33 @@
-"""The WARC 1.1 record format, and reading what can be saved from a damaged file."""
+"""The WARC 1.1 record format, and reading what can be saved from a damaged file.
+
+Files and gzip members are read as streams, so they may have any size. What is held at a time is one
+record, or the part of a member since its last valid record.
+"""
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import os
+import math
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Generator, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
-from typing import BinaryIO
-
-MAX_HEADER_BYTES = 1 << 20
-MAX_MEMBER_BYTES = 1 << 30
-PAGE_BYTES = 8 << 20
+from itertools import accumulate
+from typing import Any, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
-_HEADER_END = re.compile(BLANK_LINE)
+_LINE_END = re.compile(b"\r\n")
 _LONGEST_MARK = len(b"WARC/1.1\r\n")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+# So many packed bytes inflate to 16 MB at most.
 _STEP_BYTES = 1 << 14
+_CUT_SHORT, _CORRUPT = "gzip member is cut short", "gzip member is corrupt"
 
 
 class Damaged(Exception):
@@ -54,25 +59,6 @@ class Gap:
     reason: str
 
 
-class PagedFile:
-    """An open file that can be sliced like bytes, while only one page or slice of it is held."""
-
-    def __init__(self, file: BinaryIO, page_bytes: int = PAGE_BYTES) -> None:
-        self._file, self._page_bytes = file, page_bytes
-        self._size = file.seek(0, os.SEEK_END)
-        self._page_start, self._page = 0, b""
-
-    def __len__(self) -> int:
-        return self._size
-
-    def __getitem__(self, span: slice) -> bytes:
-        start, stop, _ = span.indices(self._size)
-        if start < self._page_start or stop > self._page_start + len(self._page):
-            self._page_start = self._file.seek(start)
-            self._page = self._file.read(max(stop - start, self._page_bytes))
-        return self._page[start - self._page_start : stop - self._page_start]
-
-
 def sha1_base32(content: bytes) -> str:
     """The digest that web archives customarily use."""
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -85,94 +71,196 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def salvage(data: bytes | PagedFile, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(chunks: Iterable[bytes], size: float = math.inf) -> Iterator[Record | Gap]:
     """Every valid record of a plain or gzip file, and a gap for each stretch that holds none.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
-    checks. What lies inside a gzip member is reported with the member's range.
+    checks. A damaged member keeps the records that pass their own checks, except that a failed
+    checksum condemns a record that is alone in its member. What lies inside a member is reported
+    from the member's start up to where it had been read. Knowing the file's ``size`` spares reading
+    ahead for a record whose stated length is impossible.
     """
-    position, gap = 0, None
-    while position < len(data):
+    return _joining_gaps(_scan(_Stream(chunks, size), inflate=True))
+
+
+class _Stream:
+    """Bytes that arrive in chunks. Those before a released position are forgotten."""
+
+    def __init__(self, chunks: Iterable[bytes], size: float = math.inf) -> None:
+        self.size = size
+        self._chunks, self._held, self._start = iter(chunks), bytearray(), 0
+
+    def read(self, start: int, stop: int) -> bytes:
+        """The bytes from ``start`` up to ``stop``, or as many of them as there are."""
+        while self._start + len(self._held) < stop and self._pull():
+            pass
+        return bytes(memoryview(self._held)[start - self._start : stop - self._start])
+
+    def find(self, mark: re.Pattern[bytes], start: int, *, releasing: bool = False) -> int:
+        """Where the next mark begins; the end of the stream if there is none."""
+        while not (found := mark.search(self._held, start - self._start)):
+            end = self._start + len(self._held)
+            start = max(start, end - _LONGEST_MARK)
+            if releasing:
+                self.release(start)
+            if not self._pull():
+                return end
+        return self._start + found.start()
+
+    def release(self, position: int) -> None:
+        """Promise not to read before this position again."""
+        del self._held[: position - self._start]
+        self._start = position
+
+    def _pull(self) -> bool:
+        chunk = next(self._chunks, None)
+        self._held += chunk or b""
+        return chunk is not None
+
+
+class _Step(NamedTuple):
+    """Where inflating stood in the file and in the content, with a copy of the inflater."""
+
+    packed: int
+    inflated: int
+    inflater: Any
+
+
+class _Member:
+    """A gzip member that is being inflated. ``stop`` is how far that has got in the file."""
+
+    def __init__(self, file: _Stream, start: int) -> None:
+        self.stop = start
+        self.damage: str | None = None
+        self._file = file
+        self._steps: deque[_Step] = deque()
+
+    def content(self) -> Iterator[bytes]:
+        """All that can be inflated. If that is not the whole member, ``damage`` says why."""
+        inflater, inflated = zlib.decompressobj(wbits=31), 0
+        while not (inflater.eof or self.damage):
+            self._steps.append(_Step(self.stop, inflated, inflater.copy()))
+            packed = self._file.read(self.stop, self.stop + _STEP_BYTES)
+            try:
+                chunk, self.damage = inflater.decompress(packed), None if packed else _CUT_SHORT
+            except zlib.error:
+                chunk, self.damage = b"".join(self._bytewise(self._steps[-1])), _CORRUPT
+            self.stop += len(packed) - len(inflater.unused_data)
+            inflated += len(chunk)
+            yield chunk
+
+    def confirm(self, inflated: int) -> None:
+        """Note that the content up to here is sound, so that its packed bytes can be forgotten."""
+        while len(self._steps) > 1 and self._steps[1].inflated < inflated:
+            self._steps.popleft()
+        self._file.release(self._steps[0].packed)
+
+    def packed_end_of(self, inflated: int) -> int:
+        """Where in the file the content up to here ends."""
+        self.confirm(inflated)
+        step = self._steps[0]
+        reached = accumulate(map(len, self._bytewise(step)), initial=step.inflated)
+        return step.packed + sum(total < inflated for total in reached)
+
+    def _bytewise(self, step: _Step) -> Iterator[bytes]:
+        """What each packed byte of a step inflates to, up to any error."""
+        inflater = step.inflater.copy()
+        with suppress(zlib.error):
+            for byte in self._file.read(step.packed, step.packed + _STEP_BYTES):
+                yield inflater.decompress(bytes([byte]))
+
+
+def _scan(stream: _Stream, inflate: bool) -> Iterator[Record | Gap]:
+    position = 0
+    while opening := stream.read(position, position + len(_GZIP_MAGIC)):
+        stream.release(position)
+        if inflate and opening == _GZIP_MAGIC:
+            position = yield from _scan_member(stream, position)
+            continue
         try:
-            if inflate and _holds_at(data, position, _GZIP_MAGIC):
-                content, stop = _inflate_member(data, position)
-                found = salvage(content, inflate=False)
-            else:
-                record = _parse_record(data, position)
-                found, stop = [record], record.stop
+            item = _parse_record(stream, position)
         except Damaged as damage:
-            stop = _find(data, _RECORD_START, position + 1, len(data))
-            gap = replace(gap, stop=stop) if gap else Gap(position, stop, str(damage))
-        else:
-            if gap:
-                yield gap
-            yield from (replace(item, start=position, stop=stop) for item in found)
-            gap = None
-        position = stop
-    if gap:
-        yield gap
-
+            stop = stream.find(_RECORD_START, position + 1, releasing=True)
+            item = Gap(position, stop, str(damage))
+        yield item
+        position = item.stop
 
-def _holds_at(data: bytes | PagedFile, position: int, mark: bytes) -> bool:
-    return data[position : position + len(mark)] == mark
 
+def _scan_member(file: _Stream, start: int) -> Generator[Record | Gap, None, int]:
+    """Yield what the member holds, and return where reading goes on.
 
-def _find(data: bytes | PagedFile, mark: re.Pattern[bytes], start: int, stop: int) -> int:
-    """Where the first mark between ``start`` and ``stop`` begins; ``stop`` if there is none."""
-    for position in range(start, min(stop, len(data)), _STEP_BYTES):
-        if found := mark.search(data[position : min(position + _STEP_BYTES + _LONGEST_MARK, stop)]):
-            return position + found.start()
+    The latest record waits for the next one or for the member's end, which decides on it.
+    """
+    member, waiting, latest, is_alone = _Member(file, start), [], None, True
+    for item in _joining_gaps(_scan(_Stream(member.content()), inflate=False)):
+        if isinstance(item, Record):
+            if latest:
+                yield from (replace(earlier, start=start, stop=member.stop) for earlier in waiting)
+                member.confirm(latest.stop)
+                waiting, is_alone = [], False
+            latest = item
+        waiting.append(item)
+    if not member.damage:
+        yield from (replace(item, start=start, stop=member.stop) for item in waiting)
+        return member.stop
+    sound_until = start
+    if latest and not (is_alone and member.damage == _CORRUPT):
+        sound_until = member.packed_end_of(latest.stop)
+        kept = (item for item in waiting if item.stop <= latest.stop)
+        yield from (replace(item, start=start, stop=sound_until) for item in kept)
+    stop = file.find(_RECORD_START, max(sound_until, start + 1), releasing=True)
+    yield Gap(sound_until, stop, member.damage)
     return stop
 
 
-def _inflate_member(data: bytes | PagedFile, start: int) -> tuple[bytes, int]:
-    inflater, content, position = zlib.decompressobj(wbits=31), bytearray(), start
-    while not inflater.eof:
-        chunk = data[position : position + _STEP_BYTES]
-        if not chunk:
-            raise Damaged("gzip member is cut short")
-        try:
-            content += inflater.decompress(chunk)
-        except zlib.error:
-            raise Damaged("gzip member is corrupt") from None
-        if len(content) > MAX_MEMBER_BYTES:
-            raise Damaged("gzip member is too large")
-        position += len(chunk)
-    return bytes(content), position - len(inflater.unused_data)
+def _joining_gaps(items: Iterable[Record | Gap]) -> Iterator[Record | Gap]:
+    gap = None
+    for item in items:
+        if isinstance(item, Gap):
+            gap = replace(gap, stop=item.stop) if gap else item
+        else:
+            yield from filter(None, (gap, item))
+            gap = None
+    if gap:
+        yield gap
 
 
-def _parse_record(data: bytes | PagedFile, start: int) -> Record:
-    version = _VERSION_LINE.match(data[start : start + _LONGEST_MARK])
+def _parse_record(stream: _Stream, start: int) -> Record:
+    version = _VERSION_LINE.match(stream.read(start, start + _LONGEST_MARK))
     if not version:
         raise Damaged("no version line")
-    header_end = _find(data, _HEADER_END, start, start + MAX_HEADER_BYTES)
-    if header_end == start + MAX_HEADER_BYTES:
-        raise Damaged("header does not end")
-    fields = _parse_fields(data[start + version.end() : header_end].decode(errors="replace"))
-    block_start = header_end + len(BLANK_LINE)
+    fields, block_start = _parse_fields(stream, start + version.end())
     block_end = block_start + int(fields["content-length"])
-    if not _holds_at(data, block_end, BLANK_LINE):
+    stop = block_end + len(BLANK_LINE)
+    if stop > stream.size or stream.read(block_end, stop) != BLANK_LINE:
         raise Damaged("block does not end at its stated length")
-    block = data[block_start:block_end]
+    block = stream.read(block_start, block_end)
     if not _matches_digest(block, fields.get("warc-block-digest", "")):
         raise Damaged("block digest differs")
-    return Record(start, block_end + len(BLANK_LINE), fields, block)
+    return Record(start, stop, fields, block)
 
 
-def _parse_fields(header: str) -> dict[str, str]:
+def _parse_fields(stream: _Stream, position: int) -> tuple[dict[str, str], int]:
+    """The fields of a header of any length, and where it ends."""
     fields: dict[str, str] = {}
-    for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n"):
-        name, colon, value = line.partition(":")
-        name = name.strip().lower()
-        # A header that was cut off runs on into the next one, and so repeats its fields.
-        if not colon or (name in fields and name in _MANDATORY_FIELDS):
-            raise Damaged("header is malformed")
+    while (line_end := stream.find(_LINE_END, position)) > position:
+        line = stream.read(position, line_end).decode(errors="replace")
+        position = line_end + len(_LINE_END.pattern)
+        if fields and line[0] in " \t":
+            name, earlier = fields.popitem()
+            value = earlier + " " + line.lstrip(" \t")
+        else:
+            name, colon, value = line.partition(":")
+            name = name.strip().lower()
+            # A header that was cut off runs on into the next one, and so repeats its fields.
+            if not colon or (fields.pop(name, None) is not None and name in _MANDATORY_FIELDS):
+                raise Damaged("header is malformed")
         fields[name] = value.strip(" \t")
     if not _MANDATORY_FIELDS <= fields.keys():
         raise Damaged("header lacks a mandatory field")
     if not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise Damaged("length is no number")
-    return fields
+    return fields, position + len(_LINE_END.pattern)
 
 
 def _matches_digest(block: bytes, stated: str) -> bool:
