@@ -34,7 +34,8 @@ IMPERSONAL_WORDS = frozenset("build ean invoice isbn order serial sku tracking v
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}")
+# Only the first letter is consumed, so that an account can start within what another might cover.
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)(?=([A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}))")
 _HEX_GROUPS = re.compile(r":[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:]++")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -99,8 +100,8 @@ def _emails(text: str) -> Ranges:
 def _accounts(text: str) -> Ranges:
     """Longest first, since a capitalised word after an account looks like another group."""
     for match in _IBAN.finditer(text):
-        gaps = (match.start() + at for at, symbol in enumerate(match[0]) if symbol == " ")
-        yield from ((match.start(), stop) for stop in (match.end(), *sorted(gaps, reverse=True)))
+        gaps = (match.start(1) + at for at, symbol in enumerate(match[1]) if symbol == " ")
+        yield from ((match.start(), stop) for stop in (match.end(1), *sorted(gaps, reverse=True)))
 
 
 def _colon_addresses(text: str) -> Ranges:
@@ -151,7 +152,8 @@ _SSN_WORDS = frozenset("security social ssn taxpayer".split())
 _IPV4 = _matches(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}")
 _DIGIT_RUN = _matches(r"[0-9](?:[ -]?[0-9])++")
 _INTERNATIONAL = _matches(r"\+[0-9][ ().0-9-]+[0-9]")
-_CARD_LAYOUT = _matches(r"[2-6](?<![\w.].)(?:[0-9]{12,18}|[0-9]{3}(?:[ .-][0-9]{4}){3})(?!\w)")
+_CARD_LAYOUT = _matches(r"[2-6](?<![\w.].)(?:[0-9]{13,18}|[0-9]{3}(?:[ .-][0-9]{4}){3})(?!\w)")
+_SHORT_CARD = _matches(r"[2-6](?<![\w.].)[0-9]{12}(?!\w)")
 _NATIONAL = _matches(r"[(0-9](?<![\w+].)[0-9]{1,4}\)?(?:[ ./-][0-9]{2,8}){1,4}(?!\w)")
 _SSN = _matches(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])")
 
@@ -162,7 +164,9 @@ KINDS = (
     Kind("phone", _INTERNATIONAL, _has_digits(10, 15), 0.6, _PHONE_WORDS, is_base=True),
     Kind("iban", _accounts, passes_mod97, 0.8, _BANK_WORDS),
     Kind("ipv6", _colon_addresses, _is_ipv6, 0.6, _HOST_WORDS),
-    Kind("other_card", _CARD_LAYOUT, _is_card(13, 19), 0.4, _CARD_WORDS),
+    # A card that further digits follow, such as its expiry date; then the rare ones of 13 digits.
+    Kind("other_card", _CARD_LAYOUT, _is_card(14, 19), 0.6, _CARD_WORDS),
+    Kind("other_card", _SHORT_CARD, _is_card(13, 13), 0.4, _CARD_WORDS),
     Kind("ssn", _SSN, _is_ssn, 0.3, _SSN_WORDS),
     Kind("national_phone", _NATIONAL, _has_digits(7, 12), 0.2, _PHONE_WORDS),
 )
