@@ -43,7 +43,8 @@ def fit_quality_model(
     """Fit a model to ``labels``, which has ``doc_id`` and ``quality``.
 
     It learns from a seeded random sample of at most ``max_rows`` whole labelled documents, with at
-    most ``max_bytes`` of text between them. These two bound the memory that fitting takes.
+    most ``max_bytes`` of text between them. These two bound the memory that fitting takes. If they
+    are so tight that the sample lacks a class which the labels have, that is an error.
     """
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +54,9 @@ def fit_quality_model(
             yield part.drop_columns("text").append_column("examples", examples)
 
     texts = derive(identified(docs), lot=f"xxhash64({settings.seed}, doc_id, text_hash)")
+    labelled = _labelled(texts, labels)
     with staging(docs.sparkSession, "quality-sample") as stage:
-        sample = stage(_draw_sample(texts, labels, max_rows, max_bytes))
+        sample = stage(_draw_sample(labelled, max_rows, max_bytes))
         chosen = texts.join(F.broadcast(sample), ["doc_id", "lot"]).select("lot", "is_good", "text")
         schema = "lot bigint, is_good boolean, examples array<array<int>>"
         rows = chosen.mapInArrow(featurise, schema).dropDuplicates(["lot"]).toArrow()
@@ -62,6 +64,9 @@ def fit_quality_model(
     order = np.argsort(rows["lot"].to_numpy())
     examples = [found.values.to_numpy() for row in order for found in rows["examples"][row]]
     is_good = np.array(rows["is_good"].to_pylist(), bool)[order]
+    classes = len(set(is_good))
+    if classes < 2 and classes < labelled.select("is_good").distinct().count():
+        raise ValueError("the sample lacks a class of the labels; raise max_rows or max_bytes")
     return nbsvm.fit(examples, is_good.repeat(2), settings)
 
 
@@ -77,7 +82,7 @@ def keep_good_quality(
     return docs.where(_score(docs, model) >= min_score)
 
 
-def _draw_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = summarize(
         labels.where("int(quality) IN (0, 1)"),
         ["doc_id"],
@@ -85,8 +90,11 @@ def _draw_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes:
         is_agreed="min(quality) = max(quality)",
     )
     sized = project(texts, "doc_id", "lot", bytes="octet_length(text)")
-    labelled = sized.where(f"bytes <= {max_bytes}").join(verdicts.where("is_agreed"), "doc_id")
-    drawn = labelled.distinct().orderBy("lot").limit(max_rows)
+    return sized.join(verdicts.where("is_agreed"), "doc_id")
+
+
+def _draw_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    drawn = labelled.where(f"bytes <= {max_bytes}").distinct().orderBy("lot").limit(max_rows)
     filled = derive(drawn, bytes=f"sum(bytes) {over([], 'lot', RUNNING)}")
     return filled.where(f"bytes <= {max_bytes}").select("doc_id", "lot", "is_good")
 
