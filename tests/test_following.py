@@ -25,7 +25,8 @@ from troycast.plans.following import follow_downloads
 from troycast.plans.panels import refresh_monthly_panel
 from troycast.sources import downloads
 from troycast.sources.keyed_table import KeyedTable
-from troycast.sources.ledger import FileLedger
+from troycast.sources.ledger import TrackedTable
+from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import SCHEMAS
 
 
@@ -76,23 +77,23 @@ def test_the_ledger_sees_what_changed_and_opens_only_the_files_needed(spark, lan
         listed = [(no, instrument, month(no), *values) for no, instrument, *values in cells]
         return arrow_table(SCHEMAS["stored_panels"], listed)
 
-    def look(entry):
-        ledger = FileLedger(spark, landing.folder, out_dir, entry)
-        seen = ledger.look_at("stored_panels", ["instrument_id"], lowest=["month_start"])
-        return ledger, seen, dict(map(tuple, seen.changed.collect()))
+    def look(known):
+        output, keys = JobOutput(spark, "job", out_dir), ["instrument_id"]
+        table = TrackedTable(output, landing.folder, "stored_panels", keys, known, ["month_start"])
+        return table, dict(map(tuple, table.changed_since(known).collect()))
 
     landing.put("stored_panels", "a", rows((1, 7, 5.0, None), (2, 8, 6.0)))
     landing.put("stored_panels", "b 100%", rows((3, 9, 7.0)))
-    first, _, changed = look(None)
+    first, changed = look(None)
     assert changed == {7: month(1), 8: month(2), 9: month(3)}
-    again, _, changed = look(entry := first.save())
-    assert not again.has_news and not changed
+    again, changed = look(first.version)
+    assert again.version == first.version and not changed
 
     landing.path("stored_panels", "b 100%").unlink()
     landing.put("stored_panels", "a", rows((1, 7, None, 5.0), (3, 9, 7.0)))
     landing.put("stored_panels", "c", rows((0, 6, 1.0)))
     for _ in range(2):
-        _, seen, changed = look(entry)
+        seen, changed = look(first.version)
         assert changed == {6: month(0), 7: month(1), 8: month(2)}
     # The file is spoilt on purpose, to show that it is not opened.
     landing.path("stored_panels", "a").write_bytes(b"junk")
@@ -200,13 +201,30 @@ def test_downloads_reach_the_training_table_in_any_order_and_after_a_stop(
     schema = spark.createDataFrame(panel[:0]).schema
     assert_same_rows(stored("current_panel", ["instrument_id", "month_start"], schema), panel)
     schema = "file_id bigint, line_no int, reject_reason string"
-    reasons = stored("quote_files_quarantine", downloads.LINE_KEY, schema).toArrow()["reject_reason"]
-    assert {"no_header", "missing_columns", "open_quote"} < set(reasons.to_pylist())
+    rejected = stored("quote_files_quarantine", downloads.LINE_KEY, schema).collect()
+    assert {"no_header", "missing_columns", "open_quote"} < {row.reject_reason for row in rejected}
     taken = pq.read_table(f"{out_dir}/taken_files").select(["table_name", "file_id"]).to_pylist()
-    landed = [(name, no) for name, files in everything.items() for no in files["file_id"].to_pylist()]
+    landed = [(name, no) for name in names for no in everything[name]["file_id"].to_pylist()]
     assert sorted(tuple(row.values()) for row in taken) == sorted(landed)
     assert report_of(out_dir, "follow_downloads")["batch_no"] == 2
 
     written = files_in(out_dir)
     follow(everything)
     assert files_in(out_dir) == written
+
+
+def test_a_change_in_the_feeds_is_followed_for_its_instruments_only(
+    spark, small_dir, landing, out_dir
+):
+    tables = dict(zip(SCHEMAS, read_all(small_dir, *SCHEMAS)))
+    is_late = (pc.field("instrument_id") == 1) & (pc.year(pc.field("received_at")) == 2024)
+    for name, rows in tables.items():
+        landing.put(name, "first", rows.filter(~is_late) if name == "price_quotes" else rows)
+    follow_downloads(spark, landing.folder, out_dir)
+    landing.put("price_quotes", "late", tables["price_quotes"].filter(is_late))
+    followed = follow_downloads(spark, landing.folder, out_dir).toArrow()
+    _, expected = followed_batches(small_dir, [{}])
+    unmarked = pa.Table.from_pylist(expected).drop_columns("last_batch")
+    assert_same_rows(followed.drop_columns("last_batch"), unmarked)
+    assert report_of(out_dir, "follow_downloads") == {"batch_no": 2, "instruments": 1}
+    assert followed.filter(pc.field("last_batch") == 2)["instrument_id"].unique().tolist() == [1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table_rows, write_tables
 from troycast.jobs import all_jobs, writes_output
-from troycast.operators import deliveries, indicators, panel
+from troycast.operators import deliveries, panel
 from troycast.operators.features import feature_table
 from troycast.operators.joins import salted_join
 from troycast.plans import checks, forecasts, panels
@@ -97,12 +97,11 @@ def test_jobs_on_a_few_years_push_their_months_to_the_scan(cluster_like, tiny_di
 def test_the_panel_reads_each_feed_once_and_never_shuffles_raw_text(
     cluster_like, tiny_dir, plan_of
 ):
-    feeds = Feeds.read(cluster_like, tiny_dir)
-    months = indicators.filled_months(feeds.days(), feeds.catalog)
-    plans = [plan_of(feeds.panel()), plan_of(indicators.indicator_columns(months))]
-    assert list(map(scanned_tables, plans)) == [["instruments", "price_quotes"], ["indicator_obs"]]
-    assert "Arguments: hashpartitioning(market_id" not in plans[0]
-    plan = "".join(plans)
+    plan = plan_of(Feeds.read(cluster_like, tiny_dir).panel())
+    feeds = [name for name in scanned_tables(plan) if name != "instruments"]
+    assert feeds == ["indicator_obs", "price_quotes"]
+    by_market = re.findall(r"Input (.*)\nArguments: hashpartitioning\(market_id", plan)
+    assert by_market and not any("instrument_id" in columns for columns in by_market)
     assert re.search(r"PushedFilters: .*In\(series_name", plan)
     shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plan))
     assert shuffled and not re.search("quote_date|open_price|observation_date", shuffled)

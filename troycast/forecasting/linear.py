@@ -1,8 +1,8 @@
 """Rolling a linear model forward month by month, within the JVM.
 
-The whole recursion of a state is one ``aggregate`` over its steps, written in the same formulas that
-derive the predictors elsewhere. It needs no Python worker, no shuffle and no loop of jobs, and its
-plan is the same for any horizon.
+The whole recursion of a state is one ``aggregate`` over its steps, written in the same formulas
+that derive the predictors elsewhere. It needs no Python worker, no shuffle and no loop of jobs, and
+its plan is the same for any horizon.
 """
 
 from __future__ import annotations

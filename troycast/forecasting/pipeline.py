@@ -1,8 +1,8 @@
 """From panel rows to next month's prices as a ``pyspark.ml`` pipeline that is saved as one unit.
 
-The feature rules and the price rule are stored as SQL text, and the model with its ordered predictor
-list and its scaling. So a saved unit goes on predicting as it did, whatever later becomes of the
-library's formulas, and applying it fits nothing.
+The feature rules and the price rule are stored as SQL text, and the model with its ordered
+predictor list and its scaling. So a saved unit goes on predicting as it did, whatever later becomes
+of the library's formulas, and applying it fits nothing.
 """
 
 from __future__ import annotations
@@ -151,7 +151,12 @@ class TreeRegressor(Estimator, _HasPredictors):
     model_name = _param("model_name", "forest, boost_depthwise or boost_leafwise")
     settings = _param("settings", "the settings that differ from that model's usual ones")
     exact = _param("exact", "whether every threshold is tried")
-    _defaults = {"predictors": list(PREDICTORS), "model_name": FOREST, "settings": {}, "exact": False}
+    _defaults = {
+        "predictors": list(PREDICTORS),
+        "model_name": FOREST,
+        "settings": {},
+        "exact": False,
+    }
 
     def _fit(self, dataset: DataFrame) -> FittedTrees:
         name, predictors = self["model_name"], self.checked_predictors()

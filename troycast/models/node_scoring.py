@@ -1,8 +1,8 @@
 """Scoring any number of saved releases straight from the registry's tables, within the JVM.
 
 The nodes of each release are packed into one row of arrays and joined to the feature rows, and one
-expression walks whatever trees a row finds there. So no model is collected, and the plan is the same
-for any number, size and depth of trees. For a single release, ``scoring`` is faster.
+expression walks whatever trees a row finds there. So no model is collected, and the plan is the
+same for any number, size and depth of trees. For a single release, ``scoring`` is faster.
 """
 
 from __future__ import annotations
@@ -120,9 +120,8 @@ def _pack_trees(nodes: DataFrame) -> DataFrame:
         {struct_of(places="array(start)", depth="-1")},
         (level, unused) -> if(size(level.places) = 0, level, {deeper}),
         level -> level.depth)"""
-    return project(
-        placed, "model_id", "tree_no", "nodes", root="nodes[start]", levels=f"array_repeat(0, {depth})"
-    )
+    levels = f"array_repeat(0, {depth})"
+    return project(placed, "model_id", "tree_no", "nodes", root="nodes[start]", levels=levels)
 
 
 def _prediction(model: str, values: str, is_forest: bool) -> str:

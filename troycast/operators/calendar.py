@@ -23,8 +23,8 @@ def keep_months(frame: DataFrame, span: MonthRange) -> DataFrame:
 
 
 def in_month_order(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather each series in one partition with its months ascending, without a global sort."""
-    gathered = frame.repartition(*keys) if keys else frame.repartition(1)
+    """Gather each series in one partition, or a single one in ranges, with months ascending."""
+    gathered = frame.repartition(*keys) if keys else frame.repartitionByRange("month_start")
     return gathered.sortWithinPartitions(*keys, "month_start")
 
 

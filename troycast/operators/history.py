@@ -14,7 +14,6 @@ from troycast.operators.fill import forward_then_backward
 from troycast.operators.frames import derive, filter_derived, project, summarize
 from troycast.operators.indicators import drop_bad_dates
 from troycast.operators.long_series import LongSeries, Timed, ranged_asof_join
-from troycast.sources.folders import checkpoint
 
 PRICE_HISTORY = ("quote_day", "position_no", PRICE, "imputed", "prior_price")
 
@@ -32,7 +31,7 @@ def price_history(repaired: DataFrame, keys: Sequence[str], folder: str) -> Data
         "quote_day",
         **{PRICE: per_gram("ounce_price")},
     )
-    series = LongSeries.of(checkpoint(dated), keys, ["quote_day", "quote_id"], folder)
+    series = LongSeries.of(dated, keys, ["quote_day", "quote_id"], folder)
     filled = series.interpolated(PRICE).with_prior(PRICE, "prior_price")
     return filled.rows().select("quote_id", *keys, *PRICE_HISTORY)
 
@@ -51,9 +50,9 @@ def with_latest_indicators(
 
 
 def _indicator_states(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All indicators of a market for each day on which one has a value. The first also holds before."""
+    """A market's indicators, per day on which one has a value. The first also holds before."""
     known = drop_bad_dates(days.where(is_one_of("series_name", INDICATORS)))
-    values = {name: f"max(if(series_name = {literal(name)}, obs_value, NULL))" for name in INDICATORS}
+    values = {n: f"max(if(series_name = {literal(n)}, obs_value, NULL))" for n in INDICATORS}
     wide = summarize(known.where("isnotnull(obs_value)"), [*keys, "obs_day"], **values)
     return derive(
         wide,

@@ -2,11 +2,12 @@
 
 A window takes a whole series into one task. Here the rows are instead sorted once into *ranges* of
 about equal size, wherever the series begin and end. Every step then runs within the ranges, and a
-series that crosses a boundary has one value carried over it: a count, or its nearest known row. Only
-the first and last series of a range can cross, so the carried values are at most two rows a range.
+series that crosses a boundary has one value carried over it: a count, or its nearest known row.
+Only the first and last series of a range can cross, so the carried values are at most two rows a
+range.
 
-The ranges are stored in buckets. That fixes them for good, also if an executor is lost, and lets any
-number of steps follow without another shuffle.
+The ranges are stored in buckets. That fixes them for good, also if an executor is lost, and lets
+any number of steps follow without another shuffle.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from troycast.functions.sql import RUNNING, over, struct_of
 from troycast.operators.frames import derive, project, summarize
 from troycast.sources.bucketed import Layout, read_bucketed, write_bucketed
-from troycast.sources.folders import checkpoint
+from troycast.sources.folders import checkpoint, fresh_folder
 
 # Ranges reach their buckets by hash, so it takes several to a bucket to fill these evenly.
-RANGES_PER_BUCKET = 8
-
+_RANGES_PER_BUCKET = 8
+_MIN_RANGE_ROWS, _BUCKET_ROWS = 1 << 11, 1 << 22
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -55,13 +56,18 @@ class LongSeries:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        folder: str,
+        folder: str | None = None,
         ranges: int | None = None,
     ) -> LongSeries:
-        """Sort rows into ``folder``, which must last while results are read. Reads them twice."""
-        spark = rows.sparkSession
-        layout = Layout.by(spark, ["range_no"], [*keys, *order])
-        dealt = rows.repartitionByRange(ranges or RANGES_PER_BUCKET * layout.buckets, *layout.order)
+        """Sort rows into ``folder``, by default a new shared one. Results are read from there.
+
+        Unless told, the number of ``ranges`` follows that of the rows.
+        """
+        spark, rows = rows.sparkSession, checkpoint(rows)
+        count, folder = rows.count(), folder or fresh_folder(spark, "long-series")
+        layout = Layout.by(spark, ["range_no"], [*keys, *order], at_least=count // _BUCKET_ROWS)
+        ranges = ranges or min(_RANGES_PER_BUCKET * layout.buckets, 1 + count // _MIN_RANGE_ROWS)
+        dealt = rows.repartitionByRange(ranges, *layout.order)
         numbered = derive(dealt, range_no="spark_partition_id()")
         write_bucketed(numbered, folder, layout)
         return cls(read_bucketed(spark, folder, numbered.schema), tuple(keys), tuple(order))
@@ -72,8 +78,9 @@ class LongSeries:
 
     def numbered(self) -> LongSeries:
         """Add ``position_no``, which counts the rows of each series from 1."""
+        before = f"sum({{}}) {self._across(_EARLIER)}"
         within = f"coalesce({{}}, 0) + row_number() {self._in_range()}"
-        return self._scan(position_no=Scan("count(*)", f"sum({{}}) {self._across(_EARLIER)}", within))
+        return self._scan(position_no=Scan("count(*)", before, within))
 
     def first_rows(self, count: int) -> DataFrame:
         """The ``count`` earliest rows of each series, with their ``position_no``."""
@@ -93,17 +100,17 @@ class LongSeries:
         Nulls at either end take the nearest value.
         """
         known = f"if(isnull({column}), NULL, {struct_of(no='position_no', value=column)})"
-        placed = self.numbered()._scan(behind=self._last_known(known), ahead=self._next_known(known))
+        neighbours = {"behind": self._last_known(known), "ahead": self._next_known(known)}
         rise = "(ahead.value - behind.value) * (position_no - behind.no)"
         on_line = f"behind.value + try_divide({rise}, ahead.no - behind.no)"
         values = {
             column: f"coalesce({column}, {on_line}, behind.value, ahead.value)",
             "imputed": f"isnull({column}) AND isnotnull(coalesce(behind, ahead))",
         }
-        return placed._derive(values, "behind", "ahead")
+        return self.numbered()._scan(**neighbours)._derive(values, *neighbours)
 
     def with_prior(self, column: str, name: str) -> LongSeries:
-        """Add, as ``name``, the column of the last row that is earlier in the first of ``order``."""
+        """Add, as ``name``, the column of the last row whose first ``order`` value is lower."""
         time = self.order[0]
         previous = self._last_known(struct_of(time=time, value=column), _EARLIER)
         closing = self._last_known(f"if(previous.time <=> {time}, NULL, previous)")
@@ -156,7 +163,7 @@ class LongSeries:
 
 
 class Timed(NamedTuple):
-    """One side of an as-of join: rows, their time, and an integer that orders those of equal time."""
+    """A side of an as-of join: rows, their time, and an integer that orders equal times."""
 
     rows: DataFrame
     time: str
@@ -167,7 +174,7 @@ def ranged_asof_join(
     points: Timed,
     history: Timed,
     keys: Sequence[str],
-    folder: str,
+    folder: str | None = None,
     *,
     strict: bool = False,
     ranges: int | None = None,

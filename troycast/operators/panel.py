@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from troycast.domain import (
     INDICATORS,
@@ -35,15 +36,23 @@ def first_per_month(stored_rows: DataFrame) -> DataFrame:
     return apply_to(firsts, PANEL_VALUES, nan_to_null)
 
 
-def attach_indicators(prices: DataFrame, instruments: DataFrame, columns: DataFrame) -> DataFrame:
+def attach_indicators(
+    prices: DataFrame, instruments: DataFrame, columns: DataFrame, span: MonthRange | None = None
+) -> DataFrame:
     """Give each monthly price its ``market_id`` and that market's indicator columns of the month.
 
     An instrument has few months, and they already lie together, so a plain join finds its market.
-    A few markets serve most instruments, so their indicators come through a ``Lookup``, which
-    broadcasts them while they are few and otherwise salts each market's months by instrument.
+    A few markets serve most instruments, so their indicators are broadcast while they are few, and
+    otherwise salted by instrument. If all prices lie in a ``span``, the number of markets may prove
+    them few before they are computed, and then both feeds are read at the same time.
     """
     placed = prices.join(instruments.select(*INSTRUMENT, "market_id"), *INSTRUMENT, "left")
-    by_month = Lookup(columns, ["market_id", "month_start"], MAX_BROADCAST_ROWS // 2)
+    key, max_rows = ["market_id", "month_start"], MAX_BROADCAST_ROWS // 2
+    markets = instruments.select("market_id").distinct()
+    if span and markets.count() * span.months <= max_rows:
+        needed = keep_months(columns, span).join(F.broadcast(markets), "market_id")
+        return placed.join(F.broadcast(needed), key, "left")
+    by_month = Lookup(columns, key, max_rows)
     # Salting reads its rows twice, which must not mean reading the raw quotes twice.
     return by_month.attach(placed if by_month.is_small else checkpoint(placed), "instrument_id")
 
@@ -65,7 +74,7 @@ def assemble_panel(
     """
     prices = keep_months(quotes.monthly_prices(tallies), span)
     columns = indicators.indicator_columns(indicators.filled_months(days, catalog))
-    aligned = attach_indicators(prices, instruments, columns)
+    aligned = attach_indicators(prices, instruments, columns, span)
     dense = complete_months(aligned, INSTRUMENT, PANEL_VALUES, span)
     if own_span:
         priced = f"(if(added, NULL, month_start)) {over(INSTRUMENT)}"
@@ -94,5 +103,5 @@ def assemble_forward_panel(
     observed = indicators.indicator_columns(indicators.observed_months(days, catalog))
     filled = fill.fill_nulls(observed, market, dict.fromkeys(INDICATORS, fill.last_known))
     latest = carry_forward(filled, market, span)
-    panel = attach_indicators(prices, instruments, latest.drop("source_month"))
+    panel = attach_indicators(prices, instruments, latest.drop("source_month"), span)
     return project(panel, *INSTRUMENT_MONTH, PRICE, "price_age", *INDICATORS)

@@ -19,14 +19,14 @@ from troycast.models.ridge import standardize
 from troycast.operators import features
 from troycast.operators.changes import IS_DELETION, find_changes
 from troycast.operators.columns import derive_where_null
-from troycast.operators.frames import derive, filter_derived, project, summarize
+from troycast.operators.frames import derive, filter_derived, project
 from troycast.operators.joins import Lookup
 from troycast.operators.panel import first_per_month
 from troycast.operators.profile import bin_edges
 from troycast.plans.inputs import Feeds, stored_panel, stored_splits
 from troycast.sources.folders import read_json, write_json
 from troycast.sources.keyed_table import KeyedTable
-from troycast.sources.ledger import FileLedger
+from troycast.sources.ledger import TrackedTable
 from troycast.sources.outputs import JobOutput, read_folder
 from troycast.sources.tables import doubles
 
@@ -115,14 +115,14 @@ def refresh_feature_table(
     output = JobOutput(spark, "refresh_feature_table", out_dir)
     schema = f"{FEATURE_SCHEMA}, change_kind string"
     table = KeyedTable(spark, output.path("current_features"), INSTRUMENT_MONTH, schema)
-    ledger = FileLedger(spark, data_dir, output.path("feature_inputs"), table.note())
-    panels = ledger.look_at("stored_panels", INSTRUMENT, lowest=["month_start"])
+    known = table.note()
+    panels = TrackedTable(output, data_dir, "stored_panels", INSTRUMENT, known, ["month_start"])
     if not table.exists():
         built = features.feature_table(first_per_month(panels.rows))
-        table.replace(derive(built, change_kind="'kept'"), note=ledger.save())
-    elif ledger.has_news:
+        table.replace(derive(built, change_kind="'kept'"), note=panels.version)
+    elif known != panels.version:
         stale_from = f"add_months(month_start, -{features.MONTHS_AHEAD})"
-        affected = Lookup(project(panels.changed, *INSTRUMENT, stale_from=stale_from))
+        affected = Lookup(project(panels.changed_since(known), *INSTRUMENT, stale_from=stale_from))
         needed = panels.rows_of(affected, "row_id").where(
             f"month_start >= add_months(stale_from, -{features.MONTHS_BACK})"
         )
@@ -130,14 +130,14 @@ def refresh_feature_table(
         fresh = features.feature_table(first_per_month(needed))
         stale = table.rows_of(affected).where("month_start >= stale_from")
         changes = find_changes(stale, fresh, INSTRUMENT_MONTH)
-        table.merge(changes, delete_when=IS_DELETION, note=ledger.save())
+        table.merge(changes, delete_when=IS_DELETION, note=panels.version)
     return table.read()
 
 
 def backfill_derived_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fill the gaps in the table of derived values in ``out_dir``, and change none that it holds."""
+    """Fill the gaps in the table of derived values in ``out_dir``, changing none that it holds."""
     output = JobOutput(spark, "backfill_derived_values", out_dir)
     return backfill_derived(output, stored_panel(spark, data_dir))
 

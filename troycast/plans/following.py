@@ -7,7 +7,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.domain import INSTRUMENT, INSTRUMENT_MONTH, PRICE
+from troycast.domain import INSTRUMENT, INSTRUMENT_MONTH, PRICE, SERIES
 from troycast.functions.sql import literal
 from troycast.operators.changes import IS_DELETION, find_changes
 from troycast.operators.features import FEATURES, assign_splits, feature_table
@@ -15,14 +15,15 @@ from troycast.operators.frames import cached, derive, side_by_side
 from troycast.operators.joins import Lookup
 from troycast.operators.panel import assemble_panel
 from troycast.plans.downloads import quarantine
+from troycast.plans.inputs import TrackedFeeds
 from troycast.plans.panels import PANEL_SCHEMA
 from troycast.plans.stores import ObservationStore, QuoteStore
 from troycast.sources import downloads
-from troycast.sources.folders import checkpoint, fingerprint
+from troycast.sources.folders import checkpoint
 from troycast.sources.keyed_table import KeyedTable
-from troycast.sources.ledger import DownloadLog
+from troycast.sources.ledger import DownloadLog, TrackedTable
 from troycast.sources.outputs import JobOutput
-from troycast.sources.tables import doubles, read_catalog, read_table, table_path
+from troycast.sources.tables import doubles, read_catalog, read_table
 
 TRAINING_SCHEMA = f"""
     instrument_id bigint, month_start date, split_name string, {doubles(PRICE, *FEATURES)},
@@ -32,9 +33,10 @@ TRAINING_SCHEMA = f"""
 def follow_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Take the downloads that are new since the last run into the panel and the training table.
 
-    Both start from the raw feeds. For each day the latest delivery wins, whenever it lands. Every
-    run that finds something new is one batch, and ``last_batch`` is the latest that inserted or
-    changed a row, or 0. A run without news writes nothing, and a stopped one can be run again.
+    Both start from the raw feeds, and follow changes in these too. For each day the latest delivery
+    wins, whenever it lands. Every run that finds something new is one batch, and ``last_batch`` is
+    the latest that inserted or changed a row, or 0. A run without news writes nothing, and a
+    stopped one can be run again.
     """
     follower = DownloadFollower(JobOutput(spark, "follow_downloads", out_dir), data_dir)
     landed = (read_table(spark, data_dir, name) for name in ("quote_files", "indicator_files"))
@@ -52,24 +54,26 @@ class DownloadFollower:
 
     def __init__(self, output: JobOutput, data_dir: str) -> None:
         spark, self.output = output.spark, output
-        self.quotes, self.observations = side_by_side(
-            spark, partial(QuoteStore, output, data_dir), partial(ObservationStore, output, data_dir)
-        )
-        self.basis = [self.quotes.feed_version, self.observations.feed_version] + [
-            fingerprint(spark, table_path(data_dir, name))
-            for name in ("instruments", "series_catalog")
-        ]
-        self.instruments = read_table(spark, data_dir, "instruments")
-        self.catalog = read_catalog(spark, data_dir)
         self.log = DownloadLog(spark, output.path("taken_files"))
         self.panel = KeyedTable(spark, output.path("current_panel"), INSTRUMENT_MONTH, PANEL_SCHEMA)
         self.training = KeyedTable(
             spark, output.path("training_table"), INSTRUMENT_MONTH, TRAINING_SCHEMA
         )
+        listed = (self.training.note() or {}).get("instruments")
+        self.quotes, self.observations, instruments = side_by_side(
+            spark,
+            partial(QuoteStore, output, data_dir),
+            partial(ObservationStore, output, data_dir),
+            partial(TrackedTable, output, data_dir, "instruments", INSTRUMENT, listed),
+        )
+        catalog = read_catalog(spark, data_dir)
+        self.feeds = TrackedFeeds(self.quotes.feed, self.observations.feed, instruments, catalog)
         if not self.training.exists():
-            self.panel.replace(self._build_panel(None), note=self.basis)
+            tallies, days = self.quotes.tallies(), self.observations.table.read()
+            panel = assemble_panel(tallies, days, instruments.rows, catalog)
+            self.panel.replace(panel, self.feeds.versions())
             first_rows = derive(_training_rows(self.panel.read()), last_batch="0")
-            self.training.replace(first_rows, note=self.basis)
+            self.training.replace(first_rows, self.feeds.versions())
 
     def take_in(self, quote_files: DataFrame, indicator_files: DataFrame) -> None:
         """Make one batch of those files that are new, and of any change in the other inputs."""
@@ -78,15 +82,15 @@ class DownloadFollower:
             partial(self._take_quotes, quote_files),
             partial(self._take_observations, indicator_files),
         )
-        touched = [instruments for instruments in touched if instruments is not None]
-        if not self.panel.note() == self.training.note() == self.basis:
-            self._update(None)
-        elif touched:
-            self._update(Lookup(reduce(DataFrame.union, touched).distinct()))
-        else:
-            return
-        self.output.report(batch_no=self.log.batch_no)
-        self.log.record()
+        affected = [instruments for instruments in touched if instruments is not None]
+        for table in (self.panel, self.training):
+            if table.note() != self.feeds.versions():
+                affected.append(self.feeds.affected_since(table.note()))
+        if affected:
+            instruments = Lookup(reduce(DataFrame.union, affected).distinct())
+            self._update(instruments)
+            self.output.report(batch_no=self.log.batch_no, instruments=instruments.row_count)
+            self.log.record()
 
     def _take_quotes(self, landed: DataFrame) -> DataFrame | None:
         if (files := self.log.unseen("quote_files", landed)) is None:
@@ -98,9 +102,10 @@ class DownloadFollower:
     def _take_observations(self, landed: DataFrame) -> DataFrame | None:
         if (files := self.log.unseen("indicator_files", landed)) is None:
             return None
-        lines, take_in = downloads.indicator_lines(files, self.catalog), self.observations.take_in
+        lines = downloads.indicator_lines(files, self.feeds.catalog)
+        take_in = self.observations.take_in
         markets = self._store("indicator_files", lines, downloads.INDICATOR_LINE, take_in)
-        return self.instruments.join(markets, "market_id", "left_semi").select(*INSTRUMENT)
+        return self.feeds.in_markets(markets)
 
     def _store(
         self,
@@ -114,15 +119,14 @@ class DownloadFollower:
             quarantine(self.output, table, parsed, section=f"{table}_quarantined")
             return take_in(downloads.loaded(parsed))
 
-    def _update(self, affected: Lookup | None) -> None:
-        """Rebuild and validate these instruments, or all, and write the rows that differ."""
-        panel = checkpoint(self._build_panel(affected))
+    def _update(self, affected: Lookup) -> None:
+        """Rebuild and validate these instruments, and write the rows that differ."""
+        panel = checkpoint(self._panel_of(affected).drop("measures"))
 
         def merge(table: KeyedTable, fresh: DataFrame) -> None:
-            stored = table.read() if affected is None else table.rows_of(affected)
-            changes = find_changes(stored, fresh, INSTRUMENT_MONTH)
+            changes = find_changes(table.rows_of(affected), fresh, INSTRUMENT_MONTH)
             stamped = derive(changes, last_batch=literal(self.log.batch_no))
-            table.merge(stamped, delete_when=IS_DELETION, note=self.basis)
+            table.merge(stamped, delete_when=IS_DELETION, note=self.feeds.versions())
 
         side_by_side(
             self.output.spark,
@@ -130,17 +134,12 @@ class DownloadFollower:
             partial(merge, self.training, _training_rows(panel)),
         )
 
-    def _build_panel(self, affected: Lookup | None) -> DataFrame:
-        if affected is None:
-            instruments, tallies = self.instruments, self.quotes.tallies()
-            days = self.observations.table.read()
-        else:
-            instruments = affected.restrict(self.instruments, "instrument_id")
-            tallies = self.quotes.tallies(affected.table)
-            names = f"explode({literal(list(self.catalog))}::array<string>)"
-            series = derive(instruments.select("market_id").distinct(), series_name=names)
-            days = self.observations.table.rows_of(Lookup(series, series.columns))
-        return assemble_panel(tallies, days, instruments, self.catalog).drop("measures")
+    def _panel_of(self, affected: Lookup) -> DataFrame:
+        listed = affected.restrict(self.feeds.instruments.rows, *INSTRUMENT)
+        names = f"explode({literal(list(self.feeds.catalog))}::array<string>)"
+        series = derive(listed.select("market_id").distinct(), series_name=names)
+        days = self.observations.table.rows_of(Lookup(series, SERIES))
+        return assemble_panel(self.quotes.tallies(affected.table), days, listed, self.feeds.catalog)
 
 
 def _training_rows(panel: DataFrame) -> DataFrame:

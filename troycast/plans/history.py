@@ -9,7 +9,7 @@ from troycast.operators.history import PRICE_HISTORY, price_history, with_latest
 from troycast.operators.indicators import first_per_day
 from troycast.operators.joins import Lookup
 from troycast.plans.quote_feed import repair_quote_prices
-from troycast.sources.folders import checkpoint, scratch_folder
+from troycast.sources.folders import scratch_folder
 from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def build_quote_history(
     days = first_per_day(read_table(spark, data_dir, "indicator_obs"))
     with scratch_folder(spark, "quote-history") as folder:
         prices = price_history(repaired, INSTRUMENT, f"{folder}/by_instrument")
-        placed = checkpoint(markets.attach(prices, "quote_id"))
+        placed = markets.attach(prices, "quote_id")
         history = with_latest_indicators(placed, days, ["market_id"], f"{folder}/by_market")
         columns = ("quote_id", *INSTRUMENT, *PRICE_HISTORY, *INDICATORS)
         written = output.write("quote_history", history.select(*columns))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from troycast.domain import INSTRUMENT
 from troycast.models.registry import Registry, Release
 from troycast.operators import indicators, quotes
 from troycast.operators.features import assign_splits, feature_table
+from troycast.operators.joins import Lookup
 from troycast.operators.panel import assemble_panel, first_per_month
+from troycast.sources.ledger import TrackedTable
 from troycast.sources.tables import Catalog, read_catalog, read_table
 
 
@@ -45,6 +50,49 @@ class Feeds:
         return assemble_panel(self.tallies(), self.days(), self.instruments, self.catalog)
 
 
+@dataclass(frozen=True)
+class TrackedFeeds:
+    """The inputs of a panel, and how they have changed since it was written."""
+
+    quotes: TrackedTable
+    observations: TrackedTable
+    instruments: TrackedTable
+    catalog: Catalog
+
+    def versions(self) -> dict[str, Any]:
+        """What a panel of these inputs should note, for ``affected_since``."""
+        return {
+            "price_quotes": self.quotes.version,
+            "indicator_obs": self.observations.version,
+            "instruments": self.instruments.version,
+            "frequencies": {name: info.frequency for name, info in self.catalog.items()},
+        }
+
+    def affected_since(self, known: Mapping[str, Any]) -> DataFrame:
+        """The instruments whose quotes, market or market's indicators have changed."""
+        has_same_rules = known.get("frequencies") == self.versions()["frequencies"]
+        series = self.observations.changed_since(known.get("indicator_obs"))
+        others = self.in_markets(series) if has_same_rules else self.instruments.rows
+        quoted = self.quotes.changed_since(known.get("price_quotes"))
+        listed = self.instruments.changed_since(known.get("instruments"))
+        return quoted.union(listed).union(others.select(*INSTRUMENT)).distinct()
+
+    def in_markets(self, rows: DataFrame) -> DataFrame:
+        """The instruments of the markets that some rows name."""
+        return _markets_of(rows).restrict(self.instruments.rows, *INSTRUMENT).select(*INSTRUMENT)
+
+    def whole(self) -> Feeds:
+        """All rows of the feeds."""
+        return Feeds(self.quotes.rows, self.observations.rows, self.instruments.rows, self.catalog)
+
+    def about(self, instruments: Lookup) -> Feeds:
+        """The quotes of some instruments, and the observations of their markets."""
+        listed = instruments.restrict(self.instruments.rows, *INSTRUMENT)
+        own_quotes = self.quotes.rows_of(instruments, "quote_id")
+        observations = self.observations.rows_of(_markets_of(listed), "obs_id")
+        return Feeds(own_quotes, observations, listed, self.catalog)
+
+
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored panels with one row per instrument and month."""
     return first_per_month(read_table(spark, data_dir, "stored_panels"))
@@ -58,3 +106,7 @@ def stored_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_release(spark: SparkSession, data_dir: str) -> Release:
     """The saved models that are in service."""
     return Registry.read(spark, data_dir).load_live()
+
+
+def _markets_of(rows: DataFrame) -> Lookup:
+    return Lookup(rows.select("market_id").distinct(), ["market_id"])

@@ -215,12 +215,16 @@ def tune_boosters(
 
 
 def train_and_compare_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    bins: int = BINS,
+    exact: bool = False,
 ) -> DataFrame:
     """Fit and save four models, compare them with ensemble and baseline, and pick the best."""
     output = JobOutput(spark, "train_and_compare_models", out_dir)
     publish_splits(output, stored_splits(spark, data_dir))
-    return train_on_saved_splits(output)
+    return train_on_saved_splits(output, bins, exact)
 
 
 def train_models_per_instrument(
@@ -250,10 +254,10 @@ def train_models_per_instrument(
     return written
 
 
-def train_on_saved_splits(output: JobOutput) -> DataFrame:
+def train_on_saved_splits(output: JobOutput, bins: int = BINS, exact: bool = False) -> DataFrame:
     """Fit, save and compare all models on the splits in ``output``, and write the metrics table."""
     splits, predictors = read_splits(output)
-    fitted = fit_tree_models(output, splits, predictors)
+    fitted = fit_tree_models(output, splits, predictors, bins, exact)
     release, linear = side_by_side(
         output.spark,
         lambda: _save_trees(output, fitted),
@@ -275,9 +279,15 @@ def read_best_model(output: JobOutput) -> Row:
     return read_folder(output.spark, output.path("metrics"), schema).where("is_best").first()
 
 
-def fit_tree_models(output: JobOutput, splits: DataFrame, predictors: Sequence[str]) -> Release:
+def fit_tree_models(
+    output: JobOutput,
+    splits: DataFrame,
+    predictors: Sequence[str],
+    bins: int = BINS,
+    exact: bool = False,
+) -> Release:
     """Fit both boosters and the forest on written splits, reporting the boosters' val losses."""
-    with training_set(splits, predictors) as rows:
+    with training_set(splits, predictors, bins=bins, exact=exact) as rows:
         fit_booster = partial(rows.fit_booster, progress_dir=output.path(PROGRESS_FOLDER))
         boosters, forest = side_by_side(
             output.spark, lambda: fit_each(BOOSTER_SETTINGS, fit_booster), rows.fit_forest
