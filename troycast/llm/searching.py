@@ -23,7 +23,7 @@ from troycast.sources.folders import scratch_folder
 BLOCK_COMPONENTS = 1 << 20
 NO_SCORE = np.iinfo(np.int64).min
 
-# Hashing fills blocks unevenly, so they are planned only this full. What overflows gets its own.
+# Blocks are planned only this full, as they never come out quite even. What overflows gets its own.
 _PLANNED_FILL = 0.9
 
 
@@ -42,7 +42,7 @@ def answer_in_blocks(
     spark = queries.sparkSession
     size = summarize(queries, [], rows="count(*)", longest="max(size(embedding))").first()
     block_rows = max(1, block_components // ((size.longest or 0) + 2 * results_per_query + 1))
-    dealt = queries.repartition(math.ceil(max(size.rows, 1) / block_rows / _PLANNED_FILL), "vec_id")
+    dealt = queries.repartition(math.ceil(max(size.rows, 1) / block_rows / _PLANNED_FILL))
     with scratch_folder(spark, "query-blocks") as folder:
         blocks = write_table(dealt, f"{folder}/queries", maxRecordsPerFile=block_rows)
         for block_no, file in enumerate(blocks.inputFiles()):
