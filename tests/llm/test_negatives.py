@@ -69,8 +69,8 @@ def test_many_blocks_with_ties_and_odd_rows(spark):
 
 
 def test_both_ends_of_a_window_are_included(spark, tmp_path):
-    negatives = {2: 11, 3: 10, 4: 8, 5: 7}
-    rows = [(0, [1 / 256], 0), (1, [10 / 256], 1), *((i, [x / 256], 2) for i, x in negatives.items())]
+    negatives = [(no, [score / 256], 2) for no, score in enumerate([11, 10, 8, 7], 2)]
+    rows = [(0, [1 / 256], 0), (1, [10 / 256], 1), *negatives]
     found = jobs.hard_negatives(spark, write_corpus(tmp_path, embeddings=rows)).collect()
     assert in_order(found) == [(0, 1, 1, 3, 10, 10), (0, 1, 2, 4, 10, 8)]
 

@@ -175,7 +175,7 @@ def test_a_folded_field_is_joined():
     assert [item.fields["warc-date"] for item in salvage(folded)] == ["20 24"]
 
 
-def test_files_of_any_name_and_size_are_streamed_from_a_store_that_only_spark_knows(spark, tmp_path):
+def test_files_of_any_name_and_size_come_from_a_store_that_only_spark_knows(spark, tmp_path):
     draw = random.Random(0)
     contents = {
         "large [100%].warc.gz": draw.randbytes(3_000_000),

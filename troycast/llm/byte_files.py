@@ -3,8 +3,8 @@
 Spark's binary reader holds a file whole and stops at 2 GB. Its text reader streams, and leaves the
 bytes between line feeds untouched. Hadoop's pass-through codec keeps it from inflating or splitting
 a file, so each file reaches one task in order, from any store and with the session's settings. A
-task holds one batch of lines at a time. The codec goes by suffix, so a file whose name has no dot is
-held whole instead. A byte-order mark that opens a streamed file is skipped and not counted.
+task holds one batch of lines at a time. The codec goes by suffix, so a file whose name has no dot
+is held whole instead. A byte-order mark that opens a streamed file is skipped and not counted.
 """
 
 from __future__ import annotations

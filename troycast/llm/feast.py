@@ -2,8 +2,8 @@
 
 Inertia counts cut the top of the spectrum into intervals that can be solved apart. For each, the
 integral of the resolvent around it projects onto its eigenvectors. Gauss quadrature turns that into
-a few complex shifted solves, and Rayleigh-Ritz takes the pairs from the projected space. An interval
-is done only when it has given as many pairs as the inertia counts say that it holds.
+a few complex shifted solves, and Rayleigh-Ritz takes the pairs from the projected space. An
+interval is done only when it has given as many pairs as the inertia counts say that it holds.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ QUADRATURE_NODES = 8
 # Eigenvalues below this share of the trace cannot be told from zero in double precision.
 NOISE_SHARE = 1e-11
 
-# Eigenvalues within this share of the trace stay together, or their vectors might not be orthogonal.
+# Eigenvalues within this share of the trace stay together, to keep their vectors orthogonal.
 _NARROWEST_SHARE = 1e-6
 _RESIDUAL_SHARE = 1e-11
 _MAX_PROJECTIONS = 20
@@ -106,8 +106,8 @@ def top_intervals(
 def eigenpairs_in(covariance: np.ndarray, interval: Interval) -> tuple[np.ndarray, np.ndarray]:
     """All eigenvalues of the interval, and their unit eigenvectors as rows.
 
-    The space has room for all nearby eigenvectors, so each projection gains four digits or more. One
-    more follows after all pairs have passed, which takes them to full precision.
+    The space has room for all nearby eigenvectors, so each projection gains four digits or more.
+    One more follows after all pairs have passed, which takes them to full precision.
     """
     tolerance = _RESIDUAL_SHARE * np.linalg.norm(covariance)
     vectors = np.random.default_rng(0).standard_normal((len(covariance), interval.nearby))

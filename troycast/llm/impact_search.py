@@ -2,16 +2,16 @@
 
 Every task cuts the rows that it reads into shards, so indexing needs no shuffle and copies cannot
 crowd a shard. A shard lists the rows of each dimension in *segments* of equal quantised impact. A
-query reads the segments of all dimensions by falling impact, a score at a time, and adds up an upper
-bound for each row. It stops once the bounds prove that all but a few rows are out, whatever the
-unread segments hold, and these possible members are scored exactly.
+query reads the segments of all dimensions by falling impact, a score at a time, and adds up an
+upper bound for each row. It stops once the bounds prove that all but a few rows are out, whatever
+the unread segments hold, and these possible members are scored exactly.
 
 Odd input: a row with a null id, or whose vector is null or holds a null or non-finite component,
 takes no part. Zero and empty vectors score 0, and vectors meet only those of their own length. Ties
 go to the smaller id. Every indexed row is a candidate, also a repeated one, except for a query with
 its id. Queries that repeat an id are answered once, for their smallest vector. A query with fewer
-than ``k`` candidates gets them all, and empty tables give no rows. Other columns are ignored. Scores
-that could exceed 62 bits are an error.
+than ``k`` candidates gets them all, and empty tables give no rows. Other columns are ignored.
+Scores that could exceed 62 bits are an error.
 """
 
 from __future__ import annotations

@@ -5,11 +5,12 @@ that covariance's spectrum is cut into intervals, which tasks solve side by side
 Applying the result shuffles nothing. Only matrices of the vectors' own length are ever collected or
 broadcast, and that length is checked first.
 
-Odd input: a vector that is null or empty, holds a null or non-finite component, or does not have the
-most common length (the longest, on a tie) is not fitted and is whitened to null. Every other row
-counts, also a repeated one or one with a null id. Directions without variance cannot be whitened and
-are left out, so few, equal or no vectors give fewer components or none. Equal eigenvalues get some
-orthonormal basis of their space. Other columns pass through; one named ``whitened`` is replaced.
+Odd input: a vector that is null or empty, holds a null or non-finite component, or does not have
+the most common length (the longest, on a tie) is not fitted and is whitened to null. Every other
+row counts, also a repeated one or one with a null id. Directions without variance cannot be
+whitened and are left out, so few, equal or no vectors give fewer components or none. Equal
+eigenvalues get some orthonormal basis of their space. Other columns pass through; one named
+``whitened`` is replaced.
 """
 
 from __future__ import annotations
