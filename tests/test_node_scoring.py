@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from tests.random_models import NAMES, random_trees
 from tests.support import NAN, frame, physical_plan, report_of, table_rows, write_tables
-from tests.test_models import NAMES, random_trees
 from troycast.domain import TREE_MODELS
 from troycast.models import node_scoring, scoring
 from troycast.models.registry import Registry, node_table
