@@ -60,5 +60,5 @@ def test_heaps_carry_the_best_across_tiles():
     best = neighbours.Heaps(7)
     neighbours.search_blocks(tile_of(vectors[:3]), tile_of(vectors), best)
     expected = brute_force(list(enumerate(vectors[:3])), list(enumerate(vectors)), 7)
-    found = best.to_batch(pa.scalar(0))["vec_ids"].flatten().to_pylist()
+    found = best.to_batch()["vec_ids"].flatten().to_pylist()
     assert found == [vec_id for _, _, vec_id, _ in expected]

@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, as a block matrix join on int8 tiles.
 
-Queries and candidates are dealt into blocks, and each pair of blocks meets in one task. There the
-vectors are quantised to int8, and tiles of integer products give every score within a proven error.
+The candidates are stored once, and blocks of queries of bounded size pass over them where they lie.
+Both are quantised to int8, and tiles of integer products give every score within a proven error.
 Only pairs whose upper bound can still reach a query's best are recomputed in double precision, and
-heaps merge them across tiles and blocks. No true neighbour can be pruned, so recall is 1.
+heaps merge them across tiles and tasks. No true neighbour can be pruned, so recall is 1.
 
 Odd input: a vector that is null, empty or zero, or holds a null or non-finite component, takes no
 part, nor does a row with a null id. Of rows that repeat an id, the smallest usable vector stands
@@ -14,24 +14,26 @@ than ``k`` candidates gets them all, and empty tables give no rows. Other column
 from __future__ import annotations
 
 import heapq
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from troycast.llm.arrays import run_starts
+from troycast.llm.searching import BLOCK_COMPONENTS, answer_in_blocks
+from troycast.llm.staging import staging
+from troycast.llm.vectors import IS_FINITE, by_length, in_chunks
 from troycast.operators.frames import derive, project, summarize
 from troycast.session import task_count
+from troycast.sources.folders import fresh_folder
 
-BLOCK_COMPONENTS = 1 << 21
 TILE_QUERIES, TILE_CANDIDATES = 128, 4096
 
-_BLOCK_PAIR = ("query_block", "candidate_block", "dimension")
-_BEST = "query_block int, query_id bigint, scores array<double>, vec_ids array<bigint>"
+_BEST = "query_id bigint, scores array<double>, vec_ids array<bigint>"
 # Relative allowance for rounding in the bounds themselves and in the exact scores.
 _ROUNDING = 1e-9
 
@@ -41,52 +43,36 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates with another id: query_id, rank, vec_id and score.
 
-    Both tables have ``vec_id`` and ``embedding``. A block holds about ``block_components`` numbers.
+    Both tables have ``vec_id`` and ``embedding``. A block holds up to ``block_components`` numbers.
     """
-    asked, offered = usable_vectors(queries), usable_vectors(candidates)
-    tasks = task_count(queries.sparkSession)
-    candidate_blocks = max(_blocks_for(candidates, block_components), math.isqrt(tasks))
-    query_blocks = max(_blocks_for(queries, block_components), math.ceil(tasks / candidate_blocks))
-    asked = derive(
-        asked, query_block=_own_block(query_blocks), candidate_block=_all_blocks(candidate_blocks)
-    )
-    offered = derive(
-        offered, candidate_block=_own_block(candidate_blocks), query_block=_all_blocks(query_blocks)
-    )
-
-    def search(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
-        best = Heaps(k)
-        if len(left) and len(right):
-            search_blocks(Tile.of(left), Tile.of(right), best)
-        return pa.Table.from_batches([best.to_batch(key[0])])
+    spark = queries.sparkSession
 
     def merge(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        _: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         best = Heaps(k)
         for batch in batches:
             for row in batch.to_pylist():
                 best.offer(row["query_id"], row["scores"], row["vec_ids"])
-        yield best.to_batch(key[0])
+        yield best.to_batch()
+
+    def answer(block: Broadcast[pa.Table]) -> DataFrame:
+        partial = offered.mapInArrow(lambda batches: _search(batches, block.value, k), _BEST)
+        dealt = derive(partial, merger=f"int(pmod(xxhash64(query_id), {8 * task_count(spark)}))")
+        merged = dealt.groupBy("merger").applyInArrow(merge, _BEST)
+        ranked = merged.selectExpr("query_id", "scores", "posexplode(vec_ids) AS (place, vec_id)")
+        return project(ranked, "query_id", rank="place + 1", vec_id="vec_id", score="scores[place]")
 
-    pairs = query_blocks * candidate_blocks
-    left, right = (
-        side.repartition(pairs, *_BLOCK_PAIR).groupBy(*_BLOCK_PAIR) for side in (asked, offered)
-    )
-    partial = left.cogroup(right).applyInArrow(search, _BEST)
-    merging = derive(partial, query_block=f"int(pmod(xxhash64(query_id), {8 * pairs}))")
-    merged = merging.groupBy("query_block").applyInArrow(merge, _BEST)
-    ranked = merged.selectExpr("query_id", "scores", "posexplode(vec_ids) AS (place, vec_id)")
-    return project(ranked, "query_id", rank="place + 1", vec_id="vec_id", score="scores[place]")
+    with staging(spark, "neighbour-candidates") as stage:
+        offered, path = stage(usable_vectors(candidates)), fresh_folder(spark, "neighbours")
+        return answer_in_blocks(usable_vectors(queries), answer, path, k, block_components)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One finite, non-zero vector per id, with its ``dimension``."""
+    """One finite, non-zero vector per id."""
     typed = project(vectors, "embedding", vec_id="bigint(vec_id)")
-    finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    usable = typed.where(f"isnotnull(vec_id) AND {finite} AND exists(embedding, x -> x != 0)")
-    unique = summarize(usable, ["vec_id"], embedding="min(embedding)")
-    return derive(unique, dimension="size(embedding)")
+    usable = typed.where(f"isnotnull(vec_id) AND {IS_FINITE} AND exists(embedding, x -> x != 0)")
+    return summarize(usable, ["vec_id"], embedding="min(embedding)")
 
 
 @dataclass(frozen=True)
@@ -141,14 +127,13 @@ class Heaps:
         heaps = (self._heaps[query_id] for query_id in query_ids.tolist())
         return np.array([heap[0][0] if len(heap) == self.k else -np.inf for heap in heaps])
 
-    def to_batch(self, query_block: pa.Scalar) -> pa.RecordBatch:
+    def to_batch(self) -> pa.RecordBatch:
         """One row per query, with its candidates best first."""
         best = [sorted(heap, reverse=True) for heap in self._heaps.values()]
         scores = [[score for score, _ in entries] for entries in best]
         vec_ids = [[-negated for _, negated in entries] for entries in best]
         return pa.record_batch(
             {
-                "query_block": pa.repeat(query_block, len(best)),
                 "query_id": pa.array(list(self._heaps), pa.int64()),
                 "scores": pa.array(scores, pa.list_(pa.float64())),
                 "vec_ids": pa.array(vec_ids, pa.list_(pa.int64())),
@@ -198,14 +183,11 @@ def _survivors(queries: Tile, candidates: Tile, best: Heaps) -> tuple[np.ndarray
     return np.nonzero(~(upper < floors[:, None]) & ~is_own)
 
 
-def _blocks_for(vectors: DataFrame, block_components: int) -> int:
-    components = summarize(vectors, [], total="sum(array_size(embedding))").first().total
-    return math.ceil((components or 0) / block_components)
-
-
-def _own_block(blocks: int) -> str:
-    return f"int(pmod(xxhash64(vec_id), {blocks}))"
-
-
-def _all_blocks(blocks: int) -> str:
-    return f"explode(sequence(0, {blocks - 1}))"
+def _search(
+    batches: Iterator[pa.RecordBatch], queries: pa.Table, k: int
+) -> Iterator[pa.RecordBatch]:
+    best, tiles = Heaps(k), {length: Tile.of(rows) for length, rows in by_length(queries)}
+    for candidates in map(Tile.of, in_chunks(batches, TILE_CANDIDATES)):
+        if fitting := tiles.get(candidates.codes.shape[1]):
+            search_blocks(fitting, candidates, best)
+    yield best.to_batch()
