@@ -75,6 +75,11 @@ def test_a_run_stops_at_a_failure_and_resumes_there(spark, tiny_dir, out_dir, mo
         "coverage": (5, 10 * len(panel) // 612),
     }
 
+    outputs = {row.output_name: row for row in stages.rebuild(spark, out_dir, tiny_dir).collect()}
+    assert {name: (row.stage_no, row.row_count) for name, row in outputs.items()} == counts
+    assert not any(row.rebuilt for row in outputs.values())
+    assert outputs["panel"].figure == pytest.approx(pc.mean(panel["price_per_gram"]).as_py())
+
 
 def test_requests_are_answered_from_csv_downloads_alone(spark, small_dir, tmp_path, out_dir):
     days = [month(no, 1975) for no in range(612)]

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from troycast.functions.sql import RUNNING, over
 from troycast.operators.frames import project, summarize
@@ -67,7 +69,7 @@ def scan_lines(
         to_line_id=f"sum(line_count) {in_all} - line_count - first_position + 1",
     )
     by_block = Lookup(placed.join(layouts, "file_path"), _BLOCK, max_broadcast_rows=20_000)
-    return project(
+    numbered = project(
         by_block.restrict(lines, "position"),
         *owners,
         *layouts.columns,
@@ -75,3 +77,14 @@ def scan_lines(
         line_no="position + to_line_no",
         line_id="position + to_line_id",
     )
+    return numbered.unionByName(_empty_files(text, by_block.table), allowMissingColumns=True)
+
+
+def _empty_files(text: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A first line for each file that has none, so that it is rejected rather than overlooked."""
+    listed = pa.table({"file_path": pa.array(text.inputFiles(), pa.string())})
+    unread = text.sparkSession.createDataFrame(listed).alias("listed")
+    # The two spell the start of a local path differently.
+    same = " = ".join(f"replace({side}.file_path, ':///', ':/')" for side in ("listed", "read"))
+    absent = unread.join(blocks.alias("read"), F.expr(same), "left_anti")
+    return project(absent, "file_path", status="'no_header'", line_text="''", line_no="1L")
