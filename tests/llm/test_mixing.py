@@ -51,6 +51,29 @@ def test_every_source_comes_near_its_reshared_target(mix):
     assert budget - LONGEST <= taken.total() <= budget
 
 
+def test_the_draws_are_those_of_a_plain_queue(mix):
+    targets = {row.source: row.target for row in mix.report().collect()}
+    shuffled = mix.queue.orderBy("lot", "doc_id").select("doc_id", "size", "source").collect()
+    waiting = []
+    for source_no, source in enumerate(SOURCES):
+        own = [row for row in shuffled if row.source == source and row.size]
+        for place, queued in enumerate(accumulate(row.size for row in own * 2)):
+            waiting.append((queued / targets[source], source_no, *divmod(place, len(own)), own))
+    budget, spent, expected = 1.5 * sum(row.size for row in shuffled), 0, []
+    for _, _, epoch, place, own in sorted(waiting):
+        if spent + own[place].size > budget:
+            break
+        expected.append((spent, own[place].doc_id, epoch, own[place].size))
+        spent += own[place].size
+    assert sorted(mix.draws.select("position", "doc_id", "epoch", "size").collect()) == expected
+    taken, drawn = Counter(), Counter()
+    for row in mix.report().collect():
+        taken[row.doc_id] += row.taken
+    for _, doc_id, _, size in expected:
+        drawn[doc_id] += size
+    assert taken == drawn
+
+
 def test_the_documents_come_in_a_gapless_order_that_blends_throughout(mix):
     drawn = sorted(passed_through(mix.documents(), mix.docs, "position", "text", "source"))
     sizes = [len(brute_force.words(text)) for _, text, _ in drawn]

@@ -16,6 +16,7 @@ table gives no rows. Other columns pass through; one named like a result is repl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,8 +34,6 @@ Weigher = Callable[[DataFrame], DataFrame]
 # Weights are configuration, so the table of sources must stay small enough to sort and broadcast.
 MAX_SOURCE_BYTES = 64 << 20
 RANGE_ROWS = 1 << 17
-# Ranges have one row each in a task that adds them up; past this many, they grow instead.
-MAX_RANGES = 1 << 20
 
 _SOURCE_ORDER = "source ASC NULLS LAST"
 _ROW = ("lot", "doc_id", "twin")
@@ -114,7 +113,7 @@ def mix_sources(
             raise ValueError("too many sources to weigh one by one; group them first")
         numbered = derive(sources, source_no=f"row_number() {over([], _SOURCE_ORDER)} - 1")
         targets = stage(source_targets(weigh(numbered), budget_share * total.words, max_epochs))
-        ranges = min(8 * shard_count(spark, total.docs, 8 * RANGE_ROWS), MAX_RANGES)
+        ranges = 8 * shard_count(spark, total.docs, 8 * RANGE_ROWS)
         queue = keep(_queued(sized, targets, ranges, stage), "mix-queue")
         draws = _in_finish_order(queue, max_epochs, ranges, stage)
         within_budget = draws.where(f"position + size <= {int(budget_share * total.words)}")
@@ -149,7 +148,7 @@ def _queued(sized: DataFrame, targets: DataFrame, ranges: int, stage: Stage) ->
     # A source needs no more ranges than it has documents, which keeps their table small.
     own_ranges = f"least({ranges}, 1 + source_size DIV 1024)"
     ranged = derive(rows, part=f"floor((lot / pow(2, 64) + 0.5) * {own_ranges})")
-    queued = _running_total(ranged, ["source_no"], "lot, doc_id", "queued", stage)
+    queued = _running_total(ranged, ["source_no"], "lot, doc_id", "queued", ranges, stage)
     twin = f"row_number() {over(['source_no', 'part', 'lot', 'doc_id'], 'queued')}"
     return derive(queued, twin=twin).drop("part")
 
@@ -162,16 +161,27 @@ def _in_finish_order(queue: DataFrame, max_epochs: int, ranges: int, stage: Stag
     # Up to time 1, where all targets are met, ranges are even; later ones widen to stay few.
     part = f"floor(if(finish <= 1, finish, 1 + ln(finish)) * {ranges})"
     ranged = project(timed, *_ROW, "source_no", "size", "epoch", "finish", part=part)
-    ordered = _running_total(ranged, [], "finish, source_no", "spent", stage)
+    ordered = _running_total(ranged, [], "finish, source_no", "spent", ranges, stage)
     return project(ordered, *_ROW, "size", "epoch", position="spent - size")
 
 
 def _running_total(
-    rows: DataFrame, keys: list[str], order: str, name: str, stage: Stage
+    rows: DataFrame, keys: list[str], order: str, name: str, ranges: int, stage: Stage
 ) -> DataFrame:
-    """Add up ``size`` per key along ``order``, of which the column ``part`` numbers the ranges."""
-    parts = summarize(rows, [*keys, "part"], size="sum(size)")
-    before = f"sum(size) {over(keys, 'part', RUNNING)} - size"
-    placed = rows.join(stage(project(parts, *keys, "part", before=before)), [*keys, "part"])
+    """Add up ``size`` per key along ``order``, of which the column ``part`` numbers the ranges.
+
+    The ranges' totals are added up in two levels, so that no task gets more than about the square
+    root of a key's ``ranges``.
+    """
+    totals = summarize(rows, [*keys, "part"], size="sum(size)")
+    parts, bundle = derive(totals, bundle=f"part DIV {math.isqrt(ranges)}"), [*keys, "bundle"]
+    bundles = project(
+        summarize(parts, bundle, size="sum(size)"),
+        *bundle,
+        before_bundle=f"sum(size) {over(keys, 'bundle', RUNNING)} - size",
+    )
+    before = f"before_bundle + sum(size) {over(bundle, 'part', RUNNING)} - size"
+    starts = stage(project(parts.join(bundles, bundle), *keys, "part", before=before))
+    placed = rows.join(starts, [*keys, "part"])
     within = f"sum(size) {over([*keys, 'part'], order, RUNNING)}"
     return derive(placed, **{name: f"before + {within}"}).drop("before")
