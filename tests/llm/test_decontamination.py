@@ -84,8 +84,24 @@ def test_an_empty_benchmark_hits_nothing(spark, tmp_path):
     assert in_order(found) == in_order(brute_force.contamination(ROWS, []))
 
 
+def test_hits_do_not_grow_with_the_items_that_share_a_window(spark, tmp_path, monkeypatch):
+    instruction, scan, scans = prose(8, 25), decontamination.scan_for_windows, []
+    items = [(no, " ".join([*instruction, f"question{no}"])) for no in range(2000)]
+    rows = [(1, " ".join([*instruction, "and"] * 100))]
+
+    def noting(*arguments):
+        scans.append(scan(*arguments).count())
+        return scan(*arguments)
+
+    monkeypatch.setattr(decontamination, "scan_for_windows", noting)
+    folder = write_corpus(tmp_path, documents=rows, benchmark=items)
+    found = jobs.benchmark_contamination(spark, folder).collect()
+    assert in_order(found) == in_order(brute_force.contamination(rows, items))
+    assert scans == [100 * 13]
+
+
 def test_the_scan_splits_each_text_once_and_runs_no_python(spark, tiny_dir):
-    windows = frame(spark, "item_id string, wanted array<string>", [("1", ["a", "b"])])
+    windows = frame(spark, "window_no bigint, wanted array<string>", [(1, ["a", "b"])])
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     scan = decontamination.scan_for_windows(docs, windows, head_words=2)
     plan = scan._jdf.queryExecution().executedPlan().toString()

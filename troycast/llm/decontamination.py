@@ -1,8 +1,9 @@
 """Find benchmark text in training documents, and remove the passages or the documents.
 
-The benchmark's windows of normalised words are broadcast as a hash set. Every position of every
-document probes it, and a hit counts once the words themselves are equal. Only hits are shuffled,
-and everything runs as built-in Spark expressions.
+The benchmark's distinct windows of normalised words are broadcast as a hash set. Every position of
+every document probes it, and a hit counts once the words themselves are equal. Only hits are
+shuffled, one per position and window however many items share that, and items are attached once per
+document and window. Everything runs as built-in Spark expressions.
 
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
 window is ``window_words`` consecutive words of an item; a shorter item is a single window.
@@ -45,7 +46,7 @@ SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # A position is first tested on this many words, so that few need a whole window hashed.
 _HEAD_WORDS = 3
 # An upper bound on the size of a row in a broadcast hash table.
-_ROW_BYTES = "160 + 16 * size(wanted) + octet_length(concat_ws('', item_id, wanted))"
+_ROW_BYTES = "160 + 16 * size(wanted) + octet_length(concat_ws('', wanted))"
 
 
 def find_hits(
@@ -60,19 +61,25 @@ def find_hits(
     Beyond ``max_broadcast_bytes`` they are dealt into parts, and the corpus is scanned for each.
     """
     with staging(docs.sparkSession, "benchmark-scan") as stage:
-        windows = stage(benchmark_windows(benchmark, window_words))
+        listed = benchmark_windows(benchmark, window_words)
+        distinct = listed.select("wanted").distinct()
+        windows = stage(derive(distinct, window_no="monotonically_increasing_id()"))
         size = summarize(windows, [], bytes=f"sum({_ROW_BYTES})", width="min(size(wanted))").first()
         parts = max(1, math.ceil((size.bytes or 0) / max_broadcast_bytes))
         head_words = min(_HEAD_WORDS, size.width or _HEAD_WORDS)
         dealt = (windows.where(f"pmod(xxhash64(wanted), {parts}) = {no}") for no in range(parts))
-        hits = [stage(scan_for_windows(docs, part, head_words)) for part in dealt]
+        scans = [stage(scan_for_windows(docs, part, head_words)) for part in dealt]
+        hits = reduce(DataFrame.union, scans)
+        owners = listed.join(windows, "wanted").select("window_no", "item_id")
+        owned = hits.select(*DOCUMENT, "window_no").distinct().join(owners, "window_no")
+        items = summarize(owned, DOCUMENT, item_ids="sort_array(collect_set(item_id))")
         found = project(
-            merge_spans(reduce(DataFrame.union, hits), "item_id", "n_words"),
+            with_findings(merge_spans(hits, "n_words"), items),
             *DOCUMENT,
             "spans",
             n_words="bigint(n_words[0])",
             n_hit="n_covered",
-            item_ids="sort_array(item_id)",
+            item_ids="item_ids",
         )
         return keep(found, "benchmark-hits")
 
@@ -130,7 +137,8 @@ def scan_for_windows(docs: DataFrame, windows: DataFrame, head_words: int) -> Da
     # Ordered both ways means equal; written with "=", the words would become part of the hash key.
     verified = f"xxhash64({seen}) = window_hash AND {seen} BETWEEN wanted AND wanted"
     hits = likely.join(F.broadcast(hashed), F.expr(verified))
-    return project(hits, *DOCUMENT, "item_id", "start", stop="start + width", n_words="size(words)")
+    placed = {"stop": "start + width", "n_words": "size(words)"}
+    return project(hits, *DOCUMENT, "window_no", "start", **placed)
 
 
 def _normalised_words(text: str) -> str:
