@@ -16,10 +16,10 @@ from tests.llm.corpora import (
     read_rows,
 )
 from tests.support import frame
-from troycast.llm import jobs
+from troycast.llm import jaccard, jobs
 from troycast.llm.components import connected_components
 from troycast.llm.jaccard import keep_first_of_each, near_duplicate_components
-from troycast.llm.signatures import Similarity, prefix_signatures
+from troycast.llm.signatures import Similarity, parity_bitmap, prefix_signatures
 from troycast.llm.staging import staging
 
 
@@ -52,6 +52,30 @@ def test_no_link_is_lost_where_every_token_is_frequent(spark, similarity):
     assert_equals_brute_force(spark, numbered(texts), similarity)
 
 
+def test_few_pairs_of_form_letters_are_verified_and_no_link_is_lost(spark, monkeypatch):
+    draw, verify, verified = random.Random(0), jaccard._verify, []
+    stock = [[prose(4 * slot + choice, 22) for choice in range(4)] for slot in range(20)]
+    letters = [[draw.choice(sentences) for sentences in stock] for _ in range(380)]
+    letters += [[*map(draw.choice, stock[: no % 5]), *letters[no][no % 5 :]] for no in range(20)]
+
+    def counting(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    assert_equals_brute_force(spark, numbered([sum(letter, []) for letter in letters]))
+    assert 0 < sum(verified) < 100
+
+
+def test_bitmaps_never_differ_by_more_than_their_sets():
+    draw = np.random.default_rng(0)
+    for size in (1, 30, 700, 9000):
+        tokens = draw.integers(2**64, size=size, dtype=np.uint64)
+        a, b = draw.random((2, size)) < 0.9
+        differing_bits = np.bitwise_count(parity_bitmap(tokens[a]) ^ parity_bitmap(tokens[b])).sum()
+        assert min((a ^ b).sum(), 512) / 2 <= differing_bits <= (a ^ b).sum()
+
+
 @pytest.mark.parametrize("percent", [30, 75, 90, 100])
 def test_linked_sets_share_a_signature_within_reach(percent):
     similarity, draw = Similarity(percent=percent, class_limits=(3, 20)), np.random.default_rng(0)

@@ -3,7 +3,9 @@
 Equal texts are collapsed, ``shingle_index`` gives each distinct text the signatures of its extended
 prefix, and texts that share one are verified on their whole sets. Components need no link twice, so
 a signature's members are first compared with one leader only, which settles even a huge group of
-near copies in linear time. Pairs that still lie in different components are then all compared.
+near copies in linear time. Members that still lie in different components then all meet. Texts
+made of the same stock sentences meet in great numbers without linking, so a lossless bitmap bound
+comes before every comparison of whole sets, and in that last step even before any shuffle.
 
 Words lie between ASCII white space and have A to Z lower-cased. A text with too few words is one
 shingle. Shingles are compared by 64-bit hashes.
@@ -24,7 +26,7 @@ from troycast.llm.components import connected_components
 from troycast.llm.documents import DOCUMENT, identified, replace_columns
 from troycast.llm.partitioning import shard_count, with_group_totals
 from troycast.llm.shingle_index import index_texts
-from troycast.llm.signatures import Similarity
+from troycast.llm.signatures import BITMAP_WORDS, Similarity
 from troycast.llm.staging import Stage, keep, staging
 from troycast.operators.frames import derive, project, summarize
 from troycast.operators.joins import salted_join
@@ -36,9 +38,10 @@ _TEXT_OVERHEAD = 100
 _MAX_LEADER_STEPS = 4
 # A signature is crowded if its components fill more than this many of 64 hash buckets.
 _CROWDED = 40
-_MEMBERS_PER_TASK = 1024
+_SALTS = "1 + members DIV 1024"
 _ENTRY = ("signature", "node", "size", "reach")
 _MEMBER = ("node", "size", "reach", "label")
+_PAIR = ("node", "label", "other", "other_label")
 
 
 def near_duplicate_components(
@@ -87,23 +90,25 @@ def _link_texts(index: DataFrame, similarity: Similarity, stage: Stage) -> DataF
     entries = derive(index.selectExpr("node", "size", listed), label="node")
     roots = project(index.limit(0), "node", root="node")
     unsettled = stage(_unsettled(entries))
+    bitmaps = index.where("size(bitmap) > 0").select("node", "size", "bitmap")
 
     def link(pairs: DataFrame) -> bool:
         nonlocal roots
-        links = stage(_verify(pairs, index, similarity))
+        links = stage(_verify(stage(pairs), index, similarity))
         if found := not links.isEmpty():
             roots = connected_components(links.union(roots), stage)
         return found
 
     for _ in range(_MAX_LEADER_STEPS):
-        if not link(_pairs(unsettled, "leader")):
+        led = _with_both(stage(_pairs(unsettled, "leader")), bitmaps)
+        if not link(led.where(_may_link(similarity)).select(*_PAIR, "salt")):
             break
         followers = unsettled.where("node != leader.node").select(*_ENTRY)
         unsettled = stage(_unsettled(_labelled(followers, roots)))
         if unsettled.where(f"variety > {_CROWDED}").isEmpty():
             break
     if not unsettled.isEmpty():
-        link(_pairs_across_components(unsettled))
+        link(_pairs_across_components(unsettled, bitmaps, similarity))
     return roots
 
 
@@ -134,32 +139,53 @@ def _unsettled(entries: DataFrame) -> DataFrame:
     return possible.select(*_ENTRY, "label", "members", "variety", "bulk", "leader")
 
 
-def _pairs_across_components(entries: DataFrame) -> DataFrame:
+def _pairs_across_components(
+    entries: DataFrame, bitmaps: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Members outside a signature's bulk meet all the others, who are salted if they are many."""
-    salted = derive(entries, salts=f"1 + members DIV {_MEMBERS_PER_TASK}")
+    salted = derive(entries.join(bitmaps.drop("size"), "node"), salts=_SALTS)
     outsiders = derive(salted.where("label != bulk"), salt="explode(sequence(0, salts - 1))")
     others = project(
         salted,
         "signature",
         salt="pmod(xxhash64(node), salts)",
         partner=f"struct({', '.join(_MEMBER)})",
+        other_size="size",
+        other_bitmap="bitmap",
     )
     met = outsiders.join(others, ["signature", "salt"])
-    return _pairs(met.where("partner.label = bulk OR label < partner.label"), "partner")
+    once = met.where("partner.label = bulk OR label < partner.label")
+    return _pairs(once.where(_may_link(similarity)), "partner")
 
 
 def _pairs(entries: DataFrame, partner: str) -> DataFrame:
-    """The distinct pairs of entry and partner that lie apart and within each other's reach."""
-    met = project(entries, *_MEMBER, other=partner)
+    """The distinct pairs of entry and partner that lie apart and within each other's reach.
+
+    Those of a crowded signature get a ``salt``, as they may all have the same partner.
+    """
+    met = project(entries, *_MEMBER, "members", other=partner)
     worth = met.where("label != other.label AND size <= other.reach AND other.size <= reach")
-    return project(worth, "node", "label", other="other.node", other_label="other.label").distinct()
+    named = derive(worth, other="other.node", other_label="other.label")
+    return summarize(named, _PAIR, salt=f"pmod(xxhash64(node), max({_SALTS}))")
+
+
+def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give written pairs the facts of their ``node``, and as ``other_*`` those of the other."""
+    others = facts.toDF("other", *(f"other_{name}" for name in facts.columns[1:]))
+    copies = pairs.select("other", "salt").distinct().join(others, "other")
+    return pairs.join(facts, "node").join(copies, ["other", "salt"])
+
+
+def _may_link(similarity: Similarity) -> str:
+    """Whether two bitmaps differ in no more bits than linked sets can differ in tokens."""
+    words = (f"bit_count(bitmap[{no}] ^ other_bitmap[{no}])" for no in range(BITMAP_WORDS))
+    percent = similarity.percent
+    return f"{100 + percent} * ({' + '.join(words)}) <= {100 - percent} * (size + other_size)"
 
 
 def _verify(pairs: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
     """The labels of the pairs that link. Tokens outside ``shared`` are in no other text."""
-    sets = index.where("size(shared) > 0").select("node", "size", "shared")
-    others = sets.toDF("other", "other_size", "other_shared")
-    both = pairs.join(sets, "node").join(others, "other")
+    both = _with_both(pairs, index.where("size(shared) > 0").select("node", "size", "shared"))
     overlap = "size(array_intersect(shared, other_shared))"
     percent = similarity.percent
     linked = both.where(f"{100 + percent}L * {overlap} >= {percent} * (size + other_size)")

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 
 from troycast.llm.arrays import run_starts, text_slices
 from troycast.llm.partitioning import by_shard
-from troycast.llm.signatures import Similarity, prefix_signatures, shingle_sets
+from troycast.llm.signatures import Similarity, parity_bitmap, prefix_signatures, shingle_sets
 from troycast.operators.frames import derive
 
 _PACKETS = "block int, shard int, slots binary, counts binary"
 _INDEX = """
     digest binary, node bigint, size bigint, shared array<bigint>, signatures array<bigint>,
-    reaches array<bigint>"""
+    reaches array<bigint>, bitmap array<bigint>"""
 _MAX_REMEMBERED = 1 << 20
 
 
@@ -34,9 +34,9 @@ def index_texts(texts: DataFrame, blocks: int, similarity: Similarity) -> DataFr
     """From rows of ``digest`` and ``text`` to one row per distinct text.
 
     It has a unique ``node`` number, the ``size`` of its set, its ``signatures`` with their
-    ``reaches`` and, if there are any, the tokens that other texts may have too as ``shared``. Texts
-    whose shingles are more common get smaller numbers, so the smallest of a group is its most
-    typical.
+    ``reaches`` and, if there are any, the tokens that other texts may have too, as ``shared`` and
+    as a ``bitmap``. Texts whose shingles are more common get smaller numbers, so the smallest of a
+    group is its most typical.
     """
 
     def count_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
@@ -117,16 +117,17 @@ def _index_block(
     shard, low_bits, totals = _unpack(answers.sort_by("shard"), "shard")
     repeated = np.append(shard.astype(np.uint64) << 32 | low_bits, ~np.uint64(0))
     totals = np.append(totals, 1)
-    sizes, oddness, lists = [], [], {"shared": [], "signatures": [], "reaches": []}
+    sizes, oddness, lists = [], [], {"shared": [], "signatures": [], "reaches": [], "bitmap": []}
     for tokens in _sets_of(block, similarity):
         slots = _slots(tokens, shards)
         place = np.searchsorted(repeated, slots)
         frequencies = np.where(repeated[place] == slots, totals[place], 1)
         signatures, reaches = prefix_signatures(tokens, frequencies, similarity)
         shared = tokens[frequencies > 1] if len(signatures) else tokens[:0]
+        bitmap = parity_bitmap(shared) if len(signatures) else shared
         sizes.append(len(tokens))
         oddness.append(int(127 * np.sqrt(np.mean(1 / frequencies))) if len(signatures) else 127)
-        for column, values in zip(lists.values(), (shared, signatures, reaches)):
+        for column, values in zip(lists.values(), (shared, signatures, reaches, bitmap)):
             column.append(values.view(np.int64))
     return pa.table(
         {

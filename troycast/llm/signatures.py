@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 
 from troycast.llm.arrays import Words, enumerate_groups, offsets_of, run_hashes, run_starts
 
+BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -63,6 +65,16 @@ def shingle_sets(texts: pa.StringArray, shingle_words: int) -> Iterator[np.ndarr
         yield ordered[run_starts(ordered)]
 
 
+def parity_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Words of 64 bits in which each token flips one bit (Sandes et al., 2020).
+
+    Two sets differ in at least as many tokens as their bitmaps differ in bits.
+    """
+    bits = 64 * BITMAP_WORDS
+    flips = np.bincount((tokens >> 32).astype(np.int64) % bits, minlength=bits)
+    return np.packbits(flips & 1).view(np.uint64)
+
+
 def prefix_signatures(
     tokens: np.ndarray, frequencies: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:
