@@ -37,9 +37,8 @@ def scan_lines(
     """
     schema = f"value string, {owner_schema}"
     owners = [field.split()[0] for field in owner_schema.split(",")]
-    text = spark.read.schema(schema).text(path) if exists(spark, path) else None
-    if text is None or not text.inputFiles():
-        text = spark.read.schema(schema).parquet()
+    files = spark.read.format("binaryFile").load(path).inputFiles() if exists(spark, path) else []
+    text = spark.read.schema(schema).text(path) if files else spark.read.schema(schema).parquet()
     # Positions follow the order of reading, so they are fixed before anything depends on them.
     lines = checkpoint(
         project(
@@ -77,13 +76,13 @@ def scan_lines(
         line_no="position + to_line_no",
         line_id="position + to_line_id",
     )
-    return numbered.unionByName(_empty_files(text, by_block.table), allowMissingColumns=True)
+    return numbered.unionByName(_empty_files(files, by_block.table), allowMissingColumns=True)
 
 
-def _empty_files(text: DataFrame, blocks: DataFrame) -> DataFrame:
+def _empty_files(files: list[str], blocks: DataFrame) -> DataFrame:
     """A first line for each file that has none, so that it is rejected rather than overlooked."""
-    listed = pa.table({"file_path": pa.array(text.inputFiles(), pa.string())})
-    unread = text.sparkSession.createDataFrame(listed).alias("listed")
+    listed = pa.table({"file_path": pa.array(files, pa.string())})
+    unread = blocks.sparkSession.createDataFrame(listed).alias("listed")
     # The two spell the start of a local path differently.
     same = " = ".join(f"replace({side}.file_path, ':///', ':/')" for side in ("listed", "read"))
     absent = unread.join(blocks.alias("read"), F.expr(same), "left_anti")
