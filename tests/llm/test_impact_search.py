@@ -12,6 +12,7 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows
 from troycast.llm import jobs, statements
 from troycast.llm.impact_search import ImpactIndex, Shard
+from troycast.llm.index_folder import IndexFolder
 from troycast.llm.searching import NO_SCORE, answer_in_blocks
 from troycast.llm.vectors import integer_products
 
@@ -47,6 +48,34 @@ def test_many_shards_and_blocks_with_ties_and_odd_rows(spark, tmp_path):
     assert in_order(found.collect()) == in_order(brute_force(usable, [*usable, usable[3]], 4, 16))
 
 
+def test_an_index_grows_by_loads_that_count_once(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(90, 4)).tolist()))
+    ImpactIndex.build(documents(spark, rows[:40], VECTORS), str(tmp_path), scale=16, shard_rows=7)
+    index = ImpactIndex(spark, str(tmp_path))
+    for _ in range(2):
+        index.add(documents(spark, rows[40:], VECTORS), "later")
+    found = index.search(documents(spark, rows[::9], VECTORS), k=5)
+    assert in_order(found.collect()) == in_order(brute_force(rows[::9], rows, 5, 16))
+    with pytest.raises(FileExistsError):
+        ImpactIndex.build(documents(spark, rows, VECTORS), str(tmp_path), scale=8)
+
+
+def test_a_load_that_was_stopped_is_not_seen_and_can_run_again(spark, tmp_path):
+    def stopped(path):
+        spark.range(2).write.parquet(path)
+        raise InterruptedError
+
+    with pytest.raises(FileNotFoundError):
+        IndexFolder(spark, str(tmp_path))
+    IndexFolder.create(spark, str(tmp_path), scale=1)
+    stored = IndexFolder(spark, str(tmp_path))
+    with pytest.raises(InterruptedError):
+        stored.add("rows", stopped)
+    assert stored.read("id bigint").isEmpty()
+    stored.add("rows", spark.range(3).write.parquet)
+    assert stored.read("id bigint").count() == 3
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     found = jobs.top_scoring_embeddings(spark, write_corpus(tmp_path))
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.isEmpty()

@@ -27,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from troycast.llm.arrays import offsets_of, run_starts
+from troycast.llm.index_folder import FIRST_LOAD, IndexFolder
 from troycast.llm.searching import BLOCK_COMPONENTS, Leaders, answer_in_blocks, first_ranks
 from troycast.llm.staging import LARGE_ROWS, write_table
 from troycast.llm.vectors import (
@@ -39,7 +40,7 @@ from troycast.llm.vectors import (
     unpack,
 )
 from troycast.operators.frames import summarize
-from troycast.sources.folders import fresh_folder, read_json, write_json
+from troycast.sources.folders import fresh_folder
 
 SHARD_ROWS = 1 << 14
 IMPACT_LEVELS = 32
@@ -51,12 +52,11 @@ _MEMBERS_PER_PLACE, _MEMBER_SHARE = 4, 1 / 64
 
 
 class ImpactIndex:
-    """The index in ``folder``, which any later session can open and search."""
+    """The index in ``folder``, which any later session can open, add to and search."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.scale = read_json(spark, f"{folder}/settings.json")["scale"]
-        self.shards = spark.read.schema(Shard.schema()).parquet(f"{folder}/shards")
+        self.spark, self._stored = spark, IndexFolder(spark, folder)
+        self.scale = self._stored.settings["scale"]
 
     @classmethod
     def build(
@@ -72,16 +72,23 @@ class ImpactIndex:
         Impacts have ``levels`` steps on either side of zero. Like ``shard_rows``, that changes the
         work and never a result.
         """
+        spark = vectors.sparkSession
+        IndexFolder.create(spark, folder, scale=scale, levels=levels, shard_rows=shard_rows)
+        index = cls(spark, folder)
+        index.add(vectors, FIRST_LOAD)
+        return index
+
+    def add(self, vectors: DataFrame, load: str) -> None:
+        """Index more rows in shards of their own, unless a ``load`` of this name is already in."""
+        levels, shard_rows = self._stored.settings["levels"], self._stored.settings["shard_rows"]
 
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in in_chunks(batches, shard_rows):
                 shard = Shard.of(rows["vec_id"].to_numpy(), matrix_of(rows["embedding"]), levels)
                 yield pa.record_batch({name: [pack(part)] for name, part in vars(shard).items()})
 
-        shards = _usable(vectors, scale).mapInArrow(index, Shard.schema())
-        write_table(shards, f"{folder}/shards", **LARGE_ROWS)
-        write_json(vectors.sparkSession, f"{folder}/settings.json", {"scale": scale})
-        return cls(vectors.sparkSession, folder)
+        shards = _usable(vectors, self.scale).mapInArrow(index, Shard.schema())
+        self._stored.add(load, lambda path: write_table(shards, path, **LARGE_ROWS))
 
     def search(
         self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
@@ -89,9 +96,10 @@ class ImpactIndex:
         """Each query's ``k`` best rows with another id: query_id, rank, vec_id and score."""
         if k < 1:
             raise ValueError("k must be at least 1")
+        shards = self._stored.read(Shard.schema())
 
         def answer(block: Broadcast[pa.Table]) -> DataFrame:
-            found = self.shards.mapInArrow(
+            found = shards.mapInArrow(
                 lambda batches: _search_shards(batches, block.value, k),
                 "query_id bigint, score bigint, vec_id bigint",
             )

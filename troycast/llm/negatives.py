@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from troycast.functions.sql import struct_of
+from troycast.llm.index_folder import FIRST_LOAD, IndexFolder
 from troycast.llm.searching import BLOCK_COMPONENTS
 from troycast.llm.staging import keep, write_table
 from troycast.llm.vectors import on_grid
-from troycast.llm.zone_store import BLOCK_ROWS, ZoneStore, write_blocks
+from troycast.llm.zone_store import BLOCK_ROWS, BLOCK_SCHEMA, ZoneStore, write_blocks
 from troycast.operators.frames import project, summarize
 from troycast.sources.folders import scratch_folder
 
@@ -62,31 +63,57 @@ def mine_hard_negatives(
     Both tables have ``vec_id``, an integer ``label`` and ``embedding``. Candidates are stored
     ``block_rows`` to a block, and ``anchor_components`` numbers of anchors are broadcast at a time.
     """
-    with scratch_folder(anchors.sparkSession, "negative-mining") as folder:
-        blocks = write_blocks(_usable(candidates, rules), f"{folder}/blocks", block_rows)
-        store = ZoneStore(blocks, anchor_components)
-        once = summarize(_usable(anchors, rules), ["vec_id"], own="min(struct(label, embedding))")
-        asked = write_table(once.select("vec_id", "own.*"), f"{folder}/anchors")
-        positives = _find_positives(store, asked, rules, folder)
-        window = struct_of(
-            tag="positive_id",
-            low=f"bigint(ceil({_percent_of_positive(rules.low_percent)}))",
-            high=f"bigint(floor({_percent_of_positive(rules.high_percent)}))",
-        )
-        opened = summarize(positives, ["anchor_id"], windows=f"collect_list({window})")
-        searching = asked.join(opened.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
-        found = store.search(searching, rules.negatives, f"{folder}/negatives", same_label=False)
-        negatives = found.withColumnRenamed("tag", "positive_id")
-        triples = project(
-            negatives.join(positives, ["anchor_id", "positive_id"]),
-            "anchor_id",
-            "positive_id",
-            "rank",
-            negative_id="vec_id",
-            positive_score="positive_score",
-            negative_score="score",
-        )
-        return keep(triples, "hard-negatives")
+    with scratch_folder(anchors.sparkSession, "candidate-pool") as folder:
+        pool = CandidatePool.build(candidates, folder, rules.scale, block_rows)
+        return pool.mine(anchors, rules, anchor_components)
+
+
+class CandidatePool:
+    """The candidates in ``folder``, which any later session can open, add to and mine.
+
+    Sorting them along the curve is the only step that shuffles them, and is so done once for all
+    the anchors and rules that follow.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self._stored = spark, IndexFolder(spark, folder)
+        self.scale = self._stored.settings["scale"]
+
+    @classmethod
+    def build(
+        cls,
+        candidates: DataFrame,
+        folder: str,
+        scale: int = MiningRules.scale,
+        block_rows: int = BLOCK_ROWS,
+    ) -> CandidatePool:
+        """Store ``vec_id``, ``label`` and ``embedding`` in a new folder."""
+        IndexFolder.create(candidates.sparkSession, folder, scale=scale, block_rows=block_rows)
+        pool = cls(candidates.sparkSession, folder)
+        pool.add(candidates, FIRST_LOAD)
+        return pool
+
+    def add(self, candidates: DataFrame, load: str) -> None:
+        """Store more rows in blocks of their own, unless a ``load`` of this name is already in."""
+        rows, block_rows = _usable(candidates, self.scale), self._stored.settings["block_rows"]
+        self._stored.add(load, lambda path: write_blocks(rows, path, block_rows))
+
+    def mine(
+        self,
+        anchors: DataFrame,
+        rules: MiningRules = MiningRules(),
+        anchor_components: int = BLOCK_COMPONENTS,
+    ) -> DataFrame:
+        """What ``mine_hard_negatives`` gives for all loads. The rules need the pool's scale."""
+        if rules.scale != self.scale:
+            raise ValueError(f"the pool has the scale {self.scale}, not {rules.scale}")
+        store = ZoneStore(self._stored.read(BLOCK_SCHEMA), anchor_components)
+        usable = _usable(anchors, self.scale)
+        once = summarize(usable, ["vec_id"], own="min(struct(label, embedding))")
+        with scratch_folder(self.spark, "negative-mining") as folder:
+            asked = write_table(once.select("vec_id", "own.*"), f"{folder}/anchors")
+            positives = _find_positives(store, asked, rules, folder)
+            return keep(_find_negatives(store, asked, positives, rules, folder), "hard-negatives")
 
 
 def _find_positives(
@@ -103,8 +130,32 @@ def _find_positives(
     return summarize(named, ["anchor_id", "positive_id"], positive_score="max(score)")
 
 
-def _usable(rows: DataFrame, rules: MiningRules) -> DataFrame:
-    gridded = on_grid(rows, rules.scale, "bigint(label) AS label")
+def _find_negatives(
+    store: ZoneStore, anchors: DataFrame, positives: DataFrame, rules: MiningRules, folder: str
+) -> DataFrame:
+    """Search the window that each positive opens."""
+    window = struct_of(
+        tag="positive_id",
+        low=f"bigint(ceil({_percent_of_positive(rules.low_percent)}))",
+        high=f"bigint(floor({_percent_of_positive(rules.high_percent)}))",
+    )
+    opened = summarize(positives, ["anchor_id"], windows=f"collect_list({window})")
+    searching = anchors.join(opened.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
+    found = store.search(searching, rules.negatives, f"{folder}/negatives", same_label=False)
+    negatives = found.withColumnRenamed("tag", "positive_id")
+    return project(
+        negatives.join(positives, ["anchor_id", "positive_id"]),
+        "anchor_id",
+        "positive_id",
+        "rank",
+        negative_id="vec_id",
+        positive_score="positive_score",
+        negative_score="score",
+    )
+
+
+def _usable(rows: DataFrame, scale: int) -> DataFrame:
+    gridded = on_grid(rows, scale, "bigint(label) AS label")
     return gridded.where("isnotnull(vec_id) AND isnotnull(label)")
 
 

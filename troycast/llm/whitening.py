@@ -24,12 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troycast.llm.feast import eigenpairs_in, top_intervals
+from troycast.llm.staging import write_table
 from troycast.llm.vectors import CHUNK_COMPONENTS, IS_FINITE, in_chunks, matrix_of, vectors_of
 from troycast.operators.frames import project, summarize
+from troycast.sources import folders
 
 # The covariance of vectors of this length takes 128 MB.
 MAX_LENGTH = 4096
 
+_COMPONENTS = "component bigint, variance double, axis array<double>"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -83,6 +87,42 @@ def with_whitened(vectors: DataFrame, model: Whitening) -> DataFrame:
     return vectors.withColumn("whitened", whiten(usable))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Add a fitted transform to a folder. It becomes the current one only once it is complete.
+
+    Queries must be whitened just as the rows that they search were, often much later.
+    """
+    numbers, table = np.arange(len(model.variances)) + 1, folders.unused_name("components")
+    columns = {"component": numbers, "variance": model.variances, "axis": vectors_of(model.axes)}
+    write_table(spark.createDataFrame(pa.table(columns), _COMPONENTS), f"{folder}/{table}")
+    summary = {
+        "table": table,
+        "count": model.count,
+        "sums": model.sums,
+        "origin": model.origin.tolist(),
+        "drift": model.drift.tolist(),
+        "total_variance": model.total_variance,
+    }
+    folders.add_version(spark, f"{folder}/current", summary)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The transform that was last saved in a folder, to the last bit."""
+    if (saved := folders.latest_version(spark, f"{folder}/current")) is None:
+        raise FileNotFoundError(f"no whitening has been saved in {folder}")
+    table = spark.read.schema(_COMPONENTS).parquet(f"{folder}/{saved['table']}")
+    components = table.toArrow().sort_by("component")
+    return Whitening(
+        saved["count"],
+        tuple(saved["sums"]),
+        np.array(saved["origin"]),
+        np.array(saved["drift"]),
+        matrix_of(components["axis"]).reshape(len(components), len(saved["origin"])),
+        components["variance"].to_numpy(),
+        saved["total_variance"],
+    )
+
+
 def identity_error(whitened: DataFrame, components: int) -> float:
     """The largest entry by which the measured covariance of ``whitened`` misses the identity."""
     vectors = project(whitened, embedding="whitened")

@@ -39,7 +39,7 @@ BLOCK_ROWS = 256
 FILE_COMPONENTS = 1 << 24
 
 _ZONE = ("lows", "highs", "lowest_label", "highest_label", "distinct_ids")
-_BLOCKS = """
+BLOCK_SCHEMA = """
     lows array<bigint>, highs array<bigint>, lowest_label bigint, highest_label bigint,
     distinct_ids bigint, ids binary, labels binary, vectors binary"""
 _CURVE_ORDER = ("length", "label", "curve_key", "vec_id")
@@ -75,7 +75,7 @@ def write_blocks(rows: DataFrame, path: str, block_rows: int = BLOCK_ROWS) -> Da
         keyed = stage(placed.selectExpr("*", "size(embedding) AS length"))
         files = shard_count(spark, extent.components, FILE_COMPONENTS)
         ordered = keyed.repartitionByRange(files, *_CURVE_ORDER)
-        blocks = ordered.sortWithinPartitions(*_CURVE_ORDER).mapInArrow(cut_blocks, _BLOCKS)
+        blocks = ordered.sortWithinPartitions(*_CURVE_ORDER).mapInArrow(cut_blocks, BLOCK_SCHEMA)
         return write_table(blocks, path, **LARGE_ROWS)
 
 
