@@ -1,5 +1,6 @@
 """Results follow their input files, whatever the order in which these come and go."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from troycast.plans import downloads as merging
 from troycast.plans.features import backfill_derived_values, refresh_feature_table
 from troycast.plans.following import follow_downloads
 from troycast.plans.panels import refresh_monthly_panel
-from troycast.sources import downloads
+from troycast.sources import downloads, ledger
 from troycast.sources.keyed_table import KeyedTable
 from troycast.sources.ledger import TrackedTable
 from troycast.sources.outputs import JobOutput
@@ -101,6 +102,54 @@ def test_the_ledger_sees_what_changed_and_opens_only_the_files_needed(spark, lan
     assert [row.row_id for row in seen.rows_of(wanted, "row_id").collect()] == [0]
 
 
+def land_panel_rows(landing, name, *instruments):
+    rows = [(no, no, month(0), 5.0) for no in instruments]
+    landing.put("stored_panels", name, arrow_table(SCHEMAS["stored_panels"], rows))
+
+
+def track_panels(spark, landing, out_dir, known):
+    output = JobOutput(spark, "job", out_dir)
+    return TrackedTable(output, landing.folder, "stored_panels", ["instrument_id"], known)
+
+
+def changed_instruments(table, version):
+    return {row.instrument_id for row in table.changed_since(version).collect()}
+
+
+def test_footprints_are_gathered_and_old_versions_still_compare(
+    spark, landing, out_dir, monkeypatch
+):
+    monkeypatch.setattr(ledger, "MAX_FOOTPRINT_FOLDERS", 2)
+    versions = [None]
+    for no in range(1, 6):
+        land_panel_rows(landing, f"file{no}", no)
+        table = track_panels(spark, landing, out_dir, versions[-1])
+        assert changed_instruments(table, versions[-1]) == {no}
+        listing = Path(out_dir, "ledger", "stored_panels", f"{table.version}.json")
+        assert len(set(json.loads(listing.read_text()).values())) <= 2
+        versions.append(table.version)
+    landing.path("stored_panels", "file1").unlink()
+    table = track_panels(spark, landing, out_dir, versions[-1])
+    assert changed_instruments(table, versions[2]) == {1, 3, 4, 5}
+    wanted = Lookup(spark.sql("SELECT explode(array(1L, 2L)) AS instrument_id"))
+    assert [row.row_id for row in table.rows_of(wanted, "row_id").collect()] == [2]
+
+
+def test_a_file_that_went_and_came_back_counts_once(spark, landing, out_dir, tmp_path):
+    land_panel_rows(landing, "a", 1)
+    land_panel_rows(landing, "b", 2)
+    version = track_panels(spark, landing, out_dir, None).version
+    home, away = landing.path("stored_panels", "a"), tmp_path / "away"
+    for source, target in ((home, away), (away, home)):
+        source.rename(target)
+        version = track_panels(spark, landing, out_dir, version).version
+    home.unlink()
+    land_panel_rows(landing, "b", 1, 2)
+    assert not changed_instruments(track_panels(spark, landing, out_dir, version), version)
+    land_panel_rows(landing, "b", 1, 1, 2)
+    assert changed_instruments(track_panels(spark, landing, out_dir, version), version) == {1}
+
+
 def test_features_follow_files_that_land_late_or_vanish(
     spark, odd_dir, landing, out_dir, monkeypatch
 ):
