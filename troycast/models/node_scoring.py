@@ -52,9 +52,9 @@ def score_releases(
         dealt = derive(dealt, row_block=f"explode(sequence(0, {tasks - 1}))")
         left, right = (side.repartition(blocks * tasks, *pair) for side in (rows, dealt))
         met = left.join(right, pair)
-    values = array_of(map(nan_to_null, available))
-    returns = {name: _prediction(f"packed_{name}", values, name == FOREST) for name in TREE_MODELS}
-    return project(met, *features.columns, "release_no", **returns)
+    gathered = derive(met, row_values=array_of(map(nan_to_null, available)))
+    returns = {name: _prediction(f"packed_{name}", name == FOREST) for name in TREE_MODELS}
+    return project(gathered, *features.columns, "release_no", **returns)
 
 
 def models_that_cannot_score(
@@ -124,11 +124,11 @@ def _pack_trees(nodes: DataFrame) -> DataFrame:
     return project(placed, "model_id", "tree_no", "nodes", root="nodes[start]", levels=levels)
 
 
-def _prediction(model: str, values: str, is_forest: bool) -> str:
+def _prediction(model: str, is_forest: bool) -> str:
     step = "tree.nodes[if(x[node.input] <= node.threshold, node.on_left, node.on_right)]"
     leaf_value = f"aggregate(tree.levels, tree.root, (node, level) -> {step}, leaf -> leaf.value)"
     total = f"aggregate({model}.trees, 0D, (total, tree) -> total + {leaf_value})"
     result = f"{total} / size({model}.trees)" if is_forest else f"{model}.base_return + {total}"
-    inputs = f"transform({model}.inputs, place -> get({values}, place))"
+    inputs = f"transform({model}.inputs, place -> get(row_values, place))"
     # Passing the inputs through a one-element array gathers them once, not once per step.
     return f"transform(array({inputs}), x -> if(exists(x, v -> isnull(v)), NULL, {result}))[0]"
