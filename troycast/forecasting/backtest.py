@@ -12,10 +12,12 @@ from troycast.domain import (
     PRICE,
     MonthRange,
 )
+from troycast.forecasting.linear import roll_linear
 from troycast.forecasting.recursion import roll_forward
 from troycast.forecasting.state import monthly_states
 from troycast.functions.sql import array_of, literal, over
 from troycast.models.registry import Release
+from troycast.models.ridge import RidgeModel
 from troycast.operators.calendar import keep_months
 from troycast.operators.features import MONTHS_BACK
 from troycast.operators.frames import derive, project, summarize
@@ -30,6 +32,24 @@ def errors_by_horizon(
 
     There is one row per instrument and horizon for which some origin has a positive actual price.
     """
+    starts = derive(
+        _starts(panel, origins, horizons),
+        best_model=literal(model),
+        steps=f"filter(sequence(1, {horizons}), h -> element_at(actuals, h) > 0)",
+    )
+    return _errors(roll_forward(starts, release))
+
+
+def linear_errors_by_horizon(
+    panel: DataFrame, model: RidgeModel, origins: MonthRange, horizons: int
+) -> DataFrame:
+    """``errors_by_horizon`` for a linear model: the same origins, and no Python worker."""
+    starts = derive(_starts(panel, origins, horizons), horizon=literal(horizons))
+    return _errors(roll_linear(starts, model).where("element_at(actuals, step_no) > 0"))
+
+
+def _starts(panel: DataFrame, origins: MonthRange, horizons: int) -> DataFrame:
+    """The state at every feature row in ``origins``, with the ``actuals`` of the months ahead."""
     months = MonthOffsets(INSTRUMENT)
     prices = months.series(PRICE)
     ahead = months.derive(
@@ -37,19 +57,18 @@ def errors_by_horizon(
         actuals=array_of(prices(-horizon) for horizon in range(1, horizons + 1)),
     )
     states = keep_months(monthly_states(ahead, carried=["actuals"]), origins)
-    starts = project(
+    return project(
         states.where("feature_month = month_start"),
         "instrument_id",
         "prices",
         *MACRO_PREDICTORS,
         "actuals",
         origin_price="element_at(prices, -1)",
-        best_model=literal(model),
-        steps=f"filter(sequence(1, {horizons}), h -> element_at(actuals, h) > 0)",
-    )
-    forecasts = derive(
-        roll_forward(starts, release), horizon="step_no", actual="element_at(actuals, step_no)"
     )
+
+
+def _errors(steps: DataFrame) -> DataFrame:
+    forecasts = derive(steps, horizon="step_no", actual="element_at(actuals, step_no)")
     errors = error_sizes("(price - actual)")
     return summarize(
         forecasts,

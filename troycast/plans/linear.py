@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.domain import INSTRUMENT, REQUEST_RANGE
+from troycast.domain import INSTRUMENT, REQUEST_RANGE, SPLITS
 from troycast.forecasting import pipeline
+from troycast.forecasting.backtest import linear_errors_by_horizon
 from troycast.forecasting.linear import roll_linear
 from troycast.forecasting.state import dated_path, latest_states, monthly_states
 from troycast.models import ridge
 from troycast.models.pooled import NoTrainRows
 from troycast.operators.features import only_split, refuse_leakage
 from troycast.operators.frames import spread
+from troycast.plans.forecasts import BACKTEST_HORIZONS
 from troycast.plans.inputs import stored_panel, stored_splits
 from troycast.plans.training import MODEL_FOLDER
 from troycast.sources.outputs import JobOutput, read_folder
@@ -20,6 +22,8 @@ from troycast.sources.tables import doubles, read_table
 _PATH_SCHEMA = """
     instrument_id bigint, step_no int, month_start date, predicted_return double, clipped boolean,
     price double"""
+_BACKTEST_SCHEMA = f"""
+    instrument_id bigint, horizon int, origin_count bigint, {doubles("mae", "rmse", "naive_mae")}"""
 _PREDICTION_SCHEMA = f"""
     instrument_id bigint, month_start date, target_month date,
     {doubles("predicted_return", "predicted_price", "actual_price")}"""
@@ -33,18 +37,28 @@ def ridge_forecast_paths(
     The model is fitted, saved and read back, unless ``models_dir`` names the ``models`` folder of
     an earlier fit. Without train rows there are no paths.
     """
-    if models_dir is None:
-        fitted = ridge.fit_pooled(only_split(stored_splits(spark, data_dir), "train"))
-        if fitted is None:
-            return read_folder(spark, [], _PATH_SCHEMA)
-        models_dir = JobOutput(spark, "ridge_forecast_paths", out_dir).path(MODEL_FOLDER)
-        ridge.save_model(spark, fitted, f"{models_dir}/ridge")
-    model = ridge.load_model(spark, f"{models_dir}/ridge")
-    refuse_leakage(model.scaling.predictors, "the saved linear model")
+    output = JobOutput(spark, "ridge_forecast_paths", out_dir)
+    if (model := _saved_model(output, data_dir, models_dir)) is None:
+        return read_folder(spark, [], _PATH_SCHEMA)
     states = latest_states(monthly_states(stored_panel(spark, data_dir)), REQUEST_RANGE.last)
     return dated_path(roll_linear(spread(states, INSTRUMENT), model))
 
 
+def ridge_horizon_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """The linear model's error one to twelve months ahead, starting from every test month.
+
+    Its rows match those of ``multi_horizon_backtest``, so the two show at which horizons the trees
+    are worth their cost. The model is that of ``ridge_forecast_paths``; without one, no rows.
+    """
+    output = JobOutput(spark, "ridge_horizon_backtest", out_dir)
+    if (model := _saved_model(output, data_dir, models_dir)) is None:
+        return read_folder(spark, [], _BACKTEST_SCHEMA)
+    panel = spread(stored_panel(spark, data_dir), INSTRUMENT)
+    return linear_errors_by_horizon(panel, model, SPLITS["test"], BACKTEST_HORIZONS)
+
+
 def apply_saved_forecaster(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
@@ -63,3 +77,19 @@ def apply_saved_forecaster(
         models_dir = JobOutput(spark, "apply_saved_forecaster", out_dir).path(MODEL_FOLDER)
         pipeline.save_forecaster(spark, fitted, f"{models_dir}/forecaster")
     return pipeline.load_forecaster(spark, f"{models_dir}/forecaster").transform(panel)
+
+
+def _saved_model(
+    output: JobOutput, data_dir: str, models_dir: str | None
+) -> ridge.RidgeModel | None:
+    """The linear model in ``models_dir``, or else one fitted and saved now, if any can be."""
+    spark = output.spark
+    if models_dir is None:
+        fitted = ridge.fit_pooled(only_split(stored_splits(spark, data_dir), "train"))
+        if fitted is None:
+            return None
+        models_dir = output.path(MODEL_FOLDER)
+        ridge.save_model(spark, fitted, f"{models_dir}/ridge")
+    model = ridge.load_model(spark, f"{models_dir}/ridge")
+    refuse_leakage(model.scaling.predictors, "the saved linear model")
+    return model
