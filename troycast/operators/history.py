@@ -1,4 +1,4 @@
-"""Quotes at full resolution: every line in time order, with a filled price and its indicators."""
+"""Prices at full resolution: line by line in time order, however many lines one series has."""
 
 from __future__ import annotations
 
@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame
 
 from troycast.domain import INDICATORS, PRICE
 from troycast.functions.prices import per_gram
+from troycast.functions.series import log_return, volatility
 from troycast.functions.sql import is_one_of, literal, over
 from troycast.operators.fill import forward_then_backward
 from troycast.operators.frames import derive, filter_derived, project, summarize
 from troycast.operators.indicators import drop_bad_dates
-from troycast.operators.long_series import LongSeries, Timed, ranged_asof_join
+from troycast.operators.long_series import LongSeries, Timed, neighbour_series, ranged_asof_join
 
 PRICE_HISTORY = ("quote_day", "position_no", PRICE, "imputed", "prior_price")
 
+# Of three lines on a side one may be wrong itself, and they give the volatility its returns.
+SCREEN_REACH = 3
+SPIKE_FACTOR = 2.0
+
 
 def price_history(repaired: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """The dated ones among repaired quotes, numbered by day and id, with their price per gram.
@@ -24,16 +29,61 @@ def price_history(repaired: DataFrame, keys: Sequence[str], folder: str) -> Data
     Missing prices are interpolated. ``prior_price`` is the last price of an earlier day. Without
     keys the quotes are a single series. The result is read from ``folder``.
     """
-    dated = project(
-        filter_derived(repaired, "isnotnull(quote_day)"),
+    series = _in_time_order(filter_derived(repaired, "isnotnull(quote_day)"), keys, folder)
+    filled = series.interpolated(PRICE).with_prior(PRICE, "prior_price")
+    return filled.rows().select("quote_id", *keys, *PRICE_HISTORY)
+
+
+def priced_quotes(repaired: DataFrame) -> DataFrame:
+    """The repaired quotes that have a day and a positive price."""
+    return filter_derived(repaired, "isnotnull(quote_day) AND ounce_price > 0")
+
+
+def screen_prices(
+    repaired: DataFrame, keys: Sequence[str], folder: str, factor: float = SPIKE_FACTOR
+) -> DataFrame:
+    """Each priced quote with its return, its volatility, and whether it ``is_spike``.
+
+    A spike differs by more than ``factor`` from most of the lines on each side that has any. So a
+    lasting change of level is none; nor is any line of a series with fewer than three.
+    ``typical_price`` is the lower median of the line and those around it. The result is read from
+    ``folder``.
+    """
+    series = _in_time_order(priced_quotes(repaired), keys, folder)
+    lines = derive(
+        series.with_neighbours(PRICE, SCREEN_REACH).rows(),
+        around=f"sort_array(concat({PRICE}_before, array({PRICE}), {PRICE}_after))",
+    )
+    is_far = f"greatest({PRICE}, other) > {literal(factor)} * least({PRICE}, other)"
+    stands_out = " AND ".join(
+        f"(size({side}) = 0 OR 2 * size(filter({side}, other -> {is_far})) > size({side}))"
+        for side in (f"{PRICE}_before", f"{PRICE}_after")
+    )
+    prices = neighbour_series(PRICE)
+    return project(
+        lines,
         "quote_id",
         *keys,
         "quote_day",
-        **{PRICE: per_gram("ounce_price")},
+        PRICE,
+        line_return=log_return(prices),
+        line_volatility=volatility(prices, SCREEN_REACH),
+        typical_price="around[int((size(around) - 1) / 2)]",
+        is_spike=f"size(around) >= 3 AND {stands_out}",
     )
-    series = LongSeries.of(dated, keys, ["quote_day", "quote_id"], folder)
-    filled = series.interpolated(PRICE).with_prior(PRICE, "prior_price")
-    return filled.rows().select("quote_id", *keys, *PRICE_HISTORY)
+
+
+def with_known_price(
+    points: Timed, prices: DataFrame, keys: Sequence[str], folder: str
+) -> DataFrame:
+    """Give each point the price of the newest day among those received strictly before its time.
+
+    ``prices`` has the keys, ``price_day``, ``received_at``, an integer ``price_id`` and the price.
+    Within a day the last to arrive wins, then the highest id. The result is read from ``folder``.
+    """
+    arrivals = Timed(prices, "received_at", "price_id")
+    newest = ("price_day", "received_at", "price_id")
+    return ranged_asof_join(points, arrivals, keys, folder, strict=True, rank_by=newest)
 
 
 def with_latest_indicators(
@@ -49,6 +99,11 @@ def with_latest_indicators(
     return ranged_asof_join(points, history, keys, folder).select(*quotes.columns, *INDICATORS)
 
 
+def _in_time_order(dated: DataFrame, keys: Sequence[str], folder: str) -> LongSeries:
+    lines = project(dated, "quote_id", *keys, "quote_day", **{PRICE: per_gram("ounce_price")})
+    return LongSeries.of(lines, keys, ["quote_day", "quote_id"], folder)
+
+
 def _indicator_states(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A market's indicators, per day on which one has a value. The first also holds before."""
     known = drop_bad_dates(days.where(is_one_of("series_name", INDICATORS)))

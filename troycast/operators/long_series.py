@@ -2,12 +2,13 @@
 
 A window takes a whole series into one task. Here the rows are instead sorted once into *ranges* of
 about equal size, wherever the series begin and end. Every step then runs within the ranges, and a
-series that crosses a boundary has one value carried over it: a count, or its nearest known row.
-Only the first and last series of a range can cross, so the carried values are at most two rows a
-range.
+series that crosses a boundary has one value carried over it: a count, a maximum or its nearest few
+rows. Only the first and last series of a range can cross, so the carried values are at most two
+rows a range.
 
 The ranges are stored in buckets. That fixes them for good, also if an executor is lost, and lets
-any number of steps follow without another shuffle.
+any number of steps follow without another shuffle. Working columns start with an underscore, which
+the rows' own should not.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from troycast.functions.series import Series
 from troycast.functions.sql import RUNNING, over, struct_of
 from troycast.operators.frames import derive, project, summarize
 from troycast.sources.bucketed import Layout, read_bucketed, write_bucketed
@@ -44,7 +46,7 @@ class Scan(NamedTuple):
 
 @dataclass(frozen=True)
 class LongSeries:
-    """Rows with a ``range_no``. Within each series of ``keys``, ``order`` must tell all apart."""
+    """Rows with a ``_range_no``. Within each series of ``keys``, ``order`` must tell all apart."""
 
     ranged: DataFrame
     keys: tuple[str, ...]
@@ -65,16 +67,16 @@ class LongSeries:
         """
         spark, rows = rows.sparkSession, checkpoint(rows)
         count, folder = rows.count(), folder or fresh_folder(spark, "long-series")
-        layout = Layout.by(spark, ["range_no"], [*keys, *order], at_least=count // _BUCKET_ROWS)
+        layout = Layout.by(spark, ["_range_no"], [*keys, *order], at_least=count // _BUCKET_ROWS)
         ranges = ranges or min(_RANGES_PER_BUCKET * layout.buckets, 1 + count // _MIN_RANGE_ROWS)
         dealt = rows.repartitionByRange(ranges, *layout.order)
-        numbered = derive(dealt, range_no="spark_partition_id()")
+        numbered = derive(dealt, _range_no="spark_partition_id()")
         write_bucketed(numbered, folder, layout)
         return cls(read_bucketed(spark, folder, numbered.schema), tuple(keys), tuple(order))
 
     def rows(self) -> DataFrame:
         """The rows with all that the steps so far have added."""
-        return self.ranged.drop("range_no")
+        return self.ranged.drop("_range_no")
 
     def numbered(self) -> LongSeries:
         """Add ``position_no``, which counts the rows of each series from 1."""
@@ -88,9 +90,9 @@ class LongSeries:
 
     def filled(self, columns: Sequence[str], *, backward_first: bool = False) -> LongSeries:
         """Give nulls the last known value and failing that the next, or the other way round."""
-        scans = {f"last_{name}": self._last_known(name) for name in columns}
-        scans |= {f"next_{name}": self._next_known(name) for name in columns}
-        first, second = ("next", "last") if backward_first else ("last", "next")
+        scans = {f"_last_{name}": self._last_known(name) for name in columns}
+        scans |= {f"_next_{name}": self._next_known(name) for name in columns}
+        first, second = ("_next", "_last") if backward_first else ("_last", "_next")
         values = {name: f"coalesce({first}_{name}, {second}_{name})" for name in columns}
         return self._scan(**scans)._derive(values, *scans)
 
@@ -100,12 +102,12 @@ class LongSeries:
         Nulls at either end take the nearest value.
         """
         known = f"if(isnull({column}), NULL, {struct_of(no='position_no', value=column)})"
-        neighbours = {"behind": self._last_known(known), "ahead": self._next_known(known)}
-        rise = "(ahead.value - behind.value) * (position_no - behind.no)"
-        on_line = f"behind.value + try_divide({rise}, ahead.no - behind.no)"
+        neighbours = {"_behind": self._last_known(known), "_ahead": self._next_known(known)}
+        rise = "(_ahead.value - _behind.value) * (position_no - _behind.no)"
+        on_line = f"_behind.value + try_divide({rise}, _ahead.no - _behind.no)"
         values = {
-            column: f"coalesce({column}, {on_line}, behind.value, ahead.value)",
-            "imputed": f"isnull({column}) AND isnotnull(coalesce(behind, ahead))",
+            column: f"coalesce({column}, {on_line}, _behind.value, _ahead.value)",
+            "imputed": f"isnull({column}) AND isnotnull(coalesce(_behind, _ahead))",
         }
         return self.numbered()._scan(**neighbours)._derive(values, *neighbours)
 
@@ -113,14 +115,46 @@ class LongSeries:
         """Add, as ``name``, the column of the last row whose first ``order`` value is lower."""
         time = self.order[0]
         previous = self._last_known(struct_of(time=time, value=column), _EARLIER)
-        closing = self._last_known(f"if(previous.time <=> {time}, NULL, previous)")
-        scanned = self._scan(previous=previous)._scan(closing=closing)
-        return scanned._derive({name: "closing.value"}, "previous", "closing")
+        closing = self._last_known(f"if(_previous.time <=> {time}, NULL, _previous)")
+        scanned = self._scan(_previous=previous)._scan(_closing=closing)
+        return scanned._derive({name: "_closing.value"}, "_previous", "_closing")
 
     def with_last_known(self, column: str) -> LongSeries:
         """Give the column's nulls the last known value. This step never looks ahead."""
         return self._scan(**{column: self._last_known(column)})
 
+    def with_running_max(self, column: str) -> LongSeries:
+        """Replace the column by the greatest of its values so far. Nulls are passed over."""
+        carry = f"max({{}}) {self._across(_EARLIER)}"
+        so_far = f"greatest(max({column}) {self._in_range(RUNNING)}, {{}})"
+        return self._scan(**{column: Scan(f"max({column})", carry, so_far)})
+
+    def with_neighbours(self, column: str, reach: int) -> LongSeries:
+        """Add ``<column>_before`` and ``_after``: its values in ``reach`` rows, the nearest first.
+
+        The arrays are shorter near the ends of a series, and keep nulls in their places. Through
+        ``neighbour_series`` they serve every formula for lags, returns and rolling statistics.
+        """
+        if reach < 1:
+            raise ValueError("the reach must be at least one row")
+        cell, place = struct_of(value=column), f"struct({', '.join(self.order)})"
+        sides = {
+            "_before": ("max_by", "reverse", f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING"),
+            "_after": ("min_by", "", f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"),
+        }
+        within, scans = {}, {}
+        for side, (outermost, nearest_first, frame) in sides.items():
+            within[side] = f"{nearest_first}(collect_list({cell}) {self._in_range(frame)})"
+            # A series may have a single row in a range, so as many ranges as rows are in reach.
+            pieces = f"{nearest_first}(collect_list({{}}) {self._across(frame)})"
+            scans[side] = Scan(
+                f"{outermost}(array_prepend({side}, {cell}), {place})",
+                f"slice(flatten({pieces}), 1, {reach})",
+                f"slice(concat({side}, coalesce({{}}, array())), 1, {reach})",
+            )
+        values = {f"{column}{side}": f"{side}.value" for side in sides}
+        return self._derive(within)._scan(**scans)._derive(values, *sides)
+
     def _last_known(self, value: str, frame: str = RUNNING) -> Scan:
         return Scan(
             f"max_by({value}, {self._place_if_known(value)})",
@@ -137,31 +171,41 @@ class LongSeries:
 
     def _scan(self, **scans: Scan) -> LongSeries:
         """Add running figures, all in one pass over the rows for summaries and one for results."""
-        piece = ["range_no", *self.keys]
+        piece = ["_range_no", *self.keys]
         pieces = summarize(self.ranged, piece, **{name: s.summary for name, s in scans.items()})
-        by_key = over(["range_no"], ", ".join(piece))
-        outer = f"isnull(lag(range_no) {by_key}) OR isnull(lead(range_no) {by_key})"
-        at_edges = derive(pieces, is_outer=outer).where("is_outer")
+        by_key = over(["_range_no"], ", ".join(piece))
+        outer = f"isnull(lag(_range_no) {by_key}) OR isnull(lead(_range_no) {by_key})"
+        at_edges = derive(pieces, _is_outer=outer).where("_is_outer")
         carry = struct_of(**{name: scan.carry.format(name) for name, scan in scans.items()})
-        edges = checkpoint(project(at_edges, edge=f"struct({', '.join(piece)})", carried=carry))
-        same_piece = F.expr(" AND ".join(f"{name} <=> edge.{name}" for name in piece))
+        edges = checkpoint(project(at_edges, _edge=f"struct({', '.join(piece)})", _carried=carry))
+        same_piece = F.expr(" AND ".join(f"{name} <=> _edge.{name}" for name in piece))
         joined = replace(self, ranged=self.ranged.join(F.broadcast(edges), same_piece, "left"))
-        results = {name: scan.result.format(f"carried.{name}") for name, scan in scans.items()}
-        return joined._derive(results, "edge", "carried")
+        results = {name: scan.result.format(f"_carried.{name}") for name, scan in scans.items()}
+        return joined._derive(results, "_edge", "_carried")
 
     def _derive(self, columns: dict[str, str], *dropped: str) -> LongSeries:
         return replace(self, ranged=derive(self.ranged, **columns).drop(*dropped))
 
     def _in_range(self, frame: str = "") -> str:
-        return over(["range_no", *self.keys], ", ".join(self.order), frame)
+        return over(["_range_no", *self.keys], ", ".join(self.order), frame)
 
     def _across(self, frame: str = "") -> str:
-        return over(self.keys, "range_no", frame)
+        return over(self.keys, "_range_no", frame)
 
     def _place_if_known(self, value: str) -> str:
         return f"if(isnull({value}), NULL, struct({', '.join(self.order)}))"
 
 
+def neighbour_series(column: str) -> Series:
+    """The series around a row that ``with_neighbours`` gave; null beyond its reach or its ends."""
+
+    def value(back: int) -> str:
+        side = "before" if back > 0 else "after"
+        return f"try_element_at({column}_{side}, {abs(back)})" if back else column
+
+    return value
+
+
 class Timed(NamedTuple):
     """A side of an as-of join: rows, their time, and an integer that orders equal times."""
 
@@ -177,6 +221,7 @@ def ranged_asof_join(
     folder: str | None = None,
     *,
     strict: bool = False,
+    rank_by: Sequence[str] = (),
     ranges: int | None = None,
 ) -> DataFrame:
     """``joins.asof_join`` for raw rows, of which one key or even one moment may own any share.
@@ -184,6 +229,10 @@ def ranged_asof_join(
     Both sides are merged into the ranges of a ``LongSeries`` in ``folder``. These are time buckets
     that narrow where rows are dense, and each has the latest history row before it carried in. Of
     history rows with equal times the highest id wins. A null time matches nothing.
+
+    With ``rank_by``, a point gets not the latest of the history rows up to its time but the one
+    that is greatest in these columns. On arrival times, that keeps a late row about an old day from
+    displacing a newer one.
     """
     point_columns = [name for name in points.rows.columns if name not in keys]
     history_columns = [name for name in history.rows.columns if name not in keys]
@@ -192,9 +241,10 @@ def ranged_asof_join(
         return {"asof_time": side.time, "asof_turn": str(turn), "asof_id": f"bigint({side.row_id})"}
 
     asked = project(points.rows, *keys, *point_columns, **place(points, -1 if strict else 1))
-    hit = f"struct({', '.join(history_columns)})"
+    hit = f"struct({', '.join(dict.fromkeys([*rank_by, *history_columns]))})"
     known = project(history.rows, *keys, asof_hit=hit, **place(history, 0))
     merged = asked.unionByName(known.where("isnotnull(asof_time)"), allowMissingColumns=True)
     series = LongSeries.of(merged, keys, list(place(points, 0)), folder, ranges)
-    matched = series.with_last_known("asof_hit").rows()
-    return matched.where("asof_turn <> 0").select(*keys, *point_columns, "asof_hit.*")
+    carry = series.with_running_max if rank_by else series.with_last_known
+    matched = carry("asof_hit").rows().where("asof_turn <> 0")
+    return matched.select(*keys, *point_columns, *(f"asof_hit.{name}" for name in history_columns))

@@ -1,13 +1,25 @@
-"""The job that prepares the feeds line by line instead of month by month."""
+"""Jobs that take the feeds line by line instead of month by month."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.domain import INDICATORS, INSTRUMENT
-from troycast.operators.history import PRICE_HISTORY, price_history, with_latest_indicators
+from troycast.domain import INDICATORS, INSTRUMENT, PRICE
+from troycast.functions.numbers import nan_to_null
+from troycast.functions.prices import per_gram
+from troycast.operators.frames import project
+from troycast.operators.history import (
+    PRICE_HISTORY,
+    price_history,
+    priced_quotes,
+    screen_prices,
+    with_known_price,
+    with_latest_indicators,
+)
 from troycast.operators.indicators import first_per_day
 from troycast.operators.joins import Lookup
+from troycast.operators.long_series import Timed
+from troycast.operators.quotes import with_ounce_price, with_quote_day
 from troycast.plans.quote_feed import repair_quote_prices
 from troycast.sources.folders import scratch_folder
 from troycast.sources.outputs import JobOutput
@@ -40,3 +52,58 @@ def build_quote_history(
         written = output.write("quote_history", history.select(*columns))
     output.report()
     return written
+
+
+def screen_quote_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every priced quote with its return and volatility, and mark the spikes among them.
+
+    A spike is over twice or under half most of the three lines on each side of it: a slip that lies
+    within the plausible range, and that a monthly mean would hide. The report counts them.
+    """
+    output = JobOutput(spark, "screen_quote_lines", out_dir)
+    with scratch_folder(spark, "quote-screen") as folder:
+        lines = screen_prices(repair_quote_prices(spark, data_dir), INSTRUMENT, f"{folder}/lines")
+        counted = output.watch(lines, "quotes", rows="count(*)", spikes="count_if(is_spike)")
+        written = output.write("screened_quotes", counted)
+    output.report()
+    return written
+
+
+def price_known_at_request(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write, for every request, the newest price that had arrived when it was made, and its age.
+
+    Quotes and stored panels both count. Lookups by month use all that is known today; this tells
+    what an answer could have rested on at the time. Without such a price the columns are null.
+    """
+    output = JobOutput(spark, "price_known_at_request", out_dir)
+    asked = ("request_id", *INSTRUMENT, "requested_at")
+    requests = read_table(spark, data_dir, "forecast_requests").select(*asked).distinct()
+    points, prices = Timed(requests, "requested_at", "request_id"), _all_prices(spark, data_dir)
+    with scratch_folder(spark, "known-prices") as folder:
+        known = project(
+            with_known_price(points, prices, INSTRUMENT, f"{folder}/arrivals"),
+            *asked,
+            "price_day",
+            PRICE,
+            "received_at",
+            age_days="datediff(date(requested_at), price_day)",
+        )
+        return output.write("known_prices", known)
+
+
+def _all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive prices of quotes and of stored panels, whose day is the first of their month."""
+    repaired = with_ounce_price(with_quote_day(read_table(spark, data_dir, "price_quotes")))
+    stored = read_table(spark, data_dir, "stored_panels").where(f"{nan_to_null(PRICE)} > 0")
+    arrival = (*INSTRUMENT, "received_at")
+    quoted = project(
+        priced_quotes(repaired),
+        *arrival,
+        price_id="quote_id",
+        price_day="quote_day",
+        **{PRICE: per_gram("ounce_price")},
+    )
+    monthly = project(stored, *arrival, PRICE, price_id="row_id", price_day="month_start")
+    return quoted.unionByName(monthly)
