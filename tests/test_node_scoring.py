@@ -72,6 +72,25 @@ def test_a_missing_model_predictor_or_value_gives_null_and_costs_no_other_model(
     assert present == {0: [1, 1, 1], 1: [3, 0, 0]}
 
 
+def test_copies_come_out_once_and_the_walk_needs_no_lambda(spark):
+    (release,) = random_releases(1, [3])
+    columns = dict(zip(NAMES, np.random.default_rng(1).integers(-1, 5, (5, 8)).astype(float)))
+    rows = spark.createDataFrame(pa.table(columns | {"id": range(8)}))
+    registry = registry_of(spark, [release])
+    scored = node_scoring.score_releases(rows.union(rows), registry, NAMES, kept=["id"])
+    assert scored.columns == ["id", "release_no", *TREE_MODELS]
+    assert "lambda" not in physical_plan(scored)
+    found = scored.toArrow().sort_by("id")
+    for name, model in release.items():
+        assert found[name].to_numpy() == approx(TreeScorer(model).predict(columns), abs=1e-14)
+
+
+def test_an_empty_registry_gives_no_rows(spark):
+    tables = (frame(spark, SCHEMAS[name], []) for name in ("model_registry", "model_nodes"))
+    rows = frame(spark, doubles(*NAMES), [(1.0,) * 5])
+    assert node_scoring.score_releases(rows, Registry(*tables), NAMES).isEmpty()
+
+
 def test_the_ensemble_needs_all_three_members_unless_it_is_lenient(spark):
     returns = frame(spark, doubles(*TREE_MODELS), [(1.0, 2.0, 6.0), (1.0, None, 6.0), (None,) * 3])
     strict, lenient = (

@@ -1,8 +1,10 @@
 """Scoring any number of saved releases straight from the registry's tables, within the JVM.
 
-The nodes of each release are packed into one row of arrays and joined to the feature rows, and one
-expression walks whatever trees a row finds there. So no model is collected, and the plan is the
-same for any number, size and depth of trees. For a single release, ``scoring`` is faster.
+Each tree is packed into one row and joined to the feature rows. A chain of projections, one for
+each level of the deepest tree, walks whatever tree a row has met, and a partial aggregate adds up
+the leaves. Spark compiles all three into one loop, so the pairs of rows and trees are never stored
+or shuffled. No model is collected, and the plan is the same for any number of releases and trees.
+For a single release, ``scoring`` is faster.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from troycast.sources.folders import checkpoint
 # Releases are joined in blocks of about this size, and broadcast if one block holds them all.
 BLOCK_BYTES = 64 << 20
 
-# What a packed node takes at most, with its share of its tree, and what a model's input takes.
-_NODE_BYTES, _TREE_BYTES, _INPUT_BYTES = 64, 128, 128
+# What a packed tree takes at most: for each node, for itself, and for each input of its model.
+_NODE_BYTES, _TREE_BYTES, _INPUT_BYTES = 64, 256, 8
 
 
 def score_releases(
@@ -33,28 +35,36 @@ def score_releases(
     registry: Registry,
     available: Sequence[str] = PREDICTORS,
     block_bytes: int = BLOCK_BYTES,
+    kept: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per feature row and ``release_no``, with the log return of each of its tree models.
 
     That is null if the release lacks the model, if the model lists a predictor that is not among
     the ``available`` columns, or if the row has no value for one that it lists.
+
+    Of the rows' own columns those ``kept`` remain, by default all; the fewer, the faster. They must
+    tell different rows apart. Copies of a row come out once.
     """
-    releases = checkpoint(_pack_releases(registry, available))
-    size = summarize(releases, [], bytes="sum(packed_bytes)").first().bytes
-    blocks = math.ceil((size or 1) / block_bytes)
-    dealt = derive(releases, release_block=f"int(pmod(xxhash64(release_no), {blocks}))")
-    rows = derive(features, release_block=f"explode(sequence(0, {blocks - 1}))")
-    if blocks == 1:
-        met = rows.join(F.broadcast(dealt), "release_block")
-    else:
-        tasks, pair = task_count(features.sparkSession), ["release_block", "row_block"]
-        rows = derive(rows, row_block=f"int(pmod(xxhash64(*), {tasks}))")
-        dealt = derive(dealt, row_block=f"explode(sequence(0, {tasks - 1}))")
-        left, right = (side.repartition(blocks * tasks, *pair) for side in (rows, dealt))
-        met = left.join(right, pair)
-    gathered = derive(met, row_values=array_of(map(nan_to_null, available)))
-    returns = {name: _prediction(f"packed_{name}", name == FOREST) for name in TREE_MODELS}
-    return project(gathered, *features.columns, "release_no", **returns)
+    kept = list(kept or features.columns)
+    trees = checkpoint(_trees_of_models(registry, available))
+    extent = summarize(trees, [], bytes="sum(packed_bytes)", levels="max(levels)").first()
+    values = [nan_to_null(name) for name in available]
+    gaps = array_of(f"if(isnull({value}), {place}, -1)" for place, value in enumerate(values))
+    rows = project(features, *kept, row_values=array_of(values), gaps=f"array_remove({gaps}, -1)")
+    walks = _meet(rows, trees, blocks=math.ceil((extent.bytes or 1) / block_bytes))
+    turn = "if(get(row_values, node.input) <= node.threshold, node.on_left, node.on_right)"
+    for _ in range(extent.levels or 0):
+        walks = derive(walks, node=f"get(nodes, {turn})")
+    lacks_input = "size(gaps) > 0 AND arrays_overlap(gaps, inputs)"
+    by_model = summarize(
+        derive(walks, leaf=f"if({lacks_input}, NULL, node.value)"),
+        [*kept, "release_no", "model_no"],
+        log_return="max(base_return) + max(weight) * avg(leaf)",
+    )
+    returns = {
+        name: f"max(if(model_no = {no}, log_return, NULL))" for no, name in enumerate(TREE_MODELS)
+    }
+    return summarize(by_model, [*kept, "release_no"], **returns)
 
 
 def models_that_cannot_score(
@@ -66,33 +76,60 @@ def models_that_cannot_score(
     return listed.where("size(unknown_predictors) > 0")
 
 
-def _pack_releases(registry: Registry, available: Sequence[str]) -> DataFrame:
-    """One row per release. A model's ``inputs`` are places in ``available``, or -1."""
-    forests = summarize(
-        _pack_trees(registry.nodes),
-        ["model_id"],
-        trees="sort_array(collect_list(struct(tree_no, root, levels, nodes)))",
-        bytes=f"sum({_TREE_BYTES} + {_NODE_BYTES} * size(nodes))",
+def _meet(rows: DataFrame, trees: DataFrame, blocks: int) -> DataFrame:
+    """Let every row meet every tree, with one block of releases to a task."""
+    dealt = derive(trees, release_block=f"int(pmod(xxhash64(release_no), {blocks}))")
+    rows = derive(rows, release_block=f"explode(sequence(0, {blocks - 1}))")
+    if blocks == 1:
+        return rows.join(F.broadcast(dealt), "release_block")
+    tasks, pair = task_count(rows.sparkSession), ["release_block", "row_block"]
+    rows = derive(rows, row_block=f"int(pmod(xxhash64(*), {tasks}))")
+    dealt = derive(dealt, row_block=f"explode(sequence(0, {tasks - 1}))")
+    left, right = (side.repartition(blocks * tasks, *pair) for side in (rows, dealt))
+    return left.join(right.hint("merge"), pair)
+
+
+def _trees_of_models(registry: Registry, available: Sequence[str]) -> DataFrame:
+    """One row per tree, whose model predicts ``base_return`` plus ``weight`` times its mean leaf.
+
+    The model's ``inputs`` and each node's are places in ``available``. Where that lacks one, the
+    trees have no nodes. Trees are in order, so that equal models add up their leaves alike.
+    """
+
+    def place(name: str, among: Sequence[str]) -> str:
+        return f"int(array_position({literal(among)}, {name})) - 1"
+
+    models = derive(
+        registry.models.where(is_one_of("model_name", TREE_MODELS)),
+        inputs=f"transform(predictors, name -> coalesce({place('name', available)}, -1))",
     )
-    place = f"int(array_position({literal(available)}, name)) - 1"
-    model = struct_of(
-        base_return="base_return", inputs=f"transform(predictors, name -> {place})", trees="trees"
+    sizes = summarize(registry.nodes, ["model_id"], tree_count="count(DISTINCT tree_no)")
+    unchanged = {name: f"node.{name}" for name in ("threshold", "on_left", "on_right", "value")}
+    redirected = struct_of(input="get(inputs, node.input)", **unchanged)
+    trees = derive(
+        _pack_trees(registry.nodes).join(models.join(sizes, "model_id"), "model_id"),
+        nodes=f"if(array_contains(inputs, -1), NULL, transform(nodes, node -> {redirected}))",
     )
-    return summarize(
-        registry.models.join(forests, "model_id"),
-        ["release_no"],
-        packed_bytes=f"sum(bytes + {_INPUT_BYTES} * size(predictors))",
-        **{
-            f"packed_{name}": f"any_value({model}) FILTER (WHERE model_name = {literal(name)})"
-            for name in TREE_MODELS
-        },
+    is_forest = f"model_name = {literal(FOREST)}"
+    return project(
+        trees.repartition("model_id").sortWithinPartitions("model_id", "tree_no"),
+        "release_no",
+        "inputs",
+        "nodes",
+        "levels",
+        node="get(nodes, start)",
+        model_no=place("model_name", TREE_MODELS),
+        base_return=f"if({is_forest}, 0D, base_return)",
+        weight=f"if({is_forest}, 1, tree_count)",
+        packed_bytes=f"""{_TREE_BYTES} + {_INPUT_BYTES} * size(inputs)
+            + {_NODE_BYTES} * coalesce(array_size(nodes), 0)""",
     )
 
 
 def _pack_trees(nodes: DataFrame) -> DataFrame:
     """One row per tree, in which children are places in ``nodes`` and a leaf leads to itself.
 
-    So every walk may take as many steps as the tree has ``levels``.
+    So a walk from ``start`` ends on its leaf after ``levels`` steps, or any greater number.
     """
     node = "struct(node_no, is_leaf, predictor_no, threshold, left_no, right_no, leaf_value)"
     trees = summarize(nodes, ["model_id", "tree_no"], listed=f"sort_array(collect_set({node}))")
@@ -120,15 +157,4 @@ def _pack_trees(nodes: DataFrame) -> DataFrame:
         {struct_of(places="array(start)", depth="-1")},
         (level, unused) -> if(size(level.places) = 0, level, {deeper}),
         level -> level.depth)"""
-    levels = f"array_repeat(0, {depth})"
-    return project(placed, "model_id", "tree_no", "nodes", root="nodes[start]", levels=levels)
-
-
-def _prediction(model: str, is_forest: bool) -> str:
-    step = "tree.nodes[if(x[node.input] <= node.threshold, node.on_left, node.on_right)]"
-    leaf_value = f"aggregate(tree.levels, tree.root, (node, level) -> {step}, leaf -> leaf.value)"
-    total = f"aggregate({model}.trees, 0D, (total, tree) -> total + {leaf_value})"
-    result = f"{total} / size({model}.trees)" if is_forest else f"{model}.base_return + {total}"
-    inputs = f"transform({model}.inputs, place -> get(row_values, place))"
-    # Passing the inputs through a one-element array gathers them once, not once per step.
-    return f"transform(array({inputs}), x -> if(exists(x, v -> isnull(v)), NULL, {result}))[0]"
+    return project(placed, "model_id", "tree_no", "nodes", "start", levels=depth)

@@ -11,6 +11,7 @@ from troycast.domain import (
     CANDIDATES,
     INSTRUMENT,
     INSTRUMENT_MONTH,
+    LABEL,
     NAIVE,
     PREDICTORS,
     PRICE,
@@ -96,7 +97,8 @@ def backtest_releases(spark: SparkSession, data_dir: str, out_dir: str | None =
     registry = Registry.read(spark, data_dir)
     _report_unusable(JobOutput(spark, "backtest_releases", out_dir), registry)
     test = features_within(spread(stored_panel(spark, data_dir), INSTRUMENT), SPLITS["test"])
-    scored = scoring.with_ensemble(node_scoring.score_releases(test, registry), lenient=True)
+    returns = node_scoring.score_releases(test, registry, kept=[*INSTRUMENT_MONTH, PRICE])
+    scored = scoring.with_ensemble(returns, lenient=True)
     prices = {name: price_after(PRICE, name) for name in CANDIDATES}
     members = count_present(TREE_MODELS)
     return project(scored, "release_no", *INSTRUMENT_MONTH, members=members, **prices)
@@ -111,7 +113,9 @@ def rescore_releases(spark: SparkSession, data_dir: str, out_dir: str | None = N
     output, registry = JobOutput(spark, "rescore_releases", out_dir), Registry.read(spark, data_dir)
     _report_unusable(output, registry)
     splits = assign_splits(feature_table(spread(stored_panel(spark, data_dir), INSTRUMENT)))
-    scored = scoring.with_ensemble(node_scoring.score_releases(splits, registry))
+    kept = [*INSTRUMENT_MONTH, PRICE, LABEL]
+    returns = node_scoring.score_releases(splits, registry, kept=kept)
+    scored = scoring.with_ensemble(assign_splits(returns))
     owner = [*INSTRUMENT, "release_no"]
     cards = project(
         metrics.scorecards(scored, owner, CANDIDATES),
