@@ -9,18 +9,27 @@ told apart.
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troycast.functions.sql import identifier
-from troycast.operators.frames import project
+from troycast.operators.frames import project, summarize
+from troycast.session import SHUFFLE_PARTITIONS
 
 DOCUMENT = ("doc_id", "text_hash")
 WHITESPACE = r"\x20\x09-\x0D"
 
 _SAME_DOCUMENT = "doc.doc_id <=> found.doc_id AND xxhash64(doc.text) = found.text_hash"
+# The keys that Spark makes of that condition, since ids may be null.
+_JOIN_KEYS = ("coalesce(doc_id, 0L)", "isnull(doc_id)", "text_hash")
+
+# How much of the findings a task may hold while the texts stream past them.
+FINDINGS_TASK_BYTES = 64 << 20
+# What a finding takes there at most, by itself and for each entry of its lists.
+_FINDING_BYTES, _ENTRY_BYTES = 160, 72
 
 
 def lower_ascii(text: str) -> str:
@@ -45,8 +54,18 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
-def plentiful(findings: DataFrame) -> DataFrame:
-    """Mark findings that grow with the corpus: no broadcast, and no sorting texts to meet them."""
+def plentiful(findings: DataFrame, task_bytes: int = FINDINGS_TASK_BYTES) -> DataFrame:
+    """Mark stored findings that grow with the corpus: no broadcast, and no sorting of the texts.
+
+    That takes a hash join, which cannot spill. So the findings are measured, and if the session's
+    partitions are too few to keep each within ``task_bytes``, the join gets as many as that needs.
+    """
+    lists = (identifier(name) for name, kind in findings.dtypes if kind.startswith("array"))
+    entries = " + ".join(["0L", *(f"coalesce(array_size({name}), 0)" for name in lists)])
+    size = summarize(findings, [], bytes=f"sum({_FINDING_BYTES} + {_ENTRY_BYTES} * ({entries}))")
+    tasks = math.ceil((size.first().bytes or 0) / task_bytes)
+    if tasks > int(findings.sparkSession.conf.get(SHUFFLE_PARTITIONS)):
+        findings = findings.repartition(tasks, *map(F.expr, _JOIN_KEYS))
     return findings.hint("shuffle_hash")
 
 
