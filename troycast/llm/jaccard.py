@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from troycast.functions.sql import over, struct_of
 from troycast.llm.components import connected_components
 from troycast.llm.documents import DOCUMENT, identified, replace_columns
+from troycast.llm.packets import MAX_DIRECT, Routes
 from troycast.llm.partitioning import shard_count, with_group_totals
 from troycast.llm.shingle_index import index_texts
 from troycast.llm.signatures import BITMAP_WORDS, Similarity
@@ -45,19 +46,24 @@ _PAIR = ("node", "label", "other", "other_label")
 
 
 def near_duplicate_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_bytes: int = BLOCK_BYTES,
+    max_direct_blocks: int = MAX_DIRECT,
 ) -> DataFrame:
     """Per row: ``DOCUMENT``, ``n_shingles``, ``component_id`` and whether it ``is_first`` in that.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to. A task shingles about
-    ``block_bytes`` of text at a time.
+    ``block_bytes`` of text at a time, and beyond ``max_direct_blocks`` of these their counts
+    travel through relays. Neither changes the result.
     """
     spark = docs.sparkSession
     texts = derive(identified(docs), digest="unhex(sha2(text, 256))")
     with staging(spark, "jaccard-join") as stage:
         members = stage(project(texts, *DOCUMENT, "digest", bytes="octet_length(text)"))
         total = summarize(members, [], bytes=f"sum(bytes + {_TEXT_OVERHEAD})").first().bytes
-        index = stage(index_texts(texts, shard_count(spark, total, block_bytes), similarity))
+        routes = Routes(shard_count(spark, total, block_bytes), max_direct_blocks)
+        index = stage(index_texts(texts, routes, similarity))
         roots = _link_texts(index, similarity, stage)
         labelled = _labelled(index.select("digest", "node", "size"), roots)
         members = stage(salted_join(members, labelled, ["digest"], "doc_id"))

@@ -1,8 +1,8 @@
 """Count shingles over a whole corpus, and give every distinct text its signatures.
 
 A row per shingle would shuffle many times the corpus. Instead the distinct texts are dealt into
-blocks of bounded size. Each block adds up its own shingles and sends them, packed, to the shards
-that count them. The shards answer with the few that occur more than once.
+blocks of bounded size. Each block adds up its own shingles and sends them in ``packets`` to the
+shards that count them. The shards answer with the few that occur more than once.
 
 Shingles are counted by *slot*: their shard and 32 bits of their hash. Shards grow in number with
 the corpus, so about one shingle in a thousand shares its slot at any size. That can only overstate
@@ -12,25 +12,23 @@ a frequency, which costs a spare signature and never a link.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from troycast.llm.arrays import run_starts, text_slices
-from troycast.llm.partitioning import by_shard
+from troycast.llm.packets import PACKETS, Entries, Routes
 from troycast.llm.signatures import Similarity, parity_bitmap, prefix_signatures, shingle_sets
 from troycast.operators.frames import derive
 
-_PACKETS = "block int, shard int, slots binary, counts binary"
 _INDEX = """
     digest binary, node bigint, size bigint, shared array<bigint>, signatures array<bigint>,
     reaches array<bigint>, bitmap array<bigint>"""
 _MAX_REMEMBERED = 1 << 20
 
 
-def index_texts(texts: DataFrame, blocks: int, similarity: Similarity) -> DataFrame:
+def index_texts(texts: DataFrame, routes: Routes, similarity: Similarity) -> DataFrame:
     """From rows of ``digest`` and ``text`` to one row per distinct text.
 
     It has a unique ``node`` number, the ``size`` of its set, its ``signatures`` with their
@@ -38,13 +36,18 @@ def index_texts(texts: DataFrame, blocks: int, similarity: Similarity) -> DataFr
     as a ``bitmap``. Texts whose shingles are more common get smaller numbers, so the smallest of a
     group is its most typical.
     """
+    blocks = routes.count
 
     def count_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         slots = _slots(np.concatenate(_sets_of(block, similarity)), blocks)
         slots.sort()
         starts = np.flatnonzero(run_starts(slots))
         slots, counts = slots[starts], np.diff(starts, append=len(slots))
-        return _pack(key[0].as_py(), slots >> 32, slots, counts)
+        own, shards = np.full(len(slots), key[0].as_py(), np.int32), (slots >> 32).astype(np.int32)
+        return routes.send(Entries(own, shards, slots, counts), "shard")
+
+    def count_shard(questions: pa.Table) -> pa.Table:
+        return routes.send(_repeated(Entries.unpacked(questions)), "block")
 
     def index_block(key: tuple[pa.Scalar, ...], block: pa.Table, answers: pa.Table) -> pa.Table:
         return _index_block(key[0].as_py(), block.sort_by("digest"), answers, blocks, similarity)
@@ -52,9 +55,9 @@ def index_texts(texts: DataFrame, blocks: int, similarity: Similarity) -> DataFr
     fewer = texts.select("digest", "text").mapInArrow(_skip_seen, "digest binary, text string")
     dealt = derive(fewer, block=f"int(pmod(xxhash64(digest), {blocks}))")
     distinct = dealt.repartitionById(blocks, "block").distinct().groupBy("block")
-    questions = distinct.applyInArrow(count_block, _PACKETS)
-    answers = by_shard(questions, blocks).applyInArrow(_count_shard, _PACKETS)
-    return distinct.cogroup(by_shard(answers, blocks, "block")).applyInArrow(index_block, _INDEX)
+    questions = routes.deliver(distinct.applyInArrow(count_block, PACKETS), "shard")
+    answers = routes.deliver(questions.applyInArrow(count_shard, PACKETS), "block")
+    return distinct.cogroup(answers).applyInArrow(index_block, _INDEX)
 
 
 def _skip_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,44 +80,21 @@ def _slots(tokens: np.ndarray, shards: int) -> np.ndarray:
     return ((tokens >> 32) * shards >> 32 << 32) | (tokens & 0xFFFFFFFF)
 
 
-def _pack(
-    block: np.ndarray | int, shard: np.ndarray | int, slots: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    """One packet per run of equal block and shard."""
-    block, shard = (np.broadcast_to(np.int32(side), len(slots)) for side in (block, shard))
-    starts = np.flatnonzero(run_starts(block) | run_starts(shard))
-    ranges = list(pairwise([*starts.tolist(), len(slots)]))
-    columns = {"slots": slots.astype("<u4"), "counts": np.minimum(counts, 0xFFFF).astype("<u2")}
-    packed = {
-        name: pa.array([values[begin:end].tobytes() for begin, end in ranges], pa.binary())
-        for name, values in columns.items()
-    }
-    return pa.table({"block": block[starts], "shard": shard[starts], **packed})
-
-
-def _unpack(packets: pa.Table, sender: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``sender`` column, the low bits of the slot and the count of every packed entry."""
-    slots, counts = packets["slots"].to_pylist(), packets["counts"].to_pylist()
-    senders = np.repeat(packets[sender].to_numpy(), [len(packed) // 4 for packed in slots])
-    return senders, np.frombuffer(b"".join(slots), "<u4"), np.frombuffer(b"".join(counts), "<u2")
-
-
-def _count_shard(key: tuple[pa.Scalar, ...], questions: pa.Table) -> pa.Table:
-    """Tell each block the total of those of its slots that the corpus has more than once."""
-    blocks, slots, counts = _unpack(questions, "block")
+def _repeated(questions: Entries) -> Entries:
+    """Of a shard's entries, those whose slot the corpus has more than once, with that total."""
+    slots, counts = questions.slots, questions.counts
     ordered = np.sort(slots.astype(np.uint64) << 32 | np.arange(len(slots), dtype=np.uint64))
     order, starts = ordered.astype(np.uint32), np.flatnonzero(run_starts(ordered >> 32))
     sums = np.add.reduceat(counts[order], starts, dtype=np.int64)
     totals = np.empty(len(slots), np.int64)
     totals[order] = np.repeat(sums, np.diff(starts, append=len(slots)))
-    repeated = totals > 1
-    return _pack(blocks[repeated], key[0].as_py(), slots[repeated], totals[repeated])
+    return questions._replace(counts=totals).take(totals > 1)
 
 
 def _index_block(
     block_no: int, block: pa.Table, answers: pa.Table, shards: int, similarity: Similarity
 ) -> pa.Table:
-    shard, low_bits, totals = _unpack(answers.sort_by("shard"), "shard")
+    _, shard, low_bits, totals = Entries.unpacked(answers).sorted_by("shard")
     repeated = np.append(shard.astype(np.uint64) << 32 | low_bits, ~np.uint64(0))
     totals = np.append(totals, 1)
     sizes, oddness, lists = [], [], {"shared": [], "signatures": [], "reaches": [], "bitmap": []}
