@@ -12,7 +12,7 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows
 from troycast.llm import jobs, statements
 from troycast.llm.impact_search import ImpactIndex, Shard
-from troycast.llm.index_folder import IndexFolder
+from troycast.llm.index_folder import FIRST_LOAD, IndexFolder
 from troycast.llm.searching import NO_SCORE, answer_in_blocks
 from troycast.llm.vectors import integer_products
 
@@ -60,6 +60,20 @@ def test_an_index_grows_by_loads_that_count_once(spark, tmp_path):
         ImpactIndex.build(documents(spark, rows, VECTORS), str(tmp_path), scale=8)
 
 
+def test_a_withdrawn_load_is_not_found_and_can_be_corrected(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(40, 4)).tolist()))
+    queries = documents(spark, rows[::9], VECTORS)
+    index = ImpactIndex.build(documents(spark, rows[:25], VECTORS), str(tmp_path), scale=16)
+    for _ in range(2):
+        index.withdraw(FIRST_LOAD)
+    assert ImpactIndex(spark, str(tmp_path)).search(queries, k=3).isEmpty()
+    index.add(documents(spark, rows[20:], VECTORS), FIRST_LOAD)
+    found = index.search(queries, k=3)
+    assert in_order(found.collect()) == in_order(brute_force(rows[::9], rows[20:], 3, 16))
+    with pytest.raises(KeyError):
+        index.withdraw("misspelt")
+
+
 def test_a_load_that_was_stopped_is_not_seen_and_can_run_again(spark, tmp_path):
     def stopped(path):
         spark.range(2).write.parquet(path)

@@ -12,6 +12,7 @@ from tests.llm.corpora import (
 )
 from tests.support import assert_same_rows, frame
 from troycast.llm import hilbert, jobs, statements
+from troycast.llm.index_folder import FIRST_LOAD
 from troycast.llm.negatives import CandidatePool, MiningRules, mine_hard_negatives
 from troycast.llm.searching import NO_SCORE
 from troycast.llm.vectors import unpack
@@ -68,6 +69,18 @@ def test_many_blocks_with_ties_and_odd_rows(spark):
     assert len(expected) > 2000 and in_order(found.collect()) == expected
 
 
+def test_a_withdrawn_load_gives_neither_positives_nor_negatives(spark, tmp_path):
+    vectors = np.random.default_rng(4).normal(size=(60, 3)).tolist()
+    rows = [(no, no % 3, vector) for no, vector in enumerate(vectors)]
+    pool = CandidatePool.build(documents(spark, rows[:20], LABELLED), str(tmp_path))
+    anchors = documents(spark, rows[::11], LABELLED)
+    pool.withdraw(FIRST_LOAD)
+    assert pool.mine(anchors).isEmpty()
+    pool.add(documents(spark, rows[20:], LABELLED), "later")
+    expected = brute_force(rows[::11], rows[20:], MiningRules())
+    assert in_order(pool.mine(anchors).collect()) == in_order(expected)
+
+
 def test_a_stored_pool_grows_and_serves_other_rules(spark, tmp_path):
     vectors = np.random.default_rng(3).normal(size=(120, 3)).tolist()
     rows = [(no, no % 4, vector) for no, vector in enumerate(vectors)]

@@ -90,6 +90,10 @@ class ImpactIndex:
         shards = _usable(vectors, self.scale).mapInArrow(index, Shard.schema())
         self._stored.add(load, lambda path: write_table(shards, path, **LARGE_ROWS))
 
+    def withdraw(self, load: str) -> None:
+        """Leave a load out of all later searches. The rows of ``build`` are ``FIRST_LOAD``."""
+        self._stored.withdraw(load)
+
     def search(
         self, queries: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
     ) -> DataFrame:

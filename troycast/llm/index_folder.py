@@ -1,7 +1,8 @@
 """The folder of a vector index: its settings, and a Parquet table for each load of rows.
 
 A load counts only once it is complete, and only once under its name. So a search never sees half of
-one, and a job that was stopped can simply run again. There must be one writer at a time.
+one, and a job that was stopped can simply run again. Withdrawing a load frees its name for a
+corrected one, and leaves its files for searches under way. There must be one writer at a time.
 """
 
 from __future__ import annotations
@@ -38,10 +39,20 @@ class IndexFolder:
             write(f"{self.path}/{table}")
             folders.add_version(self.spark, f"{self.path}/loads", [load, table])
 
+    def withdraw(self, load: str) -> None:
+        """Stop reading a load. Doing so twice is harmless; a name never used is an error."""
+        if load not in (history := self._history()):
+            raise KeyError(f"{self.path} has never held a load named {load}")
+        if history[load]:
+            folders.add_version(self.spark, f"{self.path}/loads", [load, None])
+
     def read(self, schema: str) -> DataFrame:
         """The rows of all loads."""
         paths = (f"{self.path}/{table}" for table in self._tables().values())
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _tables(self) -> dict[str, str]:
+        return {load: table for load, table in self._history().items() if table}
+
+    def _history(self) -> dict[str, str | None]:
         return dict(folders.all_versions(self.spark, f"{self.path}/loads"))

@@ -98,6 +98,10 @@ class CandidatePool:
         rows, block_rows = _usable(candidates, self.scale), self._stored.settings["block_rows"]
         self._stored.add(load, lambda path: write_blocks(rows, path, block_rows))
 
+    def withdraw(self, load: str) -> None:
+        """Leave a load out of all later mining. The rows of ``build`` are ``FIRST_LOAD``."""
+        self._stored.withdraw(load)
+
     def mine(
         self,
         anchors: DataFrame,

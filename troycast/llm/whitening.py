@@ -57,17 +57,38 @@ class Whitening:
         return self.variances / self.total_variance
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs to know of its vectors, in the terms of ``Whitening``."""
+
+    count: int
+    sums: tuple[float, ...]
+    origin: np.ndarray
+    drift: np.ndarray
+    covariance: np.ndarray
+
+
 def fit_whitening(vectors: DataFrame, components: int, max_length: int = MAX_LENGTH) -> Whitening:
     """Fit up to ``components`` to the column ``embedding``. An axis' largest entry is positive.
 
     Vectors longer than ``max_length`` are refused; raise it if memory allows.
     """
+    return whitening_of(vectors.sparkSession, measure_moments(vectors, max_length), components)
+
+
+def measure_moments(vectors: DataFrame, max_length: int = MAX_LENGTH) -> Moments:
+    """The two passes over the vectors: one for their mean, and one for their centred products."""
     count, sums = _add_up(vectors, max_length)
     origin = np.array([total / count for total in sums])
     fitted = project(vectors.where(_fits(len(sums))), "embedding")
-    drift, covariance = measure_covariance(fitted, origin)
-    variances, axes = _top_eigenpairs(vectors.sparkSession, covariance, components)
-    return Whitening(count, sums, origin, drift, axes, variances, float(np.trace(covariance)))
+    return Moments(count, sums, origin, *measure_covariance(fitted, origin))
+
+
+def whitening_of(spark: SparkSession, moments: Moments, components: int) -> Whitening:
+    """Solve for up to ``components``, without reading any vector."""
+    variances, axes = _top_eigenpairs(spark, moments.covariance, components)
+    mean, total_variance = (moments.origin, moments.drift), float(np.trace(moments.covariance))
+    return Whitening(moments.count, moments.sums, *mean, axes, variances, total_variance)
 
 
 def with_whitened(vectors: DataFrame, model: Whitening) -> DataFrame:
