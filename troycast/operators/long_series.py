@@ -114,10 +114,23 @@ class LongSeries:
     def with_prior(self, column: str, name: str) -> LongSeries:
         """Add, as ``name``, the column of the last row whose first ``order`` value is lower."""
         time = self.order[0]
-        previous = self._last_known(struct_of(time=time, value=column), _EARLIER)
-        closing = self._last_known(f"if(_previous.time <=> {time}, NULL, _previous)")
-        scanned = self._scan(_previous=previous)._scan(_closing=closing)
-        return scanned._derive({name: "_closing.value"}, "_previous", "_closing")
+        cell = struct_of(time=time, value=column)
+
+        def if_earlier(previous: str, than: str) -> str:
+            return f"if(({previous}).time <=> {than}, NULL, {previous})"
+
+        step = if_earlier(f"lag({cell}) {self._in_range()}", time)
+        closing = f"last({step}) IGNORE NULLS {self._in_range(RUNNING)}"
+        # One time may fill many ranges, so the row before it is carried along with the last row.
+        last_row = f"lag({{0}}.cell) {self._across()}"
+        seam = f"coalesce({{0}}.closing, {if_earlier(last_row, '{0}.cell.time')})"
+        prior = Scan(
+            f"max_by({struct_of(cell=cell, closing='_closing')}, struct({', '.join(self.order)}))",
+            struct_of(cell=last_row, closing=f"last({seam}) IGNORE NULLS {self._across(_EARLIER)}"),
+            f"coalesce(_closing, {if_earlier('{0}.cell', time)}, {{0}}.closing).value",
+        )
+        scanned = self._derive({"_closing": closing})._scan(_prior=prior)
+        return scanned._derive({name: "_prior"}, "_prior", "_closing")
 
     def with_last_known(self, column: str) -> LongSeries:
         """Give the column's nulls the last known value. This step never looks ahead."""
@@ -155,11 +168,11 @@ class LongSeries:
         values = {f"{column}{side}": f"{side}.value" for side in sides}
         return self._derive(within)._scan(**scans)._derive(values, *sides)
 
-    def _last_known(self, value: str, frame: str = RUNNING) -> Scan:
+    def _last_known(self, value: str) -> Scan:
         return Scan(
             f"max_by({value}, {self._place_if_known(value)})",
             f"last({{}}) IGNORE NULLS {self._across(_EARLIER)}",
-            f"coalesce(last({value}) IGNORE NULLS {self._in_range(frame)}, {{}})",
+            f"coalesce(last({value}) IGNORE NULLS {self._in_range(RUNNING)}, {{}})",
         )
 
     def _next_known(self, value: str) -> Scan:
