@@ -158,6 +158,18 @@ def test_a_dominant_market_is_spread_over_all_tasks(cluster_like, monkeypatch):
     assert max(sizes) < 2 * 60_000 / len(sizes)
 
 
+def test_a_small_market_is_not_copied_for_each_of_its_instruments(cluster_like, monkeypatch):
+    monkeypatch.setattr(panel, "MAX_BROADCAST_ROWS", 0)
+    rows = cluster_like.range(500).selectExpr(
+        "id AS instrument_id", "id % 5 AS market_id", "DATE '2020-01-01' month_start"
+    )
+    columns = rows.drop("instrument_id").distinct().selectExpr("*", "double(market_id) AS cpi")
+    joined = panel.attach_indicators(rows.drop("market_id"), rows, columns)
+    by_task = joined.groupBy("market_id", "cpi", F.spark_partition_id()).count().collect()
+    found = sorted((row.market_id, row.cpi, row["count"]) for row in by_task)
+    assert found == [(market, market, 100) for market in range(5)]
+
+
 def test_salting_the_markets_gives_the_same_panel_without_rereading_quotes(
     spark, tiny_dir, plan_of, monkeypatch
 ):
