@@ -8,14 +8,11 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troycast.session import overridden
+from troycast.session import FREE_SHUFFLES, overridden
 from troycast.sources.folders import fresh_folder, scratch_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing reads the shuffles that led to it, so their disk can go at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # Writer options for tables whose rows hold whole matrices, of which only a few fit in memory.
 LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -25,7 +22,7 @@ def write_table(
 ) -> DataFrame:
     """Write a frame and return the table at ``path``, free of the lineage that made it."""
     spark = frame.sparkSession
-    with overridden(spark, _FREE_SHUFFLES):
+    with overridden(spark, FREE_SHUFFLES):
         frame.write.options(**options).parquet(path, mode=mode, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
