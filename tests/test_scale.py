@@ -14,7 +14,7 @@ from troycast.operators.joins import Lookup, salted_join
 from troycast.plans import checks, forecasts, panels
 from troycast.plans.following import DownloadFollower
 from troycast.plans.inputs import Feeds, stored_splits
-from troycast.sources import downloads
+from troycast.sources import csv_feeds, downloads
 from troycast.sources.outputs import JobOutput
 from troycast.sources.tables import read_table
 
@@ -211,3 +211,22 @@ def test_a_batch_of_downloads_leaves_no_copy_of_the_panel_on_disk(spark, tiny_di
     follower._update(everything)
     left_bytes = sum(path.stat().st_size for path in working_files() - before)
     assert left_bytes < 8 * follower.panel.read().count()
+
+
+def test_many_short_csv_files_share_tasks_and_need_no_salt(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(csv_feeds, "MAX_BROADCAST_BLOCKS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    for no in range(70):
+        folder = tmp_path / "quotes" / f"instrument_id={no}"
+        folder.mkdir(parents=True)
+        # The prices are made up for the test.
+        (folder / "prices.csv").write_text(f"Date,Price\n01/02/2020,{no}\n")
+    path, work_dir = str(tmp_path / "quotes"), tmp_path / "work"
+    scan = (csv_feeds.QUOTE_OWNER, downloads.quote_layout, str(work_dir))
+    lines = csv_feeds.scan_lines(session, path, *scan)
+    assert len(list(work_dir.rglob("part-*"))) == 1 and "salt#" not in plan_of(lines)
+    rows = lines.collect()
+    assert sorted(row.line_id for row in rows) == list(range(1, 141))
+    second_lines = {row.instrument_id: row.line_text for row in rows if row.line_no == 2}
+    assert second_lines == {no: f"01/02/2020,{no}" for no in range(70)}
