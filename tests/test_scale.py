@@ -1,6 +1,7 @@
 """The plans have the shape that large, skewed inputs need."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -230,3 +231,15 @@ def test_many_short_csv_files_share_tasks_and_need_no_salt(spark, tmp_path, plan
     assert sorted(row.line_id for row in rows) == list(range(1, 141))
     second_lines = {row.instrument_id: row.line_text for row in rows if row.line_no == 2}
     assert second_lines == {no: f"01/02/2020,{no}" for no in range(70)}
+
+
+def test_answers_shuffle_a_stored_history_once(cluster_like, tiny_dir, out_dir, plan_of):
+    requests = forecasts.validate_forecast_requests(cluster_like, tiny_dir)
+    live = forecasts.live_service(cluster_like, tiny_dir)
+    live.history.write.parquet(out_dir)
+    stored = replace(live, history=cluster_like.read.parquet(out_dir))
+    answers = stored.narrowed_to(requests).answer(requests)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(answers))
+    assert sum("month_start#" in columns or "hit#" in columns for columns in shuffled) == 1
+    shown = ("request_id", "status", "prediction", "to_json(fx_rates) AS fx_rates")
+    assert_same_rows(answers.selectExpr(*shown), live.answer(requests).selectExpr(*shown))

@@ -53,7 +53,8 @@ def follow_requests(
     def answer(batch: DataFrame, batch_no: int) -> None:
         # The batch is read several times, and must not go through the state store each time.
         new_requests = checkpoint(batch)
-        answers = replace(service, history=history.read(about=new_requests)).answer(new_requests)
+        stored = replace(service, history=history.read(about=new_requests))
+        answers = stored.narrowed_to(new_requests).answer(new_requests)
         write_folder(answers, output.path(f"streamed_answers/batch-{batch_no}"), "json")
 
     return on_each_batch(_first_sightings(read_months(requests)), output, answer)
