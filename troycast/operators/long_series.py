@@ -13,7 +13,7 @@ the rows' own should not.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -46,11 +46,16 @@ class Scan(NamedTuple):
 
 @dataclass(frozen=True)
 class LongSeries:
-    """Rows with a ``_range_no``. Within each series of ``keys``, ``order`` must tell all apart."""
+    """Rows with a ``_range_no``. Within each series of ``keys``, ``order`` must tell all apart.
+
+    ``outer`` is the part of them in the first and the last series of each range. Summaries read
+    only that, so all other rows go through the windows of each step just once.
+    """
 
     ranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    outer: DataFrame
 
     @classmethod
     def of(
@@ -72,7 +77,8 @@ class LongSeries:
         dealt = rows.repartitionByRange(ranges, *layout.order)
         numbered = derive(dealt, _range_no="spark_partition_id()")
         write_bucketed(numbered, folder, layout)
-        return cls(read_bucketed(spark, folder, numbered.schema), tuple(keys), tuple(order))
+        ranged = read_bucketed(spark, folder, numbered.schema)
+        return cls(ranged, tuple(keys), tuple(order), _outer_rows(ranged, keys))
 
     def rows(self) -> DataFrame:
         """The rows with all that the steps so far have added."""
@@ -183,21 +189,20 @@ class LongSeries:
         )
 
     def _scan(self, **scans: Scan) -> LongSeries:
-        """Add running figures, all in one pass over the rows for summaries and one for results."""
+        """Add running figures: a pass over the outer rows for summaries, and one over all."""
         piece = ["_range_no", *self.keys]
-        pieces = summarize(self.ranged, piece, **{name: s.summary for name, s in scans.items()})
-        by_key = over(["_range_no"], ", ".join(piece))
-        outer = f"isnull(lag(_range_no) {by_key}) OR isnull(lead(_range_no) {by_key})"
-        at_edges = derive(pieces, _is_outer=outer).where("_is_outer")
+        pieces = summarize(self.outer, piece, **{name: s.summary for name, s in scans.items()})
         carry = struct_of(**{name: scan.carry.format(name) for name, scan in scans.items()})
-        edges = checkpoint(project(at_edges, _edge=f"struct({', '.join(piece)})", _carried=carry))
-        same_piece = F.expr(" AND ".join(f"{name} <=> _edge.{name}" for name in piece))
-        joined = replace(self, ranged=self.ranged.join(F.broadcast(edges), same_piece, "left"))
+        edges = checkpoint(project(pieces, _edge=f"struct({', '.join(piece)})", _carried=carry))
+        joined = self._apply(lambda rows: _join_edges(rows, edges, piece, "left"))
         results = {name: scan.result.format(f"_carried.{name}") for name, scan in scans.items()}
         return joined._derive(results, "_edge", "_carried")
 
     def _derive(self, columns: dict[str, str], *dropped: str) -> LongSeries:
-        return replace(self, ranged=derive(self.ranged, **columns).drop(*dropped))
+        return self._apply(lambda rows: derive(rows, **columns).drop(*dropped))
+
+    def _apply(self, step: Callable[[DataFrame], DataFrame]) -> LongSeries:
+        return replace(self, ranged=step(self.ranged), outer=step(self.outer))
 
     def _in_range(self, frame: str = "") -> str:
         return over(["_range_no", *self.keys], ", ".join(self.order), frame)
@@ -261,3 +266,19 @@ def ranged_asof_join(
     carry = series.with_running_max if rank_by else series.with_last_known
     matched = carry("asof_hit").rows().where("asof_turn <> 0")
     return matched.select(*keys, *point_columns, *(f"asof_hit.{name}" for name in history_columns))
+
+
+def _outer_rows(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not keys:
+        return ranged
+    piece = ["_range_no", *keys]
+    by_key = over(["_range_no"], ", ".join(piece))
+    is_outer = f"isnull(lag(_range_no) {by_key}) OR isnull(lead(_range_no) {by_key})"
+    outer = derive(ranged.select(*piece).distinct(), _is_outer=is_outer).where("_is_outer")
+    edges = checkpoint(project(outer, _edge=f"struct({', '.join(piece)})"))
+    return _join_edges(ranged, edges, piece, "left_semi")
+
+
+def _join_edges(rows: DataFrame, edges: DataFrame, piece: Sequence[str], how: str) -> DataFrame:
+    same_piece = F.expr(" AND ".join(f"{name} <=> _edge.{name}" for name in piece))
+    return rows.join(F.broadcast(edges), same_piece, how)
