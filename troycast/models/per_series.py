@@ -7,7 +7,7 @@ within one task and the series are spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from troycast.domain import ENSEMBLE, FOREST, LABEL, PREDICTORS, PRICE, RIDGE
 from troycast.models.batches import numpy_columns
-from troycast.models.boosting import BOOSTER_SETTINGS, BoostSettings, boost, fit_each
-from troycast.models.forest import DEFAULT_FOREST, ForestSettings, grow_forest
+from troycast.models.boosting import BOOSTER_SETTINGS, BoostSettings, fit_each
+from troycast.models.forest import DEFAULT_FOREST, ForestSettings
 from troycast.models.histograms import Block, Labels, bin_numbers
 from troycast.models.registry import Release, node_table
 from troycast.models.ridge import TERMS_SCHEMA, Moments, RidgeModel
+from troycast.models.short_series import ShortSeriesFitter
 from troycast.models.trees import TreeScorer
 from troycast.operators.frames import spread
 from troycast.sources.tables import NODE_FIELDS, doubles
@@ -46,6 +47,7 @@ def fit_per_series(
         ridge_terms array<struct<{TERMS_SCHEMA}>>,
         scored array<struct<split_name string, {returns}>>"""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    fitter = ShortSeriesFitter(predictors)
 
     def fit_one(unordered: pa.Table) -> pa.Table:
         rows = unordered.sort_by("month_start")
@@ -54,7 +56,7 @@ def fit_per_series(
         result |= {"train_rows": [series.is_train.sum()], "val_rows": [series.is_val.sum()]}
         if not (series.is_train.any() and series.is_val.any()):
             return pa.table(dict.fromkeys(arrow_schema.names, [None]) | result, arrow_schema)
-        release, ridge = series.fit_trees(boosters, forest), series.fit_ridge()
+        release, ridge = series.fit_trees(fitter, boosters, forest), series.fit_ridge()
         given = {name: rows.column(name) for name in ("split_name", PRICE, LABEL)}
         result["tree_models"] = _nest([_model_table(release)])
         result["ridge_terms"] = _nest([ridge.terms()])
@@ -99,12 +101,17 @@ class _Series:
         columns = np.vstack([self.features.T, self.labels])[:, self.is_train]
         return RidgeModel.solve(Moments.of_columns(columns), self.predictors)
 
-    def fit_trees(self, boosters: Mapping[str, BoostSettings], forest: ForestSettings) -> Release:
+    def fit_trees(
+        self,
+        fitter: ShortSeriesFitter,
+        boosters: Mapping[str, BoostSettings],
+        forest: ForestSettings,
+    ) -> Release:
         used = self.is_train | self.is_val
         rows, labels = exact_rows(self.features[used], self.labels[used], self.is_train[used])
-        boosted = fit_each(boosters, lambda settings: boost(replace(rows), labels, settings))
+        boosted = fit_each(boosters, lambda settings: fitter.booster(rows, labels, settings))
         release = {name: booster.model(name, self.predictors) for name, booster in boosted.items()}
-        return release | {FOREST: grow_forest(rows, labels, self.predictors, forest)}
+        return release | {FOREST: fitter.forest(rows, labels, forest)}
 
     def predict(self, release: Release, ridge: RidgeModel) -> dict[str, np.ndarray]:
         columns = dict(zip(self.predictors, self.features.T))
